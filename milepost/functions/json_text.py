@@ -1,0 +1,45 @@
+"""Strictly typed reading of JSON held in a text column.
+
+``from_json`` turns numbers and objects into text and overlooks trailing rubbish. Going through the
+variant type keeps each member's JSON type, so a wrongly typed member becomes null by itself.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, LongType, StringType
+
+from milepost.functions import ColumnOrName, as_column
+
+
+def json_objects(text: ColumnOrName) -> Column:
+    """The objects of a text that is one JSON object or an array of objects; null for any other text."""
+    text = as_column(text)
+    as_array = F.when(text.rlike(r"\A\s*+\["), text).otherwise(F.concat(F.lit("["), text, F.lit("]")))
+    objects = F.try_variant_get(F.try_parse_json(as_array), "$", "array<variant>")
+    only_objects = F.forall(objects, lambda item: F.schema_of_variant(item).startswith("OBJECT").eqNullSafe(True))
+    return F.when(_is_one_value(text) & only_objects, objects)
+
+
+def member(value: ColumnOrName, path: str, kind: DataType) -> Column:
+    """The string, bigint or double at a path of a variant; null if it is missing or of another type.
+
+    A bigint may be written like ``70123.0``; fractions and overflows are null.
+    """
+    found = F.try_variant_get(value, path, "variant")
+    found_kind = F.schema_of_variant(found)
+    if isinstance(kind, StringType):
+        return F.when(found_kind == "STRING", found.cast("string"))
+    is_number = found_kind.rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)")
+    if isinstance(kind, LongType):
+        is_whole = F.when(found_kind == "DOUBLE", found.try_cast("double") % 1 == 0).otherwise(
+            ~found.cast("string").contains(".")
+        )
+        is_number &= is_whole
+    return F.when(is_number, found.try_cast(kind))
+
+
+def _is_one_value(text: Column) -> Column:
+    """The parser stops after the first value, so check that it reaches a seal placed behind the text."""
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
+    return F.try_variant_get(F.try_parse_json(sealed), "$[1]", "bigint") == seal

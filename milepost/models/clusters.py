@@ -1,0 +1,84 @@
+"""Unsupervised groupings of accidents: by their weather, and by what their descriptions tell."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from milepost.errors import MissingInputError
+from milepost.functions.parsing import number_within
+from milepost.functions.text import words
+from milepost.operators.frames import each_once, named
+from milepost.sources.scratch import materialize
+
+# The measures that make up a weather situation, with the least and greatest credible reading.
+REGIME_MEASURES = {"temperature": (-60, 140), "humidity": (0, 100), "visibility": (0, 100), "wind_speed": (0, 200)}
+
+# Words that say where something happened rather than what.
+PLACE_WORDS = ("near", "past", "marker", "exit", "northbound", "eastbound", "southbound", "westbound")
+
+_SEED = 7
+_VOCABULARY_SIZE = 10_000
+_TERMS_PER_LABEL = 3
+
+
+def weather_situations(accidents: DataFrame, count: int = 6) -> DataFrame:
+    """Cluster the accidents with credible weather by k-means on the standardised measures.
+
+    Returns each accident's ``regime`` and that regime's centre in the measures' own units.
+    """
+    readings = {name: number_within(name, *bounds) for name, bounds in REGIME_MEASURES.items()}
+    kept = materialize(each_once(accidents, **readings).dropna())
+    spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0) for name in readings)
+    size, means, scales = kept.agg(F.count("*"), F.array(*map(F.avg, readings)), F.array(*spreads)).first()
+    if size == 0:
+        raise MissingInputError("There are no accidents with credible weather to cluster")
+
+    standardised = F.array(*((F.col(name) - mean) / scale for name, mean, scale in zip(readings, means, scales)))
+    points = kept.withColumn("features", array_to_vector(standardised))
+    model = KMeans(k=count, seed=_SEED, maxIter=20, tol=0.01, predictionCol="regime").fit(points)
+    centres = zip(*((centre * scales + means).tolist() for centre in model.clusterCenters()))
+    described = (F.lit(list(values))[F.col("regime")].alias(f"centre_{name}") for name, values in zip(readings, centres))
+    return model.transform(points).select(F.col("id").alias("accident_id"), "regime", *described)
+
+
+def incident_kinds(accidents: DataFrame, count: int = 20, min_share: float = 0.002) -> DataFrame:
+    """Sort the accidents into at most `count` kinds by k-means on the words of their descriptions.
+
+    Returns each accident's ``topic`` and the ``topic_terms`` that are typical of it; both are null for a
+    description without any word that at least `min_share` of all descriptions use. Providers write from
+    templates, so the model is fitted on the distinct wordings, weighted by how often they occur.
+    """
+    described = materialize(each_once(accidents, "description").select("id", _topic_terms().alias("terms")))
+    wordings = materialize(described.groupBy("terms").agg(F.count("*").alias("weight")))
+    uses = wordings.withColumn("term", F.explode(F.array_distinct("terms")))
+    usage = uses.groupBy("term").agg(F.sum("weight").alias("n"))
+    common = usage.where(F.col("n") >= wordings.agg(F.sum("weight")).scalar() * min_share)
+    vocabulary = [term for term, _ in common.orderBy(F.desc("n"), "term").take(_VOCABULARY_SIZE)]
+    if not vocabulary:
+        raise MissingInputError("The descriptions share no words to cluster by")
+
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
+    to_unit_length = Normalizer(inputCol="counts", outputCol="features")
+    has_known_terms = F.exists("terms", lambda term: term.isin(vocabulary))
+    clustering = KMeans(k=count, seed=_SEED, initSteps=4, maxIter=20, tol=0.01, weightCol="weight")
+    model = clustering.fit(to_unit_length.transform(counter.transform(wordings.where(has_known_terms))))
+
+    labels = [
+        ", ".join(vocabulary[index] for index in (-centre).argsort()[:_TERMS_PER_LABEL] if centre[index] > 0)
+        for centre in model.clusterCenters()
+    ]
+    topic = F.when(has_known_terms, F.col("prediction"))
+    assigned = model.transform(to_unit_length.transform(counter.transform(described)))
+    return assigned.select(*named(accident_id=F.col("id"), topic=topic)).withColumn("topic_terms", F.get(F.lit(labels), "topic"))
+
+
+def _topic_terms() -> Column:
+    """A description's telling words. Those of the opening sentence, which says what happened, count threefold."""
+    # Capitalised words inside a sentence are the names of streets and places.
+    without_names = F.regexp_replace("description", r"(?<=[\p{Ll}\p{N},])(?: \p{Lu}[\p{L}\p{M}\p{N}'-]*+)++", "")
+    ignored = F.split(F.lit(" ".join([*StopWordsRemover.loadDefaultStopWords("english"), *PLACE_WORDS])), " ")
+    whole = F.array_except(words(without_names), ignored)
+    opening = F.array_intersect(words(F.substring_index(without_names, ".", 1)), whole)
+    return F.sort_array(F.concat(whole, opening, opening))
