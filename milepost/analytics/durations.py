@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.clock import DAY, WEEK, from_seconds, slot, to_seconds, to_utc
-from milepost.functions.parsing import is_severe, wall_clock
+from milepost.functions.parsing import clock_seconds, is_severe, wall_clock
 from milepost.operators.frames import each_once, join_nulls_equal, named
 from milepost.operators.intervals import merge_spans
 from milepost.operators.running import with_running
@@ -16,7 +16,7 @@ from milepost.schemas import CITY_KEY, STREET_KEY
 
 def utc_times(accidents: DataFrame) -> DataFrame:
     """Each accident's start and end in UTC and the seconds between them, which holds across clock changes."""
-    local = each_once(accidents, "timezone", start=wall_clock("start_time"), end=wall_clock("end_time"))
+    local = each_once(accidents, "timezone", start=(wall_clock, "start_time"), end=(wall_clock, "end_time"))
     times = local.select(
         *named(accident_id=F.col("id"), start_utc=to_utc("start", "timezone"), end_utc=to_utc("end", "timezone"))
     )
@@ -82,5 +82,5 @@ def disruption_periods(accidents: DataFrame) -> DataFrame:
 
 def _spans(accidents: DataFrame, *columns: str) -> DataFrame:
     """Each accident that ends after it starts, once, with ``start`` and ``end`` in wall-clock seconds."""
-    times = {"start": to_seconds(wall_clock("start_time")), "end": to_seconds(wall_clock("end_time"))}
+    times = {"start": (clock_seconds, "start_time"), "end": (clock_seconds, "end_time")}
     return each_once(accidents, *columns, **times).where(F.col("end") > F.col("start"))

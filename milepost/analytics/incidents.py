@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import HOUR, MINUTE, slot, to_seconds
-from milepost.functions.geo import latitude, longitude
-from milepost.functions.parsing import wall_clock
+from milepost.functions.clock import HOUR, MINUTE, slot
+from milepost.functions.geo import POSITION
+from milepost.functions.parsing import clock_seconds
 from milepost.operators.frames import each_once, named
 from milepost.operators.graphs import trace_roots
 from milepost.operators.intervals import latest_known, least_covering
@@ -16,8 +16,8 @@ from milepost.sources.scratch import materialize
 
 def secondaries(accidents: DataFrame, radius_km: float = 1.5, horizon: int = 2 * HOUR) -> DataFrame:
     """Accidents near which others started while they were open, with how many did and which came first."""
-    times = {"second": to_seconds(wall_clock("start_time")), "until": to_seconds(wall_clock("end_time"))}
-    points = each_once(accidents, lat=latitude(), lng=longitude(), **times).dropna(subset=["lat", "lng", "second"])
+    times = {"second": (clock_seconds, "start_time"), "until": (clock_seconds, "end_time")}
+    points = each_once(accidents, **POSITION, **times).dropna(subset=["lat", "lng", "second"])
     followed = count_followers(points, radius_km, horizon)
     return followed.toDF("accident_id", "n_secondary", "first_secondary_id", "first_gap_seconds")
 
@@ -28,8 +28,7 @@ def incident_groups(accidents: DataFrame, radius_km: float = 0.25, horizon: int
     Reports of different providers that are close in place and time are linked, and an incident is a chain
     of such links of any length. It is named after its smallest id.
     """
-    second = to_seconds(wall_clock("start_time"))
-    reports = materialize(each_once(accidents, "provider", lat=latitude(), lng=longitude(), second=second))
+    reports = materialize(each_once(accidents, "provider", **POSITION, second=(clock_seconds, "start_time")))
     linked = cross_source_groups(reports.dropna().withColumnRenamed("provider", "source"), radius_km, horizon)
     incidents = linked.groupBy("component").agg(
         *named(incident_id=F.min("id"), n_reports=F.count("*"), n_providers=F.count_distinct("source"))
@@ -48,7 +47,7 @@ def cascades(accidents: DataFrame, horizon: int = 2 * HOUR) -> DataFrame:
     Its parent is the latest one that started up to `horizon` seconds before it and had not ended; ties
     go to the smallest id. Returns the parent, the chain's root, the steps to it, and the root's total.
     """
-    times = {"moment": to_seconds(wall_clock("start_time")), "end": to_seconds(wall_clock("end_time"))}
+    times = {"moment": (clock_seconds, "start_time"), "end": (clock_seconds, "end_time")}
     kept = materialize(each_once(accidents, *STREET_KEY, **times).dropna(subset=[*STREET_KEY, "moment"]))
     parents = kept.join(_parents_by_moment(kept, horizon), [*STREET_KEY, "moment"])
     parents = materialize(parents.select(F.col("id").alias("node"), "parent"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.severity import tallies
-from milepost.functions.geo import hundredths, latitude, longitude
+from milepost.functions.geo import POSITION, hundredths
 from milepost.functions.parsing import is_severe
 from milepost.operators.frames import each_once, named
 from milepost.operators.graphs import connected_components
@@ -47,9 +47,9 @@ def hotspots(accidents: DataFrame, min_accidents: int = 5) -> DataFrame:
 
 
 def _cell_counts(accidents: DataFrame) -> DataFrame:
-    placed = accidents.where(latitude().isNotNull() & longitude().isNotNull())
-    cells = each_once(placed, cell_y=hundredths("start_lat"), cell_x=hundredths("start_lng"), severe=is_severe())
-    return cells.groupBy(*CELL).agg(*tallies())
+    cell = {"cell_y": (hundredths, "start_lat"), "cell_x": (hundredths, "start_lng")}
+    placed = each_once(accidents, **POSITION, **cell, severe=(is_severe, "severity")).dropna()
+    return placed.groupBy(*CELL).agg(*tallies())
 
 
 def _offsets(offsets: list[tuple[int, int]]) -> Column:

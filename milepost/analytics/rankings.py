@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.analytics.severity import tallies
 from milepost.functions.parsing import is_severe, number, trimmed
 from milepost.operators.frames import each_once, named, with_computed
 from milepost.operators.ranking import top_per_key
@@ -21,9 +22,8 @@ def longest_stretches(star: DataFrame, count: int = 10) -> DataFrame:
 
 def busiest_streets(accidents: DataFrame, count: int = 5) -> DataFrame:
     """Each city's streets with the most accidents, and the share of its total that they carry together."""
-    on_streets = with_lake_names(each_once(accidents, "city", "state", street=trimmed("street"), severe=is_severe()))
-    streets = on_streets.dropna().groupBy(*CITY_KEY, "street")
-    streets = streets.agg(*named(n_accidents=F.count("*"), n_severe=F.count_if("severe")))
+    on_streets = each_once(accidents, "city", "state", street=(trimmed, "street"), severe=(is_severe, "severity"))
+    streets = with_lake_names(on_streets).dropna().groupBy(*CITY_KEY, "street").agg(*tallies())
     totals = streets.groupBy(*CITY_KEY).agg(F.sum("n_accidents").alias("city_total"))
     top = top_per_key(streets, CITY_KEY, [F.desc("n_accidents"), "street"], count).join(totals, list(CITY_KEY))
     share = F.sum("n_accidents").over(Window.partitionBy(*CITY_KEY).orderBy("place")) / F.col("city_total")

@@ -75,7 +75,7 @@ def severe_rules(accidents: DataFrame, one_in: int = 200) -> DataFrame:
     ``lift`` that share relative to the overall one.
     """
     columns = sorted(name for stage in RULE_COLUMNS for name in stage)
-    graded = each_once(accidents.where(F.col("severity").isin(*SEVERITIES)), *columns, severe=is_severe())
+    graded = each_once(accidents.where(F.col("severity").isin(*SEVERITIES)), *columns, severe=(is_severe, "severity"))
     counts = materialize(graded.groupBy(*columns).agg(*tallies()))
     total, total_severe = counts.agg(F.zeroifnull(F.sum("n_accidents")), F.zeroifnull(F.sum("n_severe"))).first()
     rules = frequent_combinations(counts, RULE_COLUMNS, "n_severe", math.ceil(total / one_in))

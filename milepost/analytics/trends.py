@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from milepost.analytics.severity import tallies
 from milepost.functions.parsing import is_severe, wall_clock
 from milepost.operators.frames import each_once, named
 from milepost.schemas import CITY_KEY
@@ -74,10 +75,8 @@ def spike_days(
 
 def week_profile(accidents: DataFrame) -> DataFrame:
     """Each state's accidents in each of the 168 hours of the week, by local start; Monday is day 1."""
-    timed = each_once(accidents, "state", start=wall_clock("start_time"), severe=is_severe()).dropna()
-    counts = timed.groupBy("state", (F.weekday("start") * 24 + F.hour("start")).alias("hour")).agg(
-        *named(n_accidents=F.count("*"), n_severe=F.count_if("severe"))
-    )
+    timed = each_once(accidents, "state", start=(wall_clock, "start_time"), severe=(is_severe, "severity")).dropna()
+    counts = timed.groupBy("state", (F.weekday("start") * 24 + F.hour("start")).alias("hour")).agg(*tallies())
     hours = _with_empty_periods(counts, "state", "hour", F.sequence(F.lit(0), F.lit(167)), ["n_accidents", "n_severe"])
     return hours.select(
         "state",

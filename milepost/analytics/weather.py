@@ -16,8 +16,8 @@ SPELLED_OUT = {"NORTH": "N", "EAST": "E", "SOUTH": "S", "WEST": "W", "VARIABLE":
 
 def daily_weather(accidents: DataFrame) -> DataFrame:
     """Each station's weather per day. A reading that several accidents share counts once, as the smallest id has it."""
-    measures = {name: number(name) for name in ("temperature", "humidity", "visibility", "precipitation")}
-    carried = each_once(accidents, "airport_code", taken=wall_clock("weather_timestamp"), **measures)
+    measures = {name: (number, name) for name in ("temperature", "humidity", "visibility", "precipitation")}
+    carried = each_once(accidents, "airport_code", taken=(wall_clock, "weather_timestamp"), **measures)
     readings = (
         carried.dropna(subset=["airport_code", "taken"])
         .groupBy("airport_code", "taken")
@@ -36,17 +36,19 @@ def daily_weather(accidents: DataFrame) -> DataFrame:
 
 def wind_by_direction(accidents: DataFrame) -> DataFrame:
     """Accidents and mean wind speed per station and direction, with the spellings of a direction merged."""
-    winds = each_once(accidents.dropna(subset=["airport_code"]), "airport_code", "wind_direction", speed=number("wind_speed"))
-    spelling = F.translate(F.trim("wind_direction"), string.ascii_lowercase, string.ascii_uppercase)
-    petals = (
-        winds.withColumn("spelling", spelling)
-        .groupBy("airport_code", _direction(F.col("spelling")).alias("direction"))
-        .agg(*named(n_accidents=F.count("*"), avg_wind_speed=F.avg(F.when(F.col("speed") >= 0, F.col("speed")))))
+    at_stations = accidents.dropna(subset=["airport_code"])
+    winds = each_once(at_stations, "airport_code", word=(_capitals, "wind_direction"), speed=(number, "wind_speed"))
+    petals = winds.groupBy("airport_code", _direction(F.col("word")).alias("direction")).agg(
+        *named(n_accidents=F.count("*"), avg_wind_speed=F.avg(F.when(F.col("speed") >= 0, F.col("speed"))))
     )
     share = F.col("n_accidents") / F.sum("n_accidents").over(Window.partitionBy("airport_code"))
     return petals.select("airport_code", "direction", "n_accidents", share.alias("share"), "avg_wind_speed")
 
 
+def _capitals(text: str) -> Column:
+    return F.translate(F.trim(text), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def _direction(spelling: Column) -> Column:
     direction = F.when(spelling.isin(DIRECTIONS), spelling)
     for word, point in SPELLED_OUT.items():

@@ -14,6 +14,16 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?>{_QUOTED_FIELD}|[^",]*+)'
 
 
+def split_records(file_text: ColumnOrName) -> Column:
+    """The records of a whole file, without their line ends.
+
+    A record may span lines only if it is well quoted. Otherwise it ends with its line, so a stray quote
+    does not swallow the sound records after it.
+    """
+    field = rf'(?>{_QUOTED_FIELD}|[^",\r\n]*+)'
+    return F.regexp_extract_all(file_text, F.lit(rf"(?!\z)({field}(?:,{field})*+|[^\r\n]*+)(?:\r\n?|\n|\z)"), 1)
+
+
 def split_fields(record: ColumnOrName) -> Column:
     """The record's fields, still in their quotes; null if the record breaks the quoting rules."""
     record = as_column(record)

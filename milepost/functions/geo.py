@@ -12,16 +12,20 @@ EARTH_RADIUS_KM = 6371.0
 AXES = ("x", "y", "z")
 
 
-def latitude(text: ColumnOrName = "start_lat") -> Column:
+def latitude(text: ColumnOrName) -> Column:
     """Degrees north; null unless the text is a plain decimal from -90 to 90."""
     return number_within(text, -90, 90)
 
 
-def longitude(text: ColumnOrName = "start_lng") -> Column:
+def longitude(text: ColumnOrName) -> Column:
     """Degrees east; null unless the text is a plain decimal from -180 to 180."""
     return number_within(text, -180, 180)
 
 
+# An accident's position, in the form that `each_once` takes.
+POSITION = {"lat": (latitude, "start_lat"), "lng": (longitude, "start_lng")}
+
+
 def earth_centred(lat: ColumnOrName = "lat", lng: ColumnOrName = "lng") -> dict[str, Column]:
     """The columns x, y and z of a position, in km from the earth's centre.
 

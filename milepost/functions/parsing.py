@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from milepost.functions import ColumnOrName, as_column
+from milepost.functions.clock import to_seconds
 
 SEVERITIES = ("1", "2", "3", "4")
 SEVERE = ("3", "4")
@@ -54,6 +55,11 @@ def wall_clock(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DATE_AND_TIME), text.try_cast("timestamp_ntz"))
 
 
+def clock_seconds(text: ColumnOrName) -> Column:
+    """`wall_clock` as seconds since the start of 1970."""
+    return to_seconds(wall_clock(text))
+
+
 def severity_level(text: ColumnOrName = "severity") -> Column:
     """The severity as an integer from 1 (mild) to 4 (grave)."""
     text = as_column(text)

@@ -43,7 +43,7 @@ def census_as_of(accidents: DataFrame, releases: DataFrame) -> DataFrame:
     in_force = first_per_key(records, [*CITY_KEY, "first_day"], [latest_first(published), "recordid"])
     periods = in_force.withColumn("end_day", F.lead("first_day").over(Window.partitionBy(*CITY_KEY).orderBy("first_day")))
 
-    dated = each_once(in_census_cities(accidents, releases), "city", "state", start_date=calendar_date("start_time"))
+    dated = each_once(in_census_cities(accidents, releases), "city", "state", start_date=(calendar_date, "start_time"))
     day = F.col("start_date")
     same_city = (F.col("city") == F.col("city_name")) & (F.col("state") == F.col("state_code"))
     in_period = (day >= F.col("first_day")) & (F.isnull("end_day") | (day < F.col("end_day")))

@@ -1,5 +1,7 @@
 """Unsupervised groupings of accidents: by their weather, and by what their descriptions tell."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
 from pyspark.ml.functions import array_to_vector
@@ -28,7 +30,9 @@ def weather_situations(accidents: DataFrame, count: int = 6) -> DataFrame:
 
     Returns each accident's ``regime`` and that regime's centre in the measures' own units.
     """
-    readings = {name: number_within(name, *bounds) for name, bounds in REGIME_MEASURES.items()}
+    readings = {
+        name: (partial(number_within, low=low, high=high), name) for name, (low, high) in REGIME_MEASURES.items()
+    }
     kept = materialize(each_once(accidents, **readings).dropna())
     spreads = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0) for name in readings)
     size, means, scales = kept.agg(F.count("*"), F.array(*map(F.avg, readings)), F.array(*spreads)).first()
@@ -50,8 +54,9 @@ def incident_kinds(accidents: DataFrame, count: int = 20, min_share: float = 0.0
     description without any word that at least `min_share` of all descriptions use. Providers write from
     templates, so the model is fitted on the distinct wordings, weighted by how often they occur.
     """
-    described = materialize(each_once(accidents, "description").select("id", _topic_terms().alias("terms")))
-    wordings = materialize(described.groupBy("terms").agg(F.count("*").alias("weight")))
+    described = materialize(each_once(accidents, wording=(_wording, "description")))
+    wordings = described.groupBy("wording").agg(F.count("*").alias("weight"))
+    wordings = materialize(wordings.withColumn("terms", _topic_terms("wording")))
     uses = wordings.withColumn("term", F.explode(F.array_distinct("terms")))
     usage = uses.groupBy("term").agg(F.sum("weight").alias("n"))
     common = usage.where(F.col("n") >= wordings.agg(F.sum("weight")).scalar() * min_share)
@@ -62,23 +67,27 @@ def incident_kinds(accidents: DataFrame, count: int = 20, min_share: float = 0.0
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
     to_unit_length = Normalizer(inputCol="counts", outputCol="features")
     has_known_terms = F.exists("terms", lambda term: term.isin(vocabulary))
-    clustering = KMeans(k=count, seed=_SEED, initSteps=4, maxIter=20, tol=0.01, weightCol="weight")
-    model = clustering.fit(to_unit_length.transform(counter.transform(wordings.where(has_known_terms))))
+    points = to_unit_length.transform(counter.transform(wordings.where(has_known_terms)))
+    model = KMeans(k=count, seed=_SEED, initSteps=4, maxIter=20, tol=0.01, weightCol="weight").fit(points)
 
     labels = [
         ", ".join(vocabulary[index] for index in (-centre).argsort()[:_TERMS_PER_LABEL] if centre[index] > 0)
         for centre in model.clusterCenters()
     ]
-    topic = F.when(has_known_terms, F.col("prediction"))
-    assigned = model.transform(to_unit_length.transform(counter.transform(described)))
-    return assigned.select(*named(accident_id=F.col("id"), topic=topic)).withColumn("topic_terms", F.get(F.lit(labels), "topic"))
-
-
-def _topic_terms() -> Column:
-    """A description's telling words. Those of the opening sentence, which says what happened, count threefold."""
-    # Capitalised words inside a sentence are the names of streets and places.
-    without_names = F.regexp_replace("description", r"(?<=[\p{Ll}\p{N},])(?: \p{Lu}[\p{L}\p{M}\p{N}'-]*+)++", "")
-    ignored = F.split(F.lit(" ".join([*StopWordsRemover.loadDefaultStopWords("english"), *PLACE_WORDS])), " ")
-    whole = F.array_except(words(without_names), ignored)
-    opening = F.array_intersect(words(F.substring_index(without_names, ".", 1)), whole)
-    return F.sort_array(F.concat(whole, opening, opening))
+    topics = model.transform(points).select(
+        "wording", *named(topic=F.col("prediction"), topic_terms=F.get(F.lit(labels), "prediction"))
+    )
+    return described.join(topics, "wording", "left").select(F.col("id").alias("accident_id"), "topic", "topic_terms")
+
+
+def _wording(description: str) -> Column:
+    """The text without numbers and without the capitalised words inside sentences, which name streets and places."""
+    return F.regexp_replace(description, r"(?<=[\p{Ll},])(?: [\p{Lu}\p{N}][\p{L}\p{M}\p{N}'-]*+)++|\p{N}++", "")
+
+
+def _topic_terms(wording: str) -> Column:
+    """The text's telling words. Those of the opening sentence, which says what happened, count threefold."""
+    ignored = [*StopWordsRemover.loadDefaultStopWords("english"), *PLACE_WORDS]
+    whole = F.filter(F.array_distinct(words(wording)), lambda word: ~word.isin(ignored))
+    opening = F.array_intersect(words(F.substring_index(wording, ".", 1)), whole)
+    return F.concat(whole, opening, opening)

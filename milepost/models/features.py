@@ -4,34 +4,51 @@ Circumstances are categories, with measures cut into bands, and are hashed into
 So a missing, absurd or never-seen value needs no imputation, and no vocabulary has to be collected.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.parsing import number, wall_clock
+from milepost.functions.text import words
+from milepost.operators.frames import each_once
 
+VERBATIM = ("provider", "state", "side", "crossing", "junction", "traffic_signal", "sunrise_sunset")
+# The values at which each band of a measure begins.
+WEATHER_BANDS = {
+    "visibility": (1, 2, 5, 10),
+    "temperature": (20, 32, 50, 85),
+    "wind_speed": (15, 25),
+    "precipitation": (0.01, 0.1),
+}
+DISTANCE_BANDS = {"distance": (0.01, 0.5, 2, 5)}
 
-def known_at_start() -> dict[str, Column]:
-    """Provider, time, place, road features and weather: nothing that only the accident's course reveals."""
-    start = wall_clock("start_time")
-    verbatim = ("provider", "state", "side", "crossing", "junction", "traffic_signal", "sunrise_sunset")
-    return {
-        **{name: F.col(name) for name in verbatim},
-        "hour": F.hour(start),
-        "weekend": F.weekday(start) >= 5,
-        "numbered_road": F.col("street").rlike("[0-9]"),
-        "condition": F.lower(F.trim("weather_condition")),
-        "visibility": _band("visibility", 1, 2, 5, 10),
-        "temperature": _band("temperature", 20, 32, 50, 85),
-        "wind_speed": _band("wind_speed", 15, 25),
-        "precipitation": _band("precipitation", 0.01, 0.1),
-    }
+
+def known_at_start(accidents: DataFrame, *beside: str) -> DataFrame:
+    """Each id once with ``tokens`` for provider, time, place, road and weather: nothing that its course reveals."""
+    return _circumstances(accidents, VERBATIM, WEATHER_BANDS, beside)
 
 
-def known_when_reported() -> dict[str, Column]:
+def known_when_reported(accidents: DataFrame, *beside: str) -> DataFrame:
     """`known_at_start`, and the severity and the length of road that the first report gives."""
-    return known_at_start() | {"severity": F.col("severity"), "distance": _band("distance", 0.01, 0.5, 2, 5)}
+    return _circumstances(accidents, (*VERBATIM, "severity"), WEATHER_BANDS | DISTANCE_BANDS, beside)
+
 
+def wording(accidents: DataFrame, *beside: str) -> DataFrame:
+    """Each id once with the words of its whole description as ``tokens``."""
+    return each_once(accidents, *beside, tokens=(words, "description"))
 
-def _band(measure: str, *bounds: float) -> Column:
-    """How many of the bounds the measure reaches."""
-    return sum((number(measure) >= bound).cast("int") for bound in bounds)
+
+def _circumstances(
+    accidents: DataFrame, verbatim: tuple[str, ...], bands: dict[str, tuple[float, ...]], beside: tuple[str, ...]
+) -> DataFrame:
+    parsed = {"start": (wall_clock, "start_time")} | {name: (number, name) for name in bands}
+    unique = each_once(accidents, *dict.fromkeys([*verbatim, "street", "weather_condition", *beside]), **parsed)
+    categories = {
+        "hour": F.hour("start"),
+        "weekend": F.weekday("start") >= 5,
+        "numbered_road": F.col("street").rlike("[0-9]"),
+        "condition": F.lower(F.trim("weather_condition")),
+        **{name: F.col(name) for name in verbatim},
+        **{name: sum((F.col(name) >= bound).cast("int") for bound in bounds) for name, bounds in bands.items()},
+    }
+    tokens = F.array(*(F.hash(F.lit(name), value) for name, value in categories.items()))
+    return unique.select("id", *beside, tokens.alias("tokens"))

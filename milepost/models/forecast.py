@@ -25,7 +25,7 @@ def state_forecast(
     trend, weekdays and seasons from the national counts since `first_day`, and each state gets its share
     of the national forecast, in which last year weighs twice as much as the year before.
     """
-    dated = each_once(accidents, "state", day=calendar_date("start_time")).dropna()
+    dated = each_once(accidents, "state", day=(calendar_date, "start_time")).dropna()
     counts = materialize(dated.groupBy("state", "day").agg(F.count("*").alias("n")))
     history = counts.where(F.col("day").between(first_day, last_known_day))
     if history.isEmpty():

@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.errors import MissingInputError
-from milepost.functions.clock import DAY, MINUTE, to_seconds
-from milepost.functions.parsing import severity_level, wall_clock
-from milepost.functions.text import words
+from milepost.functions.clock import DAY, MINUTE
+from milepost.functions.parsing import clock_seconds, severity_level
 from milepost.models import features
-from milepost.operators.frames import with_computed
+from milepost.operators.frames import named
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.storage import Location
 
@@ -28,7 +27,8 @@ CREDIBLE_MINUTES = (1, DAY // MINUTE)
 class Predictor:
     """A linear model over hashed tokens: what it reads, what it learns, and how its output becomes a score."""
 
-    tokens: Callable[[], Column]
+    tokenize: Callable[..., DataFrame]
+    outcome_columns: tuple[str, ...]
     label: Callable[[], Column]
     estimator: Callable[[], Estimator]
     output: Callable[[], Column]
@@ -36,9 +36,9 @@ class Predictor:
 
     def train(self, accidents: DataFrame, folder: Location) -> PipelineModel:
         """Learn from each labelled accident once, and save the model in the folder for `PipelineModel.load`."""
-        examples = with_computed(accidents, tokens=self.tokens(), label=self.label().cast("double"))
+        examples = self.tokenize(accidents, *self.outcome_columns).withColumn("label", self.label().cast("double"))
         with scratch_scope(folder.spark):
-            examples = materialize(examples.dropna(subset=["label"]).select("id", "tokens", "label").distinct())
+            examples = materialize(examples.select("tokens", "label").dropna())
             if examples.isEmpty():
                 raise MissingInputError("There are no labelled accidents to train on")
             hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.dimensions, binary=True)
@@ -46,10 +46,10 @@ class Predictor:
         model.write().overwrite().save(folder.path)
         return model
 
-    def score(self, model: PipelineModel, accidents: DataFrame, **beside: Column) -> DataFrame:
-        """One row per accident id: ``accident_id``, the columns asked for `beside` it, and the score."""
-        rows = with_computed(accidents, tokens=self.tokens(), **beside).select("id", "tokens", *beside).distinct()
-        return model.transform(rows).select(F.col("id").alias("accident_id"), *beside, self.output())
+    def score(self, model: PipelineModel, accidents: DataFrame, **outcomes: Column) -> DataFrame:
+        """One row per accident id: ``accident_id``, any true `outcomes` to compare with, and the score."""
+        scored = model.transform(self.tokenize(accidents, *self.outcome_columns))
+        return scored.select(*named(accident_id=F.col("id"), **outcomes), self.output())
 
 
 def graded_severe() -> Column:
@@ -59,14 +59,10 @@ def graded_severe() -> Column:
 
 def minutes_open() -> Column:
     """The minutes from start to end; null unless both are real times and the end is the later."""
-    seconds = to_seconds(wall_clock("end_time")) - to_seconds(wall_clock("start_time"))
+    seconds = clock_seconds("end_time") - clock_seconds("start_time")
     return F.when(seconds > 0, seconds / MINUTE)
 
 
-def _as_tokens(categories: dict[str, Column]) -> Column:
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in categories.items()))
-
-
 def _credible(minutes: Column) -> Column:
     least, most = CREDIBLE_MINUTES
     return F.when(minutes < least, least).when(minutes > most, most).otherwise(minutes)
@@ -82,14 +78,16 @@ def _p_severe() -> Column:
 
 
 SEVERITY_FROM_CIRCUMSTANCES = Predictor(
-    tokens=lambda: _as_tokens(features.known_at_start()),
+    tokenize=features.known_at_start,
+    outcome_columns=("severity",),
     label=graded_severe,
     estimator=_classifier,
     output=_p_severe,
 )
 
 SEVERITY_FROM_DESCRIPTION = Predictor(
-    tokens=lambda: F.array_distinct(words("description")),
+    tokenize=features.wording,
+    outcome_columns=("severity",),
     label=graded_severe,
     estimator=_classifier,
     output=_p_severe,
@@ -98,7 +96,8 @@ SEVERITY_FROM_DESCRIPTION = Predictor(
 
 # Durations are skewed and errors matter in proportion, so their logarithm is what is learned.
 DURATION = Predictor(
-    tokens=lambda: _as_tokens(features.known_when_reported()),
+    tokenize=features.known_when_reported,
+    outcome_columns=("start_time", "end_time"),
     label=lambda: F.ln(_credible(minutes_open())),
     estimator=lambda: LinearRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4, solver="l-bfgs"),
     output=lambda: _credible(F.exp("prediction")).alias("predicted_minutes"),

@@ -1,6 +1,6 @@
 """Small reshaping helpers."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -28,14 +28,16 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*named(**columns)))))
 
 
-def each_once(accidents: DataFrame, *columns: str, **derived: Column) -> DataFrame:
-    """One row per ``id``, with only the named and the derived columns.
+def each_once(accidents: DataFrame, *columns: str, **parsed: tuple[Callable[[str], Column], str]) -> DataFrame:
+    """One row per ``id``, with the named columns and those given as ``name=(parser, raw column)``.
 
     Rows that share an id are copies, so a hash aggregation over the narrowed row removes them, and a
-    row uploaded a million times leaves each task once.
+    row uploaded a million times leaves each task once. Parsing comes after, once per accident.
     """
-    rows = with_computed(accidents, **derived) if derived else accidents
-    return rows.select("id", *columns, *derived).distinct()
+    unique = accidents.select(*dict.fromkeys(["id", *columns, *(raw for _, raw in parsed.values())])).distinct()
+    if parsed:
+        unique = with_computed(unique, **{name: parse(raw) for name, (parse, raw) in parsed.items()})
+    return unique.select("id", *columns, *parsed)
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

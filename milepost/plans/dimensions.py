@@ -36,7 +36,7 @@ def cities_dimension(census: DataFrame) -> DataFrame:
 
 def weather_combinations(accidents: DataFrame) -> DataFrame:
     """Every distinct condition, wind direction and station, including combinations with nulls."""
-    return accidents.withColumnRenamed("weather_condition", "condition").select(*WEATHER_KEY).distinct()
+    return accidents.select("weather_condition", "wind_direction", "airport_code").toDF(*WEATHER_KEY).distinct()
 
 
 def weather_dimension(accidents: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from milepost.functions.parsing import calendar_date, number, severity_level, wall_clock
 from milepost.operators.frames import with_computed
 from milepost.plans.dimensions import city_records
-from milepost.schemas import ACCIDENTS, CITY_KEY, MEASURES, TYPED_ACCIDENTS, WEATHER_KEY
+from milepost.schemas import ACCIDENTS, CITY_KEY, MEASURES, REQUIRED_COLUMNS, TYPED_ACCIDENTS, WEATHER_KEY
 
 _LAKE_NAMES = {"id": "accident_id", "city": "city_name", "state": "state_code", "weather_condition": "condition"}
 
@@ -26,6 +26,11 @@ def has_weather() -> Column:
     return F.isnotnull("weather_condition") & F.isnotnull("wind_direction") & F.isnotnull("airport_code")
 
 
+def required_columns(accidents: DataFrame) -> DataFrame:
+    """Leave street-level detail, and whatever else a provider adds, to the raw lake."""
+    return accidents.select(*REQUIRED_COLUMNS)
+
+
 def with_lake_names(accidents: DataFrame) -> DataFrame:
     return accidents.withColumnsRenamed(_LAKE_NAMES)
 
@@ -48,13 +53,13 @@ def with_weather_id(accidents: DataFrame, weather: DataFrame) -> DataFrame:
 
 def accidents_fact(accidents: DataFrame, cities: DataFrame, weather: DataFrame) -> DataFrame:
     """One fact row per raw row in a listed city, repeats included, with its measures as verbatim text."""
-    linked = with_weather_id(with_city_id(accidents, cities), weather)
+    linked = with_weather_id(with_city_id(required_columns(accidents), cities), weather)
     return with_date_parts(linked).select(*ACCIDENTS.names)
 
 
 def typed_accidents_fact(accidents: DataFrame, cities: DataFrame, weather: DataFrame) -> DataFrame:
     """The same rows with a start timestamp, an integer severity and numeric measures; bad values are null."""
-    linked = with_weather_id(with_city_id(accidents, cities), weather)
+    linked = with_weather_id(with_city_id(required_columns(accidents), cities), weather)
     typed = {"datetime": wall_clock("start_time"), "severity": severity_level()}
     typed |= {name: number(name) for name in MEASURES}
     return with_date_parts(linked.withColumns(typed)).select(*TYPED_ACCIDENTS.names)
@@ -66,7 +71,7 @@ def star_rows(accidents: DataFrame, census: DataFrame) -> DataFrame:
     The reports that take a star accept either.
     """
     linked_only = ("weather_condition", "wind_direction", "airport_code")
-    rows = in_census_cities(accidents, census)
+    rows = in_census_cities(required_columns(accidents), census)
     rows = rows.withColumns({name: F.when(has_weather(), F.col(name)) for name in linked_only})
     own_columns = [name for name in ACCIDENTS.names if name not in ("city_id", "weather_condition_id")]
     return with_date_parts(with_lake_names(rows)).select(*own_columns, *CITY_KEY, *WEATHER_KEY)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from milepost.operators.frames import named, union_all
 from milepost.operators.numbering import with_position
 from milepost.quality.gates import require_file_count
-from milepost.schemas import ACCIDENT_HEADERS, RAW_ACCIDENTS
 from milepost.sources import raw_files
+from milepost.sources.raw_text import landed_name
 from milepost.sources.storage import Location
 
 CHUNK_ROWS = 10_000
@@ -27,14 +27,14 @@ def split_into_chunks(
     if chunk_rows < 1:
         raise ValueError(f"A chunk needs at least one row, not {chunk_rows}")
     # Copies are interchangeable, so any tie-break will do; it lets a range end inside a heap of copies.
-    rows = accidents.select(*ACCIDENT_HEADERS, F.monotonically_increasing_id().alias("_copy"))
+    rows = accidents.withColumn("_copy", F.monotonically_increasing_id())
     numbered = with_position(rows, [F.length("id"), "id", "_copy"], "_position")
     first_row = F.col("_position") - F.col("_position") % chunk_rows
     chunks = (
         numbered.withColumn("chunk", F.format_string("accidents_%d_to_%d.csv", first_row, first_row + chunk_rows))
         .repartition("chunk")
         .sortWithinPartitions("chunk", "_position")
-        .select(*ACCIDENT_HEADERS, "chunk")
+        .drop("_copy", "_position")
     )
     writer = raw_files.accident_csv_writer(chunks).partitionBy("chunk").option("maxRecordsPerFile", 0)
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_chunks else "static").save(folder.path)
@@ -55,11 +55,10 @@ def land_raw_lake(accidents: DataFrame, census: DataFrame, raw_lake: Location, c
 
 def chunk_summary(raw_lake: Location) -> DataFrame:
     """Read the landed chunks back: each one's name, row count, first and last id, and description length."""
-    chunk_name = F.regexp_extract("source_file", r"(accidents_[0-9]+_to_[0-9]+\.csv)(?:/[^/]*)?\z", 1)
     in_id_order = F.struct(F.length("id"), "id")
     return (
         _landed_accidents(raw_lake)
-        .groupBy(chunk_name.alias("file_name"))
+        .groupBy("file_name")
         .agg(
             F.count("*").alias("n_rows"),
             F.min(in_id_order)["id"].alias("first_id"),
@@ -90,5 +89,6 @@ def landing_report(raw_lake: Location, expected_chunks: int) -> DataFrame:
 
 def _landed_accidents(raw_lake: Location) -> DataFrame:
     files = raw_lake / raw_files.ACCIDENT_FILES
-    rows = raw_files.read_accident_csv(files) if files.has_matches() else files.spark.createDataFrame([], RAW_ACCIDENTS)
-    return rows.withColumn("source_file", F.input_file_name())
+    if not files.has_matches():
+        return files.spark.createDataFrame([], "file_name string, id string, description string")
+    return raw_files.read_accident_csv(files).withColumn("file_name", landed_name())

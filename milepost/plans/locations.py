@@ -1,6 +1,6 @@
 """A third dimension, made from the street details that the fact leaves in the raw lake."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.parsing import trimmed
@@ -27,8 +27,8 @@ def write_locations(accidents: DataFrame, lake: Lake) -> None:
 
     Streets lose their outer spaces and ZIP+4 codes their suffix. Missing details are part of the address.
     """
-    five_digits = F.when(F.col("zipcode").rlike(r"\A[0-9]{5}"), F.substring("zipcode", 1, 5))
-    placed = each_once(accidents, "state", "county", "city", "side", street=trimmed("street"), zipcode=five_digits)
+    cleaned = {"street": (trimmed, "street"), "zipcode": (_five_digit_zip, "zipcode")}
+    placed = each_once(accidents, "state", "county", "city", "side", **cleaned)
     locations = locations_table(lake)
     with scratch_scope(lake.root.spark):
         placed = materialize(placed.withColumnRenamed("id", "accident_id"))
@@ -40,3 +40,7 @@ def location_usage(lake: Lake) -> DataFrame:
     """The written locations with the number of accidents linked to each."""
     usage = links_table(lake).read().groupBy("location_id").agg(F.count("*").alias("n_accidents"))
     return locations_table(lake).read().join(usage, "location_id")
+
+
+def _five_digit_zip(text: str) -> Column:
+    return F.when(F.col(text).rlike(r"\A[0-9]{5}"), F.substring(text, 1, 5))

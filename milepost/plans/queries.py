@@ -3,15 +3,13 @@
 Each takes a folder of source tables, runs the job into scratch space and returns what was written.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.plans import build, inventory, landing, locations
 from milepost.plans.dimensions import weather_dimension
 from milepost.plans.export import export_for_warehouse
 from milepost.plans.fact import in_census_cities
-from milepost.schemas import ACCIDENTS, CITY_KEY, REQUIRED_COLUMNS, WEATHER_KEY
+from milepost.schemas import ACCIDENTS, CITY_KEY, WEATHER_KEY
 from milepost.sources import raw_files
 from milepost.sources.lake import Lake, Month, scratch_lake
 from milepost.sources.scratch import scratch_folder
@@ -109,11 +107,11 @@ def built_lake(source: SourceTables) -> Lake:
     return lake
 
 
-def accidents_from_csv(source: SourceTables, columns: Sequence[str] = REQUIRED_COLUMNS) -> DataFrame:
+def accidents_from_csv(source: SourceTables) -> DataFrame:
     """The accidents as the build sees them once they have been landed as CSV."""
     raw_lake = scratch_folder(source.spark, "raw")
     raw_files.write_accident_csv(source.accidents, raw_lake / "accidents")
-    return raw_files.read_accident_csv(raw_lake / raw_files.ACCIDENT_FILES, columns)
+    return raw_files.read_accident_csv(raw_lake / raw_files.ACCIDENT_FILES)
 
 
 def census_from_json(source: SourceTables) -> DataFrame:

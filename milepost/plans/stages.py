@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 from milepost.plans import build, dimensions, fact
 from milepost.plans.queries import accidents_from_csv, built_lake, census_from_json
 from milepost.quality.gates import PREVIEW_ROWS
-from milepost.schemas import ACCIDENT_HEADERS, CITY_KEY, FACT_PARTITIONS, REQUIRED_COLUMNS, WEATHER_KEY
+from milepost.schemas import CITY_KEY, FACT_PARTITIONS, WEATHER_KEY
 from milepost.sources.lake import scratch_lake
 from milepost.sources.source_tables import SourceTables
 
 
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All accident columns as read by header from landed CSV files: verbatim text, with empty fields null."""
-    return accidents_from_csv(SourceTables(spark, tables_dir), list(ACCIDENT_HEADERS))
+    return accidents_from_csv(SourceTables(spark, tables_dir))
 
 
 def scan_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def scan_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prune_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accident columns that the build requires."""
-    return SourceTables(spark, tables_dir).accidents.select(*REQUIRED_COLUMNS)
+    return fact.required_columns(SourceTables(spark, tables_dir).accidents)
 
 
 def json_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from milepost.operators.frames import with_computed
 from milepost.operators.numbering import with_position
 from milepost.operators.running import with_running
-from milepost.schemas import ACCIDENT_HEADERS
-from milepost.sources.csv_records import REQUIRED_HEADERS, headers, in_accident_folder
+from milepost.schemas import ACCIDENT_HEADERS, REQUIRED_HEADERS
+from milepost.sources.csv_records import headers, in_accident_folder
 
 _CHUNK_NAME = r"\Aaccidents/accidents_([0-9]{1,18})_to_([0-9]{1,18})\.csv\z"
 _FILES_PER_SLAB = 100_000

@@ -24,7 +24,7 @@ def lateness_report(deliveries: DataFrame, accidents: DataFrame) -> DataFrame:
     histogram of lags in days, so a provider's deliveries are never sorted in one task.
     """
     run = ["run_date", "provider"]
-    unique = each_once(deliveries, "update_id", "received_at", "provider", start_date=calendar_date("start_time"))
+    unique = each_once(deliveries, "update_id", "received_at", "provider", start_date=(calendar_date, "start_time"))
     firsts = first_per_key(unique, ["id"], ["received_at", "update_id"])
     new = firsts.join(accidents.select("id").distinct(), "id", "left_anti")
     histogram = (

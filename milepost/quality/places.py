@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import latitude, longitude
+from milepost.functions.geo import POSITION
 from milepost.operators.frames import each_once, named
 from milepost.operators.proximity import nearest_within
 from milepost.plans.fact import census_places, in_census_cities
@@ -43,7 +43,7 @@ def nearest_census_cities(accidents: DataFrame, census: DataFrame, radius_km: fl
     """
 
     def positioned(rows: DataFrame, *columns: str) -> DataFrame:
-        return each_once(rows, *columns, lat=latitude(), lng=longitude()).dropna(subset=["lat", "lng"])
+        return each_once(rows, *columns, **POSITION).dropna(subset=["lat", "lng"])
 
     listed = positioned(in_census_cities(accidents, census), "city", "state")
     centres = listed.groupBy("city", "state").agg(F.avg("lat"), F.avg("lng")).toDF(*CITY_KEY, "lat", "lng")

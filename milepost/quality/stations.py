@@ -3,113 +3,123 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.geo import latitude, longitude
+from milepost.functions.geo import POSITION
 from milepost.functions.parsing import number, wall_clock
 from milepost.operators.frames import named, with_computed
 from milepost.operators.intervals import merge_spans
+from milepost.operators.ranking import first_per_key
 from milepost.sources.scratch import materialize
 
-# Per measure: the least and greatest value that weather can have, and the least spread to assume
-# between stations. Fog and showers are so local that visibility and precipitation have no such spread.
-LIMITS = {
-    "temperature": (-80, 135, 3.0),
-    "humidity": (0, 100, 8.0),
-    "pressure": (19, 32, 0.15),
-    "wind_speed": (0, 200, 6.0),
-    "visibility": (0, 150, None),
-    "precipitation": (0, 15, None),
+# The least and the greatest reading that weather can produce.
+POSSIBLE = {
+    "temperature": (-80, 135),
+    "humidity": (0, 100),
+    "pressure": (19, 32),
+    "wind_speed": (0, 200),
+    "visibility": (0, 150),
+    "precipitation": (0, 15),
 }
+# The least standard deviation to assume within a region. Fog and showers are so local that visibility
+# and precipitation are not compared between stations.
+LEAST_SPREAD = {"temperature": 3.0, "humidity": 8.0, "pressure": 0.2, "wind_speed": 8.0}
 REGION_DEGREES = 2
 MIN_SEASON_DAYS = 20
 SEASON_SIGMAS = 4.0
 NEIGHBOUR_SIGMAS = 3.0
 
 _SENSOR = ["airport_code", "measure"]
+_CELL = ["row", "column"]
 
 
 def fault_periods(accidents: DataFrame, bridge_days: int = 3) -> DataFrame:
     """One row per station, measure, reason and period of suspect days at most `bridge_days` apart.
 
-    A day is ``impossible`` if a reading is beyond `LIMITS`. It is ``too_high`` or ``too_low`` if its mean is
+    A day is ``impossible`` if a reading is outside `POSSIBLE`. It is ``too_high`` or ``too_low`` if its mean is
     far from what the other stations of the region report in that month of the year, unless they report
     much the same on that very day: a cold snap that the neighbours share is weather, not a fault.
+
+    A region is a grid cell and the eight around it. Sums are pooled per region and a station's own taken
+    off again, so stations are never paired.
     """
-    days = materialize(_station_days(accidents))
-    possible = days.where("possible").dropna(subset=["row", "column"])
-    judged = (
-        days.join(_of_other_stations(possible, "month", "season"), [*_SENSOR, "month"], "left")
-        .join(_of_other_stations(possible, "day", "nearby"), [*_SENSOR, "day"], "left")
-        .withColumn("least_spread", _limit(2))
-    )
-    spread = F.greatest("season.spread", "least_spread")
-    deviation = F.col("value") - F.col("season.mean")
-    is_comparable = F.isnotnull("least_spread") & (F.col("season.n") >= MIN_SEASON_DAYS)
-    is_shared = F.abs(F.col("value") - F.col("nearby.mean")) <= NEIGHBOUR_SIGMAS * spread
-    is_outlier = is_comparable & (F.abs(deviation) > SEASON_SIGMAS * spread) & ~is_shared.eqNullSafe(True)
-    reason = F.when(~F.col("possible"), "impossible").when(is_outlier, F.when(deviation > 0, "too_high").otherwise("too_low"))
-
-    sums = {
-        "n_days": F.lit(1),
-        "n_readings": F.col("n_readings"),
-        "observed": F.col("value"),
-        "expected": F.col("season.mean"),
-        "n_expected": F.isnotnull("season.mean").cast("int"),
-    }
-    suspect = judged.select(*_SENSOR, *named(reason=reason, start=F.col("day"), end=F.col("day"), **sums))
-    periods = merge_spans(suspect.dropna(subset=["reason"]), [*_SENSOR, "reason"], list(sums), bridge_days, 366)
-    return periods.select(
-        *_SENSOR,
-        "reason",
-        F.date_from_unix_date(F.col("start").cast("int")).alias("first_date"),
-        F.date_from_unix_date(F.col("end").cast("int")).alias("last_date"),
-        "n_days",
-        "n_readings",
-        (F.col("observed") / F.col("n_days")).alias("observed_mean"),
-        F.try_divide("expected", "n_expected").alias("expected_mean"),
-    )
+    days = materialize(_sensor_days(accidents))
+    sound = days.where("possible").dropna(subset=_CELL)
+    deviation = F.col("value") - F.col("expected")
+    is_unseasonal = F.abs(deviation) > SEASON_SIGMAS * F.col("spread")
+    compared = days.join(materialize(_seasonal_norms(sound)), [*_SENSOR, "month"], "left")
+    unusual = materialize(compared.where(~F.col("possible") | is_unseasonal))
+
+    is_shared = F.col("possible") & (F.abs(F.col("value") - F.col("nearby")) <= NEIGHBOUR_SIGMAS * F.col("spread"))
+    suspect = unusual.join(_same_day_nearby(unusual, sound), [*_SENSOR, "day"], "left").where(~is_shared.eqNullSafe(True))
+    reason = F.when(~F.col("possible"), "impossible").when(deviation > 0, "too_high").otherwise("too_low")
+    return _as_periods(materialize(suspect.withColumn("reason", reason)), bridge_days)
 
 
-def _station_days(accidents: DataFrame) -> DataFrame:
-    """The daily mean of each sensor's possible and of its impossible readings, with the station's grid cell."""
-    at_stations = accidents.where(F.isnotnull("airport_code"))
-    readings = at_stations.select("airport_code", "weather_timestamp", *LIMITS).distinct()
-    readings = with_computed(readings, date=wall_clock("weather_timestamp").cast("date"), **{m: number(m) for m in LIMITS})
+def _sensor_days(accidents: DataFrame) -> DataFrame:
+    """The daily mean ``value`` of each sensor's possible and of its impossible readings, with the station's cell."""
+    at_stations = accidents.dropna(subset=["airport_code"])
+    readings = with_computed(
+        at_stations.select("airport_code", "weather_timestamp", *POSSIBLE).distinct(),
+        date=wall_clock("weather_timestamp").cast("date"),
+        **{name: number(name) for name in POSSIBLE},
+    )
+    possible = _by_measure({name: F.col("value").between(*bounds) for name, bounds in POSSIBLE.items()})
     days = (
-        readings.unpivot(["airport_code", "date"], list(LIMITS), "measure", "value")
+        readings.unpivot(["airport_code", "date"], list(POSSIBLE), "measure", "value")
         .dropna()
-        .groupBy(
-            *_SENSOR,
-            *named(day=F.unix_date("date"), month=F.month("date"), possible=F.col("value").between(_limit(0), _limit(1))),
-        )
+        .groupBy(*_SENSOR, *named(day=F.unix_date("date"), month=F.month("date"), possible=possible))
         .agg(*named(value=F.avg("value"), n_readings=F.count("*")))
     )
     # A station has no coordinates of its own, so it is put in the cell with most of its accidents.
-    cell = named(row=F.floor(latitude() / REGION_DEGREES), column=F.floor(longitude() / REGION_DEGREES))
-    cells = at_stations.groupBy("airport_code", *cell).count()
-    busiest = F.max(F.when(F.isnotnull("row") & F.isnotnull("column"), F.struct("count", "row", "column")))
-    homes = cells.groupBy("airport_code").agg(busiest.alias("home")).select("airport_code", "home.row", "home.column")
-    return days.join(homes, "airport_code")
+    row, column = (F.floor(parse(raw) / REGION_DEGREES) for parse, raw in POSITION.values())
+    cells = at_stations.groupBy("airport_code", *named(row=row, column=column)).count().dropna()
+    homes = first_per_key(cells, ["airport_code"], [-F.col("count"), *_CELL]).drop("count")
+    return days.join(homes, "airport_code", "left")
 
 
-def _of_other_stations(days: DataFrame, period: str, name: str) -> DataFrame:
-    """Per sensor and period, a struct (n, mean, spread) of the other stations in its cell and the eight around.
+def _seasonal_norms(days: DataFrame) -> DataFrame:
+    """Per sensor and month of the year, the ``expected`` value and ``spread`` at the region's other stations."""
+    moments = {"n": F.lit(1), "total": F.col("value"), "squares": F.pow("value", 2)}
+    region = ["measure", "month", *_CELL]
+    own = days.groupBy("airport_code", *region).agg(*(F.sum(value).alias(name) for name, value in moments.items()))
+    pooled = _with_cells_around(own).groupBy(*region).agg(*(F.sum(name).alias(f"pooled_{name}") for name in moments))
 
-    Sums are pooled per cell and the station's own taken off again, so stations are never paired.
-    """
-    moments = {"n": F.lit(1), "total": F.col("value"), "squares": F.col("value") * F.col("value")}
-    region = ["measure", period, "row", "column"]
-    own = days.groupBy("airport_code", *region).agg(*(F.sum(value).alias(key) for key, value in moments.items()))
-    pooled = (
-        own.withColumn("row", F.explode(F.sequence(F.col("row") - 1, F.col("row") + 1)))
-        .withColumn("column", F.explode(F.sequence(F.col("column") - 1, F.col("column") + 1)))
-        .groupBy(*region)
-        .agg(*(F.sum(key).alias(f"pooled_{key}") for key in moments))
+    n, total, squares = (F.col(f"pooled_{name}") - F.col(name) for name in moments)
+    least_variance = _by_measure({name: F.lit(spread**2) for name, spread in LEAST_SPREAD.items()})
+    spread = F.sqrt(F.greatest(squares / n - F.pow(total / n, 2), least_variance))
+    known = own.join(pooled, region).where((n >= MIN_SEASON_DAYS) & F.col("measure").isin(*LEAST_SPREAD))
+    return known.select(*_SENSOR, "month", *named(expected=total / n, spread=spread))
+
+
+def _same_day_nearby(unusual: DataFrame, days: DataFrame) -> DataFrame:
+    """For each unusual day of a sensor, the mean that the region's other stations report then, as ``nearby``."""
+    cell_day = ["measure", "day", *_CELL]
+    asked = _with_cells_around(unusual.where("possible"))
+    pooled = days.join(asked, cell_day, "left_semi").groupBy(*cell_day).agg(*named(n=F.count("*"), total=F.sum("value")))
+    others = F.try_divide(F.sum("total") - F.col("value"), F.sum("n") - 1)
+    return asked.join(pooled, cell_day).groupBy(*_SENSOR, "day", "value").agg(others.alias("nearby")).drop("value")
+
+
+def _as_periods(suspect: DataFrame, bridge_days: int) -> DataFrame:
+    has_norm = F.isnotnull("expected").cast("int")
+    spans = suspect.withColumns({"start": F.col("day"), "end": F.col("day"), "n_days": F.lit(1), "n_norms": has_norm})
+    sums = ["n_days", "n_readings", "value", "expected", "n_norms"]
+    return merge_spans(spans, [*_SENSOR, "reason"], sums, gap=bridge_days, slab_width=366).select(
+        *_SENSOR,
+        "reason",
+        F.date_from_unix_date("start").alias("first_date"),
+        F.date_from_unix_date("end").alias("last_date"),
+        "n_days",
+        "n_readings",
+        (F.col("value") / F.col("n_days")).alias("observed_mean"),
+        F.try_divide("expected", "n_norms").alias("expected_mean"),
     )
-    n, total, squares = (F.col(f"pooled_{key}") - F.col(key) for key in moments)
-    variance = F.greatest(squares / n - F.pow(total / n, 2), F.lit(0.0))
-    others = F.struct(*named(n=n, mean=total / n, spread=F.sqrt(variance)))
-    return own.join(pooled, region).select(*_SENSOR, period, F.when(n > 0, others).alias(name))
 
 
-def _limit(index: int) -> Column:
-    return F.coalesce(*(F.when(F.col("measure") == name, F.lit(limits[index])) for name, limits in LIMITS.items()))
+def _with_cells_around(rows: DataFrame) -> DataFrame:
+    for axis in _CELL:
+        rows = rows.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    return rows
+
+
+def _by_measure(values: dict[str, Column]) -> Column:
+    return F.coalesce(*(F.when(F.col("measure") == name, value) for name, value in values.items()))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import DAY, from_seconds, to_seconds
-from milepost.functions.parsing import is_plain_decimal, number, wall_clock
-from milepost.operators.frames import each_once, named, with_computed
+from milepost.functions.clock import DAY, from_seconds
+from milepost.functions.parsing import clock_seconds, number
+from milepost.operators.frames import each_once, named
 from milepost.operators.intervals import latest_known
+from milepost.sources.scratch import materialize
 
 FILLED_MEASURES = ("temperature", "humidity", "pressure", "visibility", "wind_speed")
 
@@ -17,20 +18,16 @@ def weather_fills(accidents: DataFrame, max_age: int = DAY) -> DataFrame:
     The value is the station's latest at or before the accident's start and at most `max_age` seconds
     older; where accidents disagree about a reading, the smallest id wins. Without one, both are null.
     """
-    readings = with_computed(
-        accidents,
-        moment=to_seconds(wall_clock("weather_timestamp")),
-        **{name: number(name) for name in FILLED_MEASURES},
-    )
+    times = {"moment": (clock_seconds, "start_time"), "taken": (clock_seconds, "weather_timestamp")}
+    unique = materialize(each_once(accidents, "airport_code", **times, **{m: (number, m) for m in FILLED_MEASURES}))
     history = (
-        readings.dropna(subset=["airport_code", "moment"])
-        .groupBy("airport_code", "moment")
+        unique.dropna(subset=["airport_code", "taken"])
+        .groupBy("airport_code", F.col("taken").alias("moment"))
         .agg(*(F.min_by(name, F.when(F.isnotnull(name), F.col("id"))).alias(name) for name in FILLED_MEASURES))
     )
 
-    missing = F.concat(*(F.when(is_plain_decimal(name), F.array()).otherwise(F.lit([name])) for name in FILLED_MEASURES))
-    incomplete = with_computed(accidents, missing=missing).where(F.size("missing") > 0)
-    gaps = each_once(incomplete, "airport_code", "missing", moment=to_seconds(wall_clock("start_time")))
+    missing = F.concat(*(F.when(F.isnull(name), F.lit([name])).otherwise(F.array()) for name in FILLED_MEASURES))
+    gaps = unique.select("id", "airport_code", "moment", missing.alias("missing")).where(F.size("missing") > 0)
     known = latest_known(gaps.dropna(), history, ["airport_code"], FILLED_MEASURES, max_age)
 
     fill = F.coalesce(*(F.when(F.col("measure") == name, F.col(name)) for name in FILLED_MEASURES))

@@ -15,8 +15,12 @@ SQL_DEFAULTS = {
 
 
 def build_session(app_name: str = "milepost", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The master, memory and storage connectors are left to the deployment."""
-    spark = SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate()
+    """Start or join a session. The master, memory and storage connectors are left to the deployment.
+
+    Spark's web page is off unless `settings` switch it on.
+    """
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not chosen.contains(key):

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.csv_text import split_fields, unquote
 from milepost.operators.frames import with_computed
-from milepost.schemas import ACCIDENT_HEADERS, REQUIRED_COLUMNS
-
-REQUIRED_HEADERS = [ACCIDENT_HEADERS[name] for name in REQUIRED_COLUMNS]
+from milepost.schemas import REQUIRED_COLUMNS, REQUIRED_HEADERS
 
 
 def in_accident_folder(records: DataFrame) -> DataFrame:
@@ -33,11 +31,8 @@ def headers(records: DataFrame) -> DataFrame:
 def readable_accidents(records: DataFrame) -> DataFrame:
     """``file_name`` and the required columns of every sound record, as verbatim text; empty fields are null."""
     sound = _judged(records).where(F.col("reason").isNull())
-    picked = sound.select(
-        "file_name",
-        *(F.get("fields", F.col("positions")[index]).alias(name) for index, name in enumerate(REQUIRED_COLUMNS)),
-    )
-    return picked.withColumns({name: _value(F.col(name)) for name in REQUIRED_COLUMNS})
+    bound = with_computed(sound, values=F.transform("positions", lambda at: _value(F.get("fields", at))))
+    return bound.select("file_name", *(F.col("values")[at].alias(name) for at, name in enumerate(REQUIRED_COLUMNS)))
 
 
 def unreadable_records(records: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """The raw formats: accident CSV files and census JSON files, read strictly and written verbatim."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField
@@ -18,24 +16,26 @@ MAX_ROWS_PER_CSV = 20_000
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def read_accident_csv(
-    files: Location, columns: Sequence[str] = schemas.REQUIRED_COLUMNS, line_breaks: bool = True
-) -> DataFrame:
-    """Read columns of the matching CSV files by header name, all as text; empty fields are null.
+def read_accident_csv(files: Location, line_breaks: bool = True) -> DataFrame:
+    """Read the matching CSV files by header, every column as text; empty fields are null.
 
-    Fails if a required column is missing or the files' headers disagree; other missing columns are null.
+    Standard columns get their names from `ACCIDENT_HEADERS`, and any others keep theirs. The read fails if
+    a required column is missing or if the files' headers disagree about a column that is used.
     Allowing `line_breaks` inside values makes a file the unit of parallelism, which suits chunk files.
     Switch it off to spread a single huge file without such values over the cluster.
     """
     _require(files)
     rows = files.spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(files.path)
-    present = {name for name, header in schemas.ACCIDENT_HEADERS.items() if header in rows.columns}
-    if missing := [schemas.ACCIDENT_HEADERS[name] for name in schemas.REQUIRED_COLUMNS if name not in present]:
+    if missing := [header for header in schemas.REQUIRED_HEADERS if header not in rows.columns]:
         raise MissingInputError(f"{files.path} lacks the required columns {', '.join(missing)}")
-    absent = F.lit(None).cast("string")
-    return rows.select(
-        *((rows[f"`{schemas.ACCIDENT_HEADERS[name]}`"] if name in present else absent).alias(name) for name in columns)
-    )
+    return rows.withColumnsRenamed({header: name for name, header in schemas.ACCIDENT_HEADERS.items()})
+
+
+def stream_accident_csv(files: Location, files_per_batch: int = 10_000) -> DataFrame:
+    """The matching CSV files as a stream that picks up new ones. A header that is not the standard one stops it."""
+    schema = schemas.struct_of(**dict.fromkeys(schemas.ACCIDENT_HEADERS.values(), schemas.TEXT))
+    reader = files.spark.readStream.schema(schema).options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.option("maxFilesPerTrigger", files_per_batch).csv(files.path).toDF(*schemas.ACCIDENT_HEADERS)
 
 
 def accident_csv_writer(accidents: DataFrame) -> DataFrameWriter:
@@ -46,8 +46,7 @@ def accident_csv_writer(accidents: DataFrame) -> DataFrameWriter:
 
 def write_accident_csv(accidents: DataFrame, folder: Location) -> None:
     """Replace the folder with CSV files of bounded size in no particular order, which takes no shuffle."""
-    rows = accidents.select(*schemas.ACCIDENT_HEADERS)
-    accident_csv_writer(rows).option("maxRecordsPerFile", MAX_ROWS_PER_CSV).save(folder.path)
+    accident_csv_writer(accidents).option("maxRecordsPerFile", MAX_ROWS_PER_CSV).save(folder.path)
 
 
 def read_census_json(files: Location, pretty_printed: bool = False) -> DataFrame:

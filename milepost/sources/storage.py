@@ -36,11 +36,6 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
-    @property
-    def uri(self) -> str:
-        """The absolute form of the path, with its scheme."""
-        return self._store.makeQualified(self._hadoop_path).toString()
-
     def exists(self) -> bool:
         return self._store.exists(self._hadoop_path)
 

@@ -59,7 +59,12 @@ class Table:
         """Whether the table has been written to the end. A half-written folder does not count."""
         return (self.folder / "_SUCCESS").exists() or self._pending_file.exists()
 
+    def require(self) -> None:
+        if not self.exists():
+            raise MissingInputError(f"Table {self.name} is missing or incomplete at {self.folder.path}")
+
     def create_if_missing(self) -> Table:
+        """Start the table empty unless its folder is there."""
         if not self.folder.exists():
             (self.folder / "_SUCCESS").touch()
         return self
@@ -69,8 +74,8 @@ class Table:
         return not self._pending_file.exists() and not self.folder.children()
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            raise MissingInputError(f"Table {self.name} is missing or incomplete at {self.folder.path}")
+        """The rows under the declared schema, with an interrupted change shown as finished."""
+        self.require()
         change = self._pending()
         if change is None:
             return self._scan(self.folder)

@@ -28,3 +28,13 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.start(checkpointLocation=(root / "_checkpoints" / name).path)
+
+
+def await_streams(*streams: StreamingQuery) -> None:
+    """Wait until all the streams have ended. As soon as one fails, stop the others and raise its error."""
+    try:
+        while not all([stream.awaitTermination(timeout=1) for stream in streams]):
+            pass
+    finally:
+        for stream in streams:
+            stream.stop()
