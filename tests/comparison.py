@@ -1,0 +1,54 @@
+"""Holding a DataFrame against the rows that DuckDB gets from the same tables."""
+
+import math
+from collections.abc import Iterable
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+# Spark's name for each DuckDB type that a statement may return.
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
+
+def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
+    """An in-process connection with a view for each Parquet table in the folder."""
+    connection = duckdb.connect()
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
+    return connection
+
+
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
+    """The result has the statement's columns, types and rows, in any row order."""
+    with open_tables(folder) as connection:
+        expected = connection.sql(statement)
+        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert_same_rows(result.collect(), expected.fetchall())
+
+
+def assert_same_rows(found: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """The rows are the same but for their order and the last digits of fractions."""
+    found, expected = sorted(map(tuple, found), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
+    for left, right in zip(found, expected):
+        assert left == right or (len(left) == len(right) and all(map(_is_close, left, right))), f"{left} != {right}"
+    assert len(found) == len(expected)
+
+
+def _is_close(left: object, right: object) -> bool:
+    if isinstance(left, float) and isinstance(right, float):
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+    return left == right
+
+
+def _sort_key(row: tuple) -> tuple[list[str], list[str]]:
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value:.6e}" if isinstance(value, float) else "" for value in row]
