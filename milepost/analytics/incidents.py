@@ -29,11 +29,12 @@ def incident_groups(accidents: DataFrame, radius_km: float = 0.25, horizon: int
     of such links of any length. It is named after its smallest id.
     """
     reports = materialize(each_once(accidents, "provider", **POSITION, second=(clock_seconds, "start_time")))
-    linked = cross_source_groups(reports.dropna().withColumnRenamed("provider", "source"), radius_km, horizon)
+    points = reports.dropna().withColumnRenamed("provider", "source")
+    linked = materialize(cross_source_groups(points, radius_km, horizon))
     incidents = linked.groupBy("component").agg(
         *named(incident_id=F.min("id"), n_reports=F.count("*"), n_providers=F.count_distinct("source"))
     )
-    return reports.join(linked.join(incidents, "component"), "id", "left").select(
+    return reports.join(linked.join(materialize(incidents), "component"), "id", "left").select(
         F.col("id").alias("accident_id"),
         F.coalesce("incident_id", "id").alias("incident_id"),
         F.coalesce("n_reports", F.lit(1)).alias("n_reports"),
@@ -50,12 +51,11 @@ def cascades(accidents: DataFrame, horizon: int = 2 * HOUR) -> DataFrame:
     times = {"moment": (clock_seconds, "start_time"), "end": (clock_seconds, "end_time")}
     kept = materialize(each_once(accidents, *STREET_KEY, **times).dropna(subset=[*STREET_KEY, "moment"]))
     parents = kept.join(_parents_by_moment(kept, horizon), [*STREET_KEY, "moment"])
-    parents = materialize(parents.select(F.col("id").alias("node"), "parent"))
-    roots = trace_roots(parents)
-    sizes = roots.groupBy(F.col("root").alias("root_id")).agg(F.count("*").alias("descendants"))
+    paths = trace_roots(parents.withColumnRenamed("id", "node"))
+    sizes = materialize(paths.groupBy(F.col("root").alias("root_id")).agg(F.count("*").alias("descendants")))
     return (
         kept.select(F.col("id").alias("node"))
-        .join(parents.join(roots, "node"), "node", "left")
+        .join(paths, "node", "left")
         .withColumn("root_id", F.coalesce("root", "node"))
         .join(sizes, "root_id", "left")
         .select(
@@ -75,15 +75,16 @@ def _parents_by_moment(kept: DataFrame, horizon: int) -> DataFrame:
     spans = kept.where(F.col("end") > moment).select(
         *STREET_KEY, "id", *named(start=moment + 1, end=F.least("end", moment + horizon))
     )
-    latest = spans.groupBy(*STREET_KEY, F.col("start").alias("moment")).agg(F.min(F.struct("id", "end")).alias("before"))
+    smallest = F.min(F.struct("id", "end")).alias("before")
+    latest = spans.groupBy(*STREET_KEY, F.col("start").alias("moment")).agg(smallest)
     followers = materialize(latest_known(kept, latest, STREET_KEY, ["before"], horizon - 1).dropna(subset=["before"]))
     still_open = F.col("before.value.end") >= moment
     direct = followers.where(still_open).select(*STREET_KEY, "moment", F.col("before.value.id").alias("parent"))
 
     undecided = followers.where(~still_open).select(*STREET_KEY, "moment")
     stretch = F.explode(F.sequence(slot(moment - horizon, horizon), slot(moment, horizon))).alias("stretch")
-    searched = undecided.select(*STREET_KEY, stretch).distinct()
-    candidates = spans.withColumn("stretch", slot("start", horizon)).join(searched, [*STREET_KEY, "stretch"], "left_semi")
+    searched = materialize(undecided.select(*STREET_KEY, stretch).distinct())
+    candidates = spans.withColumn("stretch", slot("start", horizon)).join(searched, searched.columns, "left_semi")
     latest_then_smallest = F.struct((-F.col("start")).alias("age"), "id")
     found = least_covering(undecided, candidates.withColumn("value", latest_then_smallest), STREET_KEY, horizon)
     return direct.unionByName(found.select(*STREET_KEY, "moment", F.col("value.id").alias("parent")))

@@ -1,6 +1,6 @@
 """Accident density on a grid of a hundredth of a degree, about one kilometre."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.analytics.severity import tallies
@@ -13,15 +13,19 @@ from milepost.sources.scratch import materialize
 CELL = ("cell_y", "cell_x")
 
 _AROUND = [(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1)]
+# Cells are numbered row by row. A row has more numbers than cells, so that its ends have no neighbours.
+_ROW_LENGTH = 40_000
 
 
 def density_grid(accidents: DataFrame) -> DataFrame:
     """Each cell's accidents, the total with its eight neighbours, and whether it has more than any of them."""
     # Every cell sends its counts to itself and its neighbours, which takes one aggregation and no join.
-    sent = _cell_counts(accidents).select("*", _offsets(_AROUND))
+    offsets = F.array(*(F.struct(*named(north=F.lit(north), east=F.lit(east))) for north, east in _AROUND))
+    sent = _cell_counts(accidents).select("*", F.inline(offsets))
+    addressee = named(cell_y=F.col("cell_y") + F.col("north"), cell_x=F.col("cell_x") + F.col("east"))
     is_own, n = (F.col("north") == 0) & (F.col("east") == 0), F.col("n_accidents")
     own = F.max(F.when(is_own, n))
-    received = sent.groupBy(*_shifted_cell()).agg(
+    received = sent.groupBy(*addressee).agg(
         *named(n_accidents=own, n_severe=F.max(F.when(is_own, F.col("n_severe"))), n_around=F.sum(n)),
         (own > F.max(F.when(is_own, 0).otherwise(n))).alias("is_peak"),
     )
@@ -30,16 +34,16 @@ def density_grid(accidents: DataFrame) -> DataFrame:
 
 def hotspots(accidents: DataFrame, min_accidents: int = 5) -> DataFrame:
     """Regions of adjacent dense cells, of any shape, each named after its southernmost, then westernmost cell."""
-    dense = materialize(_cell_counts(accidents).where(F.col("n_accidents") >= min_accidents))
-    dense = dense.withColumn("node", F.struct(*CELL))
-    onward = dense.select("*", _offsets([offset for offset in _AROUND if offset > (0, 0)]))
-    edges = onward.select(*named(a=F.col("node"), b=F.struct(*_shifted_cell())))
-    regions = connected_components(edges.join(dense.select(F.col("node").alias("b")), "b", "left_semi"))
+    dense = _cell_counts(accidents).where(F.col("n_accidents") >= min_accidents)
+    dense = materialize(dense.withColumn("node", F.col("cell_y").cast("bigint") * _ROW_LENGTH + F.col("cell_x")))
+    steps = [north * _ROW_LENGTH + east for north, east in _AROUND if (north, east) > (0, 0)]
+    onward = dense.select(*named(a=F.col("node"), b=F.explode(F.array(*(F.col("node") + step for step in steps)))))
+    regions = connected_components(onward.join(dense.select(F.col("node").alias("b")), "b", "left_semi"))
     return (
         dense.join(regions, "node", "left")
         .groupBy(F.coalesce("component", "node").alias("region"))
         .agg(
-            *named(anchor_y=F.min("node")["cell_y"], anchor_x=F.min("node")["cell_x"], n_cells=F.count("*")),
+            *named(anchor_y=F.min("cell_y"), anchor_x=F.min_by("cell_x", "node"), n_cells=F.count("*")),
             *named(n_accidents=F.sum("n_accidents"), n_severe=F.sum("n_severe"), peak_accidents=F.max("n_accidents")),
         )
         .drop("region")
@@ -50,11 +54,3 @@ def _cell_counts(accidents: DataFrame) -> DataFrame:
     cell = {"cell_y": (hundredths, "start_lat"), "cell_x": (hundredths, "start_lng")}
     placed = each_once(accidents, **POSITION, **cell, severe=(is_severe, "severity")).dropna()
     return placed.groupBy(*CELL).agg(*tallies())
-
-
-def _offsets(offsets: list[tuple[int, int]]) -> Column:
-    return F.inline(F.array(*(F.struct(*named(north=F.lit(north), east=F.lit(east))) for north, east in offsets)))
-
-
-def _shifted_cell() -> list[Column]:
-    return named(cell_y=F.col("cell_y") + F.col("north"), cell_x=F.col("cell_x") + F.col("east"))

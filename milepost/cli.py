@@ -21,8 +21,8 @@ from milepost.quality import chunks, gates
 from milepost.quality.integrity import integrity_report
 from milepost.session import build_session
 from milepost.sources import raw_files, raw_text
+from milepost.sources.file_streams import stream_parquet
 from milepost.sources.lake import Lake
-from milepost.sources.source_tables import stream_parquet
 from milepost.sources.storage import Location
 from milepost.streaming import cities, outages, versions
 from milepost.streaming.fact import start_fact_append

@@ -8,10 +8,9 @@ from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.table import Table
 
 
-def rows_with_origin(table: Table) -> DataFrame:
-    """The table's rows with the ``file`` that each is in and its ``row_in_file``."""
-    table.recover()
-    return table.read().select("*", *named(file=F.col("_metadata.file_path"), row_in_file=F.col("_metadata.row_index")))
+def with_origin(stored_rows: DataFrame) -> DataFrame:
+    """Add to rows read from a table the ``file`` that each is in and its ``row_in_file``."""
+    return stored_rows.select("*", *named(file=F.col("_metadata.file_path"), row_in_file=F.col("_metadata.row_index")))
 
 
 def compact(table: Table) -> list[str]:
@@ -20,14 +19,15 @@ def compact(table: Table) -> list[str]:
     The row counts of the old files give every row a position in its partition without sorting, and with
     it a new file. So the files of a huge partition are written in parallel, and all but one are full.
     """
-    rows, limit = rows_with_origin(table), table.max_rows_per_file
+    table.recover()
+    partition, limit = table.partition_by, table.max_rows_per_file
     with scratch_scope(table.root.spark):
-        files = materialize(rows.groupBy(*table.partition_by, "file").agg(F.count("*").alias("n")))
+        files = materialize(with_origin(table.read()).groupBy(*partition, "file").agg(F.count("*").alias("n")))
         is_untidy = (F.count("*") != F.ceil(F.sum("n") / limit)) | (F.max("n") > limit)
-        untidy = table.partitions_of(files.groupBy(*table.partition_by).agg(is_untidy.alias("untidy")).where("untidy"))
+        untidy = table.partitions_of(files.groupBy(*partition).agg(is_untidy.alias("untidy")).where("untidy"))
         if untidy:
-            rows_before = F.sum("n").over(Window.partitionBy(*table.partition_by).orderBy("file")) - F.col("n")
+            rows_before = F.sum("n").over(Window.partitionBy(*partition).orderBy("file")) - F.col("n")
             offsets = files.select("file", rows_before.alias("rows_before"))
             file_no = F.floor((F.col("rows_before") + F.col("row_in_file")) / limit)
-            table.replace(rows.where(table.in_partitions(untidy)).join(offsets, "file"), untidy, file_no=file_no)
+            table.replace(with_origin(table.read_partitions(untidy)).join(offsets, "file"), untidy, file_no=file_no)
     return untidy

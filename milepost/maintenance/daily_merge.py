@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from milepost.maintenance.dimensions import extend_weather
 from milepost.maintenance.versions import VERSION_ORDER, latest_versions
+from milepost.operators.frames import union_all
 from milepost.plans.build import linked_fact
 from milepost.quality.deliveries import run_date
 from milepost.schemas import BIGINT, REQUIRED_COLUMNS, TEXT, WALL_CLOCK, struct_of
+from milepost.session import run_together
 from milepost.sources.lake import Lake
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.table import Table
@@ -28,28 +30,33 @@ def merge_deliveries(deliveries: DataFrame, lake: Lake, day: datetime.date) -> i
     Only the months that rows enter or leave are rewritten. Deliveries are listed as merged last, and every
     step before that can be repeated, so a run that stops midway is simply started again.
     """
-    lake.accidents.recover()
-    fact = lake.accidents.read()
+    fact = lake.accidents
+    fact.require()
+    fact.recover()
     ledger = merged_deliveries(lake).create_if_missing()
     ledger.recover()
     merged = ledger.read()
+
+    def unmerged(rows: DataFrame) -> DataFrame:
+        return rows.distinct().join(merged, "update_id", "left_anti")
+
+    # Finding the first day with news from two columns keeps the wide rows of earlier days out of the shuffle.
     due = deliveries.where(run_date() <= F.lit(day)).select(*VERSION_ORDER, *REQUIRED_COLUMNS)
-    unmerged_ids = due.select("update_id").distinct().join(merged, "update_id", "left_anti")
+    count, first_day = unmerged(due.select(*VERSION_ORDER)).agg(F.count("*"), F.min(run_date())).first()
+    if count == 0:
+        return 0
 
     with scratch_scope(lake.root.spark):
-        # Finding the ids first keeps the wide rows of earlier days out of the shuffle.
-        unmerged_ids = materialize(unmerged_ids)
-        count = unmerged_ids.count()
-        if count == 0:
-            return 0
-        fresh = materialize(due.join(unmerged_ids, "update_id", "left_semi").distinct())
-        extend_weather(fresh, lake)
-
-        # A version that is older than one merged on an earlier day must not win.
-        earlier = merged.join(fresh.select("id").distinct(), "id", "left_semi")
-        contenders = fresh.withColumn("is_fresh", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-        winners = latest_versions(contenders).where("is_fresh")
-        replaced = fact.join(winners.select(F.col("id").alias("accident_id")), "accident_id", "left_semi")
-        lake.accidents.merge(linked_fact(winners, lake), ["accident_id"], retire=replaced)
+        fresh = materialize(unmerged(due.where(run_date() >= F.lit(first_day))))
+        winners, _ = run_together(lake.root.spark, lambda: _winners(fresh, merged), lambda: extend_weather(fresh, lake))
+        replaced = fact.read().join(winners.select(F.col("id").alias("accident_id")), "accident_id", "left_semi")
+        fact.merge(linked_fact(winners, lake), ["accident_id"], retire=replaced)
         ledger.append(fresh)
     return count
+
+
+def _winners(fresh: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each accident's newest fresh version, unless an even newer one was merged on an earlier day."""
+    earlier = merged.join(materialize(fresh.select("id").distinct()), "id", "left_semi")
+    contenders = union_all([fresh.withColumn("is_fresh", F.lit(True)), earlier])
+    return materialize(latest_versions(contenders).where("is_fresh"))

@@ -11,6 +11,7 @@ from milepost.operators.numbering import with_surrogate_key
 from milepost.operators.ranking import first_per_key
 from milepost.plans.build import linked_fact
 from milepost.plans.dimensions import city_records, weather_combinations
+from milepost.plans.fact import required_columns
 from milepost.schemas import CITY_FIGURES, CITY_KEY, WEATHER_KEY
 from milepost.sources.lake import Lake
 from milepost.sources.scratch import materialize, scratch_scope
@@ -57,10 +58,11 @@ def backfill_cities(accidents: DataFrame, releases: DataFrame, lake: Lake) -> in
     if newest > covered:
         is_new = F.col("city_id") > covered
         new_places = lake.cities.read_for_lookup().where(is_new).select(*CITY_KEY).toDF("city", "state")
+        dropped = required_columns(accidents).join(new_places, ["city", "state"], "left_semi")
         lake.accidents.recover()
-        present = lake.accidents.read().where(is_new).select(F.col("accident_id").alias("id")).distinct()
         with scratch_scope(lake.root.spark):
-            rows = materialize(accidents.join(new_places, ["city", "state"], "left_semi").join(present, "id", "left_anti"))
+            present = materialize(lake.accidents.read().where(is_new).select("accident_id").distinct().toDF("id"))
+            rows = materialize(dropped.join(present, "id", "left_anti"))
             extend_weather(rows, lake)
             lake.accidents.append(linked_fact(rows, lake))
         (_coverage_marks(lake) / str(newest)).touch()

@@ -29,8 +29,7 @@ def monthly_lake_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_accident_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact after two daily runs, one in the middle of the delivery period and one at its end."""
     source, lake = SourceTables(spark, tables_dir), scratch_lake(spark)
-    build.write_cities(source.census, lake)
-    build.write_weather(source.accidents, lake)
+    build.write_dimensions(source.accidents, source.census, lake)
     lake.accidents.overwrite(build.linked_fact(source.accidents, lake).distinct())
     first, last = source.deliveries.agg(F.min(run_date()), F.max(run_date())).first()
     for day in (first + (last - first) // 2, last) if last else ():

@@ -1,27 +1,32 @@
 """What the providers' deliveries mean for the accidents: each delivery is a whole new version of one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.frames import named
 from milepost.plans.fact import star_rows
-from milepost.schemas import ACCIDENT_HEADERS, CITY_KEY, MEASURES, WEATHER_KEY
+from milepost.schemas import ACCIDENT_HEADERS, CITY_KEY, MEASURES, REQUIRED_COLUMNS, WEATHER_KEY
+from milepost.sources.scratch import materialize
 
 # Of two versions of an accident, the greater in these columns is the newer.
 VERSION_ORDER = ("received_at", "update_id")
 
 
-def latest_versions(deliveries: DataFrame) -> DataFrame:
-    """The newest delivery of each accident id."""
-    others = [name for name in deliveries.columns if name != "id"]
-    latest = F.max_by(F.struct(*others), F.struct(*VERSION_ORDER)).alias("latest")
-    return deliveries.groupBy("id").agg(latest).select("id", "latest.*")
+def latest_versions(deliveries: DataFrame, key: str = "id", **over_all_versions: Column) -> DataFrame:
+    """The newest delivery of each accident, with any named aggregates over all of its versions beside it.
+
+    It is one aggregation, so it also runs on a stream, where the state is one version per accident.
+    """
+    own = [name for name in deliveries.columns if name != key and name not in over_all_versions]
+    latest = F.max_by(F.struct(*own), F.struct(*VERSION_ORDER))
+    per_accident = deliveries.groupBy(key).agg(*named(latest=latest, **over_all_versions))
+    return per_accident.select(key, "latest.*", *over_all_versions)
 
 
 def next_snapshot(accidents: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The full snapshot after the deliveries: untouched rows as they are, and one latest version of the others."""
-    untouched = accidents.join(deliveries.select("id").distinct(), "id", "left_anti")
-    return untouched.unionByName(latest_versions(deliveries).select(*ACCIDENT_HEADERS))
+    latest = materialize(latest_versions(deliveries).select(*ACCIDENT_HEADERS))
+    return accidents.join(latest, "id", "left_anti").unionByName(latest)
 
 
 def fact_changes(accidents: DataFrame, deliveries: DataFrame, census: DataFrame) -> DataFrame:
@@ -34,13 +39,15 @@ def fact_changes(accidents: DataFrame, deliveries: DataFrame, census: DataFrame)
     attributes |= {"city": F.struct(*CITY_KEY), "weather": F.struct(*WEATHER_KEY)}
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return star_rows(rows, census).distinct().select("accident_id", F.struct(*named(**attributes)).alias(name))
+        return star_rows(rows, census).select(F.struct("accident_id", *named(**attributes)).alias(name))
 
-    delivered = accidents.join(deliveries.select("id").distinct(), "id", "left_semi")
-    both = side(delivered, "before").join(side(latest_versions(deliveries), "after"), "accident_id", "full")
+    latest = materialize(latest_versions(deliveries.select(*VERSION_ORDER, *REQUIRED_COLUMNS)))
+    stored = side(accidents.join(latest, "id", "left_semi"), "before").distinct()
     before, after = F.col("before"), F.col("after")
+    both = stored.join(side(latest, "after"), before["accident_id"] == after["accident_id"], "full")
     change = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     differing = F.concat_ws(",", *(F.when(~before[name].eqNullSafe(after[name]), name) for name in sorted(attributes)))
     return both.where(~before.eqNullSafe(after)).select(
-        "accident_id", *named(change=change, changed_columns=F.when(change == "update", differing))
+        F.coalesce(before, after)["accident_id"].alias("accident_id"),
+        *named(change=change, changed_columns=F.when(change == "update", differing)),
     )

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.frames import named, union_all
+from milepost.operators.frames import named
 from milepost.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected edges (``a``, ``b``): one row (``node``, ``component``) each.
 
-    The label is some node of the component. This is randomised contraction (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020): in each pass a node joins the neighbour with the
-    smallest hash, which shrinks the graph by a constant factor whatever its shape.
+    Nodes are bigints, and the label is some node of the component. This is randomised contraction
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): in each pass a node
+    joins the neighbour with the smallest hash, which shrinks the graph by a constant factor whatever its shape.
     """
     edges = materialize(_distinct_edges(edges))
     passes = []
@@ -33,26 +33,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def trace_roots(parents: DataFrame) -> DataFrame:
-    """Follow the links (``node``, ``parent``) of a forest upwards: one row (``node``, ``root``, ``depth``) each.
+    """Follow the links (``node``, ``parent``) of a forest upwards, and add each node's ``root`` and ``depth``.
 
-    Roots have no link and get no row. Every pass doubles the distance that a node has climbed, and
-    only the nodes that are still climbing are written again.
+    Roots have no link and get no row. Every pass doubles the distance that a node has climbed.
     """
-    climbing = materialize(parents.select("node", *named(root=F.col("parent"), depth=F.lit(1), arrived=F.lit(False))))
-    arrived = []
+    paths = materialize(parents.select("node", "parent", *named(root=F.col("parent"), depth=F.lit(1))))
+    paths = paths.withColumn("climbing", F.lit(True))
     while True:
-        above = union_all([climbing, *arrived]).toDF("root", "next_root", "next_depth", "next_arrived")
-        jumped = climbing.join(above, "root", "left").select(
-            "node",
-            F.coalesce("next_root", "root").alias("root"),
-            (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
-            F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
+        above = paths.drop("parent").toDF("root", "next_root", "next_depth", "next_climbing")
+        jump = named(
+            root=F.coalesce("next_root", "root"),
+            depth=F.col("depth") + F.zeroifnull("next_depth"),
+            climbing=F.coalesce("next_climbing", F.lit(False)),
         )
-        jumped = materialize(jumped)
-        arrived.append(jumped.where("arrived"))
-        climbing = jumped.where(~F.col("arrived"))
-        if climbing.isEmpty():
-            return union_all(arrived).drop("arrived")
+        jumped = paths.where("climbing").join(above, "root", "left").select("node", "parent", *jump)
+        paths = materialize(paths.where(~F.col("climbing")).unionByName(jumped))
+        if paths.where("climbing").isEmpty():
+            return paths.drop("climbing")
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
@@ -60,6 +57,7 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    draws = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader"))
+    draw_a, draw_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    winner = named(leader=F.when(draw_a <= draw_b, F.col("a")).otherwise(F.col("b")), draw=F.least(draw_a, draw_b))
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), *winner)
+    return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))

@@ -1,4 +1,4 @@
-"""Consecutive numbers in a global order, without sorting in a single task."""
+"""Numbers that follow a global order, without sorting in a single task."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -13,19 +13,27 @@ from milepost.sources.scratch import materialize
 _ROW_BITS = 33
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:
-    """Number the rows `start`, `start` + 1, ... in the given order, ascending with nulls first.
+def with_sort_key(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Add a unique bigint that rises, with gaps, in the given order: ascending with nulls first.
 
     Each task sorts and numbers one range of the order. The ranges are written down, so that a lost
-    executor cannot redraw them, and then shifted by the sizes of the ranges before them.
+    executor cannot redraw them.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    stamped = materialize(ranges.withColumn("_stamp", F.monotonically_increasing_id()))
-    range_no = F.shiftright("_stamp", _ROW_BITS).cast("int")
-    sizes = dict(stamped.groupBy(range_no).count().collect())
+    return materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
+
+
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:
+    """Number the rows `start`, `start` + 1, ... in the given order.
+
+    The ranges of `with_sort_key` are shifted by the sizes of those before them: one number per task.
+    """
+    keyed = with_sort_key(rows, order, name)
+    range_no = F.shiftright(name, _ROW_BITS).cast("int")
+    sizes = dict(keyed.groupBy(range_no).count().collect())
     offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
     offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")[range_no]
-    return stamped.withColumn(name, offset + F.col("_stamp") % (1 << _ROW_BITS)).drop("_stamp")
+    return keyed.withColumn(name, offset + F.col(name) % (1 << _ROW_BITS))
 
 
 def with_surrogate_key(rows: DataFrame, natural_key: Sequence[str], name: str, after: int = 0) -> DataFrame:

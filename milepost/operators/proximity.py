@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from milepost.functions.geo import AXES, chord_km, earth_centred, great_circle_km
 from milepost.operators.frames import named, union_all
 from milepost.operators.graphs import connected_components
+from milepost.operators.numbering import with_sort_key
 from milepost.sources.scratch import materialize
 
 LEAF_SIZE = 256
@@ -40,14 +41,12 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius_km: float) -> Dat
     offers = sites.withColumns(earth_centred()).withColumnsRenamed({"lat": "_lat", "lng": "_lng"})
     for axis in AXES:
         offers = offers.withColumn(axis, _cells_between(F.col(axis) - reach, F.col(axis) + reach, reach))
-    cells = {axis: F.floor(value / reach) for axis, value in earth_centred().items()}
-    offer = F.when(F.col("distance_km") <= radius_km, F.struct("distance_km", *site_columns))
+    same_cell = [F.floor(value / reach) == F.col(axis) for axis, value in earth_centred().items()]
+    distance = great_circle_km("lat", "lng", "_lat", "_lng")
     return (
-        points.withColumns(cells)
-        .join(offers, list(AXES), "left")
-        .withColumn("distance_km", great_circle_km("lat", "lng", "_lat", "_lng"))
+        points.join(materialize(offers), [*same_cell, distance <= radius_km], "left")
         .groupBy(*points.columns)
-        .agg(F.min(offer).alias("_nearest"))
+        .agg(F.min(F.struct(distance.alias("distance_km"), *site_columns)).alias("_nearest"))
         .select(*points.columns, "_nearest.*")
     )
 
@@ -59,22 +58,24 @@ def count_followers(points: DataFrame, radius_km: float, horizon: int, leaf_size
     second to ``until``, for at most `horizon` seconds, and not at all if ``until`` is null. Returns, for
     those with followers, ``id``, ``n_followers``, and ``first_id`` and ``first_gap`` of the earliest.
     """
-    grid = _Grid(radius_km, horizon)
-    points = materialize(points.select("id", "second", "until", *named(**earth_centred())))
-    summary = {"n": (F.sum, F.lit(1).cast("bigint")), "first": (F.min, F.struct("second", "id"))}
+    grid = _Grid(radius_km, horizon, leaf_size)
+    # Spark finds the least of numbers in a hash table, but would sort all matches to find the least of texts.
+    points = with_sort_key(points.select("id", "second", "until", *named(**earth_centred())), ["second", "id"], "turn")
+    summary = {"n": (F.sum, F.lit(1).cast("bigint")), "first": (F.min, F.col("turn"))}
     watched = points.where(F.col("until") > F.col("second")).select(
         "id", *AXES, *named(since=F.col("second") + 1, until=F.least("until", F.col("second") + horizon))
     )
 
     searching, found = grid.tiles_in_reach(watched), []
-    for entries in grid.file(points, summary, leaf_size):
+    for entries in grid.file(points, grid.crowded_tiles(points), summary):
         met = grid.meet(searching, entries)
         found.append(met.where("covered").select("id", "since", "n", "first"))
         searching = met.where(~F.col("covered")).select(*watched.columns, F.col("entry").alias("box"))
 
     totals = union_all(found).groupBy("id", "since").agg(*named(n_followers=F.sum("n"), first=F.min("first")))
-    first_gap = F.col("first.second") - F.col("since") + 1
-    return totals.select("id", "n_followers", *named(first_id=F.col("first.id"), first_gap=first_gap))
+    firsts = points.select(*named(first=F.col("turn"), first_id=F.col("id")), "second")
+    first_gap = F.col("second") - F.col("since") + 1
+    return totals.join(firsts, "first").select("id", "n_followers", "first_id", first_gap.alias("first_gap"))
 
 
 def cross_source_groups(points: DataFrame, radius_km: float, horizon: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
@@ -83,9 +84,14 @@ def cross_source_groups(points: DataFrame, radius_km: float, horizon: int, leaf_
     `points` has ``id``, ``lat``, ``lng``, ``second`` and ``source``. Returns id, source and ``component`` for the
     points that have a link. Only enough links to connect each group are ever produced.
     """
-    grid = _Grid(radius_km, horizon)
-    points = points.select("id", "source", "second", *named(**earth_centred()))
-    points = materialize(_with_clique_nodes(points, grid))
+    grid = _Grid(radius_km, horizon, leaf_size)
+    located = named(node=F.monotonically_increasing_id(), **earth_centred())
+    points = materialize(points.select("id", "source", "second", *located))
+    crowded, edges = grid.crowded_tiles(points), []
+    if not crowded.isEmpty():
+        points = materialize(_with_clique_nodes(points, grid))
+        edges.append(points.where("in_clique").select("node", F.col("node").alias("least_node")))
+
     summary = {
         "least_node": (F.min, F.col("node")),
         "greatest_node": (F.max, F.col("node")),
@@ -101,8 +107,7 @@ def cross_source_groups(points: DataFrame, radius_km: float, horizon: int, leaf_
     probes = points.select("node", "source", *AXES, *named(since=F.col("second"), until=F.col("second") + horizon))
 
     searching = grid.tiles_in_reach(probes)
-    edges = [points.where("in_clique").select("node", F.col("node").alias("least_node"))]
-    *box_levels, last_level = grid.file(points, summary, leaf_size)
+    *box_levels, last_level = grid.file(points, crowded, summary)
     for depth, entries in enumerate(box_levels, start=1):
         met = grid.meet(searching, entries).where(~adds_nothing)
         links = met.where(settled).select("node", "least_node", F.when(~one_node, F.col("entry")).alias("entry"))
@@ -122,7 +127,8 @@ def cross_source_groups(points: DataFrame, radius_km: float, horizon: int, leaf_
 class _Grid:
     """Nested boxes sized for searches of one radius and time horizon. Depth 0 is the tiles."""
 
-    def __init__(self, radius_km: float, horizon: int):
+    def __init__(self, radius_km: float, horizon: int, leaf_size: int):
+        self.leaf_size = leaf_size
         self.reach = chord_km(radius_km)
         self.tile_sides = {**dict.fromkeys(AXES, 8 * self.reach), "second": 4 * horizon}
 
@@ -141,7 +147,11 @@ class _Grid:
         tile = F.struct(*(F.col(f"_{name}").alias(name) for name in self.tile_sides))
         return spread.select(*probes.columns, tile.alias("box"))
 
-    def file(self, points: DataFrame, summary: _Summary, leaf_size: int) -> list[DataFrame]:
+    def crowded_tiles(self, points: DataFrame) -> DataFrame:
+        """The tiles that hold too many points to compare one by one, as ``box``."""
+        return materialize(points.groupBy(self.box(0).alias("box")).count().where(F.col("count") > self.leaf_size))
+
+    def file(self, points: DataFrame, crowded: DataFrame, summary: _Summary) -> list[DataFrame]:
         """For each depth, what its boxes hold: their points if few, else smaller boxes named by ``entry``."""
         fields = {
             **{f"least_{name}": (F.min, F.col(name)) for name in _COORDINATES},
@@ -154,7 +164,6 @@ class _Grid:
         has_extent = reduce(or_, (F.col(f"least_{name}") < F.col(f"greatest_{name}") for name in _COORDINATES))
 
         points = points.withColumn("box", self.box(0))
-        crowded = materialize(points.groupBy("box").count().where(F.col("count") > leaf_size))
         levels = []
         while len(levels) < _MAX_DEPTH and not crowded.isEmpty():
             inner = points.join(crowded, "box", "left_semi").withColumn("entry", self.box(len(levels) + 1))
@@ -163,7 +172,7 @@ class _Grid:
             # A box without extent is never on the edge of a search, so its points are not needed again.
             openable = boxes.where(has_extent).select(F.col("entry").alias("box"), "count")
             points = materialize(inner.drop("box").withColumnRenamed("entry", "box").join(openable, "box", "left_semi"))
-            crowded = openable.where(F.col("count") > leaf_size)
+            crowded = openable.where(F.col("count") > self.leaf_size)
         return [*levels, points.select(*as_entry)]
 
     def meet(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
@@ -182,7 +191,7 @@ def _with_clique_nodes(points: DataFrame, grid: _Grid) -> DataFrame:
     """In a small enough box with two sources all points are connected, so they share one ``node``."""
     points = points.withColumn("_clique", grid.box(_CLIQUE_DEPTH))
     boxes = points.groupBy("_clique").agg(*named(node=F.min("id"), in_clique=F.min("source") != F.max("source")))
-    points = points.join(boxes.where("in_clique"), "_clique", "left")
+    points = points.join(materialize(boxes.where("in_clique")), "_clique", "left")
     return points.withColumn("node", F.coalesce("node", "id")).drop("_clique")
 
 

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -10,17 +12,20 @@ from milepost.plans.dimensions import cities_dimension, weather_dimension
 from milepost.plans.fact import accidents_fact, typed_accidents_fact
 from milepost.quality.gates import require_rows
 from milepost.quality.quarantine import quarantine_csv, quarantine_json
-from milepost.sources.csv_records import readable_accidents
-from milepost.sources.json_lines import readable_census
+from milepost.session import run_together
+from milepost.sources.csv_records import parse_records, sound_accidents
+from milepost.sources.json_lines import parse_lines, sound_census
 from milepost.sources.lake import Lake
 from milepost.sources.raw_files import ACCIDENT_FILES, CENSUS_FILES, read_accident_csv, read_census_json
-from milepost.sources.scratch import scratch_scope
+from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.storage import Location
+from milepost.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 
 def write_cities(census: DataFrame, lake: Lake) -> None:
+    """Replace the cities dimension."""
     with scratch_scope(lake.root.spark):
         lake.cities.overwrite(cities_dimension(census))
 
@@ -37,43 +42,48 @@ def linked_fact(accidents: DataFrame, lake: Lake) -> DataFrame:
 
 
 def write_fact(accidents: DataFrame, lake: Lake) -> None:
+    """Replace the fact. Both dimensions must have been written."""
     lake.accidents.overwrite(linked_fact(accidents, lake))
 
 
 def write_typed_fact(accidents: DataFrame, lake: Lake) -> None:
+    """Replace the typed form of the fact. Both dimensions must have been written."""
     cities, weather = lake.cities.read_for_lookup(), lake.weather_conditions.read_for_lookup()
     lake.typed_accidents.overwrite(typed_accidents_fact(accidents, cities, weather))
 
 
+def write_dimensions(accidents: DataFrame, census: DataFrame, lake: Lake, run_id: str | None = None) -> None:
+    """Replace both dimensions, side by side, except those that the run `run_id` has finished."""
+
+    def step(table: Table, write: Callable[[], None]) -> None:
+        if not _has_finished(table, run_id):
+            _finish(table, write, run_id)
+
+    run_together(
+        lake.root.spark,
+        lambda: step(lake.cities, partial(write_cities, census, lake)),
+        lambda: step(lake.weather_conditions, partial(write_weather, accidents, lake)),
+    )
+
+
 def write_star(accidents: DataFrame, census: DataFrame, lake: Lake, run_id: str | None = None) -> None:
     """Replace the three tables, trying a failed step once more before giving up.
 
     With a `run_id`, such as the month being loaded, a finished table is marked as that run's. Calling
-    again with the same id keeps the marked tables and their ids, and goes on from the first other one.
+    again with the same id keeps the marked dimensions and their ids, and the fact if all three are marked.
     The mark lies in the table's folder, so whatever overwrites the table also removes it.
     """
-    steps = [
-        (lake.cities, lambda: write_cities(census, lake)),
-        (lake.weather_conditions, lambda: write_weather(accidents, lake)),
-        (lake.accidents, lambda: write_fact(accidents, lake)),
-    ]
-    resuming = run_id is not None
-    for table, write in steps:
-        mark = table.folder / f"_FINISHED_{run_id}"
-        resuming = resuming and mark.exists()
-        if resuming:
-            log.info("Keeping %s, which run %s has finished", table.name, run_id)
-            continue
-        _try_twice(write, table.name)
-        if run_id is not None:
-            mark.touch()
+    if all(_has_finished(table, run_id) for table in lake.tables):
+        log.info("Run %s has finished all tables", run_id)
+        return
+    write_dimensions(accidents, census, lake, run_id)
+    _finish(lake.accidents, partial(write_fact, accidents, lake), run_id)
 
 
 def build_lake(accidents: DataFrame, census: DataFrame, lake: Lake, run_id: str | None = None) -> None:
     """Write the star schema as `write_star` does, and fail if a table comes out empty."""
     write_star(accidents, census, lake, run_id)
-    for table in lake.tables:
-        require_rows(table.name, table.read())
+    run_together(lake.root.spark, *(partial(require_rows, table.name, table.read()) for table in lake.tables))
 
 
 def build_from_raw_lake(raw_lake: Location, lake: Lake, run_id: str | None = None) -> None:
@@ -85,16 +95,40 @@ def build_from_damaged_text(
     csv_records: DataFrame, json_lines: DataFrame, lake: Lake, run_id: str | None = None
 ) -> None:
     """Build from whatever can be read, and keep the rest in the lake's ``quarantine`` folder."""
-    quarantine_csv(csv_records, lake.root / "quarantine")
-    quarantine_json(json_lines, lake.root / "quarantine")
-    build_lake(readable_accidents(csv_records), readable_census(json_lines), lake, run_id)
+    quarantine = lake.root / "quarantine"
+
+    def read_accidents() -> DataFrame:
+        # Splitting the text is the costly part, so it is done once for the quarantine, the weather and the fact.
+        parsed = materialize(parse_records(csv_records))
+        quarantine_csv(parsed, quarantine)
+        return sound_accidents(parsed)
+
+    def read_census() -> DataFrame:
+        parsed = parse_lines(json_lines)
+        quarantine_json(parsed, quarantine)
+        return sound_census(parsed)
+
+    with scratch_scope(lake.root.spark):
+        accidents, census = run_together(lake.root.spark, read_accidents, read_census)
+        build_lake(accidents, census, lake, run_id)
 
 
-def _try_twice(write: Callable[[], None], table_name: str) -> None:
+def _finish(table: Table, write: Callable[[], None], run_id: str | None) -> None:
     try:
         write()
     except LakeError:
         raise
     except Exception:
-        log.warning("Writing %s failed; trying once more", table_name, exc_info=True)
+        log.warning("Writing %s failed; trying once more", table.name, exc_info=True)
         write()
+    log.info("Wrote %s", table.folder.path)
+    if run_id is not None:
+        _mark(table, run_id).touch()
+
+
+def _has_finished(table: Table, run_id: str | None) -> bool:
+    return run_id is not None and _mark(table, run_id).exists()
+
+
+def _mark(table: Table, run_id: str) -> Location:
+    return table.folder / f"_FINISHED_{quote(run_id, safe='')}"

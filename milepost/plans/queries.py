@@ -53,8 +53,7 @@ def build_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_accidents_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact with a start timestamp, an integer severity and numeric measures."""
     source, lake = SourceTables(spark, tables_dir), scratch_lake(spark)
-    build.write_cities(source.census, lake)
-    build.write_weather(source.accidents, lake)
+    build.write_dimensions(source.accidents, source.census, lake)
     build.write_typed_fact(source.accidents, lake)
     return lake.typed_accidents.read()
 

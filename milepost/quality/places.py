@@ -17,7 +17,7 @@ def spelling_suggestions(accidents: DataFrame, census: DataFrame, max_edits: int
     Case and outer spaces are ignored. A distinct spelling, not a row, is compared, and only with the
     census names of its state whose length is within `max_edits`.
     """
-    listed = census_places(census)
+    listed = census_places(census).distinct()
     name, code = F.lower(F.trim("city")), F.lower(F.trim("state"))
     unmatched = accidents.groupBy("city", "state").agg(F.count("*").alias("n_rows"))
     unmatched = unmatched.join(listed, ["city", "state"], "left_anti")
@@ -26,7 +26,8 @@ def spelling_suggestions(accidents: DataFrame, census: DataFrame, max_edits: int
         *named(suggested_city=F.col("city"), suggested_state_code=F.col("state"), listed_name=name, code=code),
         F.explode(F.sequence(F.length(name) - max_edits, F.length(name) + max_edits)).alias("length"),
     )
-    suggestion = F.when(F.col("edit_distance") >= 0, F.struct("edit_distance", "suggested_city", "suggested_state_code"))
+    is_close = F.col("edit_distance") >= 0
+    suggestion = F.when(is_close, F.struct("edit_distance", "suggested_city", "suggested_state_code"))
     return (
         unmatched.join(candidates, ["code", "length"], "left")
         .withColumn("edit_distance", F.levenshtein("name", "listed_name", max_edits))
@@ -41,12 +42,8 @@ def nearest_census_cities(accidents: DataFrame, census: DataFrame, radius_km: fl
 
     The census has no coordinates, so a city's centre is the mean position of its own accidents.
     """
-
-    def positioned(rows: DataFrame, *columns: str) -> DataFrame:
-        return each_once(rows, *columns, **POSITION).dropna(subset=["lat", "lng"])
-
-    listed = positioned(in_census_cities(accidents, census), "city", "state")
+    listed = each_once(in_census_cities(accidents, census), "city", "state", **POSITION).dropna()
     centres = listed.groupBy("city", "state").agg(F.avg("lat"), F.avg("lng")).toDF(*CITY_KEY, "lat", "lng")
-    unlisted = positioned(accidents.join(census_places(census), ["city", "state"], "left_anti"))
-    nearest = nearest_within(unlisted, materialize(centres), radius_km)
+    unlisted = each_once(accidents.join(census_places(census), ["city", "state"], "left_anti"), **POSITION).dropna()
+    nearest = nearest_within(unlisted, centres, radius_km)
     return nearest.select(F.col("id").alias("accident_id"), *CITY_KEY, "distance_km")

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from milepost.sources.csv_records import unreadable_records
+from milepost.sources.csv_records import rejected_records
 from milepost.sources.json_lines import malformed_lines
 from milepost.sources.storage import Location
 from milepost.sources.table import save_table
@@ -12,14 +12,14 @@ from milepost.sources.table import save_table
 log = logging.getLogger(__name__)
 
 
-def quarantine_csv(records: DataFrame, folder: Location) -> DataFrame:
+def quarantine_csv(parsed_records: DataFrame, folder: Location) -> DataFrame:
     """Write the unreadable CSV records with their reasons to ``csv_records``, and return them."""
-    return _set_aside(unreadable_records(records), folder, "csv_records")
+    return _set_aside(rejected_records(parsed_records), folder, "csv_records")
 
 
-def quarantine_json(lines: DataFrame, folder: Location) -> DataFrame:
+def quarantine_json(parsed_lines: DataFrame, folder: Location) -> DataFrame:
     """Write the malformed JSON lines to ``json_lines``, and return them."""
-    return _set_aside(malformed_lines(lines), folder, "json_lines")
+    return _set_aside(malformed_lines(parsed_lines), folder, "json_lines")
 
 
 def _set_aside(rejects: DataFrame, folder: Location, name: str) -> DataFrame:

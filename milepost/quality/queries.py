@@ -10,8 +10,8 @@ from milepost.quality.profile import column_profile
 from milepost.quality.stations import fault_periods
 from milepost.quality.validation import separate_faulty
 from milepost.quality.weather_gaps import weather_fills
-from milepost.sources.csv_records import readable_accidents
-from milepost.sources.json_lines import readable_census
+from milepost.sources.csv_records import parse_records, sound_accidents
+from milepost.sources.json_lines import parse_lines, sound_census
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.source_tables import SourceTables
 
@@ -22,19 +22,20 @@ ROW_MINIMUMS = (1, 1_000_000)
 
 def scan_accident_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The required columns of every sound CSV record, bound by its own file's header."""
-    return readable_accidents(SourceTables(spark, tables_dir).csv_records)
+    return sound_accidents(parse_records(SourceTables(spark, tables_dir).csv_records))
 
 
 def quarantine_csv_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The CSV records that cannot be read, and why, as written to the quarantine."""
-    return quarantine.quarantine_csv(SourceTables(spark, tables_dir).csv_records, scratch_folder(spark, "quarantine"))
+    parsed = parse_records(SourceTables(spark, tables_dir).csv_records)
+    return quarantine.quarantine_csv(parsed, scratch_folder(spark, "quarantine"))
 
 
 def scan_demographics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The census JSON lines as flat, typed records; malformed lines are set aside and their number logged."""
-    lines = SourceTables(spark, tables_dir).json_lines
-    quarantine.quarantine_json(lines, scratch_folder(spark, "quarantine"))
-    return flatten_census(readable_census(lines))
+    parsed = parse_lines(SourceTables(spark, tables_dir).json_lines)
+    quarantine.quarantine_json(parsed, scratch_folder(spark, "quarantine"))
+    return flatten_census(sound_census(parsed))
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

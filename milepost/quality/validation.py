@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.parsing import is_plain_decimal, number_within, severity_level, wall_clock
 from milepost.operators.frames import named, with_computed
-from milepost.sources.scratch import materialize, scratch_scope
+from milepost.session import run_together
 from milepost.sources.storage import Location
 from milepost.sources.table import Table, save_table
 
@@ -43,10 +43,14 @@ def with_failures(accidents: DataFrame) -> DataFrame:
 
 
 def separate_faulty(accidents: DataFrame, folder: Location) -> tuple[Table, Table]:
-    """Write every id once, to ``clean_accidents`` or with its failures to ``quarantined_accidents``."""
-    is_clean = F.size("failures") == 0
-    with scratch_scope(folder.spark):
-        judged = materialize(with_failures(accidents.distinct()))
-        clean = save_table(judged.where(is_clean).drop("failures"), folder, "clean_accidents")
-        faulty = save_table(judged.where(~is_clean), folder, "quarantined_accidents")
+    """Write every id once, to ``clean_accidents`` or with its failures to ``quarantined_accidents``.
+
+    Rows are judged before their copies are dropped, so each is shuffled and written only once.
+    """
+    judged, is_clean = with_failures(accidents), F.size("failures") == 0
+    clean, faulty = run_together(
+        folder.spark,
+        lambda: save_table(judged.where(is_clean).drop("failures").distinct(), folder, "clean_accidents"),
+        lambda: save_table(judged.where(~is_clean).distinct(), folder, "quarantined_accidents"),
+    )
     return clean, faulty

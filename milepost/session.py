@@ -1,28 +1,52 @@
-"""The Spark session that the command line uses. Every job also accepts a session of the caller's."""
+"""Starting and using a Spark session. Every job also accepts a session of the caller's."""
 
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Applied only where spark-submit or spark-defaults.conf has not chosen a value.
-SQL_DEFAULTS = {
+T = TypeVar("T")
+
+_SETTINGS = {
+    "spark.ui.enabled": "false",
     # Split a hot join key even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streams accept data however late it is, so their state outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Noting the Python call site of every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(app_name: str = "milepost", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str = "milepost", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and storage connectors are left to the deployment.
 
     Spark's web page is off unless `settings` switch it on.
     """
-    settings = {"spark.ui.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
-        if not chosen.contains(key):
-            spark.conf.set(key, value)
-    return spark
+    return SparkSession.builder.appName(app_name).config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, give these values to the settings that the session has not chosen itself."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps side by side, so that a small one does not leave the cluster idle.
+
+    All of them have ended by the time their results are returned or the first failure is raised.
+    """
+    in_callers_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        outcomes = [pool.submit(copy_context().run, in_callers_job_group(step)) for step in steps]
+    return [outcome.result() for outcome in outcomes]

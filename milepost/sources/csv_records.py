@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.csv_text import split_fields, unquote
-from milepost.operators.frames import with_computed
+from milepost.operators.frames import named, with_computed
 from milepost.schemas import REQUIRED_COLUMNS, REQUIRED_HEADERS
+from milepost.sources.scratch import materialize
 
 
 def in_accident_folder(records: DataFrame) -> DataFrame:
@@ -21,38 +22,49 @@ def headers(records: DataFrame) -> DataFrame:
 
     A usable header names every required column exactly once.
     """
-    first_records = in_accident_folder(records).where(F.col("record_no") == 0)
+    first_records = in_accident_folder(records.where(F.col("record_no") == 0))
     parsed = with_computed(first_records, names=F.transform(split_fields("record_text"), unquote))
     required = F.filter("names", lambda name: name.isin(REQUIRED_HEADERS))
     usable = F.sort_array(required) == F.lit(sorted(REQUIRED_HEADERS))
     return parsed.where(F.col("names").isNotNull()).select("file_name", "names", usable.alias("usable"))
 
 
-def readable_accidents(records: DataFrame) -> DataFrame:
-    """``file_name`` and the required columns of every sound record, as verbatim text; empty fields are null."""
-    sound = _judged(records).where(F.col("reason").isNull())
-    bound = with_computed(sound, values=F.transform("positions", lambda at: _value(F.get("fields", at))))
-    return bound.select("file_name", *(F.col("values")[at].alias(name) for at, name in enumerate(REQUIRED_COLUMNS)))
+def parse_records(records: DataFrame) -> DataFrame:
+    """Every data record, either with the required columns or with the ``reason`` why it has none and its text."""
+    data = in_accident_folder(records).where(F.col("record_no") != 0).join(_layouts(records), "file_name", "left")
+    reason = (
+        F.when(F.col("width").isNull(), "bad_header")
+        .when(F.col("fields").isNull(), "bad_quoting")
+        .when(F.size("fields") < F.col("width"), "too_few_fields")
+        .when(F.size("fields") > F.col("width"), "too_many_fields")
+    )
+    judged = with_computed(data, fields=split_fields("record_text")).withColumn("reason", reason)
+    values = F.when(F.isnull("reason"), F.transform("positions", lambda at: _value(F.get("fields", at))))
+    return judged.withColumn("values", values).select(
+        "file_name",
+        "record_no",
+        "reason",
+        F.when(F.isnotnull("reason"), F.col("record_text")).alias("record_text"),
+        *(F.get("values", at).alias(name) for at, name in enumerate(REQUIRED_COLUMNS)),
+    )
 
 
-def unreadable_records(records: DataFrame) -> DataFrame:
-    """Every data record that `readable_accidents` leaves out, with the first ``reason`` that applies."""
-    return _judged(records).where(F.col("reason").isNotNull()).select("file_name", "record_no", "reason", "record_text")
+def sound_accidents(parsed: DataFrame) -> DataFrame:
+    """``file_name`` and the required columns of the readable records, as verbatim text; empty fields are null."""
+    return parsed.where(F.isnull("reason")).select("file_name", *REQUIRED_COLUMNS)
 
 
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))
+def rejected_records(parsed: DataFrame) -> DataFrame:
+    """The records that `sound_accidents` leaves out, each with the first ``reason`` that applies."""
+    return parsed.where(F.isnotnull("reason")).drop(*REQUIRED_COLUMNS)
 
 
-def _judged(records: DataFrame) -> DataFrame:
+def _layouts(records: DataFrame) -> DataFrame:
+    """Where each usable file has the required columns. Once written, Spark sees how small this is beside the text."""
     positions = F.transform(F.lit(REQUIRED_HEADERS), lambda name: F.array_position("names", name).cast("int") - 1)
-    layouts = headers(records).where("usable")
-    layouts = layouts.select("file_name", F.size("names").alias("width"), positions.alias("positions"))
-    data = in_accident_folder(records).where(F.col("record_no") != 0).join(layouts, "file_name", "left")
-    reason = (
-        F.when(F.col("width").isNull(), "bad_header")
-        .when(F.col("fields").isNull(), "bad_quoting")
-        .when(F.size("fields") < F.col("width"), "too_few_fields")
-        .when(F.size("fields") > F.col("width"), "too_many_fields")
-    )
-    return with_computed(data, fields=split_fields("record_text")).withColumn("reason", reason)
+    usable = headers(records).where("usable")
+    return materialize(usable.select("file_name", *named(width=F.size("names"), positions=positions)))
+
+
+def _value(field: Column) -> Column:
+    return F.when(~field.isin("", '""'), unquote(field))

@@ -11,19 +11,20 @@ from milepost.operators.frames import with_computed
 from milepost.schemas import CENSUS_FIELDS, TEXT
 
 
-def readable_census(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """The lines of ``demographics/*.json`` that are not blank, with their ``records``, or null if malformed."""
+    in_census_folder = F.col("file_name").rlike(r"\Ademographics/[^/]*\.json\z")
+    filled = lines.where(in_census_folder & F.col("line_text").rlike(r"\S"))
+    return with_computed(filled, records=json_objects("line_text"))
+
+
+def sound_census(parsed: DataFrame) -> DataFrame:
     """``recordid`` and the typed ``fields`` of every record; a line holds one record or an array of them."""
-    records = _parsed(lines).select(F.explode("records").alias("record"))
+    records = parsed.select(F.explode("records").alias("record"))
     fields = (member("record", f"$.fields.{field.name}", field.dataType).alias(field.name) for field in CENSUS_FIELDS)
     return records.select(member("record", "$.recordid", TEXT).alias("recordid"), F.struct(*fields).alias("fields"))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
-    """The lines that are neither blank nor readable."""
-    return _parsed(lines).where(F.col("records").isNull()).drop("records")
-
-
-def _parsed(lines: DataFrame) -> DataFrame:
-    in_census_folder = F.col("file_name").rlike(r"\Ademographics/[^/]*\.json\z")
-    filled = lines.where(in_census_folder & F.col("line_text").rlike(r"\S"))
-    return with_computed(filled, records=json_objects("line_text"))
+def malformed_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that `sound_census` gets nothing from because they cannot be read."""
+    return parsed.where(F.isnull("records")).drop("records")

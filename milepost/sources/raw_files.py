@@ -6,6 +6,7 @@ from pyspark.sql.types import DecimalType, StructField
 
 from milepost import schemas
 from milepost.errors import MissingInputError
+from milepost.sources.file_streams import file_stream
 from milepost.sources.storage import Location
 
 ACCIDENT_FILES = "accidents/*.csv"
@@ -31,11 +32,11 @@ def read_accident_csv(files: Location, line_breaks: bool = True) -> DataFrame:
     return rows.withColumnsRenamed({header: name for name, header in schemas.ACCIDENT_HEADERS.items()})
 
 
-def stream_accident_csv(files: Location, files_per_batch: int = 10_000) -> DataFrame:
+def stream_accident_csv(files: Location) -> DataFrame:
     """The matching CSV files as a stream that picks up new ones. A header that is not the standard one stops it."""
     schema = schemas.struct_of(**dict.fromkeys(schemas.ACCIDENT_HEADERS.values(), schemas.TEXT))
-    reader = files.spark.readStream.schema(schema).options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.option("maxFilesPerTrigger", files_per_batch).csv(files.path).toDF(*schemas.ACCIDENT_HEADERS)
+    reader = file_stream(files.spark, schema).options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
+    return reader.csv(files.path).toDF(*schemas.ACCIDENT_HEADERS)
 
 
 def accident_csv_writer(accidents: DataFrame) -> DataFrameWriter:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from milepost import schemas
+from milepost.sources.file_streams import stream_parquet
 from milepost.sources.storage import Location
 
-BYTES_PER_BATCH = 4 << 30
-
 
 @dataclass(frozen=True)
 class SourceTables:
@@ -64,8 +63,3 @@ class SourceTables:
     def _stream(self, name: str, schema: StructType) -> DataFrame:
         # A file stream refuses a path that is a single file, but takes a pattern that matches one.
         return stream_parquet(Location(self.spark, f"{self.folder}/{{{name}}}.parquet"), schema)
-
-
-def stream_parquet(folder: Location, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """A folder's Parquet files as a stream that picks up new ones, in batches of bounded size."""
-    return folder.spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(folder.path)

@@ -82,7 +82,7 @@ class Table:
         staged = self._scan(self._staged(change))
         if change.partitions is None:
             return staged
-        return self._scan(self.folder).where(~self.in_partitions(change.partitions)).unionByName(staged)
+        return self._scan(self.folder).where(~self._partition_label().isin(change.partitions)).unionByName(staged)
 
     def read_for_lookup(self) -> DataFrame:
         """The rows as the small side of a join: broadcast if the files prove small, else shuffled.
@@ -97,9 +97,17 @@ class Table:
         """Labels of the partitions that the rows fall into; there are no more of them than folders."""
         return sorted(label for (label,) in rows.select(self._partition_label()).distinct().collect())
 
-    def in_partitions(self, labels: list[str]) -> Column:
-        """A filter for the labelled partitions, by which Spark skips all other folders."""
-        return self._partition_label().isin(labels)
+    def read_partitions(self, labels: list[str]) -> DataFrame:
+        """The rows of the labelled partitions, read without opening the files of any other."""
+        return self.read().where(self._partition_label().isin(labels))
+
+    def find(self, keys: DataFrame) -> DataFrame:
+        """A copy of the rows that have one of the keys. Of partitions without any, only the key is read."""
+        if self.is_blank():
+            return self.read()
+        keys = materialize(keys.distinct())
+        holding = self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
+        return materialize(self.read_partitions(holding).join(keys, keys.columns, "left_semi"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Build the table anew from rows that do not come from it. A stop leaves it marked incomplete."""
@@ -141,10 +149,10 @@ class Table:
             changes = rows.select(*self.schema.names, F.lit(True).alias("_insert"))
             if retire is not None:
                 located = [name for name in self.schema.names if name in (*key, *self.partition_by)]
-                changes = changes.unionByName(retire.select(*located), allowMissingColumns=True)
+                changes = changes.unionByName(retire.select(*located).distinct(), allowMissingColumns=True)
             changes = materialize(changes)
             touched = self.partitions_of(changes)
-            kept = self.read().where(self.in_partitions(touched)).join(changes, list(key), "left_anti")
+            kept = self.read_partitions(touched).join(changes, list(key), "left_anti")
             self.replace(kept.unionByName(changes.where("_insert").drop("_insert")), touched, change_id)
 
     def has_applied(self, change_id: str | None) -> bool:

@@ -5,30 +5,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost.functions.clock import HOUR, WEEK, from_seconds, slot, to_seconds
-from milepost.functions.parsing import is_severe, wall_clock
+from milepost.functions.parsing import clock_seconds, is_severe
 from milepost.operators.frames import named, union_all, with_computed
 from milepost.operators.intervals import merge_spans
-from milepost.schemas import BIGINT, DATE, TEXT, WALL_CLOCK, struct_of
+from milepost.schemas import DATE, TEXT, WALL_CLOCK, struct_of
 from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location
 from milepost.sources.table import Table
-from milepost.streaming.runner import start_stream
+from milepost.streaming.runner import first_sightings, start_stream
+from milepost.streaming.tallies import COUNTS, add_counts
 
 ALERT_HOURS = 3
 ALERT_ACCIDENTS = 2
 EPISODE_GAP = HOUR
 
 _PLACE = ("city", "state")
-_COUNTS = {"n_accidents": BIGINT, "n_severe": BIGINT}
 
 
 def city_alerts(root: Location) -> Table:
-    schema = struct_of(city=TEXT, state=TEXT, window_start=WALL_CLOCK, **_COUNTS, month=DATE)
+    """One row per city and alerted window, filed under the month in which the window starts."""
+    schema = struct_of(city=TEXT, state=TEXT, window_start=WALL_CLOCK, **COUNTS, month=DATE)
     return Table(root, "city_alerts", schema, ["month"])
 
 
 def city_episodes(root: Location) -> Table:
-    schema = struct_of(city=TEXT, state=TEXT, episode_start=WALL_CLOCK, episode_end=WALL_CLOCK, **_COUNTS, month=DATE)
+    """One row per city and episode, filed under the month in which the episode starts."""
+    schema = struct_of(city=TEXT, state=TEXT, episode_start=WALL_CLOCK, episode_end=WALL_CLOCK, **COUNTS, month=DATE)
     return Table(root, "city_episodes", schema, ["month"])
 
 
@@ -36,28 +38,28 @@ def start_city_alerts(deliveries: DataFrame, root: Location, every: str | None =
     """Write to `city_alerts` each three hours, from a full hour, in which several accidents start, one severe.
 
     Every version of an accident counts where it says the accident was, so an alert is never withdrawn.
+    A second table counts all windows, also those that are still below the threshold.
     """
-    table = city_alerts(root).create_if_missing()
-    hour = slot("start", HOUR)
+    alerts = city_alerts(root).create_if_missing()
+    windows = Table(root, "city_windows", alerts.schema, alerts.partition_by).create_if_missing()
+
+    def raise_alerts(rows: DataFrame, change_id: str) -> None:
+        deltas = rows.withColumns({"n_accidents": 1 - F.col("n_severe"), "month": _month_of("window_start")})
+        months = windows.partitions_of(deltas)
+        add_counts(windows, deltas, change_id, months)
+        is_alert = (F.col("n_accidents") >= ALERT_ACCIDENTS) & (F.col("n_severe") > 0)
+        alerts.replace(windows.read_partitions(months).where(is_alert), months, change_id)
+
     # Streams cannot count distinct values, but they can drop repeats and count what is left: an id
     # enters a window once as an accident and at most once more as a severe one.
+    hour = slot("start", HOUR)
     entries = (
         _placed_and_timed(deliveries)
         .withColumn("first_hour", F.explode(F.sequence(hour - (ALERT_HOURS - 1), hour)))
-        .select(*_PLACE, "first_hour", "id", F.explode(F.array_distinct(F.array(F.lit(False), "severe"))).alias("severe"))
-        .dropDuplicates()
+        .withColumn("n_severe", F.explode(F.sequence(F.lit(0), "n_severe")))
+        .select("id", *_PLACE, from_seconds(F.col("first_hour") * HOUR).alias("window_start"), "n_severe")
     )
-    alerts = (
-        entries.groupBy(*_PLACE, from_seconds(F.col("first_hour") * HOUR).alias("window_start"))
-        .agg(*named(n_accidents=F.count_if(~F.col("severe")), n_severe=F.count_if("severe")))
-        .where((F.col("n_accidents") >= ALERT_ACCIDENTS) & (F.col("n_severe") > 0))
-        .withColumn("month", _month_of("window_start"))
-    )
-
-    def upsert(rows: DataFrame, change_id: str) -> None:
-        table.merge(rows, [*_PLACE, "window_start"], change_id=change_id)
-
-    return start_stream("city_alerts", alerts, upsert, root, every)
+    return start_stream("city_alerts", first_sightings(entries), raise_alerts, root, every)
 
 
 def start_city_episodes(accidents: DataFrame, root: Location, every: str | None = None) -> StreamingQuery:
@@ -72,20 +74,20 @@ def start_city_episodes(accidents: DataFrame, root: Location, every: str | None
         if table.has_applied(change_id):
             return
         nearby = materialize(_episodes_near(table.read(), rows))
-        new = rows.select(*_PLACE, "start", *named(end=F.col("start"), n_accidents=F.lit(1), n_severe=F.col("severe").cast("int")))
+        new = rows.withColumns({"end": F.col("start"), "n_accidents": F.lit(1)})
         episodes = (
-            merge_spans(union_all([nearby, new]), _PLACE, list(_COUNTS), EPISODE_GAP)
+            merge_spans(union_all([nearby, new]), _PLACE, list(COUNTS), EPISODE_GAP)
             .withColumns({"episode_start": from_seconds("start"), "episode_end": from_seconds("end")})
             .withColumn("month", _month_of("episode_start"))
         )
         table.merge(episodes, [*_PLACE, "episode_start"], nearby, change_id)
 
-    return start_stream("city_episodes", _placed_and_timed(accidents).dropDuplicates(["id"]), absorb, root, every)
+    return start_stream("city_episodes", first_sightings(_placed_and_timed(accidents)), absorb, root, every)
 
 
 def _placed_and_timed(accidents: DataFrame) -> DataFrame:
-    timed = with_computed(accidents, start=to_seconds(wall_clock("start_time")), severe=is_severe())
-    return timed.select("id", *_PLACE, "start", "severe").dropna()
+    timed = with_computed(accidents, start=clock_seconds("start_time"), n_severe=is_severe().cast("int"))
+    return timed.select("id", *_PLACE, "start", "n_severe").dropna()
 
 
 def _episodes_near(episodes: DataFrame, accidents: DataFrame) -> DataFrame:

@@ -5,22 +5,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.maintenance.dimensions import extend_weather
 from milepost.plans.build import linked_fact
-from milepost.schemas import REQUIRED_COLUMNS
+from milepost.plans.fact import required_columns, with_date_parts, with_lake_names
+from milepost.schemas import FACT_PARTITIONS
 from milepost.sources.lake import Lake
+from milepost.sources.scratch import materialize
+from milepost.sources.table import Table
 from milepost.streaming.runner import start_stream
 
 
 def start_fact_append(accidents: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each id of the stream to the fact once, adding unseen weather to its dimension first.
 
-    The lake needs its cities table. The state store holds the ids seen, so the fact is never read.
+    The lake needs its cities table. The fact is its own record of the ids seen, so the stream keeps no
+    state that grows, and it can take over a lake that a batch build has filled.
     """
+    lake.cities.require()
     lake.weather_conditions.create_if_missing()
-    lake.accidents.create_if_missing()
+    fact = lake.accidents.create_if_missing()
 
     def append(rows: DataFrame, change_id: str) -> None:
+        if fact.has_applied(change_id):
+            return
         extend_weather(rows, lake)
-        lake.accidents.append(linked_fact(rows, lake), change_id)
+        unseen = linked_fact(rows, lake).distinct()
+        if not fact.is_blank():
+            unseen = unseen.join(_stored_ids(fact, rows), "accident_id", "left_anti")
+        fact.append(unseen, change_id)
 
-    unseen = accidents.select(*REQUIRED_COLUMNS).dropDuplicates(["id"])
-    return start_stream("fact_append", unseen, append, lake.root, every)
+    return start_stream("fact_append", required_columns(accidents), append, lake.root, every)
+
+
+def _stored_ids(fact: Table, accidents: DataFrame) -> DataFrame:
+    """Those of the accidents' ids that the fact has. A copy has its original's date, so other months are not read."""
+    ids = materialize(with_date_parts(with_lake_names(accidents)).select("accident_id", *FACT_PARTITIONS).distinct())
+    stored = fact.read_partitions(fact.partitions_of(ids))
+    return materialize(stored.select("accident_id").join(ids, "accident_id", "left_semi"))

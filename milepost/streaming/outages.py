@@ -11,7 +11,7 @@ from milepost.schemas import BIGINT, TEXT, WALL_CLOCK, struct_of
 from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location
 from milepost.sources.table import Table
-from milepost.streaming.runner import start_stream
+from milepost.streaming.runner import first_sightings, start_stream
 
 LONGEST_PAUSE = 3 * HOUR * MICROS
 CATCH_UP = 15 * MINUTE * MICROS
@@ -34,11 +34,12 @@ def start_provider_outages(deliveries: DataFrame, root: Location, every: str | N
 
     def refresh(rows: DataFrame, change_id: str) -> None:
         if not activity.has_applied(change_id):
-            new = rows.select("provider", *named(start=to_micros("received_at"), end=to_micros("received_at"), n=F.lit(1)))
+            instant = to_micros("received_at")
+            new = rows.select("provider", *named(start=instant, end=instant, n=F.lit(1)))
             activity.replace(_condensed(union_all([activity.read().drop("spell"), new])), change_id=change_id)
         outages.replace(_silences(activity.read()), change_id=change_id)
 
-    unique = deliveries.select("update_id", "provider", "received_at").dropna().dropDuplicates(["update_id"])
+    unique = first_sightings(deliveries.select("update_id", "provider", "received_at").dropna())
     return start_stream("provider_outages", unique, refresh, root, every)
 
 
@@ -64,5 +65,5 @@ def _silences(activity: DataFrame) -> DataFrame:
     """The gaps between a provider's spells, of which there are at most eight a day."""
     spells = activity.groupBy("provider", "spell").agg(*named(end=F.max("end"), n_catch_up=F.sum("n")))
     last_heard = F.lag("end").over(Window.partitionBy("provider").orderBy("spell"))
-    gaps = spells.select("provider", *named(silent_from=from_micros(last_heard), resumed_at=from_micros("spell")), "n_catch_up")
-    return gaps.dropna(subset=["silent_from"])
+    bounds = named(silent_from=from_micros(last_heard), resumed_at=from_micros("spell"))
+    return spells.select("provider", *bounds, "n_catch_up").dropna(subset=["silent_from"])

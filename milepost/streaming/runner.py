@@ -3,11 +3,33 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.session import default_settings
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.storage import Location
 
+# The streams accept data however late it is, so their state outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch in which it first occurs.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregation combines them
+    before the shuffle. In a stream the current timestamp is the batch's own, also when it is replayed.
+    """
+    timed = stream.withColumn("_batch", F.current_timestamp())
+    seen = timed.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").drop("_is_new")
+
 
 def start_stream(
     name: str, changes: DataFrame, apply: Callable[[DataFrame, str], None], root: Location, every: str | None
@@ -27,7 +49,8 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    return writer.start(checkpointLocation=(root / "_checkpoints" / name).path)
+    with default_settings(changes.sparkSession, _STATE_ON_DISK):
+        return writer.start(checkpointLocation=(root / "_checkpoints" / name).path)
 
 
 def await_streams(*streams: StreamingQuery) -> None:

@@ -1,24 +1,21 @@
 """Following each accident's current version through the delivery feed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.functions import ColumnOrName
 from milepost.functions.parsing import calendar_date, is_severe
-from milepost.maintenance.versions import VERSION_ORDER
+from milepost.maintenance.versions import VERSION_ORDER, latest_versions
 from milepost.operators.frames import named, union_all
 from milepost.plans.fact import in_census_cities
 from milepost.schemas import BIGINT, DATE, TEXT, WALL_CLOCK, struct_of
-from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location
 from milepost.sources.table import Table
-from milepost.streaming.runner import start_stream
+from milepost.streaming.runner import first_sightings, start_stream
+from milepost.streaming.tallies import COUNTS, add_counts
 
 _CURRENT_COLUMNS = ("severity", "start_time", "end_time", "city", "state", "description")
-_STATE_DAY = ("state_code", "start_date")
-_COUNTS = ("n_accidents", "n_severe")
 
 
 def current_accidents(root: Location) -> Table:
@@ -36,8 +33,8 @@ def current_accidents(root: Location) -> Table:
 
 
 def daily_state_counts(root: Location) -> Table:
-    schema = struct_of(state_code=TEXT, start_date=DATE, n_accidents=BIGINT, n_severe=BIGINT, month=DATE)
-    return Table(root, "daily_state_counts", schema, ["month"])
+    """One row per state and day with accidents."""
+    return Table(root, "daily_state_counts", struct_of(state_code=TEXT, start_date=DATE, **COUNTS))
 
 
 def start_current_accidents(deliveries: DataFrame, root: Location, every: str | None = None) -> StreamingQuery:
@@ -45,11 +42,16 @@ def start_current_accidents(deliveries: DataFrame, root: Location, every: str |
     table = current_accidents(root).create_if_missing()
 
     def upsert(rows: DataFrame, change_id: str) -> None:
-        table.merge(rows, ["accident_id"], _stored_versions(table, rows), change_id)
+        if table.has_applied(change_id):
+            return
+        fresh = rows.withColumns({"n_versions": F.lit(1), "first_received_at": F.col("received_at")})
+        stored = table.find(fresh.select("accident_id"))
+        history = {"n_versions": F.sum("n_versions"), "first_received_at": F.min("first_received_at")}
+        current = latest_versions(union_all([stored.drop("week"), fresh]), "accident_id", **history)
+        table.merge(current.withColumn("week", _week_of("received_at")), ["accident_id"], stored, change_id)
 
-    unique = deliveries.select("id", *VERSION_ORDER, *_CURRENT_COLUMNS).dropDuplicates(["update_id"])
-    changes = _newest_versions(unique, _CURRENT_COLUMNS, F.count("*").alias("n_versions"))
-    return start_stream("current_accidents", changes, upsert, root, every)
+    versions = deliveries.select(F.col("id").alias("accident_id"), *VERSION_ORDER, *_CURRENT_COLUMNS)
+    return start_stream("current_accidents", first_sightings(versions), upsert, root, every)
 
 
 def start_daily_state_counts(
@@ -57,50 +59,32 @@ def start_daily_state_counts(
 ) -> StreamingQuery:
     """Keep `daily_state_counts` of the accidents in census cities, each counted by its newest version alone.
 
-    A second table remembers where each accident is counted, so that a correction can take it back.
+    The stream's state is one version per id. A second table remembers where each accident is counted,
+    so that a correction can take it back.
     """
     counts = daily_state_counts(root).create_if_missing()
-    schema = struct_of(accident_id=TEXT, state_code=TEXT, start_date=DATE, n_accidents=BIGINT, n_severe=BIGINT, week=DATE)
+    schema = struct_of(accident_id=TEXT, state_code=TEXT, start_date=DATE, **COUNTS, week=DATE)
     counted = Table(root, "counted_accidents", schema, ["week"]).create_if_missing()
 
     def recount(rows: DataFrame, change_id: str) -> None:
-        new = in_census_cities(rows.dropna(subset=["start_date"]), census).withColumns(
-            {"state_code": F.col("state"), "n_accidents": F.lit(1), "n_severe": is_severe().cast("int")}
+        if counted.has_applied(change_id):
+            return
+        new = in_census_cities(rows.dropna(subset=["start_date"]), census).select(
+            "accident_id",
+            "start_date",
+            *named(state_code=F.col("state"), week=_week_of("received_at")),
+            *named(n_accidents=F.lit(1), n_severe=F.col("severe").cast("int")),
         )
-        old = materialize(_stored_versions(counted, rows))
+        old = counted.find(rows.select("accident_id"))
+        taken_back = old.withColumns({name: -F.col(name) for name in COUNTS})
         # The counts go first: if a stop falls between the two, the replay skips them and still finds `old`.
-        _add_to(counts, union_all([new, old.withColumns({name: -F.col(name) for name in _COUNTS})]), change_id)
+        add_counts(counts, union_all([new, taken_back]), change_id)
         counted.merge(new, ["accident_id"], old, change_id)
 
-    dated = deliveries.withColumn("start_date", calendar_date("start_time"))
-    changes = _newest_versions(dated, ["city", "state", "start_date", "severity"])
+    judged = named(accident_id=F.col("id"), start_date=calendar_date("start_time"), severe=is_severe())
+    changes = latest_versions(deliveries.select(*VERSION_ORDER, "city", "state", *judged), "accident_id")
     return start_stream("daily_state_counts", changes, recount, root, every)
 
 
-def _newest_versions(deliveries: DataFrame, columns: Sequence[str], *extra: Column) -> DataFrame:
-    """A streaming aggregate whose state is one version per id, however many there have been."""
-    newest = F.max(F.struct(*VERSION_ORDER, *columns))
-    per_id = deliveries.groupBy(F.col("id").alias("accident_id"))
-    versions = per_id.agg(*named(newest=newest, first_received_at=F.min("received_at")), *extra)
-    return versions.select("*", "newest.*").drop("newest").withColumn("week", _week_of("received_at"))
-
-
-def _stored_versions(table: Table, changed: DataFrame) -> DataFrame:
-    """The table's rows for the changed ids, sought only in the weeks since their first deliveries."""
-    table.recover()
-    (since,) = changed.agg(_week_of(F.min("first_received_at"))).first()
-    return table.read().where(F.col("week") >= F.lit(since)).join(changed, "accident_id", "left_semi")
-
-
-def _add_to(counts: Table, deltas: DataFrame, change_id: str) -> None:
-    if counts.has_applied(change_id):
-        return
-    deltas = deltas.select(*_STATE_DAY, *_COUNTS, F.trunc("start_date", "month").alias("month"))
-    months = counts.partitions_of(deltas)
-    both = counts.read().where(counts.in_partitions(months)).unionByName(deltas)
-    totals = both.groupBy(*_STATE_DAY, "month").agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    counts.replace(totals.where(F.col("n_accidents") > 0), months, change_id)
-
-
-def _week_of(time: Column | str) -> Column:
+def _week_of(time: ColumnOrName) -> Column:
     return F.trunc(F.to_date(time), "week")
