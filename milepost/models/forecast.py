@@ -8,12 +8,13 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.errors import MissingInputError
 from milepost.functions.parsing import calendar_date
-from milepost.operators.frames import each_once, named
+from milepost.operators.frames import each_once
+from milepost.schemas import BIGINT, DATE, DOUBLE, TEXT, struct_of
 from milepost.sources.scratch import materialize
 
 _YEAR = 365.25
+_FORECAST = struct_of(state=TEXT, forecast_date=DATE, n_actual=BIGINT, n_forecast=DOUBLE)
 
 
 def state_forecast(
@@ -29,7 +30,7 @@ def state_forecast(
     counts = materialize(dated.groupBy("state", "day").agg(F.count("*").alias("n")))
     history = counts.where(F.col("day").between(first_day, last_known_day))
     if history.isEmpty():
-        raise MissingInputError(f"There are no accidents from {first_day} to {last_known_day} to learn from")
+        return accidents.sparkSession.createDataFrame([], _FORECAST)
 
     calendar = accidents.sparkSession.range(1).select(_each_day(first_day, last_known_day), F.lit(0).alias("n"))
     national = history.drop("state").unionByName(calendar).groupBy("day").agg(F.sum("n").alias("label"))
@@ -42,9 +43,8 @@ def state_forecast(
     share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
     ahead = weights.select("state", share.alias("share"), _each_day(last_known_day + datetime.timedelta(1), last_day))
     forecast = model.transform(ahead.withColumn("features", features)).join(counts, ["state", "day"], "left")
-    return forecast.select(
-        "state", *named(forecast_date=F.col("day"), n_actual=F.zeroifnull("n"), n_forecast=F.col("prediction") * F.col("share"))
-    )
+    expected = F.col("prediction") * F.col("share")
+    return forecast.select("state", "day", F.zeroifnull("n"), expected).toDF(*_FORECAST.names)
 
 
 def _each_day(first: datetime.date, last: datetime.date) -> Column:

@@ -4,24 +4,25 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.errors import MissingInputError
 from milepost.functions.clock import DAY, MINUTE
 from milepost.functions.parsing import clock_seconds, severity_level
 from milepost.models import features
-from milepost.operators.frames import named
+from milepost.operators.frames import named, with_computed
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.storage import Location
 
 # A duration outside these minutes is a clerical error, and is trained on as the nearer bound.
 CREDIBLE_MINUTES = (1, DAY // MINUTE)
 
+_FAINT_WEIGHT = 0.001
+
 
 @dataclass(frozen=True)
 class Predictor:
@@ -36,13 +37,11 @@ class Predictor:
 
     def train(self, accidents: DataFrame, folder: Location) -> PipelineModel:
         """Learn from each labelled accident once, and save the model in the folder for `PipelineModel.load`."""
-        examples = self.tokenize(accidents, *self.outcome_columns).withColumn("label", self.label().cast("double"))
+        examples = with_computed(self.tokenize(accidents, *self.outcome_columns), label=self.label().cast("double"))
+        hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.dimensions, binary=True)
+        pipeline = Pipeline(stages=[hashing, self.estimator().setWeightCol("weight")])
         with scratch_scope(folder.spark):
-            examples = materialize(examples.select("tokens", "label").dropna())
-            if examples.isEmpty():
-                raise MissingInputError("There are no labelled accidents to train on")
-            hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.dimensions, binary=True)
-            model = Pipeline(stages=[hashing, self.estimator()]).fit(examples)
+            model = pipeline.fit(materialize(_pooled(examples)))
         model.write().overwrite().save(folder.path)
         return model
 
@@ -60,7 +59,19 @@ def graded_severe() -> Column:
 def minutes_open() -> Column:
     """The minutes from start to end; null unless both are real times and the end is the later."""
     seconds = clock_seconds("end_time") - clock_seconds("start_time")
-    return F.when(seconds > 0, seconds / MINUTE)
+    return F.nullifzero(F.greatest(seconds, F.lit(0))) / MINUTE
+
+
+def _pooled(examples: DataFrame) -> DataFrame:
+    """One weighted example for all that have the same tokens and nearly the same label, which fits the same model.
+
+    Two faint examples without tokens keep the fit defined where there are no others, or all have one label.
+    """
+    labelled = examples.dropna(subset=["label"]).select("tokens", "label", F.lit(1.0).alias("weight"))
+    faint = named(tokens=F.array(), label=F.col("id"), weight=F.lit(_FAINT_WEIGHT))
+    both = labelled.unionByName(examples.sparkSession.range(2, numPartitions=1).select(*faint))
+    pools = both.groupBy("tokens", F.floor("label").alias("band"))
+    return pools.agg(*named(label=F.avg("label"), weight=F.sum("weight"))).drop("band")
 
 
 def _credible(minutes: Column) -> Column:
@@ -68,11 +79,6 @@ def _credible(minutes: Column) -> Column:
     return F.when(minutes < least, least).when(minutes > most, most).otherwise(minutes)
 
 
-def _classifier() -> Estimator:
-    # Without standardization the penalty falls hardest on rare tokens, such as a small street's name.
-    return LogisticRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4, family="binomial")
-
-
 def _p_severe() -> Column:
     return vector_to_array(F.col("probability"))[1].alias("p_severe")
 
@@ -81,24 +87,26 @@ SEVERITY_FROM_CIRCUMSTANCES = Predictor(
     tokenize=features.known_at_start,
     outcome_columns=("severity",),
     label=graded_severe,
-    estimator=_classifier,
+    estimator=lambda: LogisticRegression(regParam=0.02, maxIter=12, tol=1e-3, family="binomial"),
     output=_p_severe,
 )
 
+# Naive Bayes reads the texts only once. Its scores rank accidents well, but are not calibrated probabilities.
 SEVERITY_FROM_DESCRIPTION = Predictor(
     tokenize=features.wording,
     outcome_columns=("severity",),
     label=graded_severe,
-    estimator=_classifier,
+    estimator=NaiveBayes,
     output=_p_severe,
-    dimensions=1 << 16,
 )
 
 # Durations are skewed and errors matter in proportion, so their logarithm is what is learned.
+# With few dimensions, the normal equations fit it in one pass.
 DURATION = Predictor(
     tokenize=features.known_when_reported,
     outcome_columns=("start_time", "end_time"),
     label=lambda: F.ln(_credible(minutes_open())),
-    estimator=lambda: LinearRegression(regParam=0.001, standardization=False, maxIter=30, tol=1e-4, solver="l-bfgs"),
+    estimator=lambda: LinearRegression(regParam=0.01, solver="normal"),
     output=lambda: _credible(F.exp("prediction")).alias("predicted_minutes"),
+    dimensions=1 << 10,
 )

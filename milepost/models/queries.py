@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.trends import FIRST_DAY, LAST_DAY
 from milepost.functions.parsing import calendar_date
-from milepost.models import clusters, predictors
+from milepost.models import predictors
 from milepost.models.forecast import state_forecast
 from milepost.models.predictors import graded_severe, minutes_open
+from milepost.models.regimes import weather_situations
+from milepost.models.topics import incident_kinds
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.source_tables import SourceTables
 
@@ -36,7 +38,8 @@ def duration_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each accident from 2019 on, the predicted and the actual minutes until it was cleared."""
     accidents, predictor = SourceTables(spark, tables_dir).accidents, predictors.DURATION
     model = predictor.train(accidents.where(_is_past()), scratch_folder(spark, "model"))
-    return predictor.score(model, accidents.where(~_is_past()), actual_minutes=minutes_open()).dropna(subset=["actual_minutes"])
+    scored = predictor.score(model, accidents.where(~_is_past()), actual_minutes=minutes_open())
+    return scored.dropna(subset=["actual_minutes"])
 
 
 def state_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,12 +49,12 @@ def state_count_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weather_regimes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accident's place among six typical weather situations."""
-    return clusters.weather_situations(SourceTables(spark, tables_dir).accidents)
+    return weather_situations(SourceTables(spark, tables_dir).accidents)
 
 
 def description_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accident's kind of incident, discovered from the descriptions."""
-    return clusters.incident_kinds(SourceTables(spark, tables_dir).accidents)
+    return incident_kinds(SourceTables(spark, tables_dir).accidents)
 
 
 def _is_past() -> Column:
