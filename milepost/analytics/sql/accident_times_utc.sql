@@ -1,15 +1,13 @@
--- The daylight saving rule since 2007: from March's second Sunday to November's first. On the wall clock
--- it is in force from 03:00 on the first of these days until 02:00 on the second.
+-- DuckDB reads a repeated local time as the later of the two. So the offset of the day before is tried
+-- first, and kept if it leads back to the local time.
 WITH times AS (
     SELECT id, unnest([true, false]) AS is_start, unnest([started, ended]) AS local_time,
-           list_position(['US/Eastern', 'US/Central', 'US/Mountain', 'US/Pacific'], timezone) + 4 AS behind
+           CASE WHEN timezone IN ('US/Eastern', 'US/Central', 'US/Mountain', 'US/Pacific') THEN timezone END AS zone
     FROM accidents
 ), converted AS (
-    SELECT id, is_start, make_date(year(local_time), 3, 14) AS march, make_date(year(local_time), 11, 7) AS november,
-           local_time + to_hours(behind - (
-               local_time >= march - dayofweek(march)::INTEGER + INTERVAL 3 HOURS
-               AND local_time < november - dayofweek(november)::INTEGER + INTERVAL 2 HOURS
-           )::INTEGER) AS utc
+    SELECT id, is_start, timezone(zone, local_time - INTERVAL 24 HOURS) + INTERVAL 24 HOURS AS by_old_offset,
+           timezone('UTC', CASE WHEN timezone(zone, by_old_offset) = local_time THEN by_old_offset
+                                ELSE timezone(zone, local_time) END) AS utc
     FROM times
 )
 SELECT *, date_diff('second', start_utc, end_utc) AS elapsed_seconds
