@@ -50,14 +50,14 @@ def concurrency_peaks(accidents: DataFrame) -> DataFrame:
 
     An accident that ends as another starts does not overlap it.
     """
-    opens = F.struct(*named(second=F.col("start"), step=F.lit(1)))
-    closes = F.struct(*named(second=F.col("end"), step=F.lit(-1)))
+    opens = F.struct(*named(second=F.col("start"), opens=F.lit(True)))
+    closes = F.struct(*named(second=F.col("end"), opens=F.lit(False)))
     steps = (
         with_lake_names(_spans(accidents, "city", "state"))
         .select(*CITY_KEY, F.inline(F.array(opens, closes)))
         .groupBy(*CITY_KEY, "second")
-        .agg(*named(n_starts=F.count_if(F.col("step") > 0), change=F.sum("step")))
-        .withColumn("slab", slot("second", WEEK))
+        .agg(*named(n_starts=F.count_if("opens"), n_ends=F.count_if(~F.col("opens"))))
+        .withColumns({"change": F.col("n_starts") - F.col("n_ends"), "slab": slot("second", WEEK)})
     )
     levels = with_running(steps, "open", F.sum, "change", CITY_KEY, "slab", ["second"])
     level, second = F.col("open"), F.col("second")

@@ -15,6 +15,8 @@ CELL = ("cell_y", "cell_x")
 _AROUND = [(north, east) for north in (-1, 0, 1) for east in (-1, 0, 1)]
 # Cells are numbered row by row. A row has more numbers than cells, so that its ends have no neighbours.
 _ROW_LENGTH = 40_000
+# A task gets whole bands of latitude, so that it can unite most of a region by itself.
+_ROWS_PER_BAND = 20
 
 
 def density_grid(accidents: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def hotspots(accidents: DataFrame, min_accidents: int = 5) -> DataFrame:
     dense = materialize(dense.withColumn("node", F.col("cell_y").cast("bigint") * _ROW_LENGTH + F.col("cell_x")))
     steps = [north * _ROW_LENGTH + east for north, east in _AROUND if (north, east) > (0, 0)]
     onward = dense.select(*named(a=F.col("node"), b=F.explode(F.array(*(F.col("node") + step for step in steps)))))
-    regions = connected_components(onward.join(dense.select(F.col("node").alias("b")), "b", "left_semi"))
+    adjacent = onward.join(dense.select(F.col("node").alias("b")), "b", "left_semi")
+    regions = connected_components(adjacent.repartition(F.floor(F.col("a") / (_ROWS_PER_BAND * _ROW_LENGTH))))
     return (
         dense.join(regions, "node", "left")
         .groupBy(F.coalesce("component", "node").alias("region"))

@@ -7,18 +7,23 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 
 from milepost import schemas
 from milepost.catalog import named_queries
-from milepost.errors import LakeError
+from milepost.errors import LakeError, MissingInputError
 from milepost.maintenance.compaction import compact
-from milepost.maintenance.daily_merge import merge_deliveries
+from milepost.maintenance.daily_merge import merge_deliveries, merged_deliveries, merged_snapshot
 from milepost.maintenance.dimensions import backfill_cities, upsert_cities
+from milepost.models.predictors import PREDICTORS
 from milepost.plans import build, landing
 from milepost.plans.export import export_for_warehouse
+from milepost.plans.fact import in_census_cities
+from milepost.plans.locations import write_locations
 from milepost.quality import chunks, gates
 from milepost.quality.integrity import integrity_report
+from milepost.quality.validation import separate_faulty
 from milepost.session import build_session
 from milepost.sources import raw_files, raw_text
 from milepost.sources.file_streams import stream_parquet
@@ -30,43 +35,100 @@ from milepost.streaming.runner import await_streams
 
 log = logging.getLogger(__name__)
 
+Command = Callable[[Namespace], None]
+
 SHOWN_ROWS = 50
 
-# The options that name a file or folder; each reaches its command as a Location.
-_PATH_OPTIONS = {
-    "accidents": "the accident CSV file, or a pattern that matches several",
-    "census": "the census JSON file, or a pattern that matches several",
-    "deliveries": "the folder of Parquet files with the providers' deliveries",
-    "raw": "the raw lake, with accidents/*.csv and demographics/*.json",
-    "lake": "the analytics lake",
-    "table": "a folder of Parquet files",
-    "tables": "the folder of source tables",
-    "out": "the folder to write to",
+# The required options that name a file or folder; each reaches its command as a Location.
+_PATHS = {
+    "--accidents": "the accident CSV file, or a pattern that matches several",
+    "--census": "the census JSON file, or a pattern that matches several",
+    "--deliveries": "the folder of Parquet files with the providers' deliveries",
+    "--raw": "the raw lake, with accidents/*.csv and demographics/*.json",
+    "--lake": "the analytics lake",
+    "--table": "a folder of Parquet files",
+    "--tables": "the folder of source tables",
+    "--model": "the folder of the saved model",
+    "--out": "the folder to write to",
+}
+
+_ARGUMENTS = {
+    **{flag: {"required": True, "metavar": "PATH", "help": meaning} for flag, meaning in _PATHS.items()},
+    "--chunksize": {"type": int, "default": landing.CHUNK_ROWS, "help": "rows per chunk (default: %(default)s)"},
+    "--single-lines": {"action": "store_true", "help": "no value has a line break, so large files can be split"},
+    "--pretty-printed": {"action": "store_true", "help": "a census file is one JSON value on many lines"},
+    "--typed": {"action": "store_true", "help": "also write typed_accidents"},
+    "--run-id": {"help": "a name for this run; repeating it resumes after a stop"},
+    "--tolerant": {"action": "store_true", "help": "quarantine unreadable input instead of failing"},
+    "--min-count": {"type": int, "default": 1, "help": "the least number of rows (default: %(default)s)"},
+    "--prefix": {"default": "", "help": "the text that the files' paths start with"},
+    "--expected": {"type": int, "required": True, "help": "the number of files"},
+    "--run-date": {"type": datetime.date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
+    "--merged-from": {"metavar": "PATH", "help": "the folder of deliveries, if any were merged since the last build"},
+    "--every": {"metavar": "INTERVAL", "help": 'keep polling, e.g. "5 minutes"; without it, catch up and end'},
+    "--save": {"metavar": "PATH", "help": "write the whole result to this new Parquet folder"},
+    "statement": {"help": "the Spark SQL query"},
+    "name": {"choices": list(named_queries()), "metavar": "NAME", "help": "a name that the command queries lists"},
+    "predictor": {"choices": list(PREDICTORS)},
 }
 
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if an input is missing or a gate fails."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("milepost").setLevel(logging.INFO)
-    args.spark = build_session(f"milepost {args.command}", dict(pair.split("=", 1) for pair in args.conf))
-    for name in _PATH_OPTIONS.keys() & vars(args).keys():
-        setattr(args, name, Location(args.spark, getattr(args, name)))
+
+    run, arguments = _COMMANDS[args.command]
+    if paths := [flag.removeprefix("--") for flag in arguments if flag in _PATHS]:
+        args.spark = build_session(f"milepost {args.command}", dict(args.conf))
+        vars(args).update({name: Location(args.spark, getattr(args, name)) for name in paths})
     try:
-        args.run(args)
+        run(args)
     except LakeError as error:
         log.error("%s", error)
         return 1
     return 0
 
 
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="milepost", description="Build and run a road-accident data lake on Spark.")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="K=V", help="a Spark setting")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals_sign, value = text.partition("=")
+    if not equals_sign:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form KEY=VALUE")
+    return key, value
+
+
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    """Offer the function as a subcommand that takes these of the `_ARGUMENTS`."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, arguments
+        return run
+
+    return register
+
+
+@_command("split", "--accidents", "--out", "--chunksize", "--single-lines")
 def _split(args: Namespace) -> None:
     """Cut the accident source into CSV chunks."""
     count = landing.split_into_chunks(_source_accidents(args), args.out, args.chunksize)
     log.info("Wrote %d chunks to %s", count, args.out.path)
 
 
+@_command("land", "--accidents", "--census", "--raw", "--chunksize", "--single-lines", "--pretty-printed")
 def _land(args: Namespace) -> None:
     """Land both sources in the raw lake and check its file counts."""
     census = raw_files.read_census_json(args.census, args.pretty_printed)
@@ -74,11 +136,13 @@ def _land(args: Namespace) -> None:
     _show(landing.landing_report(args.raw, count))
 
 
+@_command("cities", "--raw", "--lake")
 def _cities(args: Namespace) -> None:
     """Build the cities dimension."""
     build.write_cities(_raw_census(args), Lake(args.lake))
 
 
+@_command("accidents", "--raw", "--lake", "--typed")
 def _accidents(args: Namespace) -> None:
     """Build the weather dimension and the fact; the cities must have been built."""
     lake, accidents = Lake(args.lake), _raw_accidents(args)
@@ -89,6 +153,7 @@ def _accidents(args: Namespace) -> None:
         build.write_typed_fact(accidents, lake)
 
 
+@_command("build", "--raw", "--lake", "--run-id", "--tolerant")
 def _build(args: Namespace) -> None:
     """Build and check the whole star schema."""
     if args.tolerant:
@@ -98,17 +163,26 @@ def _build(args: Namespace) -> None:
         build.build_from_raw_lake(args.raw, Lake(args.lake), args.run_id)
 
 
+@_command("locations", "--raw", "--lake")
+def _locations(args: Namespace) -> None:
+    """Add the address dimension and the table that links accidents to it."""
+    write_locations(in_census_cities(_raw_accidents(args), _raw_census(args)), Lake(args.lake))
+
+
+@_command("check-rows", "--table", "--min-count")
 def _check_rows(args: Namespace) -> None:
     """Show a table's schema and first rows, and fail if it has too few."""
     found = gates.require_rows(args.table.name, gates.read_any_table(args.table), args.min_count)
     log.info("Table %s has %d rows", args.table.name, found)
 
 
+@_command("check-files", "--raw", "--prefix", "--expected")
 def _check_files(args: Namespace) -> None:
     """Fail unless a prefix of the raw lake has exactly the expected number of files."""
     log.info("Prefix %s has %d files", args.prefix, gates.require_file_count(args.raw, args.prefix, args.expected))
 
 
+@_command("audit-raw", "--raw")
 def _audit_raw(args: Namespace) -> None:
     """List the raw lake's files with an unusual header, and its missing, overlapping or incomplete chunks."""
     records = raw_text.read_csv_records(args.raw)
@@ -116,114 +190,103 @@ def _audit_raw(args: Namespace) -> None:
     _show(chunks.coverage_report(records).where("NOT ok"))
 
 
+@_command("audit-lake", "--lake")
 def _audit_lake(args: Namespace) -> None:
     """Count repeated keys, broken links and unused dimension rows."""
     _show(integrity_report(Lake(args.lake)))
 
 
+@_command("validate", "--raw", "--out")
+def _validate(args: Namespace) -> None:
+    """Sort the raw accidents into a clean table and a quarantine for those with faulty values."""
+    for table in separate_faulty(_raw_accidents(args), args.out):
+        log.info("Wrote %d accidents to %s", table.read().count(), table.folder.path)
+
+
+@_command("merge", "--deliveries", "--lake", "--run-date")
 def _merge(args: Namespace) -> None:
     """Merge into the fact the deliveries that came in before 07:00 on the run date."""
-    deliveries = args.spark.read.schema(schemas.DELIVERIES).parquet(args.deliveries.path)
-    log.info("Merged %d deliveries", merge_deliveries(deliveries, Lake(args.lake), args.run_date))
+    log.info("Merged %d deliveries", merge_deliveries(_deliveries(args.deliveries), Lake(args.lake), args.run_date))
 
 
+@_command("refresh-cities", "--census", "--raw", "--lake", "--merged-from", "--pretty-printed")
 def _refresh_cities(args: Namespace) -> None:
     """Merge a census release into the cities, and recover the new cities' accidents from the raw lake."""
+    lake, accidents = Lake(args.lake), _raw_accidents(args)
+    if args.merged_from:
+        accidents = merged_snapshot(accidents, _deliveries(Location(args.spark, args.merged_from)), lake)
+    elif merged_deliveries(lake).exists():
+        raise MissingInputError("Deliveries have been merged, so the raw lake alone is out of date: give --merged-from")
     releases = raw_files.read_census_json(args.census, args.pretty_printed)
-    upsert_cities(releases, Lake(args.lake))
-    backfill_cities(_raw_accidents(args), releases, Lake(args.lake))
+    upsert_cities(releases, lake)
+    backfill_cities(accidents, releases, lake)
 
 
+@_command("compact", "--lake")
 def _compact(args: Namespace) -> None:
     """Rewrite the fact's months that have more files than they need."""
     log.info("Compacted %d months", len(compact(Lake(args.lake).accidents)))
 
 
+@_command("export", "--lake", "--out")
 def _export(args: Namespace) -> None:
     """Export the star schema as one wide, typed table."""
     log.info("Wrote %s", export_for_warehouse(Lake(args.lake), args.out).folder.path)
 
 
-def _sql(args: Namespace) -> None:
-    """Run a Spark SQL query on the views accidents, cities and weather_conditions."""
-    Lake(args.lake).register_views()
-    _show_or_save(args.spark.sql(args.statement), args.save)
-
-
-def _query(args: Namespace) -> None:
-    """Run a named query on a folder of source tables."""
-    _show_or_save(named_queries()[args.name](args.spark, args.tables.path), args.save)
-
-
+@_command("watch-raw", "--raw", "--lake", "--every")
 def _watch_raw(args: Namespace) -> None:
     """Stream newly landed accident files into the fact and the city episodes."""
-    accidents = raw_files.stream_accident_csv(args.raw / raw_files.ACCIDENT_FILES)
+    accidents = raw_files.stream_accident_csv(args.raw.require() / raw_files.ACCIDENT_FILES)
     await_streams(
         start_fact_append(accidents, Lake(args.lake), args.every),
         cities.start_city_episodes(accidents, args.lake, args.every),
     )
 
 
+@_command("watch-deliveries", "--deliveries", "--raw", "--out", "--every")
 def _watch_deliveries(args: Namespace) -> None:
     """Stream deliveries into the tables of current versions, daily counts, alerts and outages."""
-    deliveries = stream_parquet(args.deliveries, schemas.DELIVERIES)
+    deliveries, census = stream_parquet(args.deliveries.require(), schemas.DELIVERIES), _raw_census(args)
     await_streams(
         versions.start_current_accidents(deliveries, args.out, args.every),
-        versions.start_daily_state_counts(deliveries, _raw_census(args), args.out, args.every),
+        versions.start_daily_state_counts(deliveries, census, args.out, args.every),
         cities.start_city_alerts(deliveries, args.out, args.every),
         outages.start_provider_outages(deliveries, args.out, args.every),
     )
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="milepost", description="Build and run a road-accident data lake on Spark.")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+@_command("train", "predictor", "--accidents", "--model", "--single-lines")
+def _train(args: Namespace) -> None:
+    """Train a predictor of severity or duration on past accidents, and save it."""
+    PREDICTORS[args.predictor].train(_source_accidents(args), args.model)
 
-    def command(name: str, run: Callable[[Namespace], None], *paths: str) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
-        subparser.set_defaults(run=run)
-        for path in paths:
-            subparser.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATH_OPTIONS[path])
-        return subparser
-
-    split = command("split", _split, "accidents", "out")
-    land = command("land", _land, "accidents", "census", "raw")
-    command("cities", _cities, "raw", "lake")
-    accidents = command("accidents", _accidents, "raw", "lake")
-    whole = command("build", _build, "raw", "lake")
-    check_rows = command("check-rows", _check_rows, "table")
-    check_files = command("check-files", _check_files, "raw")
-    command("audit-raw", _audit_raw, "raw")
-    command("audit-lake", _audit_lake, "lake")
-    merge = command("merge", _merge, "deliveries", "lake")
-    refresh = command("refresh-cities", _refresh_cities, "census", "raw", "lake")
-    command("compact", _compact, "lake")
-    command("export", _export, "lake", "out")
-    sql = command("sql", _sql, "lake")
-    query = command("query", _query, "tables")
-    watch_raw = command("watch-raw", _watch_raw, "raw", "lake")
-    watch_deliveries = command("watch-deliveries", _watch_deliveries, "deliveries", "raw", "out")
-
-    for each in (split, land):
-        each.add_argument("--chunksize", type=int, default=landing.CHUNK_ROWS, help="rows per chunk")
-        each.add_argument("--single-lines", action="store_true", help="no value has a line break: split large files")
-    for each in (land, refresh):
-        each.add_argument("--pretty-printed", action="store_true", help="a census file is one JSON value on many lines")
-    accidents.add_argument("--typed", action="store_true", help="also write typed_accidents")
-    whole.add_argument("--run-id", help="a name for this run; repeating it resumes after a stop")
-    whole.add_argument("--tolerant", action="store_true", help="quarantine unreadable input instead of failing")
-    check_rows.add_argument("--min-count", type=int, default=1, help="the least number of rows")
-    check_files.add_argument("--prefix", default="", help="the text that the files' paths start with")
-    check_files.add_argument("--expected", type=int, required=True, help="the number of files")
-    merge.add_argument("--run-date", type=datetime.date.fromisoformat, required=True, metavar="YYYY-MM-DD")
-    sql.add_argument("statement")
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of: %(choices)s")
-    for each in (sql, query):
-        each.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
-    for each in (watch_raw, watch_deliveries):
-        each.add_argument("--every", metavar="INTERVAL", help='keep polling, e.g. "5 minutes"; else catch up and end')
-    return parser
+
+@_command("score", "predictor", "--accidents", "--model", "--single-lines", "--save")
+def _score(args: Namespace) -> None:
+    """Score accidents with a saved predictor."""
+    model = PipelineModel.load(args.model.require().path)
+    _show_or_save(PREDICTORS[args.predictor].score(model, _source_accidents(args)), args.save)
+
+
+@_command("sql", "statement", "--lake", "--save")
+def _sql(args: Namespace) -> None:
+    """Run a Spark SQL query on the views accidents, cities and weather_conditions."""
+    Lake(args.lake).register_views()
+    _show_or_save(args.spark.sql(args.statement), args.save)
+
+
+@_command("query", "name", "--tables", "--save")
+def _query(args: Namespace) -> None:
+    """Run a named query on a folder of source tables."""
+    _show_or_save(named_queries()[args.name](args.spark, args.tables.path), args.save)
+
+
+@_command("queries")
+def _queries(args: Namespace) -> None:
+    """List the named queries and what each is for."""
+    for name, query in named_queries().items():
+        print(f"{name}: {inspect.getdoc(query)}")
 
 
 def _source_accidents(args: Namespace) -> DataFrame:
@@ -238,6 +301,10 @@ def _raw_census(args: Namespace) -> DataFrame:
     return raw_files.read_census_json(args.raw / raw_files.CENSUS_FILES)
 
 
+def _deliveries(folder: Location) -> DataFrame:
+    return folder.spark.read.schema(schemas.DELIVERIES).parquet(folder.require().path)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=60)
 

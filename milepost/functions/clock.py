@@ -1,6 +1,6 @@
 """Arithmetic on timestamps without time zone.
 
-Spark's ``unix_timestamp``, ``timestampdiff`` and ``date_trunc`` go through the session's time zone
+Spark's ``timestamp_seconds``, ``timestampdiff`` and ``date_trunc`` go through the session's time zone
 and shift times around its clock changes. These expressions give the same result in every session.
 """
 
@@ -23,7 +23,7 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def to_seconds(time: ColumnOrName) -> Column:
     """Whole seconds since the start of 1970 on the same wall clock."""
-    return (as_column(time) - F.expr(_EPOCH)).cast("bigint")
+    return F.unix_timestamp(time)
 
 
 def from_seconds(seconds: ColumnOrName) -> Column:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.maintenance.dimensions import extend_weather
-from milepost.maintenance.versions import VERSION_ORDER, latest_versions
+from milepost.maintenance.versions import latest_versions, next_snapshot
 from milepost.operators.frames import union_all
 from milepost.plans.build import linked_fact
-from milepost.quality.deliveries import run_date
-from milepost.schemas import BIGINT, REQUIRED_COLUMNS, TEXT, WALL_CLOCK, struct_of
+from milepost.quality.deliveries import run_date, run_time
+from milepost.schemas import BIGINT, TEXT, WALL_CLOCK, struct_of
 from milepost.session import run_together
 from milepost.sources.lake import Lake
 from milepost.sources.scratch import materialize, scratch_scope
@@ -30,33 +30,45 @@ def merge_deliveries(deliveries: DataFrame, lake: Lake, day: datetime.date) -> i
     Only the months that rows enter or leave are rewritten. Deliveries are listed as merged last, and every
     step before that can be repeated, so a run that stops midway is simply started again.
     """
-    fact = lake.accidents
-    fact.require()
-    fact.recover()
+    lake.accidents.require()
+    lake.accidents.recover()
     ledger = merged_deliveries(lake).create_if_missing()
     ledger.recover()
-    merged = ledger.read()
-
-    def unmerged(rows: DataFrame) -> DataFrame:
-        return rows.distinct().join(merged, "update_id", "left_anti")
-
-    # Finding the first day with news from two columns keeps the wide rows of earlier days out of the shuffle.
-    due = deliveries.where(run_date() <= F.lit(day)).select(*VERSION_ORDER, *REQUIRED_COLUMNS)
-    count, first_day = unmerged(due.select(*VERSION_ORDER)).agg(F.count("*"), F.min(run_date())).first()
-    if count == 0:
-        return 0
 
+    received_at = F.col("received_at")
+    due = deliveries.where(received_at < run_time(day))
     with scratch_scope(lake.root.spark):
-        fresh = materialize(unmerged(due.where(run_date() >= F.lit(first_day))))
-        winners, _ = run_together(lake.root.spark, lambda: _winners(fresh, merged), lambda: extend_weather(fresh, lake))
-        replaced = fact.read().join(winners.select(F.col("id").alias("accident_id")), "accident_id", "left_semi")
-        fact.merge(linked_fact(winners, lake), ["accident_id"], retire=replaced)
-        ledger.append(fresh)
+        fresh = materialize(due.select(*ledger.schema.names).distinct().join(ledger.read(), "update_id", "left_anti"))
+        count, first_day = fresh.agg(F.count("*"), F.min(run_date())).first()
+        if count:
+            # Both bounds reach the scan, so the wide rows of days without news are not read.
+            _apply(due.where(received_at >= run_time(first_day - datetime.timedelta(days=1))), fresh, lake)
+            ledger.append(fresh)
     return count
 
 
+def merged_snapshot(accidents: DataFrame, deliveries: DataFrame, lake: Lake) -> DataFrame:
+    """The raw accidents that the fact now stands for: corrected by the deliveries merged so far, and no others."""
+    ledger = merged_deliveries(lake)
+    if not ledger.exists():
+        return accidents
+    return next_snapshot(accidents, deliveries.join(ledger.read(), "update_id", "left_semi"))
+
+
+def _apply(deliveries: DataFrame, fresh: DataFrame, lake: Lake) -> None:
+    """Bring the deliveries listed in `fresh` into the lake. Their keys alone decide which versions win."""
+    winners, _ = run_together(
+        lake.root.spark,
+        lambda: _winners(fresh, merged_deliveries(lake).read()),
+        lambda: extend_weather(deliveries, lake),
+    )
+    rows = linked_fact(deliveries.join(winners, "update_id", "left_semi"), lake).distinct()
+    replaced = lake.accidents.read().join(winners.select(F.col("id").alias("accident_id")), "accident_id", "left_semi")
+    lake.accidents.merge(rows, ["accident_id"], retire=replaced)
+
+
 def _winners(fresh: DataFrame, merged: DataFrame) -> DataFrame:
-    """Each accident's newest fresh version, unless an even newer one was merged on an earlier day."""
+    """Each accident's newest fresh delivery, unless an even newer one was merged on an earlier day."""
     earlier = merged.join(materialize(fresh.select("id").distinct()), "id", "left_semi")
     contenders = union_all([fresh.withColumn("is_fresh", F.lit(True)), earlier])
-    return materialize(latest_versions(contenders).where("is_fresh"))
+    return materialize(latest_versions(contenders).where("is_fresh").select("id", "update_id"))

@@ -50,8 +50,10 @@ def backfill_cities(accidents: DataFrame, releases: DataFrame, lake: Lake) -> in
     """Add the releases' new cities, and recover from the raw accidents what the fact once dropped for them.
 
     Existing rows stay untouched. Cities that an earlier upsert or a stopped backfill has added are
-    covered too. Returns the city_id above which this run has filled in.
+    covered too. Once deliveries have been merged, pass `merged_snapshot` as the accidents.
+    Returns the city_id above which this run has filled in.
     """
+    lake.accidents.require()
     covered = _last_covered_city(lake)
     _append_missing(lake.cities, latest_city_figures(releases).dropna(subset=list(CITY_KEY)), CITY_KEY)
     newest = _greatest_id(lake.cities)

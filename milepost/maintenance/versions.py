@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.frames import named
+from milepost.operators.frames import named, union_all
 from milepost.plans.fact import star_rows
-from milepost.schemas import ACCIDENT_HEADERS, CITY_KEY, MEASURES, REQUIRED_COLUMNS, WEATHER_KEY
+from milepost.schemas import CITY_KEY, MEASURES, REQUIRED_COLUMNS, WEATHER_KEY
 from milepost.sources.scratch import materialize
 
 # Of two versions of an accident, the greater in these columns is the newer.
@@ -25,8 +25,8 @@ def latest_versions(deliveries: DataFrame, key: str = "id", **over_all_versions:
 
 def next_snapshot(accidents: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The full snapshot after the deliveries: untouched rows as they are, and one latest version of the others."""
-    latest = materialize(latest_versions(deliveries).select(*ACCIDENT_HEADERS))
-    return accidents.join(latest, "id", "left_anti").unionByName(latest)
+    latest = materialize(latest_versions(deliveries).drop(*VERSION_ORDER))
+    return union_all([accidents.join(latest, "id", "left_anti"), latest])
 
 
 def fact_changes(accidents: DataFrame, deliveries: DataFrame, census: DataFrame) -> DataFrame:

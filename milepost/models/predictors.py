@@ -110,3 +110,9 @@ DURATION = Predictor(
     output=lambda: _credible(F.exp("prediction")).alias("predicted_minutes"),
     dimensions=1 << 10,
 )
+
+PREDICTORS = {
+    "severity": SEVERITY_FROM_CIRCUMSTANCES,
+    "severity-from-text": SEVERITY_FROM_DESCRIPTION,
+    "duration": DURATION,
+}

@@ -1,11 +1,19 @@
 """Graph algorithms as joins. Both need a number of passes that grows with the logarithm of the graph's size."""
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.frames import named
 from milepost.sources.scratch import materialize
 
+# The Arrow batches that a task holds in memory at once: two million edges at Spark's default batch size.
+_BATCHES_PER_BLOCK = 200
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected edges (``a``, ``b``): one row (``node``, ``component``) each.
@@ -13,16 +21,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes are bigints, and the label is some node of the component. This is randomised contraction
     (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020): in each pass a node
     joins the neighbour with the smallest hash, which shrinks the graph by a constant factor whatever its shape.
+    All nodes that one task finds connected count as neighbours, so edges that lie together take few passes.
     """
-    edges = materialize(_distinct_edges(edges))
-    passes = []
+    passes, offers = [], materialize(_local_leaders(edges, seed=0))
     while True:
-        leaders = materialize(_choose_leaders(edges, seed=len(passes)))
+        leaders = materialize(offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader")))
         passes.append(leaders)
+        edges = offers.select("node", "leader").toDF("a", "b")
         for end in ("a", "b"):
             edges = edges.join(leaders.withColumnRenamed("node", end), end).drop(end).withColumnRenamed("leader", end)
-        edges = materialize(_distinct_edges(edges.where(F.col("a") != F.col("b"))))
-        if edges.isEmpty():
+        offers = materialize(_local_leaders(edges.where(F.col("a") != F.col("b")).distinct(), seed=len(passes)))
+        if offers.isEmpty():
             break
 
     labels = passes.pop()
@@ -52,12 +61,22 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             return paths.drop("climbing")
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node`` of each block of edges, the ``leader`` with the least ``draw`` that the block ties it to."""
 
+    # A nested function travels with the job, so executors need no copy of this package.
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+            a, b, draw_a, draw_b = (column.to_numpy() for column in pa.Table.from_batches(block).columns)
+            # The hash of a bigint is one-to-one, so the order of the draws numbers the nodes.
+            draws, first, ends = np.unique(np.concatenate([draw_a, draw_b]), return_index=True, return_inverse=True)
+            nodes, ends, leader = np.concatenate([a, b])[first], ends.reshape(2, -1), np.arange(len(draws))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+                while (leader != leader[leader]).any():
+                    leader = leader[leader]
+                ends = leader[ends]
+            yield pa.record_batch({"node": nodes, "leader": nodes[leader], "draw": draws[leader]})
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    draw_a, draw_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    winner = named(leader=F.when(draw_a <= draw_b, F.col("a")).otherwise(F.col("b")), draw=F.least(draw_a, draw_b))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), *winner)
-    return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("leader"))
+    draws = (F.xxhash64(F.lit(seed), end).alias(f"draw_{end}") for end in ("a", "b"))
+    return edges.select("a", "b", *draws).mapInArrow(offer, "node bigint, leader bigint, draw bigint")

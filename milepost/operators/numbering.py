@@ -1,9 +1,10 @@
 """Numbers that follow a global order, without sorting in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions import ColumnOrName
@@ -23,17 +24,27 @@ def with_sort_key(rows: DataFrame, order: Sequence[ColumnOrName], name: str) ->
     return materialize(ranges.withColumn(name, F.monotonically_increasing_id()))
 
 
-def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:
-    """Number the rows `start`, `start` + 1, ... in the given order.
+def range_of(sort_key: str) -> Column:
+    """The number of the range in which `with_sort_key` has put a row."""
+    return F.shiftright(sort_key, _ROW_BITS).cast("int")
+
+
+def over_earlier_ranges(keyed: DataFrame, sort_key: str, total: Column, combine: Callable[[int, int], int]) -> Column:
+    """For rows from `with_sort_key`, a bigint aggregate combined over all ranges before their own, starting from 0.
 
-    The ranges of `with_sort_key` are shifted by the sizes of those before them: one number per task.
+    It collects one number per range, which is one per task.
     """
+    totals = dict(keyed.groupBy(range_of(sort_key)).agg(total).collect())
+    before = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), combine, initial=0)
+    # One text literal reaches the JVM in one call, whereas a list takes a call for each of its items.
+    return F.split(F.lit(",".join(map(str, before))), ",").cast("array<bigint>")[range_of(sort_key)]
+
+
+def with_position(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 0) -> DataFrame:
+    """Number the rows `start`, `start` + 1, ... in the given order."""
     keyed = with_sort_key(rows, order, name)
-    range_no = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(keyed.groupBy(range_no).count().collect())
-    offsets = accumulate((sizes.get(no, 0) for no in range(max(sizes, default=0))), initial=start)
-    offset = F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<bigint>")[range_no]
-    return keyed.withColumn(name, offset + F.col(name) % (1 << _ROW_BITS))
+    rows_before = over_earlier_ranges(keyed, name, F.count("*"), add)
+    return keyed.withColumn(name, start + rows_before + F.col(name) % (1 << _ROW_BITS))
 
 
 def with_surrogate_key(rows: DataFrame, natural_key: Sequence[str], name: str, after: int = 0) -> DataFrame:

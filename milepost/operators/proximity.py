@@ -190,9 +190,9 @@ class _Grid:
 def _with_clique_nodes(points: DataFrame, grid: _Grid) -> DataFrame:
     """In a small enough box with two sources all points are connected, so they share one ``node``."""
     points = points.withColumn("_clique", grid.box(_CLIQUE_DEPTH))
-    boxes = points.groupBy("_clique").agg(*named(node=F.min("id"), in_clique=F.min("source") != F.max("source")))
+    boxes = points.groupBy("_clique").agg(*named(_shared=F.min("node"), in_clique=F.min("source") != F.max("source")))
     points = points.join(materialize(boxes.where("in_clique")), "_clique", "left")
-    return points.withColumn("node", F.coalesce("node", "id")).drop("_clique")
+    return points.withColumn("node", F.coalesce("_shared", "node")).drop("_clique", "_shared")
 
 
 def _cells_between(low: Column, high: Column, side: float) -> Column:

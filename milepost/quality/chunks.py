@@ -1,16 +1,14 @@
 """Audits of the raw lake's CSV files that a bare file count cannot replace."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.frames import with_computed
-from milepost.operators.numbering import with_position
-from milepost.operators.running import with_running
+from milepost.operators.numbering import over_earlier_ranges, range_of, with_sort_key
 from milepost.schemas import ACCIDENT_HEADERS, REQUIRED_HEADERS
 from milepost.sources.csv_records import headers, in_accident_folder
 
 _CHUNK_NAME = r"\Aaccidents/accidents_([0-9]{1,18})_to_([0-9]{1,18})\.csv\z"
-_FILES_PER_SLAB = 100_000
 
 
 def header_report(records: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def header_report(records: DataFrame) -> DataFrame:
     )
 
 
-def coverage_report(records: DataFrame, files_per_slab: int = _FILES_PER_SLAB) -> DataFrame:
+def coverage_report(records: DataFrame) -> DataFrame:
     """Hold each chunk against the row range in its name.
 
     ``shortfall`` is the number of rows it lacks. ``gap_before`` is positive where rows before it are in
@@ -52,13 +50,13 @@ def coverage_report(records: DataFrame, files_per_slab: int = _FILES_PER_SLAB) -
         return F.regexp_extract("file_name", _CHUNK_NAME, group).try_cast("bigint")
 
     files = with_computed(_record_counts(records), row_from=bound(1), row_to=bound(2))
-    files = with_position(files.where(F.col("row_from") < F.col("row_to")), ["row_from", "row_to", "file_name"], "no")
-    is_last = F.col("no") == files.count() - 1
-    files = files.withColumn("slab", F.floor(F.col("no") / files_per_slab))
-    files = with_running(files, "covered", F.max, "row_to", [], "slab", ["no"], include_current=False)
+    files = with_sort_key(files.where(F.col("row_from") < F.col("row_to")), ["row_from", "row_to", "file_name"], "turn")
+    is_last = F.col("turn") == files.agg(F.max("turn")).scalar()
+    earlier = Window.partitionBy(range_of("turn")).orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
+    covered = F.greatest(F.max("row_to").over(earlier), over_earlier_ranges(files, "turn", F.max("row_to"), max))
 
     shortfall = F.col("row_to") - F.col("row_from") - F.col("n_records")
-    gap_before = F.col("row_from") - F.zeroifnull("covered")
+    gap_before = F.col("row_from") - covered
     ok = (gap_before == 0) & ((shortfall == 0) | (is_last & (shortfall > 0)))
     verdict = [shortfall.alias("shortfall"), gap_before.alias("gap_before"), ok.alias("ok")]
     return files.select("file_name", "row_from", "row_to", "n_records", *verdict)

@@ -1,5 +1,7 @@
 """How the providers' feed behaves from one daily run to the next."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def run_date(received_at: ColumnOrName = "received_at") -> Column:
     return (as_column(received_at) + duration((24 - RUN_HOUR) * HOUR)).cast("date")
 
 
+def run_time(day: datetime.date) -> Column:
+    """The moment of that day's run."""
+    return F.lit(day).cast("timestamp_ntz") + duration(RUN_HOUR * HOUR)
+
+
 def lateness_report(deliveries: DataFrame, accidents: DataFrame) -> DataFrame:
     """Per daily run and provider: how much arrived, how much of it is new, how late, and over how many months.
 

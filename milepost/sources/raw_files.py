@@ -25,7 +25,7 @@ def read_accident_csv(files: Location, line_breaks: bool = True) -> DataFrame:
     Allowing `line_breaks` inside values makes a file the unit of parallelism, which suits chunk files.
     Switch it off to spread a single huge file without such values over the cluster.
     """
-    _require(files)
+    files.require()
     rows = files.spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(files.path)
     if missing := [header for header in schemas.REQUIRED_HEADERS if header not in rows.columns]:
         raise MissingInputError(f"{files.path} lacks the required columns {', '.join(missing)}")
@@ -55,10 +55,11 @@ def read_census_json(files: Location, pretty_printed: bool = False) -> DataFrame
 
     A line, or with `pretty_printed` a whole file, holds one record or an array of them.
     """
-    _require(files)
+    files.require()
     # Spark's reader refuses 70123.0 for a bigint, so whole numbers are read as decimals first.
-    lenient = {f.name: DecimalType(38, 18) if f.dataType == schemas.BIGINT else f.dataType for f in schemas.CENSUS_FIELDS}
-    schema = schemas.struct_of(recordid=schemas.TEXT, record_timestamp=schemas.TEXT, fields=schemas.struct_of(**lenient))
+    read_as = {schemas.BIGINT: DecimalType(38, 18)}
+    lenient = schemas.struct_of(**{f.name: read_as.get(f.dataType, f.dataType) for f in schemas.CENSUS_FIELDS})
+    schema = schemas.struct_of(recordid=schemas.TEXT, record_timestamp=schemas.TEXT, fields=lenient)
     records = files.spark.read.schema(schema).json(files.path, mode="FAILFAST", multiLine=pretty_printed)
     fields = F.struct(*(_census_field(field).alias(field.name) for field in schemas.CENSUS_FIELDS))
     return records.select(
@@ -90,8 +91,3 @@ def _census_field(field: StructField) -> Column:
         return value
     complaint = F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), value.cast("string")))
     return F.when(value != F.floor(value), complaint).otherwise(value.cast("bigint"))
-
-
-def _require(files: Location) -> None:
-    if not files.has_matches():
-        raise MissingInputError(f"No file matches {files.path}")

@@ -6,33 +6,32 @@ A file is cut up in one task, so this suits chunk files, not a single file with
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.errors import MissingInputError
 from milepost.functions.csv_text import split_records
+from milepost.operators.frames import named
+from milepost.schemas import CSV_RECORDS, JSON_LINES
 from milepost.sources.storage import Location
 
 
 def read_csv_records(raw_lake: Location) -> DataFrame:
     """``file_name``, ``record_no`` and ``record_text`` of the accident files; record 0 is the header."""
     records = _whole_files(raw_lake, "accidents", "csv").select("file_name", F.posexplode(split_records("text")))
-    return records.select("file_name", F.col("pos").cast("bigint").alias("record_no"), F.col("col").alias("record_text"))
+    return records.select("file_name", F.col("pos").cast("bigint"), "col").toDF(*CSV_RECORDS.names)
 
 
 def read_json_lines(raw_lake: Location) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text`` of the census files."""
     lines = _whole_files(raw_lake, "demographics", "json").select("file_name", F.posexplode(F.split("text", r"\r?\n")))
-    return lines.select("file_name", (F.col("pos").cast("bigint") + 1).alias("line_no"), F.col("col").alias("line_text"))
-
-
-def _whole_files(raw_lake: Location, dataset: str, extension: str) -> DataFrame:
-    files = raw_lake / dataset / f"*.{extension}"
-    if not files.has_matches():
-        raise MissingInputError(f"No file matches {files.path}")
-    without_byte_order_mark = F.regexp_replace("value", r"\A﻿", "")
-    texts = raw_lake.spark.read.text(files.path, wholetext=True)
-    return texts.select(F.concat(F.lit(f"{dataset}/"), landed_name()).alias("file_name"), without_byte_order_mark.alias("text"))
+    return lines.select("file_name", F.col("pos").cast("bigint") + 1, "col").toDF(*JSON_LINES.names)
 
 
 def landed_name() -> Column:
     """The name of the file that a row is read from, or of its chunk if the file lies in a ``chunk=`` folder."""
     chunk = F.regexp_extract("_metadata.file_path", r"/chunk=([^/]+)/[^/]+\z", 1)
     return F.coalesce(F.nullif(chunk, F.lit("")), "_metadata.file_name")
+
+
+def _whole_files(raw_lake: Location, dataset: str, extension: str) -> DataFrame:
+    files = (raw_lake / dataset / f"*.{extension}").require()
+    without_byte_order_mark = F.regexp_replace("value", r"\A\uFEFF", "")
+    texts = raw_lake.spark.read.text(files.path, wholetext=True)
+    return texts.select(*named(file_name=F.concat(F.lit(f"{dataset}/"), landed_name()), text=without_byte_order_mark))

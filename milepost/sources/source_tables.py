@@ -57,9 +57,13 @@ class SourceTables:
         """The deliveries as a stream of the table's files, present and future."""
         return self._stream("accident_updates", schemas.DELIVERIES)
 
+    def _require(self, name: str) -> Location:
+        return (Location(self.spark, self.folder) / f"{name}.parquet").require()
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._require(name).path)
 
     def _stream(self, name: str, schema: StructType) -> DataFrame:
+        self._require(name)
         # A file stream refuses a path that is a single file, but takes a pattern that matches one.
         return stream_parquet(Location(self.spark, f"{self.folder}/{{{name}}}.parquet"), schema)

@@ -13,6 +13,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from milepost.errors import MissingInputError
+
 
 @dataclass(frozen=True)
 class Location:
@@ -44,6 +46,12 @@ class Location:
         matches = self._store.globStatus(self._hadoop_path)
         return matches is not None and len(matches) > 0
 
+    def require(self) -> Location:
+        """This location, or an error if nothing matches it."""
+        if not self.has_matches():
+            raise MissingInputError(f"No file matches {self.path}")
+        return self
+
     def size_in_bytes(self) -> int:
         return self._store.getContentSummary(self._hadoop_path).getLength()
 

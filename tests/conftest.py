@@ -11,7 +11,7 @@ from milepost.sources.storage import Location
 from tests.support.awkward_tables import write_awkward_tables
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
@@ -44,6 +44,11 @@ def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample_tables() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     tables = tmp_path_factory.mktemp("awkward")
@@ -51,6 +56,12 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(tables)
 
 
+@pytest.fixture(params=["awkward_tables", "sample_tables"])
+def tables_dir(request: pytest.FixtureRequest) -> str:
+    """Each of the two sets of source tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> Location:
     return Location(spark, str(tmp_path))

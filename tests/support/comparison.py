@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from milepost.sql_definitions import with_common_tables
+
 # Spark's name for each DuckDB type that a statement may return.
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -27,11 +29,17 @@ def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def rows_from_sql(statement: str, folder: str) -> list[tuple]:
+    """The rows of a statement that may use the library's common table expressions."""
+    with open_tables(folder) as connection:
+        return connection.sql(with_common_tables(statement)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     """The result has the statement's columns, types and rows, in any row order."""
     with open_tables(folder) as connection:
         expected = connection.sql(statement)
-        assert result.dtypes == [(name, _SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
+        assert result.dtypes == list(zip(expected.columns, (_SPARK_TYPES[str(kind)] for kind in expected.types)))
         assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -34,10 +34,8 @@ def test_every_query_says_what_it_is_for():
     assert [name for name, query in named_queries().items() if not query.__doc__] == []
 
 
-@pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
 @pytest.mark.parametrize("name", PACKAGE_OF)
-def test_query_matches_its_statement(spark, request, name, tables):
-    tables_dir = request.getfixturevalue(tables)
+def test_query_matches_its_statement(spark, name, tables_dir):
     result = named_queries()[name](spark, tables_dir)
 
     assert_matches_sql(result, sql_definition(PACKAGE_OF[name], name), tables_dir)
