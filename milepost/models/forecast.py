@@ -14,6 +14,8 @@ from milepost.schemas import BIGINT, DATE, DOUBLE, TEXT, struct_of
 from milepost.sources.scratch import materialize
 
 _YEAR = 365.25
+# The fit sees this many more accidents, evenly spread, so that a handful of real ones cannot make a trend.
+_PRIOR_ACCIDENTS = 200
 _FORECAST = struct_of(state=TEXT, forecast_date=DATE, n_actual=BIGINT, n_forecast=DOUBLE)
 
 
@@ -29,10 +31,12 @@ def state_forecast(
     dated = each_once(accidents, "state", day=(calendar_date, "start_time")).dropna()
     counts = materialize(dated.groupBy("state", "day").agg(F.count("*").alias("n")))
     history = counts.where(F.col("day").between(first_day, last_known_day))
-    if history.isEmpty():
+    (total,) = history.agg(F.sum("n")).first()
+    if total is None:
         return accidents.sparkSession.createDataFrame([], _FORECAST)
 
-    calendar = accidents.sparkSession.range(1).select(_each_day(first_day, last_known_day), F.lit(0).alias("n"))
+    prior = F.lit(_PRIOR_ACCIDENTS / ((last_known_day - first_day).days + 1)).alias("n")
+    calendar = accidents.sparkSession.range(1, numPartitions=1).select(_each_day(first_day, last_known_day), prior)
     national = history.drop("state").unionByName(calendar).groupBy("day").agg(F.sum("n").alias("label"))
     features = _calendar_features(last_known_day)
     regression = GeneralizedLinearRegression(family="poisson", regParam=1e-3, tol=1e-4)
@@ -43,7 +47,7 @@ def state_forecast(
     share = F.col("weight") / weights.agg(F.sum("weight")).scalar()
     ahead = weights.select("state", share.alias("share"), _each_day(last_known_day + datetime.timedelta(1), last_day))
     forecast = model.transform(ahead.withColumn("features", features)).join(counts, ["state", "day"], "left")
-    expected = F.col("prediction") * F.col("share")
+    expected = F.col("prediction") * F.col("share") * (total / (total + _PRIOR_ACCIDENTS))
     return forecast.select("state", "day", F.zeroifnull("n"), expected).toDF(*_FORECAST.names)
 
 

@@ -11,7 +11,10 @@ from milepost.operators.frames import each_once, named
 from milepost.sources.scratch import materialize
 
 # Words that say where something happened rather than what.
-PLACE_WORDS = ("near", "past", "marker", "exit", "northbound", "eastbound", "southbound", "westbound")
+PLACE_WORDS = (
+    *("near", "past", "marker", "exit", "northbound", "eastbound", "southbound", "westbound"),
+    *("ave", "blvd", "dr", "hwy", "rd", "st", "beltway", "route", "tollway"),
+)
 
 _VOCABULARY_SIZE = 10_000
 _TERMS_PER_LABEL = 3
@@ -38,11 +41,16 @@ def incident_kinds(accidents: DataFrame, clusters: int = 48, min_share: float =
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
     to_unit_length = Normalizer(inputCol="counts", outputCol="features")
     points = to_unit_length.transform(counter.transform(wordings.where(F.arrays_overlap("terms", _listed(vocabulary)))))
-    model = KMeans(k=clusters, seed=seed, maxIter=10, tol=0.01, weightCol="weight").fit(points)
-
-    topic_of_cluster, labels = _unite_alike(np.array(model.clusterCenters()), vocabulary)
-    topic = F.get(F.lit(topic_of_cluster), "prediction")
-    topics = model.transform(points).select("wording", *named(topic=topic, topic_terms=F.get(F.lit(labels), topic)))
+    model = KMeans(k=clusters, seed=seed, maxIter=10, tol=0.01, solver="row", weightCol="weight").fit(points)
+    clustered = materialize(model.transform(points).select("wording", "weight", "prediction"))
+
+    centres = np.array(model.clusterCenters())
+    weights = dict(clustered.groupBy("prediction").sum("weight").collect())
+    sizes = np.array([weights.get(cluster, 0) for cluster in range(len(centres))])
+    kinds = _unite_alike(centres, sizes, min_share * sizes.sum())
+    labels = [_label(sizes[kinds == kind] @ centres[kinds == kind], vocabulary) for kind in range(kinds.max() + 1)]
+    topic = F.get(F.lit(kinds.tolist()), "prediction")
+    topics = clustered.select("wording", *named(topic=topic, topic_terms=F.get(F.lit(labels), topic)))
     return described.join(topics, "wording", "left").drop("wording")
 
 
@@ -65,18 +73,21 @@ def _common_terms(wordings: DataFrame, min_share: float) -> list[str]:
     return [term for term, _ in common.orderBy(F.desc("n"), "term").take(_VOCABULARY_SIZE)]
 
 
-def _unite_alike(centres: np.ndarray, vocabulary: list[str]) -> tuple[list[int], list[str]]:
-    """Each cluster's topic, and each topic's label. A cluster joins the first topic whose founder it resembles."""
+def _unite_alike(centres: np.ndarray, sizes: np.ndarray, min_size: float) -> np.ndarray:
+    """Each cluster's kind. From the largest down, a cluster founds one unless it is tiny or resembles a founder."""
     directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    topics, labels = np.full(len(centres), -1), []
-    for founder, direction in enumerate(directions):
-        if topics[founder] < 0:
-            members = (topics < 0) & (directions @ direction >= _SAME_KIND)
-            topics[members] = len(labels)
-            weights = directions[members].sum(axis=0)
-            strongest = np.argsort(-weights, kind="stable")[:_TERMS_PER_LABEL]
-            labels.append(", ".join(vocabulary[at] for at in strongest if weights[at] > weights.max() / 2))
-    return topics.tolist(), labels
+    likeness = directions @ directions.T
+    largest, *others = np.argsort(-sizes, kind="stable")
+    founders = [largest]
+    for cluster in others:
+        if sizes[cluster] >= min_size and likeness[cluster, founders].max() < _SAME_KIND:
+            founders.append(cluster)
+    return likeness[:, founders].argmax(axis=1)
+
+
+def _label(term_weights: np.ndarray, vocabulary: list[str]) -> str:
+    strongest = np.argsort(-term_weights, kind="stable")[:_TERMS_PER_LABEL]
+    return ", ".join(vocabulary[at] for at in strongest if term_weights[at] > term_weights.max() / 2)
 
 
 def _listed(terms: list[str]) -> Column:

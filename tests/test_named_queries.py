@@ -1,8 +1,11 @@
 """Every named query whose result can be stated exactly, held against that statement in DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 import milepost
 from milepost.catalog import named_queries
@@ -26,6 +29,27 @@ INEXACT = {
 }
 
 
+def compare(spark: SparkSession, name: str, tables_dir: str) -> None:
+    result = named_queries()[name](spark, tables_dir)
+
+    assert_matches_sql(result, sql_definition(PACKAGE_OF[name], name), tables_dir)
+    plan = plan_of(result, "simple")
+    assert [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan] == []
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected comparisons, run a few at a time, since one small query leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+
+        def start(name: str, tables: str) -> Future:
+            return pool.submit(compare, spark.newSession(), name, request.getfixturevalue(tables))
+
+        yield {(case["name"], case["tables"]): start(**case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 def test_every_query_has_a_statement_or_is_inexact():
     assert set(named_queries()) == PACKAGE_OF.keys() | INEXACT
 
@@ -34,10 +58,7 @@ def test_every_query_says_what_it_is_for():
     assert [name for name, query in named_queries().items() if not query.__doc__] == []
 
 
+@pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
 @pytest.mark.parametrize("name", PACKAGE_OF)
-def test_query_matches_its_statement(spark, name, tables_dir):
-    result = named_queries()[name](spark, tables_dir)
-
-    assert_matches_sql(result, sql_definition(PACKAGE_OF[name], name), tables_dir)
-    plan = plan_of(result, "simple")
-    assert [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan] == []
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
