@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.clock import HOUR, MINUTE, slot
+from milepost.functions.clock import HOUR, MINUTE, WEEK, slot
 from milepost.functions.geo import POSITION
 from milepost.functions.parsing import clock_seconds
 from milepost.operators.frames import each_once, named
@@ -51,7 +51,9 @@ def cascades(accidents: DataFrame, horizon: int = 2 * HOUR) -> DataFrame:
     times = {"moment": (clock_seconds, "start_time"), "end": (clock_seconds, "end_time")}
     kept = materialize(each_once(accidents, *STREET_KEY, **times).dropna(subset=[*STREET_KEY, "moment"]))
     parents = kept.join(_parents_by_moment(kept, horizon), [*STREET_KEY, "moment"])
-    paths = trace_roots(parents.withColumnRenamed("id", "node"))
+    # With a street's week in one task, unless it is too large for one, most chains are traced on the spot.
+    together = parents.withColumn("week", slot("moment", WEEK)).hint("rebalance", *STREET_KEY, "week")
+    paths = trace_roots(together.sortWithinPartitions("moment").withColumnRenamed("id", "node"))
     sizes = materialize(paths.groupBy(F.col("root").alias("root_id")).agg(F.count("*").alias("descendants")))
     return (
         kept.select(F.col("id").alias("node"))

@@ -1,10 +1,11 @@
 """Graph algorithms as joins. Both need a number of passes that grows with the logarithm of the graph's size."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,39 +45,68 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def trace_roots(parents: DataFrame) -> DataFrame:
     """Follow the links (``node``, ``parent``) of a forest upwards, and add each node's ``root`` and ``depth``.
 
-    Roots have no link and get no row. Every pass doubles the distance that a node has climbed.
+    Roots have no link and get no row. Each task first climbs as far as its own links lead. Only the nodes
+    at which some climb had to stop go on, and every pass doubles the distance that they have climbed.
     """
-    paths = materialize(parents.select("node", "parent", *named(root=F.col("parent"), depth=F.lit(1))))
-    paths = paths.withColumn("climbing", F.lit(True))
-    while True:
-        above = paths.drop("parent").toDF("root", "next_root", "next_depth", "next_climbing")
-        jump = named(
-            root=F.coalesce("next_root", "root"),
-            depth=F.col("depth") + F.zeroifnull("next_depth"),
-            climbing=F.coalesce("next_climbing", F.lit(False)),
-        )
-        jumped = paths.where("climbing").join(above, "root", "left").select("node", "parent", *jump)
-        paths = materialize(paths.where(~F.col("climbing")).unionByName(jumped))
-        if paths.where("climbing").isEmpty():
-            return paths.drop("climbing")
+    paths = materialize(_local_roots(parents)).withColumn("climbing", F.lit(True))
+    stops = materialize(paths.join(paths.select(F.col("root").alias("node")).distinct(), "node", "left_semi"))
+    while not stops.where("climbing").isEmpty():
+        stops = materialize(stops.where(~F.col("climbing")).unionByName(_jump(stops.where("climbing"), stops)))
+    return _jump(paths, stops).drop("climbing")
+
+
+def _jump(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Extend each path by the onward path that starts where it ends, if there is one."""
+    above = onward.select("node", "root", "depth", "climbing").toDF("root", "next_root", "next_depth", "next_climbing")
+    extended = named(
+        root=F.coalesce("next_root", "root"),
+        depth=F.col("depth") + F.zeroifnull("next_depth"),
+        climbing=F.coalesce("next_climbing", F.lit(False)),
+    )
+    return paths.join(above, "root", "left").select("node", "parent", *extended)
 
 
 def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node`` of each block of edges, the ``leader`` with the least ``draw`` that the block ties it to."""
 
-    # A nested function travels with the job, so executors need no copy of this package.
-    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while block := list(islice(batches, _BATCHES_PER_BLOCK)):
-            a, b, draw_a, draw_b = (column.to_numpy() for column in pa.Table.from_batches(block).columns)
-            # The hash of a bigint is one-to-one, so the order of the draws numbers the nodes.
-            draws, first, ends = np.unique(np.concatenate([draw_a, draw_b]), return_index=True, return_inverse=True)
-            nodes, ends, leader = np.concatenate([a, b])[first], ends.reshape(2, -1), np.arange(len(draws))
-            while (ends := ends[:, ends[0] != ends[1]]).size:
-                np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
-                while (leader != leader[leader]).any():
-                    leader = leader[leader]
-                ends = leader[ends]
-            yield pa.record_batch({"node": nodes, "leader": nodes[leader], "draw": draws[leader]})
+    def choose(block: pa.Table) -> pa.Table:
+        a, b, draw_a, draw_b = (column.to_numpy() for column in block.columns)
+        # The hash of a bigint is one-to-one, so the order of the draws numbers the nodes.
+        draws, first, ends = np.unique(np.concatenate([draw_a, draw_b]), return_index=True, return_inverse=True)
+        nodes, ends, leader = np.concatenate([a, b])[first], ends.reshape(2, -1), np.arange(len(draws))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+            ends = leader[ends]
+        return pa.table({"node": nodes, "leader": nodes[leader], "draw": draws[leader]})
 
     draws = (F.xxhash64(F.lit(seed), end).alias(f"draw_{end}") for end in ("a", "b"))
-    return edges.select("a", "b", *draws).mapInArrow(offer, "node bigint, leader bigint, draw bigint")
+    return _map_blocks(edges.select("a", "b", *draws), choose, "node bigint, leader bigint, draw bigint")
+
+
+def _local_roots(parents: DataFrame) -> DataFrame:
+    """For each link, the highest ``root`` that the links of its block lead to, and the ``depth`` below that."""
+
+    def climb(block: pa.Table) -> pa.Table:
+        above = pc.index_in(block["parent"], block["node"].combine_chunks()).fill_null(-1).to_numpy()
+        top, steps = np.where(above < 0, np.arange(len(above)), above), (above >= 0).astype(np.int32)
+        while (top != top[top]).any():
+            top, steps = top[top], steps + steps[top]
+        return block.append_column("root", block["parent"].take(top)).append_column("depth", pa.array(steps + 1))
+
+    kind = dict(parents.dtypes)["node"]
+    return _map_blocks(parents.select("node", "parent"), climb, f"node {kind}, parent {kind}, root {kind}, depth int")
+
+
+def _map_blocks(rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Apply `work` to each task's rows in blocks of bounded size.
+
+    Pass a nested function: it travels with the job, so executors need no copy of this package.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+            yield from work(pa.Table.from_batches(block)).to_batches()
+
+    return rows.mapInArrow(run, schema)

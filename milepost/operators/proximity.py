@@ -1,34 +1,15 @@
-"""Exact neighbour searches in space and time that stay affordable where points crowd together.
+"""Exact neighbour searches on the earth's surface and in time."""
 
-Points are filed in tiles of space and time. A crowded tile is cut into boxes, a crowded box into smaller
-ones, and every box has a summary and its true extent. A search takes a box's summary if the box lies
-wholly within reach, skips it if it lies wholly outside, and opens only those on the edge. So each
-joined row meets a bounded number of entries, and a heap of reports at one spot costs one comparison.
-"""
-
-from collections.abc import Callable
-from functools import reduce
-from operator import add, or_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import AXES, chord_km, earth_centred, great_circle_km
+from milepost.operators.boxes import CLIQUE_DEPTH, COORDINATES, BoxGrid, Level, cells_between, probe_columns
 from milepost.operators.frames import named, union_all
 from milepost.operators.graphs import connected_components
 from milepost.operators.numbering import with_sort_key
 from milepost.sources.scratch import materialize
 
-LEAF_SIZE = 256
-
-_COORDINATES = (*AXES, "second")
-_CUTS_PER_SIDE = 4
-_MAX_DEPTH = 12
-# At this depth a box's diagonal is shorter than the radius, and its duration shorter than the horizon.
-_CLIQUE_DEPTH = 2
-
-_Summary = dict[str, tuple[Callable[[Column], Column], Column]]
-
 
 def nearest_within(points: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """Add to each distinct point its nearest site within the radius, as ``distance_km`` and the site's columns.
@@ -40,7 +21,7 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius_km: float) -> Dat
     site_columns = [name for name in sites.columns if name not in ("lat", "lng")]
     offers = sites.withColumns(earth_centred()).withColumnsRenamed({"lat": "_lat", "lng": "_lng"})
     for axis in AXES:
-        offers = offers.withColumn(axis, _cells_between(F.col(axis) - reach, F.col(axis) + reach, reach))
+        offers = offers.withColumn(axis, cells_between(F.col(axis) - reach, F.col(axis) + reach, reach))
     same_cell = [F.floor(value / reach) == F.col(axis) for axis, value in earth_centred().items()]
     distance = great_circle_km("lat", "lng", "_lat", "_lng")
     return (
@@ -51,153 +32,94 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius_km: float) -> Dat
     )
 
 
-def count_followers(points: DataFrame, radius_km: float, horizon: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def count_followers(points: DataFrame, radius_km: float, horizon: int, leaf_size: int = 1024) -> DataFrame:
     """Count the points that appear within the radius of each point while it is watched.
 
     `points` has ``id``, ``lat``, ``lng``, ``second`` and ``until``. A point is watched from just after its
     second to ``until``, for at most `horizon` seconds, and not at all if ``until`` is null. Returns, for
     those with followers, ``id``, ``n_followers``, and ``first_id`` and ``first_gap`` of the earliest.
     """
-    grid = _Grid(radius_km, horizon, leaf_size)
+    grid, second = BoxGrid(radius_km, horizon, leaf_size), F.col("second")
     # Spark finds the least of numbers in a hash table, but would sort all matches to find the least of texts.
     points = with_sort_key(points.select("id", "second", "until", *named(**earth_centred())), ["second", "id"], "turn")
-    summary = {"n": (F.sum, F.lit(1).cast("bigint")), "first": (F.min, F.col("turn"))}
-    watched = points.where(F.col("until") > F.col("second")).select(
-        "id", *AXES, *named(since=F.col("second") + 1, until=F.least("until", F.col("second") + horizon))
-    )
-
-    searching, found = grid.tiles_in_reach(watched), []
-    for entries in grid.file(points, grid.crowded_tiles(points), summary):
-        met = grid.meet(searching, entries)
-        found.append(met.where("covered").select("id", "since", "n", "first"))
-        searching = met.where(~F.col("covered")).select(*watched.columns, F.col("entry").alias("box"))
+    watch = probe_columns(second + 1, F.least("until", second + horizon))
+    probes = points.where(F.col("until") > second).select("id", *watch)
+    levels, deepest = grid.nest(points.select("turn", *COORDINATES), grid.crowded_tiles(points), first=F.min("turn"))
+
+    def count_singly(searching: DataFrame, loose_points: DataFrame) -> DataFrame:
+        matches = grid.points_in_reach(searching, loose_points)
+        return matches.groupBy("id", "since").agg(*named(count=F.count("*"), first=F.min("turn")))
+
+    totals = named(count=F.sum("count"), first=F.min("first"))
+    to_open = F.when(~F.col("covered"), F.col("child")).alias("box")
+    searching, found = grid.tiles_in_reach(probes), []
+    for level in levels:
+        met = grid.children_in_reach(searching, level.children)
+        met = materialize(met.groupBy(*probes.columns, to_open).agg(*totals))
+        found += [count_singly(searching, level.loose_points), met.where(F.isnull("box"))]
+        searching = met.dropna(subset=["box"]).select(*searching.columns)
+    found.append(count_singly(searching, deepest))
 
-    totals = union_all(found).groupBy("id", "since").agg(*named(n_followers=F.sum("n"), first=F.min("first")))
     firsts = points.select(*named(first=F.col("turn"), first_id=F.col("id")), "second")
-    first_gap = F.col("second") - F.col("since") + 1
-    return totals.join(firsts, "first").select("id", "n_followers", "first_id", first_gap.alias("first_gap"))
+    followed = union_all(found).groupBy("id", "since").agg(*totals).join(firsts, "first")
+    first_gap = second - F.col("since") + 1
+    return followed.select("id", F.col("count").alias("n_followers"), "first_id", first_gap.alias("first_gap"))
 
 
-def cross_source_groups(points: DataFrame, radius_km: float, horizon: int, leaf_size: int = LEAF_SIZE) -> DataFrame:
+def cross_source_groups(points: DataFrame, radius_km: float, horizon: int, leaf_size: int = 256) -> DataFrame:
     """Group points by chains of links between points of different sources that are close in space and time.
 
     `points` has ``id``, ``lat``, ``lng``, ``second`` and ``source``. Returns id, source and ``component`` for the
-    points that have a link. Only enough links to connect each group are ever produced.
+    points that have a link. In a crowd, only enough links to connect each group are ever produced.
     """
-    grid = _Grid(radius_km, horizon, leaf_size)
+    grid, second = BoxGrid(radius_km, horizon, leaf_size), F.col("second")
     located = named(node=F.monotonically_increasing_id(), **earth_centred())
     points = materialize(points.select("id", "source", "second", *located))
     crowded, edges = grid.crowded_tiles(points), []
     if not crowded.isEmpty():
         points = materialize(_with_clique_nodes(points, grid))
-        edges.append(points.where("in_clique").select("node", F.col("node").alias("least_node")))
-
-    summary = {
-        "least_node": (F.min, F.col("node")),
-        "greatest_node": (F.max, F.col("node")),
-        "least_source": (F.min, F.col("source")),
-        "greatest_source": (F.max, F.col("source")),
-    }
-    one_node = F.col("least_node") == F.col("greatest_node")
-    one_source = F.col("least_source") == F.col("greatest_source")
-    adds_nothing = (one_source & (F.col("least_source") == F.col("source"))) | (
-        one_node & (F.col("least_node") == F.col("node"))
+        edges.append(points.where("in_clique").withColumn("own_node", F.col("node")))
+
+    own = named(own_node=F.col("node"), own_source=F.col("source"))
+    searching = grid.tiles_in_reach(points.select(*own, *probe_columns(second, second + horizon)))
+    levels, deepest = grid.nest(
+        points.select("node", "source", *COORDINATES),
+        crowded,
+        least_node=F.min("node"),
+        only_node=F.when(F.min("node") == F.max("node"), F.min("node")),
+        only_source=F.when(F.min("source") == F.max("source"), F.min("source")),
     )
-    settled = F.col("covered") & (one_node | one_source)
-    probes = points.select("node", "source", *AXES, *named(since=F.col("second"), until=F.col("second") + horizon))
-
-    searching = grid.tiles_in_reach(probes)
-    *box_levels, last_level = grid.file(points, crowded, summary)
-    for depth, entries in enumerate(box_levels, start=1):
-        met = grid.meet(searching, entries).where(~adds_nothing)
-        links = met.where(settled).select("node", "least_node", F.when(~one_node, F.col("entry")).alias("entry"))
-        links = materialize(links.distinct())
-        # A link to a box of one source is a link to each of its points, which ties them together.
-        members = points.select("node", grid.box(depth).alias("entry"))
-        edges += [links, members.join(links.select("entry", "least_node").distinct(), "entry")]
-        open_boxes = met.where(~settled).withColumn("least_node", F.when(one_node, F.col("least_node")))
-        unlinked = open_boxes.join(links, ["node", "least_node"], "left_anti")
-        searching = unlinked.select(*probes.columns, F.col("entry").alias("box"))
-    edges.append(grid.meet(searching, last_level).where(~adds_nothing))
-
-    components = connected_components(union_all(e.select("node", "least_node") for e in edges).toDF("a", "b"))
+    is_link = (F.col("own_source") != F.col("source")) & (F.col("own_node") != F.col("node"))
+    for level in levels:
+        edges.append(grid.points_in_reach(searching, level.loose_points).where(is_link))
+        links, searching = _link_to_boxes(searching, level, grid)
+        edges += links
+    edges.append(grid.points_in_reach(searching, deepest).where(is_link))
+
+    components = connected_components(union_all(part.select("own_node", "node") for part in edges).toDF("a", "b"))
     return points.join(components, "node").select("id", "source", "component")
 
 
-class _Grid:
-    """Nested boxes sized for searches of one radius and time horizon. Depth 0 is the tiles."""
-
-    def __init__(self, radius_km: float, horizon: int, leaf_size: int):
-        self.leaf_size = leaf_size
-        self.reach = chord_km(radius_km)
-        self.tile_sides = {**dict.fromkeys(AXES, 8 * self.reach), "second": 4 * horizon}
-
-    def box(self, depth: int) -> Column:
-        """The id of the box of that depth in which a point lies."""
-        shrink = _CUTS_PER_SIDE**depth
-        return F.struct(*(F.floor(F.col(name) / (side / shrink)).alias(name) for name, side in self.tile_sides.items()))
-
-    def tiles_in_reach(self, probes: DataFrame) -> DataFrame:
-        """One row per probe (x, y, z, ``since``, ``until``) and tile that it may reach, as ``box``."""
-        extent = {axis: (F.col(axis) - self.reach, F.col(axis) + self.reach) for axis in AXES}
-        extent["second"] = (F.col("since"), F.col("until"))
-        spread = probes
-        for name, side in self.tile_sides.items():
-            spread = spread.withColumn(f"_{name}", _cells_between(*extent[name], side))
-        tile = F.struct(*(F.col(f"_{name}").alias(name) for name in self.tile_sides))
-        return spread.select(*probes.columns, tile.alias("box"))
-
-    def crowded_tiles(self, points: DataFrame) -> DataFrame:
-        """The tiles that hold too many points to compare one by one, as ``box``."""
-        return materialize(points.groupBy(self.box(0).alias("box")).count().where(F.col("count") > self.leaf_size))
-
-    def file(self, points: DataFrame, crowded: DataFrame, summary: _Summary) -> list[DataFrame]:
-        """For each depth, what its boxes hold: their points if few, else smaller boxes named by ``entry``."""
-        fields = {
-            **{f"least_{name}": (F.min, F.col(name)) for name in _COORDINATES},
-            **{f"greatest_{name}": (F.max, F.col(name)) for name in _COORDINATES},
-            **summary,
-        }
-        of_point = [value.alias(name) for name, (_, value) in fields.items()]
-        of_box = [aggregate(value).alias(name) for name, (aggregate, value) in fields.items()]
-        as_entry = ["box", F.when(F.lit(False), F.col("box")).alias("entry"), *of_point]
-        has_extent = reduce(or_, (F.col(f"least_{name}") < F.col(f"greatest_{name}") for name in _COORDINATES))
-
-        points = points.withColumn("box", self.box(0))
-        levels = []
-        while len(levels) < _MAX_DEPTH and not crowded.isEmpty():
-            inner = points.join(crowded, "box", "left_semi").withColumn("entry", self.box(len(levels) + 1))
-            boxes = materialize(inner.groupBy("box", "entry").agg(F.count("*").alias("count"), *of_box))
-            levels.append(points.join(crowded, "box", "left_anti").select(*as_entry).unionByName(boxes.drop("count")))
-            # A box without extent is never on the edge of a search, so its points are not needed again.
-            openable = boxes.where(has_extent).select(F.col("entry").alias("box"), "count")
-            points = materialize(inner.drop("box").withColumnRenamed("entry", "box").join(openable, "box", "left_semi"))
-            crowded = openable.where(F.col("count") > self.leaf_size)
-        return [*levels, points.select(*as_entry)]
-
-    def meet(self, probes: DataFrame, entries: DataFrame) -> DataFrame:
-        """Pair probes with the entries of their box that they reach; ``covered`` if they reach all of one."""
-        below = [F.col(f"least_{axis}") - F.col(axis) for axis in AXES]
-        above = [F.col(axis) - F.col(f"greatest_{axis}") for axis in AXES]
-        nearest = _squared_length([F.greatest(b, a, F.lit(0.0)) for b, a in zip(below, above)])
-        farthest = _squared_length([F.least(b, a) for b, a in zip(below, above)])
-        first, last = F.col("least_second"), F.col("greatest_second")
-        touched = (last >= F.col("since")) & (first <= F.col("until")) & (nearest <= self.reach**2)
-        covered = (first >= F.col("since")) & (last <= F.col("until")) & (farthest <= self.reach**2)
-        return probes.join(entries, "box").where(touched).withColumn("covered", covered)
-
-
-def _with_clique_nodes(points: DataFrame, grid: _Grid) -> DataFrame:
+def _with_clique_nodes(points: DataFrame, grid: BoxGrid) -> DataFrame:
     """In a small enough box with two sources all points are connected, so they share one ``node``."""
-    points = points.withColumn("_clique", grid.box(_CLIQUE_DEPTH))
+    points = points.withColumn("_clique", F.array(*grid.cell(CLIQUE_DEPTH)))
     boxes = points.groupBy("_clique").agg(*named(_shared=F.min("node"), in_clique=F.min("source") != F.max("source")))
     points = points.join(materialize(boxes.where("in_clique")), "_clique", "left")
     return points.withColumn("node", F.coalesce("_shared", "node")).drop("_clique", "_shared")
 
 
-def _cells_between(low: Column, high: Column, side: float) -> Column:
-    return F.explode(F.sequence(F.floor(low / side), F.floor(high / side)))
+def _link_to_boxes(searching: DataFrame, level: Level, grid: BoxGrid) -> tuple[list[DataFrame], DataFrame]:
+    """The edges (``own_node``, ``node``) that a level's summaries settle, and the probes that must go deeper."""
+    is_own = F.col("only_source").eqNullSafe(F.col("own_source")) | F.col("only_node").eqNullSafe(F.col("own_node"))
+    is_settled = F.col("covered") & (F.isnotnull("only_node") | F.isnotnull("only_source"))
+    met = grid.children_in_reach(searching, level.children).where(~is_own)
 
+    target = named(node=F.col("least_node"), box=F.when(F.isnull("only_node"), F.col("child")))
+    links = materialize(met.where(is_settled).select("own_node", *target).distinct())
+    # A link to a box of one source is a link to each of its points, which ties them together.
+    ties = level.members.join(links.select("box", F.col("node").alias("own_node")).distinct(), "box")
 
-def _squared_length(offsets: list[Column]) -> Column:
-    return reduce(add, (offset * offset for offset in offsets))
+    linked = links.withColumnRenamed("node", "only_node")
+    unsettled = met.where(~is_settled).join(linked, ["own_node", "only_node"], "left_anti")
+    deeper = unsettled.withColumn("box", F.col("child")).select(*searching.columns)
+    return [links, ties], materialize(deeper.distinct())

@@ -27,10 +27,11 @@ def test_no_edges_make_no_components():
     assert connected_components(frame([], "a bigint, b bigint")).collect() == []
 
 
-def test_every_node_of_a_forest_finds_its_root_and_depth():
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_every_node_of_a_forest_finds_its_root_and_depth(tasks):
     chain = [(node, node - 1, 0, node) for node in range(1, 40)]
     bush = [(node, 100, 100, 1) for node in range(101, 400)] + [(400, 399, 100, 2)]
 
-    paths = trace_roots(frame((row[:2] for row in chain + bush), "node int, parent int"))
+    paths = trace_roots(frame((row[:2] for row in chain + bush), "node int, parent int").repartition(tasks))
 
     assert_same_rows(paths.collect(), chain + bush)
