@@ -47,7 +47,7 @@ def accident_cube(star: DataFrame) -> DataFrame:
     )
 
     weights = {name: 1 << place for place, name in enumerate(reversed(CUBE_DIMENSIONS))}
-    blanked = {name: F.when(F.col("rolled_up").bitwiseAND(weight) == 0, F.col(name)) for name, weight in weights.items()}
+    blanked = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in weights.items()}
     return (
         members.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(weights.values())))))
         .withColumns(blanked)

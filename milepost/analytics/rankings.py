@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from milepost.analytics.severity import tallies
 from milepost.functions.parsing import is_severe, number, trimmed
-from milepost.operators.frames import each_once, named, with_computed
+from milepost.operators.frames import each_once, with_computed
 from milepost.operators.ranking import top_per_key
 from milepost.plans.fact import with_lake_names
 from milepost.schemas import CITY_KEY

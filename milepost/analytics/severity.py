@@ -28,10 +28,9 @@ def by_weather_bands(star: DataFrame) -> DataFrame:
     """Accidents of each severity for each band of visibility (miles) and of precipitation (inches)."""
     numbers = with_computed(star, visibility=number("visibility"), precipitation=number("precipitation"))
     sight, rain = F.col("visibility"), F.col("precipitation")
-    bands = named(
-        visibility_band=F.when(sight >= 5, "good").when(sight >= 1, "reduced").when(sight >= 0, "poor").otherwise("unknown"),
-        precipitation_band=F.when(rain >= 0.1, "heavy").when(rain > 0, "light").when(rain == 0, "none").otherwise("unknown"),
-    )
+    sight_band = F.when(sight >= 5, "good").when(sight >= 1, "reduced").when(sight >= 0, "poor")
+    rain_band = F.when(rain >= 0.1, "heavy").when(rain > 0, "light").when(rain == 0, "none")
+    bands = named(visibility_band=sight_band.otherwise("unknown"), precipitation_band=rain_band.otherwise("unknown"))
     return numbers.groupBy(*bands).agg(
         F.count("*").alias("n_accidents"),
         *(F.count_if(F.col("severity") == level).alias(f"severity_{level}") for level in SEVERITIES),
@@ -51,8 +50,8 @@ def condition_odds(star: DataFrame) -> DataFrame:
     city = Window.partitionBy(*CITY_KEY)
     severe, mild = F.col("n_severe").cast("double"), F.col("n_accidents") - F.col("n_severe")
     otherwise_severe, otherwise_mild = F.sum(severe).over(city) - severe, F.sum(mild).over(city) - mild
-    in_city = F.sum("n_accidents").over(city)
-    terms = cells.withColumns({"raises": severe * otherwise_mild / in_city, "lowers": mild * otherwise_severe / in_city})
+    total = F.sum("n_accidents").over(city)
+    terms = cells.withColumns({"raises": severe * otherwise_mild / total, "lowers": mild * otherwise_severe / total})
     return terms.groupBy("condition").agg(
         *named(n_accidents=F.sum("n_accidents"), n_severe=F.sum("n_severe")),
         F.try_divide(F.sum("raises"), F.sum("lowers")).alias("odds_ratio"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.parsing import calendar_date, number
@@ -38,14 +38,13 @@ def distinct_street_estimates(sketches: DataFrame) -> DataFrame:
 
 def measure_quantiles(star: DataFrame, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Quantiles of each measure per state, with a rank error of at most 0.05%."""
-    shares = [percent / 100 for percent in percents]
+
+    def summary(name: str) -> Column:
+        quantiles = F.percentile_approx(name, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+        return F.struct(*named(n=F.count(name), quantiles=quantiles)).alias(name)
+
     numbers = with_computed(star, **{name: number(name) for name in MEASURES})
-    summaries = numbers.groupBy("state_code").agg(
-        *(
-            F.struct(*named(n=F.count(name), quantiles=F.percentile_approx(name, shares, _QUANTILE_ACCURACY))).alias(name)
-            for name in MEASURES
-        )
-    )
+    summaries = numbers.groupBy("state_code").agg(*map(summary, MEASURES))
     measured = summaries.unpivot("state_code", list(MEASURES), "measure", "summary").where(F.col("summary.n") > 0)
     estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), "summary.quantiles")).alias("pct", "estimate")
     rows = measured.select("state_code", "measure", F.col("summary.n").alias("n_values"), estimates)

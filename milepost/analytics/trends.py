@@ -33,7 +33,9 @@ def city_rates(
     )
 
 
-def monthly_trend(star: DataFrame, first_day: datetime.date = FIRST_DAY, last_day: datetime.date = LAST_DAY) -> DataFrame:
+def monthly_trend(
+    star: DataFrame, first_day: datetime.date = FIRST_DAY, last_day: datetime.date = LAST_DAY
+) -> DataFrame:
     """Each state's monthly count with its running total, three-month average and change on the year before."""
     counts = star.groupBy("state_code", F.trunc("start_time", "month").alias("month_start")).agg(
         F.count("*").alias("n_accidents")
@@ -62,7 +64,8 @@ def spike_days(
     daily = daily.agg(F.count("*").alias("n_accidents"))
     before = Window.partitionBy(*CITY_KEY).orderBy(F.unix_date("spike_date")).rangeBetween(-baseline_days, -1)
     count = F.col("n_accidents").cast("decimal(14,0)")
-    sums = {"total": F.zeroifnull(F.sum(count).over(before)), "squares": F.zeroifnull(F.sum(count * count).over(before))}
+    terms = {"total": count, "squares": count * count}
+    sums = {name: F.zeroifnull(F.sum(term).over(before)) for name, term in terms.items()}
 
     # The excess over the mean and the variance, multiplied by baseline_days and by its square.
     total = F.col("total")

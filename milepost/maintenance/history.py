@@ -41,7 +41,8 @@ def census_as_of(accidents: DataFrame, releases: DataFrame) -> DataFrame:
     first_day = F.date_add((published - F.expr("INTERVAL 1 MICROSECOND")).cast("date"), 1)
     records = city_records(releases).withColumn("first_day", first_day)
     in_force = first_per_key(records, [*CITY_KEY, "first_day"], [latest_first(published), "recordid"])
-    periods = in_force.withColumn("end_day", F.lead("first_day").over(Window.partitionBy(*CITY_KEY).orderBy("first_day")))
+    in_time = Window.partitionBy(*CITY_KEY).orderBy("first_day")
+    periods = in_force.withColumn("end_day", F.lead("first_day").over(in_time))
 
     dated = each_once(in_census_cities(accidents, releases), "city", "state", start_date=(calendar_date, "start_time"))
     day = F.col("start_date")

@@ -62,8 +62,9 @@ def cities_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     dimensions.upsert_cities(source.census_releases, lake)
     same_figures = F.struct(*CITY_FIGURES) == F.struct(*(f"previous.{name}" for name in CITY_FIGURES))
     action = F.when(F.isnull("previous"), "inserted").when(same_figures, "unchanged").otherwise("updated")
+    outcome = named(action=action, previous_id=F.col("previous.city_id"))
     rows = dimensions.with_previous(lake.cities.read(), before, CITY_KEY)
-    return rows.select(*CITY_KEY, *CITY_FIGURES, *named(action=action, previous_id=F.col("previous.city_id")), "city_id")
+    return rows.select(*CITY_KEY, *CITY_FIGURES, *outcome, "city_id")
 
 
 def late_city_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,8 +83,8 @@ def landing_report(raw_lake: Location, expected_chunks: int) -> DataFrame:
             )
         )
 
-    census = raw_files.read_census_json(raw_lake / raw_files.CENSUS_FILES)
-    return union_all([report("accidents", _landed_accidents(raw_lake), expected_chunks), report("demographics", census, 1)])
+    accidents, census = _landed_accidents(raw_lake), raw_files.read_census_json(raw_lake / raw_files.CENSUS_FILES)
+    return union_all([report("accidents", accidents, expected_chunks), report("demographics", census, 1)])
 
 
 def _landed_accidents(raw_lake: Location) -> DataFrame:

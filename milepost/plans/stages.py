@@ -50,7 +50,8 @@ def inner_join_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw rows that find their city in the written dimension, with its id."""
     source, lake = SourceTables(spark, tables_dir), scratch_lake(spark)
     build.write_cities(source.census, lake)
-    return fact.with_city_id(source.accidents, lake.cities.read_for_lookup()).select("accident_id", *CITY_KEY, "city_id")
+    linked = fact.with_city_id(source.accidents, lake.cities.read_for_lookup())
+    return linked.select("accident_id", *CITY_KEY, "city_id")
 
 
 def left_join_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

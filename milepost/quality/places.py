@@ -8,7 +8,6 @@ from milepost.operators.frames import each_once, named
 from milepost.operators.proximity import nearest_within
 from milepost.plans.fact import census_places, in_census_cities
 from milepost.schemas import CITY_KEY
-from milepost.sources.scratch import materialize
 
 
 def spelling_suggestions(accidents: DataFrame, census: DataFrame, max_edits: int = 2) -> DataFrame:

@@ -49,7 +49,8 @@ def fault_periods(accidents: DataFrame, bridge_days: int = 3) -> DataFrame:
     unusual = materialize(compared.where(~F.col("possible") | is_unseasonal))
 
     is_shared = F.col("possible") & (F.abs(F.col("value") - F.col("nearby")) <= NEIGHBOUR_SIGMAS * F.col("spread"))
-    suspect = unusual.join(_same_day_nearby(unusual, sound), [*_SENSOR, "day"], "left").where(~is_shared.eqNullSafe(True))
+    with_neighbours = unusual.join(_same_day_nearby(unusual, sound), [*_SENSOR, "day"], "left")
+    suspect = with_neighbours.where(~is_shared.eqNullSafe(True))
     reason = F.when(~F.col("possible"), "impossible").when(deviation > 0, "too_high").otherwise("too_low")
     return _as_periods(materialize(suspect.withColumn("reason", reason)), bridge_days)
 
@@ -94,7 +95,8 @@ def _same_day_nearby(unusual: DataFrame, days: DataFrame) -> DataFrame:
     """For each unusual day of a sensor, the mean that the region's other stations report then, as ``nearby``."""
     cell_day = ["measure", "day", *_CELL]
     asked = _with_cells_around(unusual.where("possible"))
-    pooled = days.join(asked, cell_day, "left_semi").groupBy(*cell_day).agg(*named(n=F.count("*"), total=F.sum("value")))
+    around = days.join(asked, cell_day, "left_semi")
+    pooled = around.groupBy(*cell_day).agg(*named(n=F.count("*"), total=F.sum("value")))
     others = F.try_divide(F.sum("total") - F.col("value"), F.sum("n") - 1)
     return asked.join(pooled, cell_day).groupBy(*_SENSOR, "day", "value").agg(others.alias("nearby")).drop("value")
 

@@ -1,5 +1,8 @@
 """Filling gaps in an accident's weather from its station's earlier readings."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,8 +30,10 @@ def weather_fills(accidents: DataFrame, max_age: int = DAY) -> DataFrame:
     )
 
     missing = F.concat(*(F.when(F.isnull(name), F.lit([name])).otherwise(F.array()) for name in FILLED_MEASURES))
-    gaps = unique.select("id", "airport_code", "moment", missing.alias("missing")).where(F.size("missing") > 0)
-    known = latest_known(gaps.dropna(), history, ["airport_code"], FILLED_MEASURES, max_age)
+    has_gap = reduce(or_, map(F.isnull, FILLED_MEASURES))
+    gaps = unique.where(has_gap).select("id", "airport_code", "moment", missing.alias("missing"))
+    fillable = gaps.dropna(subset=["airport_code", "moment"])
+    known = latest_known(fillable, history, ["airport_code"], FILLED_MEASURES, max_age)
 
     fill = F.coalesce(*(F.when(F.col("measure") == name, F.col(name)) for name in FILLED_MEASURES))
     return (

@@ -109,6 +109,17 @@ class Table:
         holding = self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
         return materialize(self.read_partitions(holding).join(keys, keys.columns, "left_semi"))
 
+    def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
+        """Those of the rows whose key is not in the table yet, each once.
+
+        Rows with the same key must be copies. They then share a partition, so no other partition is read.
+        """
+        if self.is_blank():
+            return rows.distinct()
+        keys = materialize(rows.select(key, *self.partition_by).distinct())
+        stored = self.read_partitions(self.partitions_of(keys)).select(key).join(keys, key, "left_semi")
+        return rows.distinct().join(materialize(stored), key, "left_anti")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Build the table anew from rows that do not come from it. A stop leaves it marked incomplete."""
         if change := self._pending():

@@ -15,7 +15,8 @@ def _number(text: str) -> str:
 
 def _time(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND {text} > '0001' THEN try_cast({text} AS TIMESTAMP) END"
+    is_real = f"regexp_full_match({text}, '{pattern}') AND {text} > '0001'"
+    return f"CASE WHEN {is_real} THEN try_cast({text} AS TIMESTAMP) END"
 
 
 def _json_member(path: str, kind: str) -> str:

@@ -5,11 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost.maintenance.dimensions import extend_weather
 from milepost.plans.build import linked_fact
-from milepost.plans.fact import required_columns, with_date_parts, with_lake_names
-from milepost.schemas import FACT_PARTITIONS
+from milepost.plans.fact import required_columns
 from milepost.sources.lake import Lake
-from milepost.sources.scratch import materialize
-from milepost.sources.table import Table
 from milepost.streaming.runner import start_stream
 
 
@@ -27,16 +24,6 @@ def start_fact_append(accidents: DataFrame, lake: Lake, every: str | None = None
         if fact.has_applied(change_id):
             return
         extend_weather(rows, lake)
-        unseen = linked_fact(rows, lake).distinct()
-        if not fact.is_blank():
-            unseen = unseen.join(_stored_ids(fact, rows), "accident_id", "left_anti")
-        fact.append(unseen, change_id)
+        fact.append(fact.without_stored(linked_fact(rows, lake), "accident_id"), change_id)
 
     return start_stream("fact_append", required_columns(accidents), append, lake.root, every)
-
-
-def _stored_ids(fact: Table, accidents: DataFrame) -> DataFrame:
-    """Those of the accidents' ids that the fact has. A copy has its original's date, so other months are not read."""
-    ids = materialize(with_date_parts(with_lake_names(accidents)).select("accident_id", *FACT_PARTITIONS).distinct())
-    stored = fact.read_partitions(fact.partitions_of(ids))
-    return materialize(stored.select("accident_id").join(ids, "accident_id", "left_semi"))

@@ -10,9 +10,10 @@ from milepost.maintenance.versions import VERSION_ORDER, latest_versions
 from milepost.operators.frames import named, union_all
 from milepost.plans.fact import in_census_cities
 from milepost.schemas import BIGINT, DATE, TEXT, WALL_CLOCK, struct_of
+from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location
 from milepost.sources.table import Table
-from milepost.streaming.runner import first_sightings, start_stream
+from milepost.streaming.runner import start_stream
 from milepost.streaming.tallies import COUNTS, add_counts
 
 _CURRENT_COLUMNS = ("severity", "start_time", "end_time", "city", "state", "description")
@@ -38,20 +39,28 @@ def daily_state_counts(root: Location) -> Table:
 
 
 def start_current_accidents(deliveries: DataFrame, root: Location, every: str | None = None) -> StreamingQuery:
-    """Keep `current_accidents` at each id's newest version; an older one that arrives later only adds to the count."""
+    """Keep `current_accidents` at each id's newest version; an older one that arrives later only adds to the count.
+
+    A second table lists the deliveries seen, so that the texts of old versions need not be kept as state.
+    """
     table = current_accidents(root).create_if_missing()
+    seen = Table(root, "seen_deliveries", struct_of(update_id=BIGINT, week=DATE), ["week"]).create_if_missing()
 
     def upsert(rows: DataFrame, change_id: str) -> None:
-        if table.has_applied(change_id):
+        if seen.has_applied(change_id):
             return
-        fresh = rows.withColumns({"n_versions": F.lit(1), "first_received_at": F.col("received_at")})
-        stored = table.find(fresh.select("accident_id"))
-        history = {"n_versions": F.sum("n_versions"), "first_received_at": F.min("first_received_at")}
-        current = latest_versions(union_all([stored.drop("week"), fresh]), "accident_id", **history)
-        table.merge(current.withColumn("week", _week_of("received_at")), ["accident_id"], stored, change_id)
+        unseen = materialize(seen.without_stored(rows.withColumn("week", _week_of("received_at")), "update_id"))
+        fresh = unseen.withColumns({"n_versions": F.lit(1), "first_received_at": F.col("received_at")})
+        # The table goes first: if a stop falls between the two, the replay skips it and still finds `unseen`.
+        if not table.has_applied(change_id):
+            stored = table.find(fresh.select("accident_id"))
+            history = {"n_versions": F.sum("n_versions"), "first_received_at": F.min("first_received_at")}
+            current = latest_versions(union_all([stored, fresh]), "accident_id", **history)
+            table.merge(current, ["accident_id"], stored, change_id)
+        seen.append(unseen, change_id)
 
     versions = deliveries.select(F.col("id").alias("accident_id"), *VERSION_ORDER, *_CURRENT_COLUMNS)
-    return start_stream("current_accidents", first_sightings(versions), upsert, root, every)
+    return start_stream("current_accidents", versions, upsert, root, every)
 
 
 def start_daily_state_counts(

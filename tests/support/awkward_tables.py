@@ -18,7 +18,7 @@ _UNLISTED = [
     ("ASHFORD", "OH"),
     (" Brookton ", "oh"),
     ("Brokton", "OH"),
-    ("Cañon Vale", "CO"),
+    ("Can\N{COMBINING TILDE}on Vale", "CO"),
     ("Smallville", "KS"),
     (None, "OH"),
     ("Ashford", None),

@@ -43,7 +43,7 @@ def test_a_drifted_header_fails_the_strict_read_instead_of_shifting_columns(fold
 
 def test_the_tolerant_read_takes_each_file_by_its_own_header_and_keeps_what_it_cannot_read(folder, tmp_path):
     header, first, second = csv_records([accident("A-1", description="two\r\nlines"), accident("A-2")])
-    write_lines(tmp_path / "accidents/a.csv", [f"﻿{header}", first, 'A-9,"cut off', second])
+    write_lines(tmp_path / "accidents/a.csv", [f"\N{BYTE ORDER MARK}{header}", first, 'A-9,"cut off', second])
     write_lines(tmp_path / "accidents/b.csv", csv_records([accident("A-3")], STANDARD[::-1]))
 
     parsed = parse_records(raw_text.read_csv_records(folder))

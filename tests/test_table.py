@@ -52,7 +52,11 @@ def test_a_merge_rewrites_only_the_partitions_that_rows_enter_or_leave(table):
 
 @pytest.mark.parametrize(
     ("stop", "visible"),
-    [((Location, "write_text"), STORED), ((Location, "move_to", 3), STORED + ADDED), ((Table, "_close"), STORED + ADDED)],
+    [
+        ((Location, "write_text"), STORED),
+        ((Location, "move_to", 3), STORED + ADDED),
+        ((Table, "_close"), STORED + ADDED),
+    ],
     ids=["before_it_is_recorded", "between_two_files", "before_it_is_closed"],
 )
 def test_an_append_happens_once_wherever_it_stops(table, stop, visible):

@@ -1,5 +1,6 @@
 """CSV and JSON held in text columns. The damaged records are made up for the tests."""
 
+import json
 import random
 
 from pyspark.sql import Column
@@ -52,7 +53,7 @@ def test_a_json_line_is_one_object_or_an_array_of_objects():
 def test_a_member_of_the_wrong_type_is_null():
     whole = {"7": 7, "70123.0": 70123, "7e2": 700, "1.5": None, '"7"': None, "true": None, str(2**63): None}
     fractions = {"7": 7.0, "2.5": 2.5, '"n/a"': None, '"2.5"': None, "null": None}
-    texts = {r'"Cañon "': "Cañon ", '""': "", "7": None, "{}": None}
+    texts = {json.dumps("Cañon "): "Cañon ", '""': "", "7": None, "{}": None}
     assert members_of(BIGINT, whole) == whole
     assert members_of(DOUBLE, fractions) == fractions
     assert members_of(TEXT, texts) == texts
