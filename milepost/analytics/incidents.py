@@ -11,6 +11,7 @@ from milepost.operators.graphs import trace_roots
 from milepost.operators.intervals import latest_known, least_covering
 from milepost.operators.proximity import count_followers, cross_source_groups
 from milepost.schemas import STREET_KEY
+from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize
 
 
@@ -34,7 +35,8 @@ def incident_groups(accidents: DataFrame, radius_km: float = 0.25, horizon: int
     incidents = linked.groupBy("component").agg(
         *named(incident_id=F.min("id"), n_reports=F.count("*"), n_providers=F.count_distinct("source"))
     )
-    return reports.join(linked.join(materialize(incidents), "component"), "id", "left").select(
+    grouped = linked.join(broadcast_if_small(materialize(incidents)), "component")
+    return reports.join(grouped, "id", "left").select(
         F.col("id").alias("accident_id"),
         F.coalesce("incident_id", "id").alias("incident_id"),
         F.coalesce("n_reports", F.lit(1)).alias("n_reports"),
@@ -59,7 +61,7 @@ def cascades(accidents: DataFrame, horizon: int = 2 * HOUR) -> DataFrame:
         kept.select(F.col("id").alias("node"))
         .join(paths, "node", "left")
         .withColumn("root_id", F.coalesce("root", "node"))
-        .join(sizes, "root_id", "left")
+        .join(broadcast_if_small(sizes), "root_id", "left")
         .select(
             *named(accident_id=F.col("node"), parent_id=F.col("parent"), root_id=F.col("root_id")),
             *named(depth=F.zeroifnull("depth"), cascade_size=F.zeroifnull("descendants") + 1),

@@ -10,6 +10,7 @@ from milepost.operators.ranking import first_per_key
 from milepost.plans.dimensions import city_records
 from milepost.plans.fact import in_census_cities
 from milepost.schemas import CITY_FIGURES, CITY_KEY
+from milepost.sources.lookups import broadcast_if_small
 
 
 def city_versions(releases: DataFrame) -> DataFrame:
@@ -48,6 +49,6 @@ def census_as_of(accidents: DataFrame, releases: DataFrame) -> DataFrame:
     day = F.col("start_date")
     same_city = (F.col("city") == F.col("city_name")) & (F.col("state") == F.col("state_code"))
     in_period = (day >= F.col("first_day")) & (F.isnull("end_day") | (day < F.col("end_day")))
-    return dated.join(periods.drop("state"), same_city & in_period, "left").select(
+    return dated.join(broadcast_if_small(periods.drop("state")), same_city & in_period, "left").select(
         *named(accident_id=F.col("id"), start_date=day, published_at=published), "total_population", "median_age"
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.geo import AXES, chord_km
 from milepost.operators.frames import named
+from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize
 
 COORDINATES = (*AXES, "second")
@@ -73,14 +74,15 @@ class BoxGrid:
         has_extent = reduce(or_, (F.min(name) < F.max(name) for name in COORDINATES))
         description = named(count=F.count("*"), has_extent=has_extent, **extent, **summary)
 
-        own, levels = points.columns, []
+        own, as_box, levels = points.columns, F.col("child").alias("box"), []
         points = points.withColumn("box", _packed(self.cell(0)))
         while len(levels) < _MAX_DEPTH and not crowded.isEmpty():
+            crowded = broadcast_if_small(crowded)
             inner = points.join(crowded, "box", "left_semi").withColumn("cell", _packed(self.cell(len(levels) + 1)))
             children = inner.groupBy("box", "cell").agg(*description)
             children = materialize(children.withColumn("child", F.monotonically_increasing_id()))
-            as_box = F.col("child").alias("box")
-            members = materialize(inner.join(children, ["box", "cell"]).select(*own, as_box, "has_extent"))
+            placed = inner.join(broadcast_if_small(children), ["box", "cell"])
+            members = materialize(placed.select(*own, as_box, "has_extent"))
             levels.append(Level(points.join(crowded, "box", "left_anti"), children, members))
             # A box without extent is never on the edge of a search, so it is never opened.
             points = members.where("has_extent").drop("has_extent")
@@ -111,7 +113,7 @@ class BoxGrid:
         first, last = F.col("least_second"), F.col("greatest_second")
         touched = (last >= F.col("since")) & (first <= F.col("until")) & (nearest <= self.reach**2)
         covered = (first >= F.col("since")) & (last <= F.col("until")) & (farthest <= self.reach**2)
-        return probes.join(children, "box").where(touched).withColumn("covered", covered)
+        return probes.join(broadcast_if_small(children), "box").where(touched).withColumn("covered", covered)
 
 
 def _packed(cell: list[Column]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.frames import named
+from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize
 
 # The Arrow batches that a task holds in memory at once: two million edges at Spark's default batch size.
@@ -63,7 +64,7 @@ def _jump(paths: DataFrame, onward: DataFrame) -> DataFrame:
         depth=F.col("depth") + F.zeroifnull("next_depth"),
         climbing=F.coalesce("next_climbing", F.lit(False)),
     )
-    return paths.join(above, "root", "left").select("node", "parent", *extended)
+    return paths.join(broadcast_if_small(above), "root", "left").select("node", "parent", *extended)
 
 
 def _local_leaders(edges: DataFrame, seed: int) -> DataFrame:

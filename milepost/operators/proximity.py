@@ -8,6 +8,7 @@ from milepost.operators.boxes import CLIQUE_DEPTH, COORDINATES, BoxGrid, Level,
 from milepost.operators.frames import named, union_all
 from milepost.operators.graphs import connected_components
 from milepost.operators.numbering import with_sort_key
+from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def nearest_within(points: DataFrame, sites: DataFrame, radius_km: float) -> Dat
     same_cell = [F.floor(value / reach) == F.col(axis) for axis, value in earth_centred().items()]
     distance = great_circle_km("lat", "lng", "_lat", "_lng")
     return (
-        points.join(materialize(offers), [*same_cell, distance <= radius_km], "left")
+        points.join(broadcast_if_small(materialize(offers)), [*same_cell, distance <= radius_km], "left")
         .groupBy(*points.columns)
         .agg(F.min(F.struct(distance.alias("distance_km"), *site_columns)).alias("_nearest"))
         .select(*points.columns, "_nearest.*")
@@ -104,7 +105,7 @@ def _with_clique_nodes(points: DataFrame, grid: BoxGrid) -> DataFrame:
     """In a small enough box with two sources all points are connected, so they share one ``node``."""
     points = points.withColumn("_clique", F.array(*grid.cell(CLIQUE_DEPTH)))
     boxes = points.groupBy("_clique").agg(*named(_shared=F.min("node"), in_clique=F.min("source") != F.max("source")))
-    points = points.join(materialize(boxes.where("in_clique")), "_clique", "left")
+    points = points.join(broadcast_if_small(materialize(boxes.where("in_clique"))), "_clique", "left")
     return points.withColumn("node", F.coalesce("_shared", "node")).drop("_clique", "_shared")
 
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from milepost.functions.parsing import calendar_date, number, severity_level, wall_clock
 from milepost.operators.frames import with_computed
 from milepost.schemas import ACCIDENTS, CITY_KEY, MEASURES, REQUIRED_COLUMNS, TYPED_ACCIDENTS, WEATHER_KEY
+from milepost.sources.lookups import broadcast_if_small
 
 _LAKE_NAMES = {"id": "accident_id", "city": "city_name", "state": "state_code", "weather_condition": "condition"}
 
 
 def census_places(census: DataFrame) -> DataFrame:
-    """Each census record's ``city`` and ``state``, which an accident must have letter for letter to enter the fact."""
-    return census.select("fields.city", "fields.state_code").toDF("city", "state").dropna()
+    """A lookup of the ``city`` and ``state`` that an accident must have, letter for letter, to enter the fact."""
+    return broadcast_if_small(census.select("fields.city", "fields.state_code").toDF("city", "state").dropna())
 
 
 def in_census_cities(accidents: DataFrame, census: DataFrame) -> DataFrame:

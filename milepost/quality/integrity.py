@@ -9,7 +9,6 @@ from milepost.plans.dimensions import city_records
 from milepost.plans.fact import census_places, has_weather
 from milepost.schemas import CITY_FIGURES, CITY_KEY
 from milepost.sources.lake import Lake
-from milepost.sources.scratch import materialize
 
 
 def integrity_report(lake: Lake) -> DataFrame:
@@ -45,7 +44,7 @@ def integrity_report(lake: Lake) -> DataFrame:
 def reconciliation_report(accidents: DataFrame, census: DataFrame) -> DataFrame:
     """Account for every raw row by state and year: in the fact, lacking city or state, or in an unlisted place."""
     listed = census_places(census).distinct().withColumn("listed", F.lit(True))
-    marked = accidents.join(materialize(listed), ["city", "state"], "left")
+    marked = accidents.join(listed, ["city", "state"], "left")
     per_id = marked.groupBy(
         "id",
         "state",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from milepost.functions.csv_text import split_fields, unquote
 from milepost.operators.frames import named, with_computed
 from milepost.schemas import REQUIRED_COLUMNS, REQUIRED_HEADERS
+from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize
 
 
@@ -60,10 +61,10 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 
 def _layouts(records: DataFrame) -> DataFrame:
-    """Where each usable file has the required columns. Once written, Spark sees how small this is beside the text."""
+    """Where each usable file has the required columns. Only once it is written does its small size show."""
     positions = F.transform(F.lit(REQUIRED_HEADERS), lambda name: F.array_position("names", name).cast("int") - 1)
-    usable = headers(records).where("usable")
-    return materialize(usable.select("file_name", *named(width=F.size("names"), positions=positions)))
+    layouts = headers(records).where("usable").select("file_name", *named(width=F.size("names"), positions=positions))
+    return broadcast_if_small(materialize(layouts))
 
 
 def _value(field: Column) -> Column:

@@ -18,11 +18,11 @@ from pyspark.sql.types import StructField, StructType
 
 from milepost.errors import MissingInputError
 from milepost.schemas import BIGINT, struct_of
+from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.storage import Location
 
 MAX_ROWS_PER_FILE = 1_000_000
-MAX_BROADCAST_BYTES = 24 << 20
 
 _FILE_NO = "_file_no"
 
@@ -85,13 +85,8 @@ class Table:
         return self._scan(self.folder).where(~self._partition_label().isin(change.partitions)).unionByName(staged)
 
     def read_for_lookup(self) -> DataFrame:
-        """The rows as the small side of a join: broadcast if the files prove small, else shuffled.
-
-        In a shuffled join, adaptive execution splits the partitions of hot keys.
-        """
-        rows = self.read()
-        is_small = not self._pending_file.exists() and self.folder.size_in_bytes() <= MAX_BROADCAST_BYTES
-        return F.broadcast(rows) if is_small else rows
+        """The rows as the small side of a join: broadcast if the files prove small, else shuffled."""
+        return broadcast_if_small(self.read())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Labels of the partitions that the rows fall into; there are no more of them than folders."""

@@ -69,4 +69,4 @@ def folder(spark: SparkSession, tmp_path: Path) -> Location:
 
 @pytest.fixture
 def lake(folder: Location) -> Lake:
-    return Lake(folder / "lake")
+    return Lake(folder / "the lake")

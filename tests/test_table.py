@@ -6,7 +6,7 @@ import pytest
 
 from milepost.errors import MissingInputError
 from milepost.schemas import INT, TEXT, struct_of
-from milepost.sources import table as table_module
+from milepost.sources import lookups
 from milepost.sources.storage import Location
 from milepost.sources.table import Table
 from tests.support.comparison import assert_same_rows
@@ -97,5 +97,5 @@ def test_a_rebuild_discards_an_interrupted_change(table):
 def test_a_table_is_broadcast_only_while_its_files_are_small(table, monkeypatch):
     assert "strategy=broadcast" in plan_of(table.read_for_lookup(), "extended")
 
-    monkeypatch.setattr(table_module, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100)
     assert "strategy=broadcast" not in plan_of(table.read_for_lookup(), "extended")
