@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.errors import LakeError
 from milepost.functions.clock import DAY, MINUTE
 from milepost.functions.parsing import clock_seconds, severity_level
 from milepost.models import features
@@ -36,13 +37,15 @@ class Predictor:
     dimensions: int = 1 << 14
 
     def train(self, accidents: DataFrame, folder: Location) -> PipelineModel:
-        """Learn from each labelled accident once, and save the model in the folder for `PipelineModel.load`."""
+        """Learn from each labelled accident once, and save the model in a new folder for `PipelineModel.load`."""
+        if folder.exists():
+            raise LakeError(f"{folder.path} exists already; name a new folder for the model")
         examples = with_computed(self.tokenize(accidents, *self.outcome_columns), label=self.label().cast("double"))
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=self.dimensions, binary=True)
         pipeline = Pipeline(stages=[hashing, self.estimator().setWeightCol("weight")])
         with scratch_scope(folder.spark):
             model = pipeline.fit(materialize(_pooled(examples)))
-        model.write().overwrite().save(folder.path)
+        model.save(folder.path)
         return model
 
     def score(self, model: PipelineModel, accidents: DataFrame, **outcomes: Column) -> DataFrame:

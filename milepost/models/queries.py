@@ -22,7 +22,7 @@ LAST_DAY_BEFORE_FORECAST = datetime.date(2019, 9, 30)
 def severity_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each graded accident from 2019 on, the probability of being severe, from what is known at its start."""
     accidents, predictor = SourceTables(spark, tables_dir).accidents, predictors.SEVERITY_FROM_CIRCUMSTANCES
-    model = predictor.train(accidents.where(_is_past()), scratch_folder(spark, "model"))
+    model = predictor.train(accidents.where(_is_past()), scratch_folder(spark, "trained") / "model")
     return predictor.score(model, accidents.where(~_is_past() & graded_severe().isNotNull()), is_severe=graded_severe())
 
 
@@ -30,14 +30,14 @@ def description_severity_classifier(spark: SparkSession, tables_dir: str) -> Dat
     """A severity score from the description alone, for every accident that is later, undated or ungraded."""
     accidents, predictor = SourceTables(spark, tables_dir).accidents, predictors.SEVERITY_FROM_DESCRIPTION
     is_example = _is_past().eqNullSafe(True) & graded_severe().isNotNull()
-    model = predictor.train(accidents.where(is_example), scratch_folder(spark, "model"))
+    model = predictor.train(accidents.where(is_example), scratch_folder(spark, "trained") / "model")
     return predictor.score(model, accidents.where(~is_example), is_severe=graded_severe())
 
 
 def duration_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each accident from 2019 on, the predicted and the actual minutes until it was cleared."""
     accidents, predictor = SourceTables(spark, tables_dir).accidents, predictors.DURATION
-    model = predictor.train(accidents.where(_is_past()), scratch_folder(spark, "model"))
+    model = predictor.train(accidents.where(_is_past()), scratch_folder(spark, "trained") / "model")
     scored = predictor.score(model, accidents.where(~_is_past()), actual_minutes=minutes_open())
     return scored.dropna(subset=["actual_minutes"])
 

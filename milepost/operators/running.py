@@ -16,7 +16,7 @@ def with_running(
     order: Sequence[str],
     include_current: bool = True,
 ) -> DataFrame:
-    """Add the running ``F.sum``, ``F.min`` or ``F.max`` of `value` within each key, in `order`.
+    """Add the running ``F.sum``, ``F.min`` or ``F.max`` of `value` within each key, in an `order` without nulls.
 
     A plain window would sort a key's rows in one task. Here the column `slab`, which must not fall as
     `order` rises, cuts them into pieces that run in parallel. Each piece starts with one extra row that
@@ -28,7 +28,7 @@ def with_running(
     carried = carried.where(F.col(value).isNotNull())
     so_far = (
         Window.partitionBy(*keys, slab)
-        .orderBy("_is_input", *order)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     return (

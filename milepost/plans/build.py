@@ -27,13 +27,13 @@ log = logging.getLogger(__name__)
 def write_cities(census: DataFrame, lake: Lake) -> None:
     """Replace the cities dimension."""
     with scratch_scope(lake.root.spark):
-        lake.cities.overwrite(cities_dimension(census))
+        _renumber(lake, lake.cities, cities_dimension(census))
 
 
 def write_weather(accidents: DataFrame, lake: Lake) -> None:
     """Write the weather of all accidents, also of those that the fact will drop."""
     with scratch_scope(lake.root.spark):
-        lake.weather_conditions.overwrite(weather_dimension(accidents))
+        _renumber(lake, lake.weather_conditions, weather_dimension(accidents))
 
 
 def linked_fact(accidents: DataFrame, lake: Lake) -> DataFrame:
@@ -113,6 +113,13 @@ def build_from_damaged_text(
         build_lake(accidents, census, lake, run_id)
 
 
+def _renumber(lake: Lake, dimension: Table, rows: DataFrame) -> None:
+    """Replace a dimension. An earlier fact's ids may then lead to the wrong rows, so it is taken out of use."""
+    lake.accidents.mark_outdated()
+    lake.typed_accidents.mark_outdated()
+    dimension.overwrite(rows)
+
+
 def _finish(table: Table, write: Callable[[], None], run_id: str | None) -> None:
     try:
         write()

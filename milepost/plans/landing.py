@@ -10,6 +10,7 @@ from milepost.operators.numbering import with_position
 from milepost.quality.gates import require_file_count
 from milepost.sources import raw_files
 from milepost.sources.raw_text import landed_name
+from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.storage import Location
 
 CHUNK_ROWS = 10_000
@@ -26,28 +27,29 @@ def split_into_chunks(
     """
     if chunk_rows < 1:
         raise ValueError(f"A chunk needs at least one row, not {chunk_rows}")
+    first_row = F.col("_position") - F.col("_position") % chunk_rows
+    name = F.concat(F.lit("accidents_"), first_row, F.lit("_to_"), first_row + chunk_rows, F.lit(".csv"))
     # Copies are interchangeable, so any tie-break will do; it lets a range end inside a heap of copies.
     rows = accidents.withColumn("_copy", F.monotonically_increasing_id())
-    numbered = with_position(rows, [F.length("id"), "id", "_copy"], "_position")
-    first_row = F.col("_position") - F.col("_position") % chunk_rows
-    chunks = (
-        numbered.withColumn("chunk", F.format_string("accidents_%d_to_%d.csv", first_row, first_row + chunk_rows))
-        .repartition("chunk")
-        .sortWithinPartitions("chunk", "_position")
-        .drop("_copy", "_position")
-    )
-    writer = raw_files.accident_csv_writer(chunks).partitionBy("chunk").option("maxRecordsPerFile", 0)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_other_chunks else "static").save(folder.path)
-    return math.ceil(numbered.count() / chunk_rows)
+    with scratch_scope(folder.spark):
+        numbered = with_position(rows, [F.length("id"), "id", "_copy"], "_position")
+        chunks = numbered.withColumn("chunk", name).repartition("chunk").sortWithinPartitions("chunk", "_position")
+        writer = raw_files.accident_csv_writer(chunks.drop("_copy", "_position")).partitionBy("chunk")
+        mode = "dynamic" if keep_other_chunks else "static"
+        writer.save(folder.path, maxRecordsPerFile=0, partitionOverwriteMode=mode)
+        return math.ceil(numbered.count() / chunk_rows)
 
 
 def land_raw_lake(accidents: DataFrame, census: DataFrame, raw_lake: Location, chunk_rows: int = CHUNK_ROWS) -> int:
     """Replace both datasets in the raw lake and check their file counts; return the number of chunks.
 
-    The census has a few records per large city, whatever the number of accidents, and is one file.
+    Both sources are read to the end before anything is replaced, so an unreadable one leaves the lake as it
+    was. The census has a few records per large city, whatever the number of accidents, and is one file.
     """
-    chunks = split_into_chunks(accidents, raw_lake / "accidents", chunk_rows, keep_other_chunks=False)
-    raw_files.write_census_json(census.repartition(1), raw_lake / "demographics")
+    with scratch_scope(raw_lake.spark):
+        census = materialize(census)
+        chunks = split_into_chunks(accidents, raw_lake / "accidents", chunk_rows, keep_other_chunks=False)
+        raw_files.write_census_json(census.coalesce(1), raw_lake / "demographics")
     require_file_count(raw_lake, "accidents/", chunks)
     require_file_count(raw_lake, "demographics/", 1)
     return chunks

@@ -12,7 +12,7 @@ from milepost.plans.fact import in_census_cities
 from milepost.schemas import ACCIDENTS, CITY_KEY, WEATHER_KEY
 from milepost.sources import raw_files
 from milepost.sources.lake import Lake, Month, scratch_lake
-from milepost.sources.scratch import scratch_folder
+from milepost.sources.scratch import scratch_folder, scratch_scope
 from milepost.sources.source_tables import SourceTables
 
 
@@ -39,14 +39,16 @@ def build_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_weather_conditions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weather dimension, built from accident CSV files."""
     lake = scratch_lake(spark)
-    build.write_weather(accidents_from_csv(SourceTables(spark, tables_dir)), lake)
+    with scratch_scope(spark):
+        build.write_weather(accidents_from_csv(SourceTables(spark, tables_dir)), lake)
     return lake.weather_conditions.read()
 
 
 def build_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact, built from accident CSV files, with the city and weather that its ids lead to."""
     source, lake = SourceTables(spark, tables_dir), scratch_lake(spark)
-    build.write_star(accidents_from_csv(source), source.census, lake)
+    with scratch_scope(spark):
+        build.write_star(accidents_from_csv(source), source.census, lake)
     return lake.star().select(*ACCIDENTS.names, *CITY_KEY, *WEATHER_KEY)
 
 
@@ -60,10 +62,12 @@ def build_accidents_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_analytics_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the whole gated build from CSV and JSON files, and count what each table and month holds."""
-    source, raw_lake, lake = SourceTables(spark, tables_dir), scratch_folder(spark, "raw"), scratch_lake(spark)
-    raw_files.write_accident_csv(source.accidents, raw_lake / "accidents")
-    raw_files.write_census_json(source.census, raw_lake / "demographics")
-    build.build_from_raw_lake(raw_lake, lake)
+    source, lake = SourceTables(spark, tables_dir), scratch_lake(spark)
+    with scratch_scope(spark):
+        raw_lake = scratch_folder(spark, "raw")
+        raw_files.write_accident_csv(source.accidents, raw_lake / "accidents")
+        raw_files.write_census_json(source.census, raw_lake / "demographics")
+        build.build_from_raw_lake(raw_lake, lake)
     return inventory.table_inventory(lake)
 
 

@@ -72,7 +72,7 @@ def read_census_json(files: Location, pretty_printed: bool = False) -> DataFrame
 def write_census_json(census: DataFrame, folder: Location) -> None:
     """Replace the folder with the records as JSON lines, keeping their nesting and their nulls."""
     options = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    census.write.options(**options).json(folder.path, mode="overwrite")
+    census.write.options(**options, maxRecordsPerFile=0).json(folder.path, mode="overwrite")
 
 
 def count_data_files(files: Location) -> int:

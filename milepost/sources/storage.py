@@ -103,11 +103,15 @@ class Location:
         return folder
 
     @contextmanager
-    def folder_until_done(self, label: str) -> Iterator[Location]:
-        """Make a new subfolder for a block of work and remove it once the block has succeeded."""
-        folder = self.new_folder(label)
-        yield folder
-        self._store.delete(folder._hadoop_path, True)
+    def folder_until_done(self, label: str, keep_on_failure: bool = False) -> Iterator[Location]:
+        """Make a new subfolder for a block of work and remove it when the block ends."""
+        folder, keep = self.new_folder(label), keep_on_failure
+        try:
+            yield folder
+            keep = False
+        finally:
+            if not keep:
+                self._store.delete(folder._hadoop_path, True)
 
     def new_folder(self, label: str) -> Location:
         """Make a subfolder under a name that nothing else has."""

@@ -56,12 +56,18 @@ class Table:
         return self.root / self.name
 
     def exists(self) -> bool:
-        """Whether the table has been written to the end. A half-written folder does not count."""
-        return (self.folder / "_SUCCESS").exists() or self._pending_file.exists()
+        """Whether the table can be used. A half-written or outdated folder does not count."""
+        is_written = (self.folder / "_SUCCESS").exists() or self._pending_file.exists()
+        return is_written and not (self.folder / "_OUTDATED").exists()
 
     def require(self) -> None:
         if not self.exists():
-            raise MissingInputError(f"Table {self.name} is missing or incomplete at {self.folder.path}")
+            raise MissingInputError(f"Table {self.name} is missing, incomplete or outdated at {self.folder.path}")
+
+    def mark_outdated(self) -> None:
+        """Refuse to read the table, if there is one, until it has been overwritten."""
+        if self.folder.exists():
+            (self.folder / "_OUTDATED").touch()
 
     def create_if_missing(self) -> Table:
         """Start the table empty unless its folder is there."""
@@ -178,7 +184,7 @@ class Table:
             return
         if self.is_blank():
             partitions = []
-        with self._journal.folder_until_done("staged") as folder:
+        with self._journal.folder_until_done("staged", keep_on_failure=True) as folder:
             change = _Change(change_id or uuid.uuid4().hex, folder.name, partitions, file_no is not None)
             if partitions == []:
                 self._writer(self._clustered(rows)).parquet(self._staged(change).path)

@@ -125,6 +125,15 @@ def test_a_failed_step_is_tried_once_more(lake):
     assert values_of(lake.accidents.read(), "accident_id") == KEPT_IDS
 
 
+def test_a_stopped_rebuild_does_not_leave_the_old_fact_linked_to_new_ids(lake):
+    build_into(lake)
+    with stopped_at(build, "write_fact"):
+        build_into(lake, [accident("only", weather_condition="Fog")])
+
+    with pytest.raises(MissingInputError, match="accidents"):
+        lake.star()
+
+
 def test_a_run_resumes_with_its_finished_tables_and_the_next_run_replaces_everything(lake):
     with stopped_at(build, "write_fact"):
         build_into(lake, run_id="2020/01")

@@ -119,6 +119,7 @@ def test_a_model_is_trained_saved_and_used(tmp_path, source, ids_in):
 
     assert run("score", "severity-from-text", **options) == 1
     assert run("train", "severity-from-text", **options) == 0
+    assert run("train", "duration", **options) == 1
     assert run("score", "severity-from-text", **options, save=tmp_path / "scores") == 0
 
     assert ids_in(tmp_path / "scores") == ["A-1", "A-2", "A-3"]

@@ -6,11 +6,12 @@ import pytest
 
 from milepost.plans import landing
 from milepost.schemas import ACCIDENT_HEADERS
+from milepost.sources.raw_files import read_census_json
 from milepost.sources.storage import Location
 from tests.support.awkward_tables import DESCRIPTIONS
 from tests.support.comparison import assert_same_rows
 from tests.support.inspection import data_files
-from tests.support.rows import accident, accidents_of, census_of, census_record
+from tests.support.rows import accident, accidents_of, census_of, census_record, write_lines
 
 
 def numbered_accidents(count: int, prefix: str = "A") -> list[dict]:
@@ -69,3 +70,16 @@ def test_landing_again_leaves_nothing_of_the_earlier_load(folder):
 
     expected = [("accidents", 2, 2, 3, True), ("demographics", 1, 1, 2, True)]
     assert_same_rows(landing.landing_report(folder, chunks).collect(), expected)
+
+
+def test_an_unreadable_source_leaves_the_raw_lake_as_it_was(folder, tmp_path):
+    accidents, raw_lake = accidents_of(*numbered_accidents(1)), folder / "raw"
+    landing.land_raw_lake(accidents, census_of(census_record("r1")), raw_lake)
+    landed = data_files(raw_lake)
+    # The record is cut off on purpose.
+    write_lines(tmp_path / "census.json", ['{"recordid": "r'])
+
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        landing.land_raw_lake(accidents, read_census_json(folder / "census.json"), raw_lake)
+
+    assert data_files(raw_lake) == landed

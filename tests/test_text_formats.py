@@ -51,7 +51,8 @@ def test_a_json_line_is_one_object_or_an_array_of_objects():
 
 
 def test_a_member_of_the_wrong_type_is_null():
-    whole = {"7": 7, "70123.0": 70123, "7e2": 700, "1.5": None, '"7"': None, "true": None, str(2**63): None}
+    whole = {"7": 7, "70123.0": 70123, "7e2": 700, f"{2**63 - 1}.0": 2**63 - 1}
+    whole |= dict.fromkeys(["1.5", "0.0000001", '"7"', "true", str(2**63), "1e30"])
     fractions = {"7": 7.0, "2.5": 2.5, '"n/a"': None, '"2.5"': None, "null": None}
     texts = {json.dumps("Cañon "): "Cañon ", '""': "", "7": None, "{}": None}
     assert members_of(BIGINT, whole) == whole
