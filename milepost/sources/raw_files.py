@@ -6,6 +6,7 @@ from pyspark.sql.types import DecimalType, StructField
 
 from milepost import schemas
 from milepost.errors import MissingInputError
+from milepost.session import default_settings
 from milepost.sources.file_streams import file_stream
 from milepost.sources.storage import Location
 
@@ -17,6 +18,13 @@ MAX_ROWS_PER_CSV = 20_000
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def read_matching(files: Location, file_format: str, **options: object) -> DataFrame:
+    """Read the files that match a path or glob pattern, and fail if there are none."""
+    # Spark would look for a stream's log under the pattern itself, and warn with a stack trace.
+    with default_settings(files.spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+        return files.spark.read.load(files.require().path, file_format, **options)
+
+
 def read_accident_csv(files: Location, line_breaks: bool = True) -> DataFrame:
     """Read the matching CSV files by header, every column as text; empty fields are null.
 
@@ -25,8 +33,7 @@ def read_accident_csv(files: Location, line_breaks: bool = True) -> DataFrame:
     Allowing `line_breaks` inside values makes a file the unit of parallelism, which suits chunk files.
     Switch it off to spread a single huge file without such values over the cluster.
     """
-    files.require()
-    rows = files.spark.read.options(**_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(files.path)
+    rows = read_matching(files, "csv", **_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False)
     if missing := [header for header in schemas.REQUIRED_HEADERS if header not in rows.columns]:
         raise MissingInputError(f"{files.path} lacks the required columns {', '.join(missing)}")
     return rows.withColumnsRenamed({header: name for name, header in schemas.ACCIDENT_HEADERS.items()})
@@ -55,12 +62,11 @@ def read_census_json(files: Location, pretty_printed: bool = False) -> DataFrame
 
     A line, or with `pretty_printed` a whole file, holds one record or an array of them.
     """
-    files.require()
     # Spark's reader refuses 70123.0 for a bigint, so whole numbers are read as decimals first.
     read_as = {schemas.BIGINT: DecimalType(38, 18)}
     lenient = schemas.struct_of(**{f.name: read_as.get(f.dataType, f.dataType) for f in schemas.CENSUS_FIELDS})
     schema = schemas.struct_of(recordid=schemas.TEXT, record_timestamp=schemas.TEXT, fields=lenient)
-    records = files.spark.read.schema(schema).json(files.path, mode="FAILFAST", multiLine=pretty_printed)
+    records = read_matching(files, "json", schema=schema, mode="FAILFAST", multiLine=pretty_printed)
     fields = F.struct(*(_census_field(field).alias(field.name) for field in schemas.CENSUS_FIELDS))
     return records.select(
         "recordid",
@@ -82,7 +88,7 @@ def count_data_files(files: Location) -> int:
     """
     if not files.has_matches():
         return 0
-    return len(files.spark.read.load(files.path, format="binaryFile", recursiveFileLookup=True).inputFiles())
+    return len(read_matching(files, "binaryFile", recursiveFileLookup=True).inputFiles())
 
 
 def _census_field(field: StructField) -> Column:

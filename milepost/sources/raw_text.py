@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from milepost.functions.csv_text import split_records
 from milepost.operators.frames import named
 from milepost.schemas import CSV_RECORDS, JSON_LINES
+from milepost.sources.raw_files import read_matching
 from milepost.sources.storage import Location
 
 
@@ -31,7 +32,6 @@ def landed_name() -> Column:
 
 
 def _whole_files(raw_lake: Location, dataset: str, extension: str) -> DataFrame:
-    files = (raw_lake / dataset / f"*.{extension}").require()
+    texts = read_matching(raw_lake / dataset / f"*.{extension}", "text", wholetext=True)
     without_byte_order_mark = F.regexp_replace("value", r"\A\uFEFF", "")
-    texts = raw_lake.spark.read.text(files.path, wholetext=True)
     return texts.select(*named(file_name=F.concat(F.lit(f"{dataset}/"), landed_name()), text=without_byte_order_mark))
