@@ -1,4 +1,7 @@
-"""Graph algorithms as joins. Both need a number of passes that grows with the logarithm of the graph's size."""
+"""Graph algorithms: each task shrinks its own share of the graph, and joins put the shares together.
+
+The number of passes grows at worst with the logarithm of the graph's size.
+"""
 
 from collections.abc import Callable, Iterator
 from itertools import islice

@@ -31,6 +31,7 @@ def distinct_cities(census: DataFrame) -> DataFrame:
 
 
 def cities_dimension(census: DataFrame) -> DataFrame:
+    """The `distinct_cities`, numbered from 1 by name and state code."""
     return with_surrogate_key(distinct_cities(census), CITY_KEY, "city_id")
 
 
@@ -40,4 +41,5 @@ def weather_combinations(accidents: DataFrame) -> DataFrame:
 
 
 def weather_dimension(accidents: DataFrame) -> DataFrame:
+    """The `weather_combinations`, numbered from 1 in sort order."""
     return with_surrogate_key(weather_combinations(accidents), WEATHER_KEY, "weather_condition_id")

@@ -32,6 +32,7 @@ def required_columns(accidents: DataFrame) -> DataFrame:
 
 
 def with_lake_names(accidents: DataFrame) -> DataFrame:
+    """Give the raw columns that the star schema calls differently their names there."""
     return accidents.withColumnsRenamed(_LAKE_NAMES)
 
 

@@ -15,10 +15,12 @@ LOCATION_KEY = ("state", "county", "city", "zipcode", "street", "side")
 
 
 def locations_table(lake: Lake) -> Table:
+    """One row per distinct address."""
     return Table(lake.root, "locations", struct_of(location_id=BIGINT, **dict.fromkeys(LOCATION_KEY, TEXT)))
 
 
 def links_table(lake: Lake) -> Table:
+    """One row per accident id, with the id of its address."""
     return Table(lake.root, "accident_locations", struct_of(accident_id=TEXT, location_id=BIGINT))
 
 

@@ -1,8 +1,8 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
 
 They are written tables rather than cached blocks, so they outlive any executor and cut the lineage of
-iterative jobs. They also make joins safe against hot keys: Spark broadcasts a written table if its true
-size is small, and otherwise splits skewed partitions, which it cannot do in a join with a fresh aggregate.
+iterative jobs. They also make joins safe against hot keys: a written table has a true size to check before
+a broadcast, and Spark can split its skewed partitions, which it cannot do in a join with a fresh aggregate.
 """
 
 import tempfile

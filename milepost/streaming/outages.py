@@ -18,6 +18,7 @@ CATCH_UP = 15 * MINUTE * MICROS
 
 
 def provider_outages(root: Location) -> Table:
+    """One row per provider and silence."""
     schema = struct_of(provider=TEXT, silent_from=WALL_CLOCK, resumed_at=WALL_CLOCK, n_catch_up=BIGINT)
     return Table(root, "provider_outages", schema)
 

@@ -81,6 +81,16 @@ def test_the_steps_run_one_by_one_and_the_gates_set_the_exit_code(tmp_path, raw,
     assert "accident_id: string" in caplog.text
 
 
+def test_columns_beyond_the_standard_ones_reach_the_raw_lake(spark, tmp_path, source):
+    extra = {"Wind_Chill(F)": "-0.50", "Nearby stop": "True"}
+    write_lines(source, csv_records([accident("A-1", **extra)], [*extra, *schemas.ACCIDENT_HEADERS]))
+
+    assert run("split", "--single-lines", accidents=source, out=tmp_path / "chunks") == 0
+
+    (landed,) = spark.read.csv(str(tmp_path / "chunks"), header=True).select(*extra).collect()
+    assert landed.asDict() == extra
+
+
 def test_a_drifted_file_is_reported_and_a_tolerant_build_reads_it(tmp_path, raw, ids_in, capsys):
     # The last record is cut off on purpose.
     drifted = [*csv_records([accident("A-9")], schemas.REQUIRED_COLUMNS[::-1]), "Snow,0.0"]
