@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.operators.frames import named
+from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.table import Table
 
@@ -27,7 +28,7 @@ def compact(table: Table) -> list[str]:
         untidy = table.partitions_of(files.groupBy(*partition).agg(is_untidy.alias("untidy")).where("untidy"))
         if untidy:
             rows_before = F.sum("n").over(Window.partitionBy(*partition).orderBy("file")) - F.col("n")
-            offsets = files.select("file", rows_before.alias("rows_before"))
+            offsets = broadcast_if_small(files.select("file", rows_before.alias("rows_before")))
             file_no = F.floor((F.col("rows_before") + F.col("row_in_file")) / limit)
             table.replace(with_origin(table.read_partitions(untidy)).join(offsets, "file"), untidy, file_no=file_no)
     return untidy

@@ -55,6 +55,15 @@ def merged_snapshot(accidents: DataFrame, deliveries: DataFrame, lake: Lake) ->
     return next_snapshot(accidents, deliveries.join(ledger.read(), "update_id", "left_semi"))
 
 
+def without_corrected(accidents: DataFrame, lake: Lake) -> DataFrame:
+    """The raw accidents that no merged delivery has superseded."""
+    ledger = merged_deliveries(lake)
+    if not ledger.exists():
+        return accidents
+    corrected = ledger.read().join(materialize(accidents.select("id").distinct()), "id", "left_semi")
+    return accidents.join(materialize(corrected.select("id").distinct()), "id", "left_anti")
+
+
 def _apply(deliveries: DataFrame, fresh: DataFrame, lake: Lake) -> None:
     """Bring the deliveries listed in `fresh` into the lake. Their keys alone decide which versions win."""
     winners, _ = run_together(

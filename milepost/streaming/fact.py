@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.maintenance.daily_merge import without_corrected
 from milepost.maintenance.dimensions import extend_weather
 from milepost.plans.build import linked_fact
 from milepost.plans.fact import required_columns
@@ -14,7 +15,7 @@ def start_fact_append(accidents: DataFrame, lake: Lake, every: str | None = None
     """Append each id of the stream to the fact once, adding unseen weather to its dimension first.
 
     The lake needs its cities table. The fact is its own record of the ids seen, so the stream keeps no
-    state that grows, and it can take over a lake that a batch build has filled.
+    state that grows, and it can take over a lake that a batch build and daily merges have filled.
     """
     lake.cities.require()
     lake.weather_conditions.create_if_missing()
@@ -24,6 +25,7 @@ def start_fact_append(accidents: DataFrame, lake: Lake, every: str | None = None
         if fact.has_applied(change_id):
             return
         extend_weather(rows, lake)
-        fact.append(fact.without_stored(linked_fact(rows, lake), "accident_id"), change_id)
+        current = linked_fact(without_corrected(rows, lake), lake)
+        fact.append(fact.without_stored(current, "accident_id"), change_id)
 
     return start_stream("fact_append", required_columns(accidents), append, lake.root, every)

@@ -1,7 +1,5 @@
 """Looking at plans and written files."""
 
-import io
-from contextlib import redirect_stdout
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -10,9 +8,8 @@ from milepost.sources.storage import Location
 
 
 def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    """What ``explain`` would print. Capturing its output would mix up the plans of concurrent tests."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def data_files(folder: Location) -> set[str]:

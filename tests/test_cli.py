@@ -104,16 +104,18 @@ def test_a_drifted_file_is_reported_and_a_tolerant_build_reads_it(tmp_path, raw,
     assert ids_in(tmp_path / "lake/quarantine/csv_records", "reason") == ["too_few_fields"]
 
 
-def test_a_stream_takes_over_a_built_lake(tmp_path, source, raw, ids_in):
-    lake = tmp_path / "lake"
+def test_a_stream_takes_over_a_lake_without_undoing_its_corrections(tmp_path, source, raw, deliveries, ids_in):
+    lake, leaves_the_fact = tmp_path / "lake", delivery(2, "2020-01-01 06:00", "A-2", city="Smallville")
+    write_parquet(deliveries / "2.parquet", [leaves_the_fact], schemas.DELIVERIES)
     assert run("build", raw=raw, lake=lake) == 0
+    assert run("merge", deliveries=deliveries, lake=lake, run_date="2020-01-01") == 0
     write_lines(source, csv_records([*ACCIDENTS, accident("A-4"), accident("A-5")]))
     assert run("split", accidents=source, out=raw / "accidents", chunksize=2) == 0
     write_lines(raw / "accidents/late.csv", csv_records([accident("A-1"), accident("A-6")]))
 
     assert run("watch-raw", raw=raw, lake=lake) == 0
 
-    assert ids_in(lake / "accidents") == ["A-1", "A-2", "A-4", "A-5", "A-6"]
+    assert ids_in(lake / "accidents") == ["A-1", "A-4", "A-5", "A-6"]
 
 
 def test_deliveries_are_watched_and_raw_values_validated(tmp_path, raw, deliveries, ids_in):
