@@ -6,7 +6,7 @@ a broadcast, and Spark can split its skewed partitions, which it cannot do in a
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -51,3 +51,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = (scratch_folder(spark, "rows") / "data").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of several steps and keep only its written result; the steps' scratch space is freed."""
+    path = (scratch_folder(spark, "result") / "data").path
+    with scratch_scope(spark):
+        rows = job()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -5,7 +5,7 @@ import pytest
 
 from milepost.errors import MissingInputError
 from milepost.session import default_settings, run_together
-from milepost.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from milepost.sources.scratch import materialize, materialize_job, scratch_folder, scratch_scope, shared_folder
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -32,6 +32,17 @@ def test_a_scope_frees_what_its_steps_have_made_and_nothing_else(spark):
     assert not Path(inside.path).exists()
 
 
+def test_a_job_leaves_its_result_but_not_its_steps(spark):
+    steps = []
+
+    def job():
+        steps.append(scratch_folder(spark, "step"))
+        return materialize(spark.range(3)).where("id > 0")
+
+    assert materialize_job(spark, job).count() == 2
+    assert not steps[0].exists()
+
+
 def test_defaults_give_way_to_the_sessions_own_settings_and_do_not_outlast_their_block(spark):
     with default_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "5"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
