@@ -63,3 +63,13 @@ def to_utc(local_time: ColumnOrName, zone: ColumnOrName) -> Column:
     """
     zone = as_column(zone)
     return F.convert_timezone(F.when(zone.isin(*REPORTING_ZONES), zone), F.lit("UTC"), local_time)
+
+
+def week_of(time: ColumnOrName) -> Column:
+    """The Monday of a time's week."""
+    return F.trunc(F.to_date(time), "week")
+
+
+def month_of(time: ColumnOrName) -> Column:
+    """The first day of a time's month."""
+    return F.trunc(F.to_date(time), "month")

@@ -1,83 +1,95 @@
-"""The daily run: merging new, late and corrected accidents into the written fact."""
+"""The daily run: merging new, late and corrected accidents into the written fact, and taking faulty ones back."""
 
 import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.maintenance import ledger
 from milepost.maintenance.dimensions import extend_weather
 from milepost.maintenance.versions import latest_versions, next_snapshot
 from milepost.operators.frames import union_all
 from milepost.plans.build import linked_fact
+from milepost.plans.fact import required_columns
 from milepost.quality.deliveries import run_date, run_time
-from milepost.schemas import BIGINT, TEXT, WALL_CLOCK, struct_of
 from milepost.session import run_together
 from milepost.sources.lake import Lake
+from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize, scratch_scope
-from milepost.sources.table import Table
-
-
-def merged_deliveries(lake: Lake) -> Table:
-    """The deliveries that are in the fact. The list lies in the fact's folder, so a rebuild resets it."""
-    schema = struct_of(update_id=BIGINT, received_at=WALL_CLOCK, id=TEXT)
-    return Table(lake.accidents.folder / "_merged", "deliveries", schema)
 
 
 def merge_deliveries(deliveries: DataFrame, lake: Lake, day: datetime.date) -> int:
-    """Merge what came in before 07:00 on `day` and is not merged yet; return the number of such deliveries.
+    """Merge what came in before 07:00 on `day` and is neither merged nor withdrawn; return how many deliveries that is.
 
     An accident's newest version replaces its row, which may move to another month or leave the fact.
-    Only the months that rows enter or leave are rewritten. Deliveries are listed as merged last, and every
+    Only the files that rows leave are rewritten. Deliveries are listed as merged last, and every
     step before that can be repeated, so a run that stops midway is simply started again.
     """
     lake.accidents.require()
-    lake.accidents.recover()
-    ledger = merged_deliveries(lake).create_if_missing()
-    ledger.recover()
+    merged = ledger.merged_deliveries(lake).create_if_missing()
+    merged.recover()
 
     received_at = F.col("received_at")
-    due = deliveries.where(received_at < run_time(day))
+    due = deliveries.where((received_at < run_time(day)) & ~ledger.is_withdrawn(lake))
     with scratch_scope(lake.root.spark):
-        fresh = materialize(due.select(*ledger.schema.names).distinct().join(ledger.read(), "update_id", "left_anti"))
+        fresh = materialize(ledger.unlisted(due, merged))
         count, first_day = fresh.agg(F.count("*"), F.min(run_date())).first()
         if count:
             # Both bounds reach the scan, so the wide rows of days without news are not read.
             _apply(due.where(received_at >= run_time(first_day - datetime.timedelta(days=1))), fresh, lake)
-            ledger.append(fresh)
+            merged.append(fresh)
     return count
 
 
+def withdraw_period(
+    accidents: DataFrame, deliveries: DataFrame, lake: Lake, since: datetime.datetime, until: datetime.datetime
+) -> DataFrame:
+    """Take the deliveries received from `since` to before `until` out of the fact, and keep them out of later merges.
+
+    An accident whose latest delivery goes falls back to its newest remaining one, else to its row among the raw
+    `accidents`, else out of the fact. Returns the ``accident_id`` of all these; no other row changes. The period is
+    noted first and the rest follows from the notes, so a stopped or finished withdrawal can be repeated.
+    """
+    lake.accidents.require()
+    merged = ledger.merged_deliveries(lake).create_if_missing()
+    ledger.note_withdrawal(lake, since, until)
+    in_period = ledger.received_between(since, until)
+    named_in_period = materialize(merged.read().where(in_period).select("id").distinct())
+    latest = latest_versions(merged.find(named_in_period).where(in_period | ~ledger.is_withdrawn(lake)))
+    affected = materialize(latest.where(in_period).select("id"))
+
+    with scratch_scope(lake.root.spark):
+        wanted = broadcast_if_small(affected)
+        raw, delivered = (rows.join(wanted, "id", "left_semi") for rows in (accidents, deliveries))
+        earlier = materialize(required_columns(merged_snapshot(raw, delivered, lake)).distinct())
+        extend_weather(earlier, lake)
+        lake.accidents.merge(linked_fact(earlier, lake), retire=affected.toDF("accident_id"))
+    return affected.toDF("accident_id")
+
+
 def merged_snapshot(accidents: DataFrame, deliveries: DataFrame, lake: Lake) -> DataFrame:
-    """The raw accidents that the fact now stands for: corrected by the deliveries merged so far, and no others."""
-    ledger = merged_deliveries(lake)
-    if not ledger.exists():
+    """The raw accidents that the fact now stands for: corrected by the deliveries in force, and no others."""
+    if not ledger.merged_deliveries(lake).exists():
         return accidents
-    return next_snapshot(accidents, deliveries.join(ledger.read(), "update_id", "left_semi"))
+    return next_snapshot(accidents, deliveries.join(ledger.in_force(lake), "update_id", "left_semi"))
 
 
 def without_corrected(accidents: DataFrame, lake: Lake) -> DataFrame:
-    """The raw accidents that no merged delivery has superseded."""
-    ledger = merged_deliveries(lake)
-    if not ledger.exists():
+    """The raw accidents that no delivery in force has superseded."""
+    if not ledger.merged_deliveries(lake).exists():
         return accidents
-    corrected = ledger.read().join(materialize(accidents.select("id").distinct()), "id", "left_semi")
+    corrected = ledger.in_force(lake, of=accidents.select("id"))
     return accidents.join(materialize(corrected.select("id").distinct()), "id", "left_anti")
 
 
 def _apply(deliveries: DataFrame, fresh: DataFrame, lake: Lake) -> None:
     """Bring the deliveries listed in `fresh` into the lake. Their keys alone decide which versions win."""
-    winners, _ = run_together(
-        lake.root.spark,
-        lambda: _winners(fresh, merged_deliveries(lake).read()),
-        lambda: extend_weather(deliveries, lake),
-    )
+    winners, _ = run_together(lake.root.spark, lambda: _winners(fresh, lake), lambda: extend_weather(deliveries, lake))
     rows = linked_fact(deliveries.join(winners, "update_id", "left_semi"), lake).distinct()
-    replaced = lake.accidents.read().join(winners.select(F.col("id").alias("accident_id")), "accident_id", "left_semi")
-    lake.accidents.merge(rows, ["accident_id"], retire=replaced)
+    lake.accidents.merge(rows, retire=winners.select(F.col("id").alias("accident_id")))
 
 
-def _winners(fresh: DataFrame, merged: DataFrame) -> DataFrame:
+def _winners(fresh: DataFrame, lake: Lake) -> DataFrame:
     """Each accident's newest fresh delivery, unless an even newer one was merged on an earlier day."""
-    earlier = merged.join(materialize(fresh.select("id").distinct()), "id", "left_semi")
-    contenders = union_all([fresh.withColumn("is_fresh", F.lit(True)), earlier])
+    contenders = union_all([fresh.withColumn("is_fresh", F.lit(True)), ledger.in_force(lake, of=fresh.select("id"))])
     return materialize(latest_versions(contenders).where("is_fresh").select("id", "update_id"))

@@ -1,22 +1,29 @@
 """The maintenance jobs as named queries: each builds a lake in scratch space and brings it up to date."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.maintenance import dimensions, history, versions
-from milepost.maintenance.daily_merge import merge_deliveries
+from milepost.maintenance.daily_merge import merge_deliveries, merged_snapshot, withdraw_period
 from milepost.maintenance.rebuild import rebuild_lake
 from milepost.operators.frames import named
 from milepost.plans import build
 from milepost.plans.queries import built_lake
 from milepost.quality.deliveries import run_date
 from milepost.schemas import CITY_FIGURES, CITY_KEY, WEATHER_KEY
-from milepost.sources.lake import scratch_lake
+from milepost.session import run_together
+from milepost.sources.lake import Lake, scratch_lake
 from milepost.sources.scratch import materialize
 from milepost.sources.source_tables import SourceTables
 from milepost.sources.table import save_table
 
 _DATED_ACCIDENT = ("accident_id", "year", "month", "start_time", "severity")
+MERGED_COLUMNS = (*_DATED_ACCIDENT, "distance", "description", *CITY_KEY, "condition")
+
+Period = tuple[datetime.datetime, datetime.datetime]
+FAULTY_WEEK = (datetime.datetime(2020, 2, 10, 7), datetime.datetime(2020, 2, 17, 7))
 
 
 def monthly_lake_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,13 +35,32 @@ def monthly_lake_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_accident_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fact after two daily runs, one in the middle of the delivery period and one at its end."""
-    source, lake = SourceTables(spark, tables_dir), scratch_lake(spark)
-    build.write_dimensions(source.accidents, source.census, lake)
-    lake.accidents.overwrite(build.linked_fact(source.accidents, lake).distinct())
-    first, last = source.deliveries.agg(F.min(run_date()), F.max(run_date())).first()
-    for day in (first + (last - first) // 2, last) if last else ():
-        merge_deliveries(source.deliveries, lake, day)
-    return lake.star().select(*_DATED_ACCIDENT, "distance", "description", *CITY_KEY, "condition")
+    return merged_lake(SourceTables(spark, tables_dir)).star().select(*MERGED_COLUMNS)
+
+
+def withdraw_deliveries(spark: SparkSession, tables_dir: str, period: Period = FAULTY_WEEK) -> DataFrame:
+    """The merged fact after a week of daily runs has been taken back, with what that did to each accident."""
+    source = SourceTables(spark, tables_dir)
+    lake = merged_lake(source)
+    before = materialize(lake.accidents.read().select("accident_id", F.lit(True).alias("was_in")))
+    affected = withdraw_period(source.accidents, source.deliveries, lake, *period).withColumn("affected", F.lit(True))
+    change = (
+        F.when(F.isnull("city_id"), "removed")
+        .when(F.isnull("was_in"), "restored")
+        .when(F.col("affected"), "reverted")
+        .otherwise("kept")
+    )
+    both = lake.star().join(before, "accident_id", "full").join(affected, "accident_id", "left")
+    return both.select("accident_id", change.alias("change"), *MERGED_COLUMNS[1:])
+
+
+def backfill_after_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The merged fact after the accidents of new census cities have been recovered in their current versions."""
+    source = SourceTables(spark, tables_dir)
+    lake = merged_lake(source)
+    current = merged_snapshot(source.accidents.distinct(), source.deliveries, lake)
+    covered = dimensions.backfill_cities(current, source.census_releases, lake)
+    return lake.star().select(*MERGED_COLUMNS, (F.col("city_id") > covered).alias("backfilled"))
 
 
 def fact_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,3 +111,18 @@ def accidents_census_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accident with the census figures that were known for its city when it happened."""
     source = SourceTables(spark, tables_dir)
     return history.census_as_of(source.accidents, source.census_releases)
+
+
+def merged_lake(source: SourceTables, accidents: DataFrame | None = None) -> Lake:
+    """A scratch lake of the source's or the given accidents, each id once, with all deliveries merged in two runs."""
+    accidents, lake = source.accidents if accidents is None else accidents, scratch_lake(source.spark)
+
+    def write_lake() -> None:
+        build.write_dimensions(accidents, source.census, lake)
+        lake.accidents.overwrite(build.linked_fact(accidents, lake).distinct())
+
+    run_dates = source.deliveries.agg(F.min(run_date()), F.max(run_date()))
+    _, (first, last) = run_together(source.spark, write_lake, run_dates.first)
+    for day in (first + (last - first) // 2, last) if last else ():
+        merge_deliveries(source.deliveries, lake, day)
+    return lake

@@ -6,7 +6,8 @@ Rows never pass through this module; it handles folders, names and small marker
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from milepost.errors import MissingInputError
 
+_RENAMES_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Location:
@@ -24,7 +27,11 @@ class Location:
     path: str
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        child = Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        # A child lies in the same store, and looking that up takes several calls to the JVM.
+        if "_store" in vars(self):
+            vars(child)["_store"] = self._store
+        return child
 
     @cached_property
     def _hadoop_path(self):
@@ -38,6 +45,11 @@ class Location:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its scheme, escaped as in a URL."""
+        return self._store.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._store.exists(self._hadoop_path)
 
@@ -89,12 +101,15 @@ class Location:
 
     def move_content_into(self, target: Location) -> None:
         """Move this folder's files into another folder, joining subfolders of the same name."""
+        move_all(self._moves_into(target))
+
+    def _moves_into(self, target: Location) -> Iterator[tuple[Location, Location]]:
         for name in self.children():
             source, destination = self / name, target / name
             if self._store.isDirectory(destination._hadoop_path):
-                source.move_content_into(destination)
-            elif not destination.exists():
-                source.move_to(destination)
+                yield from source._moves_into(destination)
+            else:
+                yield source, destination
 
     def folder_until_exit(self, label: str) -> Location:
         """Make a new subfolder that is removed when the application ends."""
@@ -118,3 +133,15 @@ class Location:
         folder = self / f"{label}-{uuid.uuid4().hex}"
         self._store.mkdirs(folder._hadoop_path)
         return folder
+
+
+def move_all(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Rename each source to its target, several at a time. A target that exists counts as moved by an earlier try."""
+
+    def move(source: Location, target: Location) -> None:
+        if not target.exists():
+            source.move_to(target)
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for outcome in [pool.submit(move, *pair) for pair in moves]:
+            outcome.result()

@@ -1,8 +1,9 @@
 """A plain Parquet folder that can be changed without a stop losing or doubling rows.
 
-Spark's own appends and partition overwrites are not atomic. So a change is first written beside the
-table and recorded in one small file; only then is the table touched. After a stop, readers see the
-recorded change as done, and the next writer finishes it. A table has one writer at a time.
+Spark's own appends and partition overwrites are not atomic. So a change is written once, beside the table and in its
+final layout, and recorded in one small file. It is then published by renames alone: the files that it supersedes go
+to an archive, which is never cleared here, and its own take their place. After a stop, readers see the recorded
+change as done, and the next writer finishes it. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,32 +15,34 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from milepost.errors import MissingInputError
-from milepost.schemas import BIGINT, struct_of
+from milepost.operators.frames import join_nulls_equal
+from milepost.schemas import struct_of
 from milepost.sources.lookups import broadcast_if_small
-from milepost.sources.scratch import materialize, scratch_scope
-from milepost.sources.storage import Location
+from milepost.sources.scratch import materialize
+from milepost.sources.storage import Location, move_all
 
 MAX_ROWS_PER_FILE = 1_000_000
+# Up to so many keys are handed to the Parquet reader, which then skips the files that cannot hold them.
+MAX_PUSHED_KEYS = 256
 
 _FILE_NO = "_file_no"
 
 
 @dataclass(frozen=True)
 class _Change:
-    """Staged rows, and the partitions they replace: none for an append, None for the whole table."""
+    """Staged rows, and the files or partition folders that they supersede, as paths within the table."""
 
     change_id: str
     staged: str
-    partitions: list[str] | None
-    has_file_numbers: bool
+    superseded: list[str]
 
 
 @dataclass(frozen=True)
 class Table:
-    """The folder ``<root>/<name>``.
+    """The folder ``<root>/<name>``. With `cluster_by`, each written file covers its own range of that column.
 
     The changing methods take an optional `change_id`. A change whose id the table has seen before is
     skipped, which makes a replayed micro-batch or a repeated job harmless.
@@ -50,6 +53,7 @@ class Table:
     schema: StructType
     partition_by: Sequence[str] = ()
     max_rows_per_file: int = MAX_ROWS_PER_FILE
+    cluster_by: str | None = None
 
     @property
     def folder(self) -> Location:
@@ -85,10 +89,9 @@ class Table:
         change = self._pending()
         if change is None:
             return self._scan(self.folder)
-        staged = self._scan(self._staged(change))
-        if change.partitions is None:
-            return staged
-        return self._scan(self.folder).where(~self._partition_label().isin(change.partitions)).unionByName(staged)
+        stale = [path for path in change.superseded if not (self._archive(change) / path).exists()]
+        is_stale = self._file_path().isin(stale) | self._partition_label().isin(stale)
+        return self._scan(self.folder).where(~is_stale).unionByName(self._scan(self._staged(change)))
 
     def read_for_lookup(self) -> DataFrame:
         """The rows as the small side of a join: broadcast if the files prove small, else shuffled."""
@@ -103,12 +106,21 @@ class Table:
         return self.read().where(self._partition_label().isin(labels))
 
     def find(self, keys: DataFrame) -> DataFrame:
-        """A copy of the rows that have one of the keys. Of partitions without any, only the key is read."""
+        """The rows that agree with one of the `keys` in all its columns, for as long as the table is not changed.
+
+        The keys are read more than once, so they should come from a written table. Other partitions are skipped if the
+        keys name theirs, and other files if they are a few values of `cluster_by`.
+        """
+        self.recover()
         if self.is_blank():
             return self.read()
-        keys = materialize(keys.distinct())
-        holding = self.partitions_of(self.read().join(keys, keys.columns, "left_semi"))
-        return materialize(self.read_partitions(holding).join(keys, keys.columns, "left_semi"))
+        is_located = self.partition_by and set(self.partition_by) <= set(keys.columns)
+        stored = self.read_partitions(self.partitions_of(keys)) if is_located else self.read()
+        if self.cluster_by in keys.columns:
+            values = [value for (value,) in keys.select(self.cluster_by).take(MAX_PUSHED_KEYS + 1)]
+            if len(values) <= MAX_PUSHED_KEYS and None not in values:
+                stored = stored.where(F.col(self.cluster_by).isin(values))
+        return join_nulls_equal(stored, broadcast_if_small(keys), keys.columns, "left_semi")
 
     def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of the rows whose key is not in the table yet, each once.
@@ -118,18 +130,18 @@ class Table:
         if self.is_blank():
             return rows.distinct()
         keys = materialize(rows.select(key, *self.partition_by).distinct())
-        stored = self.read_partitions(self.partitions_of(keys)).select(key).join(keys, key, "left_semi")
-        return rows.distinct().join(materialize(stored), key, "left_anti")
+        return rows.distinct().join(materialize(self.find(keys).select(key)), key, "left_anti")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Build the table anew from rows that do not come from it. A stop leaves it marked incomplete."""
         if change := self._pending():
             self._close(change)
-        self._writer(self._clustered(rows)).parquet(self.folder.path)
+        self._writer(self._laid_out(rows)).parquet(self.folder.path)
 
     def append(self, rows: DataFrame, change_id: str | None = None) -> None:
         """Add rows: all of them or, after a stop, none."""
-        self._change(rows, [], change_id)
+        if not self.has_applied(change_id):
+            self._change(self._laid_out(rows), [], change_id)
 
     def replace(
         self,
@@ -142,30 +154,25 @@ class Table:
 
         Rows of a partition with the same `file_no` are written by one task; by default Spark goes by size.
         """
-        self._change(rows, partitions, change_id, file_no)
+        if self.has_applied(change_id):
+            return
+        if partitions is None:
+            partitions = self.partitions_of(self.read()) if self.partition_by else self.folder.children()
+        self._change(self._laid_out(rows, file_no), [p for p in partitions if (self.folder / p).exists()], change_id)
 
-    def merge(
-        self, rows: DataFrame, key: Sequence[str], retire: DataFrame | None = None, change_id: str | None = None
-    ) -> None:
-        """Insert the rows in place of those with the same key, rewriting only the partitions concerned.
+    def merge(self, rows: DataFrame, retire: DataFrame, change_id: str | None = None) -> None:
+        """Add the rows, and remove those that `find` gives for the keys in `retire`.
 
-        `retire` holds the key and partition columns of stored rows to remove: rows that have no
-        successor, or whose successor lies in another partition. Keys are never null.
+        Only the files that hold a retired row are rewritten.
         """
-        if self.is_blank():
-            self.append(rows, change_id)
-            return
         if self.has_applied(change_id):
             return
-        with scratch_scope(self.root.spark):
-            changes = rows.select(*self.schema.names, F.lit(True).alias("_insert"))
-            if retire is not None:
-                located = [name for name in self.schema.names if name in (*key, *self.partition_by)]
-                changes = changes.unionByName(retire.select(*located).distinct(), allowMissingColumns=True)
-            changes = materialize(changes)
-            touched = self.partitions_of(changes)
-            kept = self.read_partitions(touched).join(changes, list(key), "left_anti")
-            self.replace(kept.unionByName(changes.where("_insert").drop("_insert")), touched, change_id)
+        holding = [] if self.is_blank() else self.find(retire).select(self._file_path()).distinct().collect()
+        if files := sorted(path for (path,) in holding):
+            stored = self._scan(self.folder, files)
+            kept = join_nulls_equal(stored, broadcast_if_small(retire), retire.columns, "left_anti")
+            rows = kept.unionByName(rows.select(*self.schema.names))
+        self._change(self._laid_out(rows), files, change_id)
 
     def has_applied(self, change_id: str | None) -> bool:
         """Finish any interrupted change, then tell whether the named one is in the table."""
@@ -177,49 +184,28 @@ class Table:
         if change := self._pending():
             self._publish(change)
 
-    def _change(
-        self, rows: DataFrame, partitions: list[str] | None, change_id: str | None, file_no: Column | None = None
-    ) -> None:
-        if self.has_applied(change_id):
-            return
-        if self.is_blank():
-            partitions = []
+    def _change(self, rows: DataFrame, superseded: list[str], change_id: str | None) -> None:
         with self._journal.folder_until_done("staged", keep_on_failure=True) as folder:
-            change = _Change(change_id or uuid.uuid4().hex, folder.name, partitions, file_no is not None)
-            if partitions == []:
-                self._writer(self._clustered(rows)).parquet(self._staged(change).path)
-            else:
-                numbered = rows.withColumn(_FILE_NO, F.lit(0) if file_no is None else file_no)
-                numbered.to(self._staged_schema).write.parquet(self._staged(change).path)
+            change = _Change(change_id or uuid.uuid4().hex, folder.name, superseded)
+            self._writer(rows).parquet(self._staged(change).path)
             self._pending_file.write_text(json.dumps(asdict(change)))
             self._publish(change)
 
     def _publish(self, change: _Change) -> None:
         """Bring a recorded change into the table's folder. Every step can be repeated."""
-        if change.partitions == []:
-            self._staged(change).move_content_into(self.folder)
-        else:
-            self._rewrite(change)
+        move_all((self.folder / path, self._archive(change) / path) for path in change.superseded)
+        self._staged(change).move_content_into(self.folder)
         self._close(change)
 
-    def _rewrite(self, change: _Change) -> None:
-        rows = self.root.spark.read.schema(self._staged_schema).parquet(self._staged(change).path)
-        if change.has_file_numbers:
-            writer = self._writer(rows.repartition(*self.partition_by, _FILE_NO).drop(_FILE_NO))
-        else:
-            writer = self._writer(self._clustered(rows))
-        if change.partitions is None:
-            writer.parquet(self.folder.path)
-            return
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
-        # A dynamic overwrite passes over the partitions that no row is left for.
-        nothing = rows.drop(*self.partition_by, _FILE_NO).limit(0)
-        for label in set(change.partitions) - set(self.partitions_of(rows)):
-            nothing.write.parquet((self.folder / label).path, mode="overwrite")
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Spark splits a hot partition and packs small ones."""
+    def _laid_out(self, rows: DataFrame, file_no: Column | None = None) -> DataFrame:
+        """Bring each file's rows together. Spark splits a hot partition and packs small ones."""
+        if file_no is not None:
+            return rows.withColumn(_FILE_NO, file_no).repartition(*self.partition_by, _FILE_NO).to(self.schema)
         rows = rows.to(self.schema)
+        if self.cluster_by:
+            order = [*self.partition_by, self.cluster_by]
+            # The hash lets a range end among the rows of a hot value.
+            return rows.repartitionByRange(*order, F.xxhash64(*self.schema.names)).sortWithinPartitions(*order)
         return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
@@ -231,21 +217,22 @@ class Table:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         )
 
-    def _scan(self, folder: Location) -> DataFrame:
-        return folder.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
+    def _scan(self, folder: Location, files: Sequence[str] = ()) -> DataFrame:
+        reader = folder.spark.read.schema(self.schema).option("basePath", folder.path)
+        return reader.parquet(*[(folder / path).path for path in files] or [folder.path]).select(*self.schema.names)
+
+    def _folder_names(self) -> list[Column]:
+        values = {name: F.col(name).cast("string") for name in self.partition_by}
+        null_folder = F.lit("__HIVE_DEFAULT_PARTITION__")
+        return [F.concat(F.lit(f"{name}="), F.coalesce(value, null_folder)) for name, value in values.items()]
 
     def _partition_label(self) -> Column:
         """A row's folder, such as ``year=2019/month=2``. Partition columns are numbers or dates."""
-        null_folder = F.lit("__HIVE_DEFAULT_PARTITION__")
-        levels = (
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), null_folder))
-            for name in self.partition_by
-        )
-        return F.concat_ws("/", *levels)
+        return F.concat_ws("/", *self._folder_names())
 
-    @property
-    def _staged_schema(self) -> StructType:
-        return StructType([*self.schema, StructField(_FILE_NO, BIGINT)])
+    def _file_path(self) -> Column:
+        """A stored row's file, as a path within the table."""
+        return F.concat_ws("/", *self._folder_names(), "_metadata.file_name")
 
     @property
     def _journal(self) -> Location:
@@ -261,6 +248,9 @@ class Table:
     def _staged(self, change: _Change) -> Location:
         return self._journal / change.staged / "rows"
 
+    def _archive(self, change: _Change) -> Location:
+        return self._journal / "superseded" / change.change_id
+
     def _pending(self) -> _Change | None:
         record = self._pending_file
         return _Change(**json.loads(record.read_text())) if record.exists() else None

@@ -1,14 +1,14 @@
 """Live views of bursts of accidents in a city."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions.clock import HOUR, WEEK, from_seconds, slot, to_seconds
+from milepost.functions.clock import HOUR, WEEK, from_seconds, month_of, slot, to_seconds
 from milepost.functions.parsing import clock_seconds, is_severe
 from milepost.operators.frames import named, union_all, with_computed
 from milepost.operators.intervals import merge_spans
-from milepost.schemas import DATE, TEXT, WALL_CLOCK, struct_of
+from milepost.schemas import BIGINT, DATE, INT, TEXT, WALL_CLOCK, struct_of
 from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location
 from milepost.sources.table import Table
@@ -29,37 +29,38 @@ def city_alerts(root: Location) -> Table:
 
 
 def city_episodes(root: Location) -> Table:
-    """One row per city and episode, filed under the month in which the episode starts."""
-    schema = struct_of(city=TEXT, state=TEXT, episode_start=WALL_CLOCK, episode_end=WALL_CLOCK, **COUNTS, month=DATE)
-    return Table(root, "city_episodes", schema, ["month"])
+    """One row per city and episode, filed under the months in which the episode starts and ends."""
+    times = dict.fromkeys(("episode_start", "episode_end"), WALL_CLOCK)
+    schema = struct_of(city=TEXT, state=TEXT, **times, **COUNTS, month=DATE, last_month=DATE)
+    return Table(root, "city_episodes", schema, ["month", "last_month"])
 
 
 def start_city_alerts(deliveries: DataFrame, root: Location, every: str | None = None) -> StreamingQuery:
     """Write to `city_alerts` each three hours, from a full hour, in which several accidents start, one severe.
 
     Every version of an accident counts where it says the accident was, so an alert is never withdrawn.
-    A second table counts all windows, also those that are still below the threshold.
+    A second table counts all windows, also those that are still below the threshold. A third lists the hours at
+    which each id has been counted, so the stream itself keeps no state.
     """
     alerts = city_alerts(root).create_if_missing()
     windows = Table(root, "city_windows", alerts.schema, alerts.partition_by).create_if_missing()
+    schema = struct_of(id=TEXT, city=TEXT, state=TEXT, hour=BIGINT, n_severe=INT)
+    counted = Table(root, "counted_hours", schema, cluster_by="id").create_if_missing()
 
     def raise_alerts(rows: DataFrame, change_id: str) -> None:
-        deltas = rows.withColumns({"n_accidents": 1 - F.col("n_severe"), "month": _month_of("window_start")})
-        months = windows.partitions_of(deltas)
-        add_counts(windows, deltas, change_id, months)
+        if counted.has_applied(change_id):
+            return
+        earlier = materialize(counted.find(rows.select("id")))
+        entries = _window_entries(rows).distinct().subtract(_window_entries(earlier))
+        deltas = entries.withColumns({"n_accidents": 1 - F.col("n_severe"), "month": month_of("window_start")})
+        # The list of hours goes last: if a stop falls before it, the replay still finds the same deltas.
+        months = add_counts(windows, materialize(deltas), change_id)
         is_alert = (F.col("n_accidents") >= ALERT_ACCIDENTS) & (F.col("n_severe") > 0)
         alerts.replace(windows.read_partitions(months).where(is_alert), months, change_id)
+        counted.append(rows.subtract(earlier), change_id)
 
-    # Streams cannot count distinct values, but they can drop repeats and count what is left: an id
-    # enters a window once as an accident and at most once more as a severe one.
-    hour = slot("start", HOUR)
-    entries = (
-        _placed_and_timed(deliveries)
-        .withColumn("first_hour", F.explode(F.sequence(hour - (ALERT_HOURS - 1), hour)))
-        .withColumn("n_severe", F.explode(F.sequence(F.lit(0), "n_severe")))
-        .select("id", *_PLACE, from_seconds(F.col("first_hour") * HOUR).alias("window_start"), "n_severe")
-    )
-    return start_stream("city_alerts", first_sightings(entries), raise_alerts, root, every)
+    hours = _placed_and_timed(deliveries).withColumn("hour", slot("start", HOUR)).select(*schema.names)
+    return start_stream("city_alerts", hours, raise_alerts, root, every)
 
 
 def start_city_episodes(accidents: DataFrame, root: Location, every: str | None = None) -> StreamingQuery:
@@ -78,9 +79,9 @@ def start_city_episodes(accidents: DataFrame, root: Location, every: str | None
         episodes = (
             merge_spans(union_all([nearby, new]), _PLACE, list(COUNTS), EPISODE_GAP)
             .withColumns({"episode_start": from_seconds("start"), "episode_end": from_seconds("end")})
-            .withColumn("month", _month_of("episode_start"))
+            .withColumns({"month": month_of("episode_start"), "last_month": month_of("episode_end")})
         )
-        table.merge(episodes, [*_PLACE, "episode_start"], nearby, change_id)
+        table.merge(episodes, nearby.select(*_PLACE, "episode_start", *table.partition_by), change_id)
 
     return start_stream("city_episodes", first_sightings(_placed_and_timed(accidents)), absorb, root, every)
 
@@ -90,8 +91,25 @@ def _placed_and_timed(accidents: DataFrame) -> DataFrame:
     return timed.select("id", *_PLACE, "start", "n_severe").dropna()
 
 
+def _window_entries(hours: DataFrame) -> DataFrame:
+    """An id enters each window around its hour once as an accident, and once more if it is a severe one."""
+    hour = F.col("hour")
+    return (
+        hours.withColumn("first_hour", F.explode(F.sequence(hour - (ALERT_HOURS - 1), hour)))
+        .withColumn("n_severe", F.explode(F.sequence(F.lit(0), "n_severe")))
+        .select("id", *_PLACE, from_seconds(F.col("first_hour") * HOUR).alias("window_start"), "n_severe")
+    )
+
+
 def _episodes_near(episodes: DataFrame, accidents: DataFrame) -> DataFrame:
-    """The episodes that reach into the stretch of a week in which their city has new accidents."""
+    """The episodes that reach into the stretch of a week in which their city has new accidents.
+
+    Only the folders of episodes that touch the accidents' months are read.
+    """
+    reach = F.array(*(month_of(from_seconds(F.col("start") + step)) for step in (-EPISODE_GAP, EPISODE_GAP)))
+    (days,) = accidents.select(F.explode(reach).alias("month")).agg(F.collect_set(F.unix_date("month"))).first()
+    first, last = F.unix_date("month"), F.unix_date("last_month")
+    episodes = episodes.where(F.exists(F.lit(days).cast("array<int>"), lambda day: day.between(first, last)))
     stretches = accidents.groupBy(*_PLACE, slot("start", WEEK)).agg(
         *named(since=F.min("start") - EPISODE_GAP, until=F.max("start") + EPISODE_GAP)
     )
@@ -99,7 +117,3 @@ def _episodes_near(episodes: DataFrame, accidents: DataFrame) -> DataFrame:
     same_place = [spans[name] == stretches[name] for name in _PLACE]
     overlap = [spans["end"] >= stretches["since"], spans["start"] <= stretches["until"]]
     return spans.join(stretches, same_place + overlap, "left_semi")
-
-
-def _month_of(time: str) -> Column:
-    return F.trunc(F.to_date(time), "month")

@@ -1,11 +1,13 @@
 """Running a stream into tables, exactly once."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from milepost.errors import LakeError
 from milepost.session import default_settings
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.storage import Location
@@ -36,12 +38,16 @@ def start_stream(
 ) -> StreamingQuery:
     """Call ``apply(rows, change_id)`` with the new or updated rows of each micro-batch.
 
-    The checkpoint lies under `root` beside the tables, and the two belong together. After a stop Spark
-    replays the last batch under the same change id, by which a table skips what it already has.
-    The stream polls at the interval `every`, such as "5 minutes"; with None it catches up and ends.
+    The checkpoint lies under `root` beside the tables. After a stop Spark replays the last batch under the same
+    change id, by which a table skips what it already has. With any other checkpoint it would skip new rows, so
+    the stream notes its id and its batches beside the tables, and refuses to start if the two disagree.
+    It polls at the interval `every`, such as "5 minutes"; with None it catches up and ends.
     """
+    checkpoint, notes = root / "_checkpoints" / name, root / "_changes" / "_streams" / name
+    _require_agreement(checkpoint, notes)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        (notes / _stream_id(checkpoint) / str(batch_id)).touch()
         with scratch_scope(root.spark):
             # Written once, the batch can be read many times without touching the state store again,
             # and in the caller's session, where adaptive execution is on.
@@ -50,7 +56,7 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     with default_settings(changes.sparkSession, _STATE_ON_DISK):
-        return writer.start(checkpointLocation=(root / "_checkpoints" / name).path)
+        return writer.start(checkpointLocation=checkpoint.path)
 
 
 def await_streams(*streams: StreamingQuery) -> None:
@@ -61,3 +67,21 @@ def await_streams(*streams: StreamingQuery) -> None:
     finally:
         for stream in streams:
             stream.stop()
+
+
+def _stream_id(checkpoint: Location) -> str:
+    return json.loads((checkpoint / "metadata").read_text())["id"]
+
+
+def _last_batch(log: Location) -> int:
+    return max(map(int, log.children()), default=-1) if log.exists() else -1
+
+
+def _require_agreement(checkpoint: Location, notes: Location) -> None:
+    """The tables must have seen every batch that the checkpoint has finished, and none that it has not planned."""
+    own_id = [_stream_id(checkpoint)] if (checkpoint / "metadata").exists() else []
+    noted_ids = notes.children() if notes.exists() else []
+    last_seen = _last_batch(notes / noted_ids[0]) if noted_ids else -1
+    finished, planned = (_last_batch(checkpoint / log) for log in ("commits", "offsets"))
+    if noted_ids not in ([], own_id) or not finished <= last_seen <= planned:
+        raise LakeError(f"{checkpoint.path} is missing or does not belong to the tables beside it; restore both")

@@ -9,14 +9,15 @@ from milepost.sources.table import Table
 COUNTS = {"n_accidents": BIGINT, "n_severe": BIGINT}
 
 
-def add_counts(table: Table, deltas: DataFrame, change_id: str, partitions: list[str] | None = None) -> None:
+def add_counts(table: Table, deltas: DataFrame, change_id: str) -> list[str]:
     """Add the deltas, which may be negative, to the `COUNTS` of the rows that agree in all other columns.
 
-    A row that is left without accidents goes. If the deltas' `partitions` are given, only those are rewritten.
+    A row that is left without accidents goes. Returns the deltas' partitions; no other is read or rewritten.
     """
-    if table.has_applied(change_id):
-        return
-    stored = table.read() if partitions is None else table.read_partitions(partitions)
-    both = stored.unionByName(deltas.select(*stored.columns))
-    totals = both.groupBy(*stored.drop(*COUNTS).columns).agg(*(F.sum(name).alias(name) for name in COUNTS))
-    table.replace(totals.where(F.col("n_accidents") > 0), partitions, change_id)
+    partitions = table.partitions_of(deltas)
+    if not table.has_applied(change_id):
+        stored = table.read_partitions(partitions)
+        both = stored.unionByName(deltas.select(*stored.columns))
+        totals = both.groupBy(*stored.drop(*COUNTS).columns).agg(*(F.sum(name).alias(name) for name in COUNTS))
+        table.replace(totals.where(F.col("n_accidents") > 0), partitions, change_id)
+    return partitions

@@ -1,10 +1,10 @@
 """Following each accident's current version through the delivery feed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from milepost.functions import ColumnOrName
+from milepost.functions.clock import month_of, week_of
 from milepost.functions.parsing import calendar_date, is_severe
 from milepost.maintenance.versions import VERSION_ORDER, latest_versions
 from milepost.operators.frames import named, union_all
@@ -20,7 +20,7 @@ _CURRENT_COLUMNS = ("severity", "start_time", "end_time", "city", "state", "desc
 
 
 def current_accidents(root: Location) -> Table:
-    """One row per accident id, filed under the week in which its current version came in."""
+    """One row per accident id, filed under the week in which its current version came in, and within that by id."""
     schema = struct_of(
         accident_id=TEXT,
         update_id=BIGINT,
@@ -30,12 +30,13 @@ def current_accidents(root: Location) -> Table:
         first_received_at=WALL_CLOCK,
         week=DATE,
     )
-    return Table(root, "current_accidents", schema, ["week"])
+    return Table(root, "current_accidents", schema, ["week"], cluster_by="accident_id")
 
 
 def daily_state_counts(root: Location) -> Table:
-    """One row per state and day with accidents."""
-    return Table(root, "daily_state_counts", struct_of(state_code=TEXT, start_date=DATE, **COUNTS))
+    """One row per state and day with accidents, filed by month."""
+    schema = struct_of(state_code=TEXT, start_date=DATE, **COUNTS, month=DATE)
+    return Table(root, "daily_state_counts", schema, ["month"])
 
 
 def start_current_accidents(deliveries: DataFrame, root: Location, every: str | None = None) -> StreamingQuery:
@@ -49,14 +50,14 @@ def start_current_accidents(deliveries: DataFrame, root: Location, every: str |
     def upsert(rows: DataFrame, change_id: str) -> None:
         if seen.has_applied(change_id):
             return
-        unseen = materialize(seen.without_stored(rows.withColumn("week", _week_of("received_at")), "update_id"))
+        unseen = materialize(seen.without_stored(rows.withColumn("week", week_of("received_at")), "update_id"))
         fresh = unseen.withColumns({"n_versions": F.lit(1), "first_received_at": F.col("received_at")})
         # The table goes first: if a stop falls between the two, the replay skips it and still finds `unseen`.
         if not table.has_applied(change_id):
-            stored = table.find(fresh.select("accident_id"))
+            stored = materialize(table.find(fresh.select("accident_id")))
             history = {"n_versions": F.sum("n_versions"), "first_received_at": F.min("first_received_at")}
             current = latest_versions(union_all([stored, fresh]), "accident_id", **history)
-            table.merge(current, ["accident_id"], stored, change_id)
+            table.merge(current, stored.select("accident_id"), change_id)
         seen.append(unseen, change_id)
 
     versions = deliveries.select(F.col("id").alias("accident_id"), *VERSION_ORDER, *_CURRENT_COLUMNS)
@@ -73,7 +74,7 @@ def start_daily_state_counts(
     """
     counts = daily_state_counts(root).create_if_missing()
     schema = struct_of(accident_id=TEXT, state_code=TEXT, start_date=DATE, **COUNTS, week=DATE)
-    counted = Table(root, "counted_accidents", schema, ["week"]).create_if_missing()
+    counted = Table(root, "counted_accidents", schema, ["week"], cluster_by="accident_id").create_if_missing()
 
     def recount(rows: DataFrame, change_id: str) -> None:
         if counted.has_applied(change_id):
@@ -81,19 +82,15 @@ def start_daily_state_counts(
         new = in_census_cities(rows.dropna(subset=["start_date"]), census).select(
             "accident_id",
             "start_date",
-            *named(state_code=F.col("state"), week=_week_of("received_at")),
+            *named(state_code=F.col("state"), week=week_of("received_at")),
             *named(n_accidents=F.lit(1), n_severe=F.col("severe").cast("int")),
         )
-        old = counted.find(rows.select("accident_id"))
+        old = materialize(counted.find(rows.select("accident_id")))
         taken_back = old.withColumns({name: -F.col(name) for name in COUNTS})
         # The counts go first: if a stop falls between the two, the replay skips them and still finds `old`.
-        add_counts(counts, union_all([new, taken_back]), change_id)
-        counted.merge(new, ["accident_id"], old, change_id)
+        add_counts(counts, union_all([new, taken_back]).withColumn("month", month_of("start_date")), change_id)
+        counted.merge(new, old.select("accident_id"), change_id)
 
     judged = named(accident_id=F.col("id"), start_date=calendar_date("start_time"), severe=is_severe())
     changes = latest_versions(deliveries.select(*VERSION_ORDER, "city", "state", *judged), "accident_id")
     return start_stream("daily_state_counts", changes, recount, root, every)
-
-
-def _week_of(time: ColumnOrName) -> Column:
-    return F.trunc(F.to_date(time), "week")

@@ -1,13 +1,13 @@
 """Keeping a written lake current, also through repeated and interrupted runs."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from milepost.maintenance.compaction import compact
-from milepost.maintenance.daily_merge import merge_deliveries, merged_snapshot
+from milepost.maintenance.daily_merge import merge_deliveries, merged_snapshot, withdraw_period
 from milepost.maintenance.dimensions import backfill_cities, extend_weather, upsert_cities
 from milepost.maintenance.rebuild import rebuild_lake
 from milepost.plans.build import write_star
@@ -74,7 +74,7 @@ def test_a_daily_run_takes_what_came_before_seven_and_leaves_other_months_and_id
 
 
 def test_a_stopped_run_is_repeated_and_a_straggler_does_not_undo_a_newer_version(built):
-    with stopped_at(Table, "_rewrite"):
+    with stopped_at(Table, "_publish", call=2):
         merge_deliveries(deliveries_of(*DELIVERIES), built, date(2020, 1, 2))
     merge_deliveries(deliveries_of(*DELIVERIES), built, date(2020, 1, 2))
 
@@ -83,6 +83,32 @@ def test_a_stopped_run_is_repeated_and_a_straggler_does_not_undo_a_newer_version
     assert_same_rows(fact_of(built), AFTER_ALL_DELIVERIES)
 
 
+def test_a_withdrawn_period_restores_earlier_versions_keeps_later_ones_and_stays_out(built):
+    deliveries = deliveries_of(
+        delivery(1, "2020-01-01 06:59:59", "moves", start_time="2019-04-05"),
+        delivery(2, "2020-01-01 07:00:00", "moves", start_time="2019-05-05"),
+        delivery(3, "2020-01-01 08:00:00", "leaves", city="Smallville"),
+        delivery(4, "2020-01-01 09:00:00", "only-faulty"),
+        delivery(5, "2020-01-01 10:00:00", "mended", start_time="2019-06-05"),
+        delivery(6, "2020-01-02 07:00:00", "mended", start_time="2019-07-05"),
+    )
+    merge_deliveries(deliveries, built, date(2020, 1, 3))
+    files = data_files(built.accidents.folder)
+    arguments = (accidents_of(*ACCIDENTS), deliveries, built, datetime(2020, 1, 1, 7), datetime(2020, 1, 2, 7))
+
+    with stopped_at(Table, "_publish"):
+        withdraw_period(*arguments)
+    assert values_of(withdraw_period(*arguments), "accident_id") == ["leaves", "moves", "only-faulty"]
+
+    months = dict(built.star().select("accident_id", "month").collect())
+    assert months == {"untouched": 1, "leaves": 3, "moves": 4, "mended": 7} and built.accidents.read().count() == 4
+    assert {name.split("/")[1] for name in files & data_files(built.accidents.folder)} == {"month=1", "month=7"}
+
+    stragglers = [delivery(7, "2020-01-01 12:00:00", "untouched"), delivery(8, "2019-12-31 12:00:00", "leaves")]
+    assert merge_deliveries(deliveries.union(deliveries_of(*stragglers)), built, date(2020, 1, 4)) == 1
+    assert dict(built.star().select("accident_id", "month").collect()) == months | {"leaves": 2}
+
+
 def test_a_rebuild_empties_old_months_and_forgets_the_merged_deliveries(built):
     deliveries = deliveries_of(DELIVERIES[0])
     merge_deliveries(deliveries, built, date(2020, 1, 1))

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql.streaming import StreamingQuery
 
 from milepost import schemas
+from milepost.errors import LakeError
 from milepost.plans.build import write_cities
+from milepost.sources.lake import Lake
 from milepost.sources.source_tables import SourceTables
 from milepost.sources.table import Table
 from milepost.sql_definitions import sql_definition
@@ -16,7 +18,8 @@ from milepost.streaming import cities, outages, versions
 from milepost.streaming.fact import start_fact_append
 from tests.support.awkward_tables import awkward_accidents, awkward_deliveries
 from tests.support.comparison import assert_matches_sql
-from tests.support.rows import write_parquet
+from tests.support.inspection import data_files
+from tests.support.rows import accident, delivery, values_of, write_parquet
 from tests.support.stops import stopped_at
 
 ACCIDENT_FEED = ("raw_accidents", awkward_accidents(), schemas.RAW_ACCIDENTS)
@@ -33,7 +36,7 @@ def inbox(spark, tmp_path, awkward_tables) -> SourceTables:
 
 
 def run_in_batches(inbox: SourceTables, feed: tuple, start: Callable[[], StreamingQuery], changes: int) -> None:
-    """Land the shuffled rows file by file. The second batch stops within the last of its `changes` to tables."""
+    """Land the shuffled rows file by file. The second batch stops after starting so many `changes` to tables."""
     name, rows, schema = feed
     for batch in range(BATCHES):
         write_parquet(Path(inbox.folder, f"{name}.parquet", f"{batch}.parquet"), rows[batch::BATCHES], schema)
@@ -97,3 +100,51 @@ def test_late_deliveries_shorten_split_and_cancel_outages(inbox, folder, awkward
 
     run_in_batches(inbox, DELIVERY_FEED, start, changes=2)
     assert_holds(outages.provider_outages(folder), "stream_provider_outages", awkward_tables)
+
+
+def land(inbox: SourceTables, feed: tuple, file: str, rows: list[dict]) -> None:
+    name, _, schema = feed
+    write_parquet(Path(inbox.folder, f"{name}.parquet", f"{file}.parquet"), rows, schema)
+
+
+def test_tables_and_a_checkpoint_that_do_not_belong_together_stop_the_stream(inbox, lake, folder):
+    write_cities(inbox.census, lake)
+    for name in ("first", "second"):
+        shutil.copytree(lake.root.path, (folder / f"before {name}").path)
+        land(inbox, ACCIDENT_FEED, name, [accident(name)])
+        start_fact_append(inbox.accident_stream, lake).awaitTermination()
+
+    for case, left_out in {"lost": "_checkpoints", "older": "_checkpoints", "unnoted": "_changes"}.items():
+        shutil.copytree(lake.root.path, (folder / case).path, ignore=shutil.ignore_patterns(left_out))
+        if case == "older":
+            shutil.copytree((folder / "before second/_checkpoints").path, (folder / "older/_checkpoints").path)
+        with pytest.raises(LakeError, match="does not belong"):
+            start_fact_append(inbox.accident_stream, Lake(folder / case))
+
+
+def test_a_small_batch_leaves_most_stored_files_alone(inbox, folder, many_tasks):
+    table = versions.current_accidents(folder)
+    land(inbox, DELIVERY_FEED, "history", [delivery(no, "2020-01-07 10:00", f"A-{no}") for no in range(800)])
+    versions.start_current_accidents(inbox.delivery_stream, folder).awaitTermination()
+    before = data_files(table.folder)
+
+    land(inbox, DELIVERY_FEED, "correction", [delivery(900, "2020-01-08 10:00", "A-7", severity="4")])
+    versions.start_current_accidents(inbox.delivery_stream, folder).awaitTermination()
+
+    assert len(before) > 4 and len(before - data_files(table.folder)) == 1
+    assert values_of(table.read(), "severity") == ["2"] * 799 + ["4"]
+
+
+def test_a_batch_reads_only_the_episodes_of_its_own_months(inbox, folder):
+    table = cities.city_episodes(folder)
+    starts = ["2018-05-01 10:00:00", "2019-01-31 23:40:00", "2019-02-01 00:30:00"]
+    land(inbox, ACCIDENT_FEED, "history", [accident(start, start_time=start) for start in starts])
+    cities.start_city_episodes(inbox.accident_stream, folder).awaitTermination()
+    # The file of 2018 is corrupted on purpose: opening it would stop the stream.
+    (distant,) = Path(table.folder.path).glob("month=2018*/*/*.parquet")
+    distant.write_bytes(b"not parquet")
+
+    land(inbox, ACCIDENT_FEED, "late", [accident("late", start_time="2019-02-01 01:30:00")])
+    cities.start_city_episodes(inbox.accident_stream, folder).awaitTermination()
+
+    assert values_of(table.read().where("year(month) = 2019"), "n_accidents") == [3]

@@ -11,7 +11,7 @@ from milepost.sources.storage import Location
 from milepost.sources.table import Table
 from tests.support.comparison import assert_same_rows
 from tests.support.inspection import data_files, plan_of
-from tests.support.rows import frame
+from tests.support.rows import frame, values_of
 from tests.support.stops import stopped_at
 
 SCHEMA = struct_of(key=TEXT, month=INT)
@@ -28,7 +28,7 @@ def table(folder: Location) -> Table:
 
 
 def move_b_and_remove_d(table: Table) -> None:
-    table.merge(frame([("b", 2)], SCHEMA), ["key"], frame([("b", 1), ("d", None)], SCHEMA), change_id="once")
+    table.merge(frame([("b", 2)], SCHEMA), frame([("b", 1), ("d", None)], SCHEMA), change_id="once")
 
 
 def assert_any_reader_finds(table: Table, rows: list[tuple]) -> None:
@@ -41,13 +41,13 @@ def test_a_folder_that_was_not_written_to_the_end_is_not_a_table(table):
         table.read()
 
 
-def test_a_merge_rewrites_only_the_partitions_that_rows_enter_or_leave(table):
+def test_a_merge_rewrites_only_the_partitions_that_rows_leave(table):
     before = data_files(table.folder)
 
     move_b_and_remove_d(table)
 
     assert_any_reader_finds(table, MERGED)
-    assert [name.partition("/")[0] for name in before & data_files(table.folder)] == ["month=3"]
+    assert {name.partition("/")[0] for name in before & data_files(table.folder)} == {"month=2", "month=3"}
 
 
 @pytest.mark.parametrize(
@@ -68,24 +68,62 @@ def test_an_append_happens_once_wherever_it_stops(table, stop, visible):
     assert_any_reader_finds(table, STORED + ADDED)
 
 
-def test_a_merge_survives_a_stop_that_has_already_cost_a_partition_its_files(table):
-    with stopped_at(Table, "_rewrite"):
-        move_b_and_remove_d(table)
-    for file in Path(table.folder.path, "month=1").iterdir():
-        file.unlink()
+def test_a_merge_publishes_the_very_files_that_it_staged_and_spares_those_without_a_retired_row(table, folder):
+    first_files = data_files(table.folder)
+    table.append(frame(ADDED, SCHEMA))
+    spared = {name for name in data_files(table.folder) if name not in first_files or name.startswith("month=3")}
+
+    with stopped_at(Table, "_publish"):
+        table.merge(frame([("b", 2)], SCHEMA), frame([("b",), ("c",), ("d",)], "key string"))
+    (staging,) = Path(folder.path).glob("_changes/things/staged-*/rows")
+    staged = data_files(Location(folder.spark, str(staging)))
+    table.recover()
+
+    assert data_files(table.folder) == spared | staged
+    assert_any_reader_finds(table, [("a", 1), ("b", 2), ("e", 3), *ADDED])
+    archived = {name.partition("/")[2] for name in data_files(folder / "_changes/things/superseded")}
+    assert archived == first_files - spared
+
+
+def replace_all(table: Table) -> None:
+    table.replace(frame(MERGED, SCHEMA), change_id="once")
+
+
+@pytest.mark.parametrize("change", [move_b_and_remove_d, replace_all])
+@pytest.mark.parametrize(
+    "stop",
+    [(Location, "move_to", 3), (Location, "move_content_into"), (Table, "_close")],
+    ids=["while_old_files_leave", "before_new_files_come", "before_it_is_closed"],
+)
+def test_a_rewrite_happens_once_wherever_it_stops(table, change, stop):
+    with stopped_at(*stop):
+        change(table)
     assert_same_rows(table.read().collect(), MERGED)
 
-    move_b_and_remove_d(table)
+    change(table)
     assert_any_reader_finds(table, MERGED)
 
 
+def test_a_few_keys_are_found_without_reading_the_files_of_other_ranges(spark, folder, many_tasks):
+    table = Table(folder, "clustered", SCHEMA, ["month"], cluster_by="key")
+    table.overwrite(frame([(f"k{number:04}", 1) for number in range(4000)], SCHEMA))
+    files = sorted(Path(table.folder.path).glob("*/*.parquet"))
+    # All files but the first are corrupted on purpose, except for their footers.
+    for file in files[1:]:
+        file.write_bytes(b"PAR1" + b"\xff" * 200 + file.read_bytes()[204:])
+        file.with_name(f".{file.name}.crc").unlink()
+
+    assert len(files) > 4
+    assert values_of(table.find(frame([("k0007",), ("k0009",)], "key string")), "key") == ["k0007", "k0009"]
+
+
 def test_a_table_can_be_replaced_by_rows_read_from_itself(table):
     table.replace(table.read().where("month = 1"))
     assert_any_reader_finds(table, STORED[:2])
 
 
 def test_a_rebuild_discards_an_interrupted_change(table):
-    with stopped_at(Table, "_rewrite"):
+    with stopped_at(Table, "_publish"):
         move_b_and_remove_d(table)
 
     table.overwrite(frame(ADDED, SCHEMA))
