@@ -9,13 +9,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from milepost import schemas
 from milepost.catalog import named_queries
 from milepost.errors import LakeError, MissingInputError
 from milepost.maintenance.compaction import compact
-from milepost.maintenance.daily_merge import merge_deliveries, merged_deliveries, merged_snapshot
+from milepost.maintenance.daily_merge import merge_deliveries, merged_snapshot, withdraw_period
 from milepost.maintenance.dimensions import backfill_cities, upsert_cities
+from milepost.maintenance.ledger import merged_deliveries
 from milepost.models.predictors import PREDICTORS
 from milepost.plans import build, landing
 from milepost.plans.export import export_for_warehouse
@@ -28,6 +30,7 @@ from milepost.session import build_session
 from milepost.sources import raw_files, raw_text
 from milepost.sources.file_streams import stream_parquet
 from milepost.sources.lake import Lake
+from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location
 from milepost.streaming import cities, outages, versions
 from milepost.streaming.fact import start_fact_append
@@ -43,6 +46,7 @@ SHOWN_ROWS = 50
 _PATHS = {
     "--accidents": "the accident CSV file, or a pattern that matches several",
     "--census": "the census JSON file, or a pattern that matches several",
+    "--source": "a file, or a folder of files",
     "--deliveries": "the folder of Parquet files with the providers' deliveries",
     "--raw": "the raw lake, with accidents/*.csv and demographics/*.json",
     "--lake": "the analytics lake",
@@ -52,18 +56,21 @@ _PATHS = {
     "--out": "the folder to write to",
 }
 
+_MOMENT = {"type": datetime.datetime.fromisoformat, "required": True, "metavar": "YYYY-MM-DDTHH:MM"}
+
 _ARGUMENTS = {
     **{flag: {"required": True, "metavar": "PATH", "help": meaning} for flag, meaning in _PATHS.items()},
     "--chunksize": {"type": int, "default": landing.CHUNK_ROWS, "help": "rows per chunk (default: %(default)s)"},
-    "--single-lines": {"action": "store_true", "help": "no value has a line break, so large files can be split"},
     "--pretty-printed": {"action": "store_true", "help": "a census file is one JSON value on many lines"},
     "--typed": {"action": "store_true", "help": "also write typed_accidents"},
     "--run-id": {"help": "a name for this run; repeating it resumes after a stop"},
     "--tolerant": {"action": "store_true", "help": "quarantine unreadable input instead of failing"},
     "--min-count": {"type": int, "default": 1, "help": "the least number of rows (default: %(default)s)"},
-    "--prefix": {"default": "", "help": "the text that the files' paths start with"},
+    "--prefix": {"default": "", "help": "the text that the files' paths in the raw lake start with"},
     "--expected": {"type": int, "required": True, "help": "the number of files"},
     "--run-date": {"type": datetime.date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
+    "--since": {**_MOMENT, "help": "the start of the period, in UTC"},
+    "--until": {**_MOMENT, "help": "the first moment after it"},
     "--merged-from": {"metavar": "PATH", "help": "the folder of deliveries, if any were merged since the last build"},
     "--every": {"metavar": "INTERVAL", "help": 'keep polling, e.g. "5 minutes"; without it, catch up and end'},
     "--save": {"metavar": "PATH", "help": "write the whole result to this new Parquet folder"},
@@ -121,19 +128,29 @@ def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("split", "--accidents", "--out", "--chunksize", "--single-lines")
+@_command("split", "--accidents", "--out", "--chunksize")
 def _split(args: Namespace) -> None:
-    """Cut the accident source into CSV chunks."""
-    count = landing.split_into_chunks(_source_accidents(args), args.out, args.chunksize)
-    log.info("Wrote %d chunks to %s", count, args.out.path)
+    """Cut the accident source into CSV chunks, in file order."""
+    accidents = landing.chunks_in_file_order(args.accidents, args.chunksize)
+    landing.write_chunks(accidents, args.out)
+    log.info("Wrote %d chunks to %s", accidents.count, args.out.path)
 
 
-@_command("land", "--accidents", "--census", "--raw", "--chunksize", "--single-lines", "--pretty-printed")
+@_command("land", "--accidents", "--census", "--raw", "--chunksize", "--pretty-printed")
 def _land(args: Namespace) -> None:
     """Land both sources in the raw lake and check its file counts."""
-    census = raw_files.read_census_json(args.census, args.pretty_printed)
-    count = landing.land_raw_lake(_source_accidents(args), census, args.raw, args.chunksize)
-    _show(landing.landing_report(args.raw, count))
+    census = raw_text.read_census_text(args.census, args.pretty_printed)
+    accidents = landing.chunks_in_file_order(args.accidents, args.chunksize)
+    landing.land_raw_lake(accidents, census, args.raw)
+    log.info("Landed %d chunks and the census in %s", accidents.count, args.raw.path)
+
+
+@_command("land-files", "--source", "--prefix", "--raw", "--save")
+def _land_files(args: Namespace) -> None:
+    """Store files byte for byte under a prefix of the raw lake, and list their sizes and digests."""
+    if not args.prefix.strip("/"):
+        raise MissingInputError("Name the dataset's folder with --prefix, such as accidents")
+    _show_or_save(landing.land_unchanged(args.source, args.raw, args.prefix.strip("/")), args.save)
 
 
 @_command("cities", "--raw", "--lake")
@@ -182,12 +199,20 @@ def _check_files(args: Namespace) -> None:
     log.info("Prefix %s has %d files", args.prefix, gates.require_file_count(args.raw, args.prefix, args.expected))
 
 
-@_command("audit-raw", "--raw")
+@_command("audit-raw", "--raw", "--save")
 def _audit_raw(args: Namespace) -> None:
     """List the raw lake's files with an unusual header, and its missing, overlapping or incomplete chunks."""
     records = raw_text.read_csv_records(args.raw)
-    _show(chunks.header_report(records).where("status <> 'standard'"))
-    _show(chunks.coverage_report(records).where("NOT ok"))
+    # Both reports need the headers, but of the other records only that they are there.
+    records = materialize(records.withColumn("record_text", F.when(F.col("record_no") == 0, F.col("record_text"))))
+    findings = {
+        "headers": chunks.header_report(records).where("status <> 'standard'"),
+        "chunks": chunks.coverage_report(records).where("NOT ok"),
+    }
+    for name, rows in findings.items():
+        rows = materialize(rows)
+        print(f"Faulty {name}: {rows.count()}")
+        _show_or_save(rows, args.save and f"{args.save}/{name}")
 
 
 @_command("audit-lake", "--lake")
@@ -209,6 +234,14 @@ def _merge(args: Namespace) -> None:
     log.info("Merged %d deliveries", merge_deliveries(_deliveries(args.deliveries), Lake(args.lake), args.run_date))
 
 
+@_command("withdraw", "--deliveries", "--raw", "--lake", "--since", "--until")
+def _withdraw(args: Namespace) -> None:
+    """Take the deliveries of a period back out of the fact, restoring the versions before them."""
+    sources = _raw_accidents(args), _deliveries(args.deliveries)
+    affected = withdraw_period(*sources, Lake(args.lake), args.since, args.until)
+    log.info("%d accidents have lost their latest version", affected.count())
+
+
 @_command("refresh-cities", "--census", "--raw", "--lake", "--merged-from", "--pretty-printed")
 def _refresh_cities(args: Namespace) -> None:
     """Merge a census release into the cities, and recover the new cities' accidents from the raw lake."""
@@ -256,13 +289,13 @@ def _watch_deliveries(args: Namespace) -> None:
     )
 
 
-@_command("train", "predictor", "--accidents", "--model", "--single-lines")
+@_command("train", "predictor", "--accidents", "--model")
 def _train(args: Namespace) -> None:
     """Train a predictor of severity or duration on past accidents, and save it."""
     PREDICTORS[args.predictor].train(_source_accidents(args), args.model)
 
 
-@_command("score", "predictor", "--accidents", "--model", "--single-lines", "--save")
+@_command("score", "predictor", "--accidents", "--model", "--save")
 def _score(args: Namespace) -> None:
     """Score accidents with a saved predictor."""
     model = PipelineModel.load(args.model.require().path)
@@ -290,7 +323,8 @@ def _queries(args: Namespace) -> None:
 
 
 def _source_accidents(args: Namespace) -> DataFrame:
-    return raw_files.read_accident_csv(args.accidents, line_breaks=not args.single_lines)
+    accidents, _ = raw_text.read_accident_source(args.accidents)
+    return accidents
 
 
 def _raw_accidents(args: Namespace) -> DataFrame:
@@ -306,7 +340,7 @@ def _deliveries(folder: Location) -> DataFrame:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=60)
+    rows.show(SHOWN_ROWS, truncate=False)
 
 
 def _show_or_save(rows: DataFrame, path: str | None) -> None:

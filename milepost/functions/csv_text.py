@@ -14,25 +14,29 @@ _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?>{_QUOTED_FIELD}|[^",]*+)'
 
 
-def split_records(file_text: ColumnOrName) -> Column:
-    """The records of a whole file, without their line ends.
+def is_well_quoted(record: Column) -> Column:
+    """Whether a record keeps the quoting rules."""
+    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
-    A record may span lines only if it is well quoted. Otherwise it ends with its line, so a stray quote
-    does not swallow the sound records after it.
-    """
-    field = rf'(?>{_QUOTED_FIELD}|[^",\r\n]*+)'
-    return F.regexp_extract_all(file_text, F.lit(rf"(?!\z)({field}(?:,{field})*+|[^\r\n]*+)(?:\r\n?|\n|\z)"), 1)
+
+def ends_in_open_quote(line: Column) -> Column:
+    """Whether a line is the sound beginning of a record and stops inside a quoted field."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"(?:[^"]++|"")*+\z')
 
 
 def split_fields(record: ColumnOrName) -> Column:
     """The record's fields, still in their quotes; null if the record breaks the quoting rules."""
     record = as_column(record)
-    well_quoted = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
     quoted_split = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_FIELD}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(well_quoted, quoted_split)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(is_well_quoted(record), quoted_split)
 
 
 def unquote(field: Column) -> Column:
     """The text that one field from `split_fields` stands for."""
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def field_value(field: Column) -> Column:
+    """`unquote`, but null for an empty field, quoted or not."""
+    return F.when(~field.isin("", '""'), unquote(field))

@@ -1,58 +1,101 @@
 """Landing the sources in the raw lake, the untouched record from which the star schema can always be rebuilt."""
 
+import json
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from milepost.errors import QualityError
 from milepost.operators.frames import named, union_all
 from milepost.operators.numbering import with_position
 from milepost.quality.gates import require_file_count
 from milepost.sources import raw_files
-from milepost.sources.raw_text import landed_name
+from milepost.sources.file_copies import copy_files
+from milepost.sources.raw_text import landed_name, read_accident_source
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.storage import Location
 
 CHUNK_ROWS = 10_000
+# Up to so many chunks, every task is given the first key of each. Beyond, the whole rows are sorted and numbered.
+MAX_LISTED_CHUNKS = 100_000
 
 
-def split_into_chunks(
-    accidents: DataFrame, folder: Location, chunk_rows: int = CHUNK_ROWS, keep_other_chunks: bool = True
-) -> int:
-    """Write the rows in id order (A-9 before A-10) as CSV chunks of `chunk_rows`; return the number of chunks.
+@dataclass(frozen=True)
+class Chunks:
+    """Accidents dealt into `count` chunks of `size` rows: each row has its ``_chunk_no`` and a ``_position`` in it."""
+
+    rows: DataFrame
+    size: int
+    count: int
+
+
+def chunks_in_file_order(files: Location, size: int = CHUNK_ROWS) -> Chunks:
+    """The records of a CSV file, or of several in the order of their names, as they stand there."""
+    _require_positive(size)
+    rows, n_rows = read_accident_source(files)
+    return Chunks(rows.withColumn("_chunk_no", F.floor(F.col("_position") / size)), size, math.ceil(n_rows / size))
+
+
+def chunks_in_id_order(accidents: DataFrame, size: int = CHUNK_ROWS) -> Chunks:
+    """The rows of a table, which has no order of its own, by id: A-9 before A-10. Only the ids are sorted for this."""
+    _require_positive(size)
+    # Copies are interchangeable, so any tie-break will do; it lets a chunk end inside a heap of copies.
+    key = F.struct(*named(length=F.length("id"), id=F.col("id"), copy=F.monotonically_increasing_id()))
+    rows, order = accidents.withColumn("_position", key), [f"_position.{name}" for name in ("length", "id", "copy")]
+    with scratch_scope(accidents.sparkSession):
+        numbered = with_position(rows.select("_position"), order, "_row_no")
+        firsts = numbered.where(F.col("_row_no") % size == 0).sort("_row_no").take(MAX_LISTED_CHUNKS + 1)
+    if len(firsts) > MAX_LISTED_CHUNKS:
+        numbered = with_position(rows, order, "_chunk_no").withColumn("_chunk_no", F.floor(F.col("_chunk_no") / size))
+        return Chunks(numbered, size, math.ceil(numbered.count() / size))
+    listed = F.parse_json(F.lit(json.dumps([row["_position"].asDict() for row in firsts])))
+    bounds = listed.cast(ArrayType(numbered.schema["_position"].dataType))
+    chunk_no = _last_at_most(bounds, len(firsts), F.col("_position"))
+    return Chunks(rows.withColumn("_chunk_no", chunk_no), size, len(firsts))
+
+
+def write_chunks(chunks: Chunks, folder: Location, keep_other_chunks: bool = True) -> None:
+    """Write each chunk as one CSV file with a header, which shuffles the rows once.
 
     Spark names its own files, so each chunk is the one file in a folder such as
     ``chunk=accidents_0_to_10000.csv``, which ``accidents/*.csv`` matches. Chunks of the same name are
     replaced; without `keep_other_chunks`, everything in the folder is.
     """
-    if chunk_rows < 1:
-        raise ValueError(f"A chunk needs at least one row, not {chunk_rows}")
-    first_row = F.col("_position") - F.col("_position") % chunk_rows
-    name = F.concat(F.lit("accidents_"), first_row, F.lit("_to_"), first_row + chunk_rows, F.lit(".csv"))
-    # Copies are interchangeable, so any tie-break will do; it lets a range end inside a heap of copies.
-    rows = accidents.withColumn("_copy", F.monotonically_increasing_id())
-    with scratch_scope(folder.spark):
-        numbered = with_position(rows, [F.length("id"), "id", "_copy"], "_position")
-        chunks = numbered.withColumn("chunk", name).repartition("chunk").sortWithinPartitions("chunk", "_position")
-        writer = raw_files.accident_csv_writer(chunks.drop("_copy", "_position")).partitionBy("chunk")
-        mode = "dynamic" if keep_other_chunks else "static"
-        writer.save(folder.path, maxRecordsPerFile=0, partitionOverwriteMode=mode)
-        return math.ceil(numbered.count() / chunk_rows)
-
-
-def land_raw_lake(accidents: DataFrame, census: DataFrame, raw_lake: Location, chunk_rows: int = CHUNK_ROWS) -> int:
-    """Replace both datasets in the raw lake and check their file counts; return the number of chunks.
-
-    Both sources are read to the end before anything is replaced, so an unreadable one leaves the lake as it
+    first_row = F.col("_chunk_no").cast("bigint") * chunks.size
+    name = F.concat(F.lit("accidents_"), first_row, F.lit("_to_"), first_row + chunks.size, F.lit(".csv"))
+    rows = chunks.rows.withColumn("chunk", name).repartition("chunk").sortWithinPartitions("chunk", "_position")
+    writer = raw_files.accident_csv_writer(rows.drop("_chunk_no", "_position")).partitionBy("chunk")
+    writer.save(folder.path, maxRecordsPerFile=0, partitionOverwriteMode="dynamic" if keep_other_chunks else "static")
+
+
+def land_raw_lake(accidents: Chunks, census_lines: DataFrame, raw_lake: Location) -> None:
+    """Replace both datasets in the raw lake and check their file counts. The census lines are stored as they are.
+
+    Both sources have been read to the end before anything is replaced, so an unreadable one leaves the lake as it
     was. The census has a few records per large city, whatever the number of accidents, and is one file.
     """
     with scratch_scope(raw_lake.spark):
-        census = materialize(census)
-        chunks = split_into_chunks(accidents, raw_lake / "accidents", chunk_rows, keep_other_chunks=False)
-        raw_files.write_census_json(census.coalesce(1), raw_lake / "demographics")
-    require_file_count(raw_lake, "accidents/", chunks)
+        lines, census = materialize(census_lines), raw_lake / "demographics"
+        if broken := lines.where(F.col("value").rlike(r"\S") & F.get_json_object("value", "$").isNull()).count():
+            raise QualityError(f"{broken} lines of the census are not JSON")
+        write_chunks(accidents, raw_lake / "accidents", keep_other_chunks=False)
+        lines.coalesce(1).write.mode("overwrite").option("maxRecordsPerFile", 0).text(census.path)
+    require_file_count(raw_lake, "accidents/", accidents.count)
     require_file_count(raw_lake, "demographics/", 1)
-    return chunks
+    (census / census.children()[0]).move_to(census / "census.json")
+
+
+def land_unchanged(source: Location, raw_lake: Location, dataset: str) -> DataFrame:
+    """Store a file, or a folder's files, byte for byte in the dataset's folder, whether or not a build can read them.
+
+    Files of the same name are replaced and others stay. Returns each stored file's name, size and SHA-256.
+    """
+    copies = copy_files(source, raw_lake / dataset)
+    landed = named(file_name=F.concat(F.lit(f"{dataset}/"), "name"), dataset=F.lit(dataset))
+    return copies.select(*landed, "n_bytes", "sha256")
 
 
 def chunk_summary(raw_lake: Location) -> DataFrame:
@@ -89,6 +132,21 @@ def landing_report(raw_lake: Location, expected_chunks: int) -> DataFrame:
     return union_all([report("accidents", accidents, expected_chunks), report("demographics", census, 1)])
 
 
+def _require_positive(size: int) -> None:
+    if size < 1:
+        raise ValueError(f"A chunk needs at least one row, not {size}")
+
+
+def _last_at_most(bounds: Column, n_bounds: int, key: Column) -> Column:
+    """By binary search, the index of the last of the sorted bounds that does not exceed the key."""
+
+    def advance(index: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, index + step) <= key, index + step).otherwise(index)
+
+    steps = [1 << power for power in range(n_bounds.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+
 def _landed_accidents(raw_lake: Location) -> DataFrame:
     files = raw_lake / raw_files.ACCIDENT_FILES
     if not files.has_matches():

@@ -19,14 +19,16 @@ from milepost.sources.source_tables import SourceTables
 def split_accidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cut the accident source into CSV chunks of 10,000 rows and describe each chunk as read back."""
     raw_lake = scratch_folder(spark, "raw")
-    landing.split_into_chunks(SourceTables(spark, tables_dir).accidents, raw_lake / "accidents")
+    landing.write_chunks(landing.chunks_in_id_order(SourceTables(spark, tables_dir).accidents), raw_lake / "accidents")
     return landing.chunk_summary(raw_lake)
 
 
 def load_raw_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land both sources in their original formats and report each folder's files and records."""
     source, raw_lake = SourceTables(spark, tables_dir), scratch_folder(spark, "raw")
-    return landing.landing_report(raw_lake, landing.land_raw_lake(source.accidents, source.census, raw_lake))
+    chunks = landing.chunks_in_id_order(source.accidents)
+    landing.land_raw_lake(chunks, raw_files.as_json_lines(source.census), raw_lake)
+    return landing.landing_report(raw_lake, chunks.count)
 
 
 def build_cities(spark: SparkSession, tables_dir: str) -> DataFrame:

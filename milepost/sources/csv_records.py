@@ -3,10 +3,10 @@
 The input has one row per record: ``file_name``, ``record_no`` (0 is the header) and ``record_text``.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_text import split_fields, unquote
+from milepost.functions.csv_text import field_value, split_fields, unquote
 from milepost.operators.frames import named, with_computed
 from milepost.schemas import REQUIRED_COLUMNS, REQUIRED_HEADERS
 from milepost.sources.lookups import broadcast_if_small
@@ -40,7 +40,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.col("width"), "too_many_fields")
     )
     judged = with_computed(data, fields=split_fields("record_text")).withColumn("reason", reason)
-    values = F.when(F.isnull("reason"), F.transform("positions", lambda at: _value(F.get("fields", at))))
+    values = F.when(F.isnull("reason"), F.transform("positions", lambda at: field_value(F.get("fields", at))))
     return judged.withColumn("values", values).select(
         "file_name",
         "record_no",
@@ -65,7 +65,3 @@ def _layouts(records: DataFrame) -> DataFrame:
     positions = F.transform(F.lit(REQUIRED_HEADERS), lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = headers(records).where("usable").select("file_name", *named(width=F.size("names"), positions=positions))
     return broadcast_if_small(materialize(layouts))
-
-
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))

@@ -3,28 +3,74 @@
 The input has one row per line: ``file_name``, ``line_no`` and ``line_text``.
 """
 
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+from milepost.schemas import BIGINT, CENSUS_FIELDS, TEXT, struct_of
+from milepost.sources.json_values import json_records, member, paths_and_types
+from milepost.sources.scratch import materialize
 
-from milepost.functions.json_text import json_objects, member
-from milepost.operators.frames import with_computed
-from milepost.schemas import CENSUS_FIELDS, TEXT
+_RECORDS = ArrayType(struct_of(recordid=TEXT, fields=CENSUS_FIELDS))
+_TALLIES = struct_of(path=TEXT, json_type=TEXT, n_values=BIGINT, n_records=BIGINT)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """The lines of ``demographics/*.json`` that are not blank, with their ``records``, or null if malformed."""
-    in_census_folder = F.col("file_name").rlike(r"\Ademographics/[^/]*\.json\z")
-    filled = lines.where(in_census_folder & F.col("line_text").rlike(r"\S"))
-    return with_computed(filled, records=json_objects("line_text"))
+    kinds, arrow_type = {field.name: field.dataType.simpleString() for field in CENSUS_FIELDS}, to_arrow_type(_RECORDS)
+
+    def typed(record: dict) -> tuple:
+        fields = tuple(member(record.get("fields"), name, kind) for name, kind in kinds.items())
+        return member(record, "recordid", "string"), fields
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = map(json_records, batch["line_text"].cast(pa.binary()).to_pylist())
+            yield batch.append_column("records", pa.array([own and list(map(typed, own)) for own in found], arrow_type))
+
+    return _census_lines(lines).mapInArrow(parse, StructType([*lines.schema, StructField("records", _RECORDS)]))
 
 
 def sound_census(parsed: DataFrame) -> DataFrame:
     """``recordid`` and the typed ``fields`` of every record; a line holds one record or an array of them."""
-    records = parsed.select(F.explode("records").alias("record"))
-    fields = (member("record", f"$.fields.{field.name}", field.dataType).alias(field.name) for field in CENSUS_FIELDS)
-    return records.select(member("record", "$.recordid", TEXT).alias("recordid"), F.struct(*fields).alias("fields"))
+    return parsed.select(F.inline("records"))
 
 
 def malformed_lines(parsed: DataFrame) -> DataFrame:
     """The lines that `sound_census` gets nothing from because they cannot be read."""
     return parsed.where(F.isnull("records")).drop("records")
+
+
+def observed_schema(lines: DataFrame) -> DataFrame:
+    """Every ``path`` and ``json_type`` that the records hold at any depth, whether the build reads it or not.
+
+    ``n_values`` counts the values, ``n_records`` the records with any, and ``record_share`` is their share of all.
+    """
+    arrow_type = pa.struct(to_arrow_schema(_TALLIES))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n_values, n_records = Counter(), Counter()
+            for line in batch["line_text"].cast(pa.binary()).to_pylist():
+                for record in json_records(line) or []:
+                    # The record itself is counted under a null path.
+                    found = [(None, None), *paths_and_types(record)]
+                    n_values.update(found)
+                    n_records.update(set(found))
+            rows = [(*key, n, n_records[key]) for key, n in n_values.items()]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, arrow_type))
+
+    tallies = _census_lines(lines).select("line_text").mapInArrow(tally, _TALLIES).groupBy("path", "json_type")
+    totals = materialize(tallies.agg(*(F.sum(name).alias(name) for name in ("n_values", "n_records"))))
+    all_records = totals.where(F.isnull("path")).select("n_records").scalar()
+    return totals.where(F.isnotnull("path")).withColumn("record_share", F.col("n_records") / all_records)
+
+
+def _census_lines(lines: DataFrame) -> DataFrame:
+    in_census_folder = F.col("file_name").rlike(r"\Ademographics/[^/]*\.json\z")
+    return lines.where(in_census_folder & F.col("line_text").rlike(r"\S"))

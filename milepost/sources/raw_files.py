@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from milepost import schemas
 from milepost.errors import MissingInputError
@@ -16,6 +16,16 @@ MAX_ROWS_PER_CSV = 20_000
 
 # RFC 4180: a quote inside quotes is doubled, and a backslash is an ordinary character.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Left to find the line end by itself, the parser would turn a CRLF inside quotes into an LF.
+_STRICT_CSV = _CSV_DIALECT | {
+    "multiLine": True,
+    "lineSep": "\n",
+    "mode": "FAILFAST",
+    "columnPruning": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
+_NAMES_IN_A_HEADER = 3
+_JSON_DIALECT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def read_matching(files: Location, file_format: str, **options: object) -> DataFrame:
@@ -25,25 +35,30 @@ def read_matching(files: Location, file_format: str, **options: object) -> DataF
         return files.spark.read.load(files.require().path, file_format, **options)
 
 
-def read_accident_csv(files: Location, line_breaks: bool = True) -> DataFrame:
-    """Read the matching CSV files by header, every column as text; empty fields are null.
+def read_accident_csv(files: Location) -> DataFrame:
+    """Read the matching chunk files by header, a file per task, every column as verbatim text; empty fields are null.
 
-    Standard columns get their names from `ACCIDENT_HEADERS`, and any others keep theirs. The read fails if
-    a required column is missing or if the files' headers disagree about a column that is used.
-    Allowing `line_breaks` inside values makes a file the unit of parallelism, which suits chunk files.
-    Switch it off to spread a single huge file without such values over the cluster.
+    Each file may end its records with LF or CRLF. The read fails if a required column is missing, if the files'
+    headers disagree, or if a record is badly quoted or has too few or too many fields. For a single huge file, use
+    `raw_text.read_accident_source`.
     """
-    rows = read_matching(files, "csv", **_CSV_DIALECT, multiLine=line_breaks, enforceSchema=False)
+    header = [name.removesuffix("\r") for name in read_matching(files, "csv", **_STRICT_CSV).columns]
+    records = read_matching(files, "csv", schema=_text_columns(header), **_STRICT_CSV | {"header": False})
+    return _without_headers(with_standard_names(records, files), header)
+
+
+def with_standard_names(rows: DataFrame, files: Location) -> DataFrame:
+    """Rename the columns of `ACCIDENT_HEADERS`, keep any others, and fail if the files lack a required one."""
     if missing := [header for header in schemas.REQUIRED_HEADERS if header not in rows.columns]:
         raise MissingInputError(f"{files.path} lacks the required columns {', '.join(missing)}")
     return rows.withColumnsRenamed({header: name for name, header in schemas.ACCIDENT_HEADERS.items()})
 
 
 def stream_accident_csv(files: Location) -> DataFrame:
-    """The matching CSV files as a stream that picks up new ones. A header that is not the standard one stops it."""
-    schema = schemas.struct_of(**dict.fromkeys(schemas.ACCIDENT_HEADERS.values(), schemas.TEXT))
-    reader = file_stream(files.spark, schema).options(**_CSV_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(files.path).toDF(*schemas.ACCIDENT_HEADERS)
+    """The matching CSV files as a stream that picks up new ones. An unusual header or a damaged record stops it."""
+    header = list(schemas.ACCIDENT_HEADERS.values())
+    reader = file_stream(files.spark, _text_columns(header)).options(**_STRICT_CSV | {"header": False})
+    return _without_headers(reader.csv(files.path).toDF(*schemas.ACCIDENT_HEADERS), header)
 
 
 def accident_csv_writer(accidents: DataFrame) -> DataFrameWriter:
@@ -77,18 +92,60 @@ def read_census_json(files: Location, pretty_printed: bool = False) -> DataFrame
 
 def write_census_json(census: DataFrame, folder: Location) -> None:
     """Replace the folder with the records as JSON lines, keeping their nesting and their nulls."""
-    options = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    census.write.options(**options, maxRecordsPerFile=0).json(folder.path, mode="overwrite")
+    census.write.options(**_JSON_DIALECT, maxRecordsPerFile=0).json(folder.path, mode="overwrite")
+
+
+def as_json_lines(census: DataFrame) -> DataFrame:
+    """Each record as the ``value`` of one JSON line, with all its columns, its nesting and its nulls."""
+    return census.select(F.to_json(F.struct("*"), _JSON_DIALECT).alias("value"))
 
 
 def count_data_files(files: Location) -> int:
     """The number of files at or below a path or glob pattern, not counting markers and checksums.
 
-    Spark lists large trees in parallel, and no file is opened.
+    Spark lists large trees in parallel. No file is opened, and only the length of Spark's list is fetched.
     """
     if not files.has_matches():
         return 0
-    return len(read_matching(files, "binaryFile", recursiveFileLookup=True).inputFiles())
+    return len(read_matching(files, "binaryFile", recursiveFileLookup=True)._jdf.inputFiles())
+
+
+def list_data_files(source: Location) -> DataFrame:
+    """The URI, as ``file``, of a file or of each file directly in a folder. A scan would pass over empty files."""
+    spark, paths = source.spark, read_matching(source, "binaryFile", recursiveFileLookup=True)._jdf.inputFiles()
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    listed = spark._jsparkSession.createDataset(sequence, strings)
+    file = F.col("value")
+    is_direct = _depth(file) <= _depth(F.lit(source.uri)) + 1
+    return DataFrame(listed.toDF(), spark).where(is_direct).select(file.alias("file"))
+
+
+def _text_columns(names: list[str]) -> StructType:
+    return schemas.struct_of(**dict.fromkeys(names, schemas.TEXT))
+
+
+def _without_headers(records: DataFrame, header: list[str]) -> DataFrame:
+    """Take the CR of a CRLF off each last field, then check and drop the headers. Spark's own check stumbles on the CR.
+
+    A record counts as a header if it names several of the columns. Spark's part files end their records with LF alone.
+    """
+    file, last = F.input_file_name(), F.col(f"`{records.columns[-1]}`")
+    ends_in_return = last.endswith("\r") & ~file.rlike(r"/part-[^/]*\z")
+    shortened = F.nullif(F.left(last, F.length(last) - 1), F.lit(""))
+    rows = records.withColumn(records.columns[-1], F.when(ends_in_return, shortened).otherwise(last))
+
+    fields = F.array(*(f"`{name}`" for name in rows.columns))
+    names = F.array_intersect(F.transform(fields, F.lower), F.lit([name.lower() for name in header]))
+    is_data = F.col("start_time").between("0", ":") | (F.size(names) < _NAMES_IN_A_HEADER)
+    # Spark names a blank header field itself.
+    expected = F.lit([None if name == f"_c{no}" else name for no, name in enumerate(header)])
+    complaint = F.raise_error(F.concat(F.lit("CSV header does not conform to that of the other files: "), file))
+    return rows.where(F.when(is_data, True).when(fields == expected, False).otherwise(complaint))
+
+
+def _depth(uri: Column) -> Column:
+    return F.regexp_count(uri, F.lit("/[^/]"))
 
 
 def _census_field(field: StructField) -> Column:

@@ -1,37 +1,87 @@
-"""The raw lake's files as unparsed rows, in the form that the tolerant readers and the file audits take.
-
-A file is cut up in one task, so this suits chunk files, not a single file with everything in it.
-"""
+"""Raw files of any size as rows of text, for landing them, for the tolerant readers and for the file audits."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_text import split_records
-from milepost.operators.frames import named
+from milepost.errors import MissingInputError, QualityError
+from milepost.functions import ColumnOrName
+from milepost.functions.csv_text import field_value, split_fields, unquote
+from milepost.operators.frames import named, with_computed
+from milepost.operators.running import with_running
 from milepost.schemas import CSV_RECORDS, JSON_LINES
-from milepost.sources.raw_files import read_matching
+from milepost.sources.csv_blocks import read_records
+from milepost.sources.raw_files import ACCIDENT_FILES, CENSUS_FILES, read_matching, with_standard_names
 from milepost.sources.storage import Location
 
 
 def read_csv_records(raw_lake: Location) -> DataFrame:
     """``file_name``, ``record_no`` and ``record_text`` of the accident files; record 0 is the header."""
-    records = _whole_files(raw_lake, "accidents", "csv").select("file_name", F.posexplode(split_records("text")))
-    return records.select("file_name", F.col("pos").cast("bigint"), "col").toDF(*CSV_RECORDS.names)
+    name = F.concat(F.lit("accidents/"), landed_name("file"))
+    return read_records(raw_lake / ACCIDENT_FILES).withColumn("file", name).toDF(*CSV_RECORDS.names)
 
 
 def read_json_lines(raw_lake: Location) -> DataFrame:
     """``file_name``, ``line_no`` from 1 and ``line_text`` of the census files."""
-    lines = _whole_files(raw_lake, "demographics", "json").select("file_name", F.posexplode(F.split("text", r"\r?\n")))
-    return lines.select("file_name", F.col("pos").cast("bigint") + 1, "col").toDF(*JSON_LINES.names)
+    columns = named(
+        file_name=F.concat(F.lit("demographics/"), landed_name()),
+        block=F.col("_metadata.file_block_start"),
+        line_id=F.monotonically_increasing_id(),
+        one=F.lit(1),
+        line_text=F.col("value"),
+    )
+    lines = read_matching(raw_lake / CENSUS_FILES, "text").select(*columns)
+    return with_running(lines, "line_no", F.sum, "one", ["file_name"], "block", ["line_id"]).select(*JSON_LINES.names)
+
+
+def read_census_text(files: Location, pretty_printed: bool = False) -> DataFrame:
+    """The census files' own JSON text, a ``value`` per line. A `pretty_printed` file becomes one line."""
+    texts = read_matching(files, "text", wholetext=pretty_printed)
+    return texts.select(F.translate("value", "\r\n", "  ").alias("value")) if pretty_printed else texts
+
+
+def read_accident_source(files: Location) -> tuple[DataFrame, int]:
+    """The accidents in a few CSV files of any size, and their number. ``_position`` counts them in file order.
+
+    The files are checked to their ends first. They must share one header with the required columns, and every record
+    must be UTF-8, well quoted and as wide as the header.
+    """
+    records = with_computed(read_records(files), fields=split_fields("record_text"))
+    header, sizes = _check(records)
+    rows_before, total = {}, 0
+    for file in sorted(sizes):
+        rows_before[file], total = total, total + sizes[file]
+    offsets = F.create_map(*(F.lit(item) for pair in rows_before.items() for item in pair))
+    values = (field_value(F.col("fields")[no]).alias(name) for no, name in enumerate(header))
+    position = (offsets[F.col("file")] + F.col("record_no") - 1).alias("_position")
+    accidents = records.where("record_no > 0 AND record_text <> ''").select(*values, position)
+    return with_standard_names(accidents, files), total
+
 
+def landed_name(path: ColumnOrName = "_metadata.file_path") -> Column:
+    """The name in a file's URI, or that of its chunk if the file lies in a ``chunk=`` folder."""
+    chunk = F.regexp_extract(path, r"/chunk=([^/]+)/[^/]+\z", 1)
+    name = F.coalesce(F.nullif(chunk, F.lit("")), F.substring_index(path, "/", -1))
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
-def landed_name() -> Column:
-    """The name of the file that a row is read from, or of its chunk if the file lies in a ``chunk=`` folder."""
-    chunk = F.regexp_extract("_metadata.file_path", r"/chunk=([^/]+)/[^/]+\z", 1)
-    return F.coalesce(F.nullif(chunk, F.lit("")), "_metadata.file_name")
 
+def _check(records: DataFrame) -> tuple[list[str], dict[str, int]]:
+    """The common header and each file's number of data records. Blank lines at the end of a file are no records."""
+    number, width = F.col("record_no"), F.when(F.is_valid_utf8("record_text"), F.array_size("fields"))
+    header = F.when(number == 0, F.transform("fields", unquote))
+    # A sound file gives two rows here: one for its header and one for all its records.
+    kinds = records.where("record_text <> ''").groupBy("file", *named(header=header, width=width))
+    kinds = kinds.agg(*named(first=F.min(number), last=F.max(number), n=F.count("*"))).sort("file", "first").collect()
 
-def _whole_files(raw_lake: Location, dataset: str, extension: str) -> DataFrame:
-    texts = read_matching(raw_lake / dataset / f"*.{extension}", "text", wholetext=True)
-    without_byte_order_mark = F.regexp_replace("value", r"\A\uFEFF", "")
-    return texts.select(*named(file_name=F.concat(F.lit(f"{dataset}/"), landed_name()), text=without_byte_order_mark))
+    headers = {tuple(kind.header or ()) for kind in kinds if kind.first == 0}
+    if len(headers) != 1:
+        raise MissingInputError("The accident files must begin with one and the same header")
+    names, sizes = list(headers.pop()), {kind.file: 0 for kind in kinds if kind.first == 0}
+    for kind in kinds:
+        if kind.width != len(names):
+            fault = f"has {kind.width} fields instead of {len(names)}" if kind.width else "is badly quoted or encoded"
+            raise QualityError(f"Record {kind.first} of {kind.file} {fault}")
+    for kind in (kind for kind in kinds if kind.first > 0):
+        if kind.file not in sizes or kind.n != kind.last:
+            raise QualityError(f"{kind.file} has blank lines before some of its records")
+        sizes[kind.file] = kind.n
+    return names, sizes

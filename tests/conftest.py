@@ -39,14 +39,22 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def small_blocks(spark: SparkSession) -> Iterator[None]:
+    """Have Spark cut even a small file into many blocks."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +78,9 @@ def folder(spark: SparkSession, tmp_path: Path) -> Location:
 @pytest.fixture
 def lake(folder: Location) -> Lake:
     return Lake(folder / "the lake")
+
+
+def _sample_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -114,9 +114,9 @@ def csv_records(accidents: Iterable[dict], columns: Sequence[str] = tuple(schema
     return [header, *(csv_record(row.get(name) for name in columns) for row in accidents)]
 
 
-def write_lines(path: Path, lines: Iterable[str]) -> None:
+def write_lines(path: Path, lines: Iterable[str], line_end: str = "\n") -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8", newline="")
+    path.write_text("".join(line + line_end for line in lines), encoding="utf-8", newline="")
 
 
 def write_parquet(path: Path, rows: Iterable[dict | tuple], schema: StructType) -> None:

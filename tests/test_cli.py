@@ -1,5 +1,6 @@
 """The commands as an operator would run them, from source files to a maintained lake."""
 
+import hashlib
 import json
 from pathlib import Path
 
@@ -62,6 +63,9 @@ def test_a_lake_is_built_merged_backfilled_compacted_and_exported(tmp_path, raw,
     assert run("sql", statement, lake=lake, save=tmp_path / "answer") == 0
     assert ids_in(tmp_path / "answer") == ["A-3"]
 
+    assert run("withdraw", deliveries=deliveries, raw=raw, lake=lake, since="2020-01-01", until="2020-01-01T07:00") == 0
+    assert ids_in(lake / "accidents") == ["A-1", "A-2", "A-3"]
+
 
 def test_the_steps_run_one_by_one_and_the_gates_set_the_exit_code(tmp_path, raw, ids_in, caplog):
     lake = tmp_path / "lake"
@@ -85,12 +89,53 @@ def test_columns_beyond_the_standard_ones_reach_the_raw_lake(spark, tmp_path, so
     extra = {"Wind_Chill(F)": "-0.50", "Nearby stop": "True"}
     write_lines(source, csv_records([accident("A-1", **extra)], [*extra, *schemas.ACCIDENT_HEADERS]))
 
-    assert run("split", "--single-lines", accidents=source, out=tmp_path / "chunks") == 0
+    assert run("split", accidents=source, out=tmp_path / "chunks") == 0
 
     (landed,) = spark.read.csv(str(tmp_path / "chunks"), header=True).select(*extra).collect()
     assert landed.asDict() == extra
 
 
+def test_the_census_lands_with_all_its_members_and_spellings(tmp_path, source):
+    line = '{"datasetid":"x", "record_timestamp":"1969-12-31T19:00:00-05:00", "fields":{"foreign_born":1.50E2}}'
+    write_lines(tmp_path / "census.json", [line, line])
+
+    assert run("land", accidents=source, census=tmp_path / "census.json", raw=tmp_path / "raw") == 0
+
+    assert (tmp_path / "raw/demographics/census.json").read_bytes() == (tmp_path / "census.json").read_bytes()
+
+
+def test_files_land_byte_for_byte_and_replace_only_their_namesakes(spark, tmp_path, raw, ids_in):
+    # The contents are damaged on purpose.
+    files = {"a b%20.csv": b'\xef\xbb\xbf"cut\r\noff\xff', "empty.csv.tmp": b"", "packed.gz": b"no gzip"}
+    files["census.json"] = json.dumps(census_record("r1", city="Aldergrove"), default=str).encode()
+    for name, content in {**files, "deeper/left-out.json": b"{}"}.items():
+        (tmp_path / "export" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "export" / name).write_bytes(content)
+    write_lines(raw / "demographics/notes.txt", ["stays"])
+
+    assert run("land-files", source=tmp_path / "nowhere", prefix="demographics", raw=raw) == 1
+    assert run("land-files", source=tmp_path / "export/census.json", prefix="demographics", raw=raw) == 0
+    assert run("land-files", source=tmp_path / "export", prefix="demographics", raw=raw, save=tmp_path / "list") == 0
+
+    stored = {file.name: file.read_bytes() for file in (raw / "demographics").glob("[!._]*")}
+    assert stored == files | {"notes.txt": b"stays\n"}
+    listed = {row.file_name: (row.n_bytes, row.sha256) for row in spark.read.parquet(str(tmp_path / "list")).collect()}
+    measured = {name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in files.items()}
+    assert listed == {f"demographics/{name}": figures for name, figures in measured.items()}
+    assert run("build", raw=raw, lake=tmp_path / "lake") == 0
+    assert ids_in(tmp_path / "lake/accidents") == ["A-3"]
+
+
+def test_an_audit_counts_and_saves_every_finding(tmp_path, ids_in, capsys):
+    for start in range(0, 600, 10):
+        write_lines(tmp_path / f"raw/accidents/accidents_{start}_to_{start + 5}.csv", ["ID", "A-1"])
+
+    assert run("audit-raw", raw=tmp_path / "raw", save=tmp_path / "audit") == 0
+
+    assert "Faulty chunks: 60" in capsys.readouterr().out
+    assert [len(ids_in(tmp_path / "audit" / report, "file_name")) for report in ("headers", "chunks")] == [60, 60]
+
+
 def test_a_drifted_file_is_reported_and_a_tolerant_build_reads_it(tmp_path, raw, ids_in, capsys):
     # The last record is cut off on purpose.
     drifted = [*csv_records([accident("A-9")], schemas.REQUIRED_COLUMNS[::-1]), "Snow,0.0"]

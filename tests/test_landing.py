@@ -3,21 +3,35 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from milepost.errors import QualityError
 from milepost.plans import landing
 from milepost.schemas import ACCIDENT_HEADERS
-from milepost.sources.raw_files import read_census_json
+from milepost.sources.raw_files import as_json_lines
+from milepost.sources.raw_text import read_census_text
 from milepost.sources.storage import Location
 from tests.support.awkward_tables import DESCRIPTIONS
 from tests.support.comparison import assert_same_rows
-from tests.support.inspection import data_files
-from tests.support.rows import accident, accidents_of, census_of, census_record, write_lines
+from tests.support.inspection import data_files, plan_of
+from tests.support.rows import accident, accidents_of, census_of, census_record, csv_records, write_lines
 
 
 def numbered_accidents(count: int, prefix: str = "A") -> list[dict]:
     return [accident(f"{prefix}-{number}") for number in range(count)]
 
 
+def split(rows: list[dict], folder: Location, size: int = landing.CHUNK_ROWS) -> int:
+    chunks = landing.chunks_in_id_order(accidents_of(*rows), size)
+    landing.write_chunks(chunks, folder)
+    return chunks.count
+
+
+def expected_chunks(rows: list[dict], size: int) -> dict[str, list[list[str]]]:
+    fields = [[value or "" for value in row.values()] for row in rows]
+    return {f"accidents_{at}_to_{at + size}.csv": fields[at : at + size] for at in range(0, len(rows), size)}
+
+
 def written_chunks(folder: Location) -> dict[str, list[list[str]]]:
     """Each chunk's rows, as Python's own CSV reader finds them in its one file."""
     chunks = {}
@@ -30,56 +44,74 @@ def written_chunks(folder: Location) -> dict[str, list[list[str]]]:
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_chunks_hold_every_row_verbatim_in_id_order_even_through_a_heap_of_copies(folder):
+@pytest.mark.parametrize("max_listed", [landing.MAX_LISTED_CHUNKS, 2])
+def test_chunks_hold_every_row_verbatim_in_id_order_even_through_a_heap_of_copies(folder, monkeypatch, max_listed):
+    monkeypatch.setattr(landing, "MAX_LISTED_CHUNKS", max_listed)
     rows = [accident(f"A-{number}", description=text) for number, text in enumerate([*DESCRIPTIONS, None, ""] * 8)]
     rows[9:9] = [rows[9]] * 61
     shuffled = random.Random(1).sample(rows, len(rows))
 
-    count = landing.split_into_chunks(accidents_of(*shuffled), folder / "new/accidents", chunk_rows=25)
+    count = split(shuffled, folder / "new/accidents", 25)
+
+    assert written_chunks(folder / "new/accidents") == expected_chunks(rows, 25)
+    assert count == len(expected_chunks(rows, 25))
 
-    fields = [[value or "" for value in row.values()] for row in rows]
-    expected = {f"accidents_{at}_to_{at + 25}.csv": fields[at : at + 25] for at in range(0, len(rows), 25)}
-    assert written_chunks(folder / "new/accidents") == expected
-    assert count == len(expected)
+
+def test_whole_rows_reach_their_chunks_without_being_sorted_first():
+    assert "Exchange" not in plan_of(landing.chunks_in_id_order(accidents_of(*numbered_accidents(9)), 2).rows)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_source_files_are_read_by_many_tasks_and_split_verbatim_in_file_order(folder, tmp_path, small_blocks, line_end):
+    texts = [*DESCRIPTIONS, "one\r\ntwo", "one\ntwo\r", 'a\n"b",\n\n', None] * 3
+    rows = [accident(f"A-{900 - number}", description=text) for number, text in enumerate(texts)]
+    write_lines(tmp_path / "source-1.csv", csv_records(rows[:25]), line_end)
+    write_lines(tmp_path / "source-2.csv", [*csv_records(rows[25:]), ""], line_end)
+
+    chunks = landing.chunks_in_file_order(folder / "source-*.csv", 10)
+    landing.write_chunks(chunks, folder / "out")
+
+    assert chunks.rows.select(F.spark_partition_id()).distinct().count() > 4
+    assert written_chunks(folder / "out") == expected_chunks(rows, 10)
 
 
 def test_a_second_split_replaces_chunks_of_the_same_name_only(folder):
-    landing.split_into_chunks(accidents_of(*numbered_accidents(3)), folder, chunk_rows=2)
-    landing.split_into_chunks(accidents_of(*numbered_accidents(1, "B")), folder, chunk_rows=2)
+    split(numbered_accidents(3), folder, 2)
+    split(numbered_accidents(1, "B"), folder, 2)
 
     ids = {name: [row[0] for row in rows] for name, rows in written_chunks(folder).items()}
     assert ids == {"accidents_0_to_2.csv": ["B-0"], "accidents_2_to_4.csv": ["A-2"]}
 
 
 def test_no_rows_make_no_chunks(folder):
-    assert landing.split_into_chunks(accidents_of(), folder / "accidents") == 0
+    assert split([], folder / "accidents") == 0
     assert data_files(folder) == set()
     assert landing.chunk_summary(folder).collect() == []
 
 
 def test_a_chunk_size_below_one_is_refused(folder):
     with pytest.raises(ValueError, match="at least one row"):
-        landing.split_into_chunks(accidents_of(), folder, chunk_rows=0)
+        split([], folder, 0)
 
 
 def test_landing_again_leaves_nothing_of_the_earlier_load(folder):
     census = census_of(census_record("r1"), census_record("r2") | {"fields": None})
-    landing.land_raw_lake(accidents_of(*numbered_accidents(7)), census, folder, chunk_rows=2)
-
-    chunks = landing.land_raw_lake(accidents_of(*numbered_accidents(3)), census, folder, chunk_rows=2)
+    for n_rows in (7, 3):
+        chunks = landing.chunks_in_id_order(accidents_of(*numbered_accidents(n_rows)), 2)
+        landing.land_raw_lake(chunks, as_json_lines(census), folder)
 
     expected = [("accidents", 2, 2, 3, True), ("demographics", 1, 1, 2, True)]
-    assert_same_rows(landing.landing_report(folder, chunks).collect(), expected)
+    assert_same_rows(landing.landing_report(folder, chunks.count).collect(), expected)
 
 
 def test_an_unreadable_source_leaves_the_raw_lake_as_it_was(folder, tmp_path):
-    accidents, raw_lake = accidents_of(*numbered_accidents(1)), folder / "raw"
-    landing.land_raw_lake(accidents, census_of(census_record("r1")), raw_lake)
+    accidents, raw_lake = landing.chunks_in_id_order(accidents_of(*numbered_accidents(1))), folder / "raw"
+    landing.land_raw_lake(accidents, as_json_lines(census_of(census_record("r1"))), raw_lake)
     landed = data_files(raw_lake)
     # The record is cut off on purpose.
     write_lines(tmp_path / "census.json", ['{"recordid": "r'])
 
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
-        landing.land_raw_lake(accidents, read_census_json(folder / "census.json"), raw_lake)
+    with pytest.raises(QualityError, match="not JSON"):
+        landing.land_raw_lake(accidents, read_census_text(folder / "census.json"), raw_lake)
 
     assert data_files(raw_lake) == landed

@@ -5,14 +5,15 @@ import json
 import pytest
 
 from milepost import schemas
-from milepost.errors import MissingInputError
+from milepost.errors import MissingInputError, QualityError
 from milepost.sources import raw_files, raw_text
 from milepost.sources.csv_records import parse_records, rejected_records, sound_accidents
 from milepost.sources.source_tables import SourceTables
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import accident, csv_records, values_of, write_lines
+from tests.support.rows import accident, accidents_of, csv_records, values_of, write_lines
 
 STANDARD = list(schemas.ACCIDENT_HEADERS)
+LINE_BREAKS = ["plain", "one\r\ntwo", "one\ntwo", "one\rtwo", "ends\r\n", None]
 RECORDS = [
     {"recordid": "r1", "fields": {"city": "Ashford", "total_population": 70123.0}},
     {"recordid": "r2", "fields": {"total_population": 80000, "city": "Cañon Vale", "extra": [1]}},
@@ -28,6 +29,45 @@ def test_columns_are_bound_by_header_and_stay_text(folder, tmp_path):
     assert found.asDict() == {name: row[name] or None for name in ["notes", *schemas.REQUIRED_COLUMNS]}
 
 
+def test_line_ends_inside_quotes_stay_as_they_are_whatever_ends_each_files_records(folder, tmp_path):
+    rows = [accident(f"A-{no}", description=text, sunrise_sunset=text) for no, text in enumerate(LINE_BREAKS)]
+    write_lines(tmp_path / "a.csv", csv_records(rows), "\n")
+    write_lines(tmp_path / "b.csv", csv_records(rows), "\r\n")
+    assert [row.asDict() for row in raw_files.read_accident_csv(folder / "*.csv").collect()] == rows * 2
+
+
+def test_written_files_read_back_verbatim_to_their_last_character(folder):
+    rows = [accident("A-1", description="\r", sunrise_sunset="Night\r")]
+    raw_files.write_accident_csv(accidents_of(*rows), folder / "written")
+    assert [row.asDict() for row in raw_files.read_accident_csv(folder / "written/*.csv").collect()] == rows
+
+
+@pytest.mark.parametrize(
+    ("damage", "complaint"),
+    [
+        (lambda record: f"extra,{record}", "Record 2 of .* has 31 fields instead of 30"),
+        (lambda record: record.rpartition(",")[0], "Record 2 of .* has 29 fields instead of 30"),
+        (lambda record: f'"A"{record}', "Record 2 of .* is badly quoted"),
+    ],
+    ids=["too_many_fields", "too_few_fields", "bad_quoting"],
+)
+def test_a_damaged_record_fails_both_strict_reads_even_if_few_columns_are_used(folder, tmp_path, damage, complaint):
+    header, sound = csv_records([accident("A-1")])
+    write_lines(tmp_path / "a.csv", [header, sound, damage(sound), sound])
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        raw_files.read_accident_csv(folder / "a.csv").select("id").collect()
+    with pytest.raises(QualityError, match=complaint):
+        raw_text.read_accident_source(folder / "a.csv")
+
+
+def test_census_lines_keep_their_numbers_across_blocks(folder, tmp_path, small_blocks):
+    lines = [json.dumps({"recordid": f"r{number}"}) for number in range(400)]
+    write_lines(tmp_path / "demographics/all cities+1.json", lines)
+    expected = [("demographics/all cities+1.json", number, line) for number, line in enumerate(lines, start=1)]
+    assert_same_rows(raw_text.read_json_lines(folder).collect(), expected)
+
+
 def test_a_missing_required_column_is_named(folder, tmp_path):
     write_lines(tmp_path / "a.csv", csv_records([accident("A-1")], [name for name in STANDARD if name != "humidity"]))
     with pytest.raises(MissingInputError, match=r"Humidity\(%\)"):

@@ -2,22 +2,37 @@
 
 import json
 import random
+import re
 
-from pyspark.sql import Column
+import pytest
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.csv_text import split_fields, split_records, unquote
-from milepost.functions.json_text import json_objects, member
-from milepost.schemas import BIGINT, DOUBLE, TEXT
-from tests.support.rows import csv_record, evaluate
+from milepost.functions.csv_text import split_fields, unquote
+from milepost.schemas import JSON_LINES
+from milepost.session import default_settings
+from milepost.sources.csv_blocks import read_records
+from milepost.sources.json_lines import observed_schema, parse_lines, sound_census
+from tests.support.comparison import assert_same_rows
+from tests.support.rows import csv_record, evaluate, frame
 
 
 def fields_of(record: str) -> Column:
     return F.transform(split_fields(record), unquote)
 
 
-def members_of(kind, values: dict) -> dict:
-    return evaluate(lambda text: member(F.parse_json(text), "$", kind), values)
+def json_lines_of(texts) -> DataFrame:
+    return frame([("demographics/a.json", number, text) for number, text in enumerate(texts, start=1)], JSON_LINES)
+
+
+def members_of(name: str, values: dict) -> dict:
+    lines = [f'{{"recordid": {json.dumps(text)}, "fields": {{"{name}": {text}}}}}' for text in values]
+    return dict(sound_census(parse_lines(json_lines_of(lines))).select("recordid", f"fields.{name}").collect())
+
+
+def records_in_one_go(text: str) -> list[str]:
+    field = r'(?>"(?:[^"]|"")*+"|(?:(?!\r\n)[^",\n])*+)'
+    return re.findall(rf"(?!\Z)({field}(?:,{field})*+|[^\n]*?)(?:\r?\n|\Z)", text)
 
 
 def test_any_fields_survive_being_written_and_split():
@@ -33,28 +48,63 @@ def test_broken_quoting_gives_null():
     assert evaluate(fields_of, broken) == dict.fromkeys(broken)
 
 
-def test_a_file_splits_into_records_and_a_stray_quote_spoils_only_its_own_line():
+def test_a_file_splits_into_records_and_a_stray_quote_spoils_only_its_own_line(folder, tmp_path):
     files = {
         'a,"b\r\nc"\r\nd,e': ['a,"b\r\nc"', "d,e"],
         'a,"b\nc,"d"\n': ['a,"b', 'c,"d"'],
         "a\n\nb\n": ["a", "", "b"],
         "": [],
     }
-    assert evaluate(split_records, files) == files
+    for number, text in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    expected = [numbered for records in files.values() for numbered in enumerate(records)]
+    assert_same_rows(read_records(folder / "*.csv").drop("file").collect(), expected)
+
+
+@pytest.mark.parametrize("block_bytes", ["7", "60"])
+def test_records_do_not_depend_on_where_a_file_is_cut_into_blocks(spark, folder, tmp_path, block_bytes):
+    chance, expected = random.Random(2), []
+    for number in range(12):
+        text = "".join(chance.choices(['"', '"', ',"', '",', '""', "a", "\n", "\n", "\r\n", "\nb\nc\n"], k=120))
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        expected += [(f"{number}.csv", *numbered) for numbered in enumerate(records_in_one_go(text))]
+
+    settings = {"spark.sql.files.maxPartitionBytes": block_bytes, "spark.sql.files.maxPartitionNum": "8"}
+    with default_settings(spark, settings):
+        found = read_records(folder / "*.csv").withColumn("file", F.substring_index("file", "/", -1)).collect()
+    assert_same_rows(found, expected)
 
 
 def test_a_json_line_is_one_object_or_an_array_of_objects():
-    counts = {"{}": 1, ' [{"a": 1}, {}] ': 2, "[]": 0}
+    counts = {"{}": 1, ' [{"a": 1}, {}] ': 2, "[]": 0, '{"x": 1, "x": 2}': 1}
     malformed = ["7", "null", '"text"', "[{}, 7]", "[null]", "[[{}]]", "[{}", "{} {}", "{},{}", "{} tail", "{'a': 1}"]
-    found = evaluate(lambda line: F.array_size(json_objects(line)), [*counts, *malformed])
-    assert found == counts | dict.fromkeys(malformed)
+    malformed += ['{"a": NaN}', "[" * 100_000]
+    found = parse_lines(json_lines_of([*counts, *malformed])).select("line_text", F.array_size("records"))
+    assert dict(found.collect()) == counts | dict.fromkeys(malformed)
 
 
 def test_a_member_of_the_wrong_type_is_null():
     whole = {"7": 7, "70123.0": 70123, "7e2": 700, f"{2**63 - 1}.0": 2**63 - 1}
     whole |= dict.fromkeys(["1.5", "0.0000001", '"7"', "true", str(2**63), "1e30"])
+    whole |= dict.fromkeys(["9.223372036854775808e18", "7.00000000000000000001e0", f"1e{'9' * 30}", "9" * 5000])
+    whole |= {"9.223372036854775807e18": 2**63 - 1, '1, "count": 2': 2}
     fractions = {"7": 7.0, "2.5": 2.5, '"n/a"': None, '"2.5"': None, "null": None}
     texts = {json.dumps("Cañon "): "Cañon ", '""': "", "7": None, "{}": None}
-    assert members_of(BIGINT, whole) == whole
-    assert members_of(DOUBLE, fractions) == fractions
-    assert members_of(TEXT, texts) == texts
+    assert members_of("count", whole) == whole
+    assert members_of("median_age", fractions) == fractions
+    assert members_of("city", texts) == texts
+
+
+def test_the_observed_schema_has_every_path_and_type_at_any_depth():
+    lines = ['[{"a": {"b": [1, 2.0, 1e2, [null]]}}, {"a": 1, "a": "last"}]', f'{{"a.b": [{10**30}, true]}}', "{}", "[{"]
+    expected = [
+        ("a", "object", 1, 1, 0.25),
+        ("a", "string", 1, 1, 0.25),
+        ("a.b", "array", 2, 2, 0.5),
+        ("a.b[]", "integer", 2, 2, 0.5),
+        ("a.b[]", "float", 2, 1, 0.25),
+        ("a.b[]", "boolean", 1, 1, 0.25),
+        ("a.b[]", "array", 1, 1, 0.25),
+        ("a.b[][]", "null", 1, 1, 0.25),
+    ]
+    assert_same_rows(observed_schema(json_lines_of(lines)).collect(), expected)
