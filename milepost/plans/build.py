@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable
 from functools import partial
+from typing import TypeVar
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,8 @@ from milepost.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+T = TypeVar("T")
+
 
 def write_cities(census: DataFrame, lake: Lake) -> None:
     """Replace the cities dimension."""
@@ -53,17 +56,20 @@ def write_typed_fact(accidents: DataFrame, lake: Lake) -> None:
 
 
 def write_dimensions(accidents: DataFrame, census: DataFrame, lake: Lake, run_id: str | None = None) -> None:
-    """Replace both dimensions, side by side, except those that the run `run_id` has finished."""
-
-    def step(table: Table, write: Callable[[], None]) -> None:
-        if not _has_finished(table, run_id):
-            _finish(table, write, run_id)
+    """Replace both dimensions, side by side, except those that the run `run_id` has finished.
 
-    run_together(
-        lake.root.spark,
-        lambda: step(lake.cities, partial(write_cities, census, lake)),
-        lambda: step(lake.weather_conditions, partial(write_weather, accidents, lake)),
-    )
+    Both are computed before either is written, so an unreadable source leaves an earlier lake in use.
+    """
+    spark = lake.root.spark
+    steps = [
+        (lake.cities, partial(cities_dimension, census)),
+        (lake.weather_conditions, partial(weather_dimension, accidents)),
+    ]
+    steps = [(table, compute) for table, compute in steps if not _has_finished(table, run_id)]
+    with scratch_scope(spark):
+        computed = run_together(spark, *(partial(_with_second_try, *step) for step in steps))
+        writes = [(table, partial(_renumber, lake, table, rows)) for (table, _), rows in zip(steps, computed)]
+        run_together(spark, *(partial(_finish, table, write, run_id) for table, write in writes))
 
 
 def write_star(accidents: DataFrame, census: DataFrame, lake: Lake, run_id: str | None = None) -> None:
@@ -104,7 +110,7 @@ def build_from_damaged_text(
         return sound_accidents(parsed)
 
     def read_census() -> DataFrame:
-        parsed = parse_lines(json_lines)
+        parsed = materialize(parse_lines(json_lines))
         quarantine_json(parsed, quarantine)
         return sound_census(parsed)
 
@@ -120,14 +126,18 @@ def _renumber(lake: Lake, dimension: Table, rows: DataFrame) -> None:
     dimension.overwrite(rows)
 
 
-def _finish(table: Table, write: Callable[[], None], run_id: str | None) -> None:
+def _with_second_try(table: Table, step: Callable[[], T]) -> T:
     try:
-        write()
+        return step()
     except LakeError:
         raise
     except Exception:
-        log.warning("Writing %s failed; trying once more", table.name, exc_info=True)
-        write()
+        log.warning("Building %s failed; trying once more", table.name, exc_info=True)
+        return step()
+
+
+def _finish(table: Table, write: Callable[[], None], run_id: str | None) -> None:
+    _with_second_try(table, write)
     log.info("Wrote %s", table.folder.path)
     if run_id is not None:
         _mark(table, run_id).touch()

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.parsing import calendar_date, number, severity_level, wall_clock
-from milepost.operators.frames import with_computed
 from milepost.schemas import ACCIDENTS, CITY_KEY, MEASURES, REQUIRED_COLUMNS, TYPED_ACCIDENTS, WEATHER_KEY
 from milepost.sources.lookups import broadcast_if_small
 
@@ -38,7 +37,7 @@ def with_lake_names(accidents: DataFrame) -> DataFrame:
 
 def with_date_parts(accidents: DataFrame) -> DataFrame:
     """Turn ``start_time`` into its date and add ``year`` and ``month``. A row without a real date stays, undated."""
-    dated = with_computed(accidents, start_time=calendar_date("start_time"))
+    dated = accidents.withColumn("start_time", calendar_date("start_time"))
     return dated.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
 
 

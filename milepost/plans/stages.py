@@ -75,7 +75,7 @@ def partition_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first few rows that a build would write, by id, without writing anything."""
+    """The first accidents that a build would keep, by id, with their city and weather spelled out instead of ids."""
     source = SourceTables(spark, tables_dir)
     rows = fact.star_rows(source.accidents, source.census)
     return rows.orderBy(F.length("accident_id"), "accident_id").limit(PREVIEW_ROWS)

@@ -79,5 +79,5 @@ def file_count_report(files: DataFrame, expected: Mapping[str, int]) -> DataFram
 
 
 def _log_table(name: str, rows: DataFrame) -> None:
-    if log.isEnabledFor(logging.INFO):
-        log.info(describe_table(name, rows))
+    """The description is part of the gate's result, so it is logged at whatever level gets through."""
+    log.log(max(logging.INFO, log.getEffectiveLevel()), describe_table(name, rows))

@@ -47,6 +47,6 @@ def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     All of them have ended by the time their results are returned or the first failure is raised.
     """
     in_callers_job_group = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         outcomes = [pool.submit(copy_context().run, in_callers_job_group(step)) for step in steps]
     return [outcome.result() for outcome in outcomes]

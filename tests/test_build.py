@@ -10,11 +10,13 @@ from milepost.errors import MissingInputError, QualityError
 from milepost.plans import build
 from milepost.plans.dimensions import weather_combinations
 from milepost.plans.fact import star_rows
+from milepost.schemas import ACCIDENT_HEADERS
 from milepost.sources.lake import Lake, scratch_lake
+from milepost.sources.raw_files import read_accident_csv
 from milepost.sources.source_tables import SourceTables
 from tests.support.comparison import assert_same_rows
 from tests.support.inspection import data_files, plan_of
-from tests.support.rows import accident, accidents_of, census_of, census_record, values_of
+from tests.support.rows import accident, accidents_of, census_of, census_record, csv_records, values_of, write_lines
 from tests.support.stops import stopped_at
 
 CENSUS = [
@@ -134,6 +136,22 @@ def test_a_stopped_rebuild_does_not_leave_the_old_fact_linked_to_new_ids(lake):
         lake.star()
 
 
+def test_a_build_that_fails_on_its_input_leaves_the_earlier_lake_in_use(lake, folder, tmp_path):
+    build_into(lake)
+    write_lines(tmp_path / "a.csv", csv_records([accident("A-1")]))
+    write_lines(tmp_path / "b.csv", csv_records([accident("A-2")], list(ACCIDENT_HEADERS)[::-1]))
+
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        build.build_lake(read_accident_csv(folder / "*.csv"), census_of(census_record("r9", city="Other")), lake)
+
+    assert values_of(lake.star(), "accident_id") == KEPT_IDS
+
+
+def test_a_report_that_needs_no_date_reads_none(spark, sample_tables):
+    source = SourceTables(spark, sample_tables)
+    assert "start_time" not in plan_of(star_rows(source.accidents, source.census).select("severity"))
+
+
 def test_a_run_resumes_with_its_finished_tables_and_the_next_run_replaces_everything(lake):
     with stopped_at(build, "write_fact"):
         build_into(lake, run_id="2020/01")

@@ -1,5 +1,7 @@
 """Gates and audits on lakes that are damaged on purpose."""
 
+import logging
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +36,12 @@ def test_a_table_is_described_by_its_schema_and_five_rows(spark):
     assert description.count("Row(") == 5
 
 
+def test_the_row_gate_describes_its_tables_even_where_only_warnings_are_logged(spark, caplog):
+    with caplog.at_level(logging.WARNING, "milepost"):
+        gates.row_count_report({"t": spark.range(3)}, [1])
+    assert "id: long" in caplog.text and "Row(id=2)" in caplog.text
+
+
 def test_the_file_gate_takes_its_prefix_as_plain_text_and_ignores_markers(folder, tmp_path):
     for name in ("accidents/a.csv", "accidents/deep/b.tmp", "accidents_old/c.csv", "accidents/_SUCCESS", "Accidents/d"):
         write_lines(tmp_path / name, ["x"])
