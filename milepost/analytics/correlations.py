@@ -42,23 +42,19 @@ def _finite(value: Column) -> Column:
 
 def _fit_lines(rows: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """For each named (y, x): the rows that have both, the correlation, and the least-squares slope of y on x."""
-    cases = (F.struct(*named(pair=F.lit(no), y=F.col(y), x=F.col(x))) for no, (y, x) in enumerate(pairs))
-    # A constant is told by its range, since merging partial variances can leave a speck above zero.
-    moments = (
-        rows.select(F.inline(F.array(*cases)))
-        .where(F.isnotnull("x") & F.isnotnull("y"))
-        .groupBy("pair")
-        .agg(
-            *named(n=F.count("*"), covariance=F.covar_pop("x", "y")),
-            *(F.when(F.min(name) < F.max(name), F.stddev_pop(name)).alias(f"{name}_sd") for name in ("x", "y")),
+
+    def spread(name: str, other: str) -> Column:
+        # A constant is told by its range, since merging partial variances can leave a speck above zero.
+        paired = F.when(F.isnotnull(other), F.col(name))
+        return F.when(F.min(paired) < F.max(paired), F.stddev_pop(paired))
+
+    def line(y: str, x: str) -> Column:
+        covariance = F.covar_pop(x, y)
+        figures = named(
+            n=F.regr_count(y, x),
+            correlation=F.try_divide(covariance, spread(x, y) * spread(y, x)),
+            slope=F.try_divide(covariance, F.pow(spread(x, y), 2)),
         )
-    )
-    names = F.array(*(F.struct(F.lit(no), F.lit(y), F.lit(x)) for no, (y, x) in enumerate(pairs)))
-    every_pair = rows.sparkSession.range(1).select(F.inline(names)).toDF("pair", "y_name", "x_name")
-    return every_pair.join(moments, "pair", "left").select(
-        "y_name",
-        "x_name",
-        F.zeroifnull("n").alias("n"),
-        F.try_divide("covariance", F.col("x_sd") * F.col("y_sd")).alias("correlation"),
-        F.try_divide("covariance", F.pow("x_sd", 2)).alias("slope"),
-    )
+        return F.struct(*named(y=F.lit(y), x=F.lit(x)), *figures)
+
+    return rows.agg(F.array(*(line(*pair) for pair in pairs)).alias("lines")).select(F.inline("lines"))

@@ -12,7 +12,7 @@ from milepost.operators.intervals import latest_known, least_covering
 from milepost.operators.proximity import count_followers, cross_source_groups
 from milepost.schemas import STREET_KEY
 from milepost.sources.lookups import broadcast_if_small
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, materialize_job
 
 
 def secondaries(accidents: DataFrame, radius_km: float = 1.5, horizon: int = 2 * HOUR) -> DataFrame:
@@ -29,6 +29,10 @@ def incident_groups(accidents: DataFrame, radius_km: float = 0.25, horizon: int
     Reports of different providers that are close in place and time are linked, and an incident is a chain
     of such links of any length. It is named after its smallest id.
     """
+    return materialize_job(accidents.sparkSession, lambda: _incident_groups(accidents, radius_km, horizon))
+
+
+def _incident_groups(accidents: DataFrame, radius_km: float, horizon: int) -> DataFrame:
     reports = materialize(each_once(accidents, "provider", **POSITION, second=(clock_seconds, "start_time")))
     points = reports.dropna().withColumnRenamed("provider", "source")
     linked = materialize(cross_source_groups(points, radius_km, horizon))
@@ -50,6 +54,10 @@ def cascades(accidents: DataFrame, horizon: int = 2 * HOUR) -> DataFrame:
     Its parent is the latest one that started up to `horizon` seconds before it and had not ended; ties
     go to the smallest id. Returns the parent, the chain's root, the steps to it, and the root's total.
     """
+    return materialize_job(accidents.sparkSession, lambda: _cascades(accidents, horizon))
+
+
+def _cascades(accidents: DataFrame, horizon: int) -> DataFrame:
     times = {"moment": (clock_seconds, "start_time"), "end": (clock_seconds, "end_time")}
     kept = materialize(each_once(accidents, *STREET_KEY, **times).dropna(subset=[*STREET_KEY, "moment"]))
     parents = kept.join(_parents_by_moment(kept, horizon), [*STREET_KEY, "moment"])

@@ -18,7 +18,7 @@ from milepost.plans.dimensions import distinct_cities
 from milepost.plans.fact import in_census_cities, star_rows
 from milepost.plans.queries import built_lake
 from milepost.sources.scratch import scratch_folder
-from milepost.sources.source_tables import SourceTables
+from milepost.sources.source_tables import SNAPSHOT_DAYS, SourceTables
 from milepost.sources.table import save_table
 
 
@@ -35,17 +35,17 @@ def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_accident_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly accidents per 100,000 residents for every census city, ranked within its state."""
-    return trends.city_rates(_star(spark, tables_dir), _cities(spark, tables_dir))
+    return trends.city_rates(_star(spark, tables_dir), _cities(spark, tables_dir), SNAPSHOT_DAYS)
 
 
 def monthly_state_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each state's monthly count, running total, moving average and change on the year before."""
-    return trends.monthly_trend(_star(spark, tables_dir))
+    return trends.monthly_trend(_star(spark, tables_dir), SNAPSHOT_DAYS)
 
 
 def city_spike_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a city had far more accidents than in the four weeks before."""
-    return trends.spike_days(_star(spark, tables_dir))
+    return trends.spike_days(_star(spark, tables_dir), SNAPSHOT_DAYS)
 
 
 def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

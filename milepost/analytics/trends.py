@@ -1,4 +1,7 @@
-"""Accident counts over time. The rows are counted first, so every window runs over calendar entries only."""
+"""Accident counts over time. The rows are counted first, so every window runs over calendar entries only.
+
+A report covers the `span` from a first to a last day, by default that of all dated accidents.
+"""
 
 import datetime
 from collections.abc import Sequence
@@ -11,17 +14,13 @@ from milepost.functions.parsing import is_severe, wall_clock
 from milepost.operators.frames import each_once, named
 from milepost.schemas import CITY_KEY
 
-# The days that the accident snapshot covers.
-FIRST_DAY = datetime.date(2016, 2, 1)
-LAST_DAY = datetime.date(2019, 12, 31)
+Span = tuple[datetime.date, datetime.date]
 
 
-def city_rates(
-    star: DataFrame, cities: DataFrame, first_year: int = FIRST_DAY.year, last_year: int = LAST_DAY.year
-) -> DataFrame:
+def city_rates(star: DataFrame, cities: DataFrame, span: Span | None = None) -> DataFrame:
     """Every city's yearly accidents per 100,000 residents and its rank in its state; ties share a rank."""
     counts = star.groupBy(*CITY_KEY, "year").agg(F.count("*").alias("n_accidents"))
-    year = F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year")
+    year = F.explode(F.sequence(*map(F.year, _bounds(star, span)))).alias("year")
     city_years = cities.dropna(subset=list(CITY_KEY)).select(*CITY_KEY, year, "total_population")
     population = F.col("total_population")
     rank = F.rank().over(Window.partitionBy("state_code", "year").orderBy(F.desc("per_100k")))
@@ -33,14 +32,13 @@ def city_rates(
     )
 
 
-def monthly_trend(
-    star: DataFrame, first_day: datetime.date = FIRST_DAY, last_day: datetime.date = LAST_DAY
-) -> DataFrame:
+def monthly_trend(star: DataFrame, span: Span | None = None) -> DataFrame:
     """Each state's monthly count with its running total, three-month average and change on the year before."""
     counts = star.groupBy("state_code", F.trunc("start_time", "month").alias("month_start")).agg(
         F.count("*").alias("n_accidents")
     )
-    months = F.sequence(F.lit(first_day.replace(day=1)), F.lit(last_day), F.expr("INTERVAL 1 MONTH"))
+    first_day, last_day = _bounds(star, span)
+    months = F.sequence(F.trunc(first_day, "month"), last_day, F.expr("INTERVAL 1 MONTH"))
     in_time = Window.partitionBy("state_code").orderBy("month_start")
     n, year_before = F.col("n_accidents"), F.lag("n_accidents", 12).over(in_time)
     return _with_empty_periods(counts, "state_code", "month_start", months, ["n_accidents"]).withColumns(
@@ -53,12 +51,12 @@ def monthly_trend(
 
 
 def spike_days(
-    star: DataFrame, baseline_days: int = 28, sigmas: int = 3, at_least: int = 3, first_day: datetime.date = FIRST_DAY
+    star: DataFrame, span: Span | None = None, baseline_days: int = 28, sigmas: int = 3, at_least: int = 3
 ) -> DataFrame:
     """Days on which a city's count is more than `sigmas` standard deviations above that of the days before.
 
     Days without accidents count as 0. The test is made on whole numbers, so a count that lies exactly on
-    the threshold is never a spike. Days whose baseline would begin before `first_day` are not judged.
+    the threshold is never a spike. Days whose baseline would begin before the span are not judged.
     """
     daily = star.dropna(subset=["start_time"]).groupBy(*CITY_KEY, F.col("start_time").alias("spike_date"))
     daily = daily.agg(F.count("*").alias("n_accidents"))
@@ -70,7 +68,7 @@ def spike_days(
     # The excess over the mean and the variance, multiplied by baseline_days and by its square.
     total = F.col("total")
     excess, variance = count * baseline_days - total, F.col("squares") * baseline_days - total * total
-    is_judged = F.col("spike_date") >= F.lit(first_day + datetime.timedelta(days=baseline_days))
+    is_judged = F.col("spike_date") >= F.date_add(_bounds(star, span)[0], baseline_days)
     is_spike = (count >= at_least) & (excess > 0) & (excess * excess > variance * sigmas**2)
     baseline = named(baseline_mean=total.cast("double") / baseline_days, baseline_sd=F.sqrt(variance) / baseline_days)
     return daily.withColumns(sums).where(is_judged & is_spike).select(*daily.columns, *baseline)
@@ -90,6 +88,11 @@ def week_profile(accidents: DataFrame) -> DataFrame:
     )
 
 
+def _bounds(star: DataFrame, span: Span | None) -> list[Column]:
+    days = span or star.agg(F.min("start_time"), F.max("start_time")).first()
+    return [F.lit(day and day.isoformat()).cast("date") for day in days]
+
+
 def _with_empty_periods(counts: DataFrame, key: str, period: str, periods: Column, values: Sequence[str]) -> DataFrame:
     """Give every key one row for each of the periods and no others, with zeros where it has no counts."""
     wanted = F.when(F.array_contains(periods, F.col(period)), F.struct(period, F.struct(*values)))

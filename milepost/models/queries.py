@@ -5,7 +5,6 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.analytics.trends import FIRST_DAY, LAST_DAY
 from milepost.functions.parsing import calendar_date
 from milepost.models import predictors
 from milepost.models.forecast import state_forecast
@@ -13,8 +12,9 @@ from milepost.models.predictors import graded_severe, minutes_open
 from milepost.models.regimes import weather_situations
 from milepost.models.topics import incident_kinds
 from milepost.sources.scratch import scratch_folder
-from milepost.sources.source_tables import SourceTables
+from milepost.sources.source_tables import SNAPSHOT_DAYS, SourceTables
 
+FIRST_DAY, LAST_DAY = SNAPSHOT_DAYS
 FIRST_SCORED_DAY = datetime.date(2019, 1, 1)
 LAST_DAY_BEFORE_FORECAST = datetime.date(2019, 9, 30)
 

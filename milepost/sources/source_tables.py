@@ -1,5 +1,6 @@
 """The providers' datasets as a folder of Parquet tables, which is what the named queries read."""
 
+import datetime
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from milepost import schemas
 from milepost.sources.file_streams import stream_parquet
 from milepost.sources.storage import Location
 
+# The first and the last day that the accident snapshot covers.
+SNAPSHOT_DAYS = (datetime.date(2016, 2, 1), datetime.date(2019, 12, 31))
+
 
 @dataclass(frozen=True)
 class SourceTables:

@@ -6,11 +6,12 @@ from milepost.analytics.correlations import city_correlations, measure_correlati
 from milepost.analytics.durations import concurrency_peaks, disruption_periods
 from milepost.analytics.incidents import cascades
 from milepost.analytics.maps import hotspots
-from milepost.analytics.trends import spike_days
+from milepost.analytics.trends import city_rates, monthly_trend, spike_days
 from milepost.plans.dimensions import distinct_cities
 from milepost.plans.fact import star_rows
 from milepost.quality.profile import column_profile
 from milepost.schemas import ACCIDENT_HEADERS
+from milepost.sources.source_tables import SNAPSHOT_DAYS
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import accident, accidents_of, census_of, census_record, frame
 
@@ -42,11 +43,22 @@ def test_a_count_exactly_on_the_threshold_is_no_spike():
     baseline = [day - timedelta(days) for days in range(2, 29, 2)] * 2
     rows = [(city, "OH", when) for city, count in (("On", 4), ("Above", 5)) for when in baseline + [day] * count]
 
-    spikes = spike_days(frame(rows, "city_name string, state_code string, start_time date"))
+    spikes = spike_days(frame(rows, "city_name string, state_code string, start_time date"), SNAPSHOT_DAYS)
 
     assert_same_rows(spikes.collect(), [("Above", "OH", day, 5, 1.0, 1.0)])
 
 
+def test_trends_cover_all_dated_accidents_unless_they_are_given_a_span():
+    census = census_of(census_record("r1"))
+    star = star_rows(accidents_of(*(accident(day, start_time=day) for day in ("2019-11-30", "2020-01-05"))), census)
+
+    months = [(date(2019, 11, 1), 1), (date(2019, 12, 1), 0), (date(2020, 1, 1), 1)]
+    assert_same_rows(monthly_trend(star).select("month_start", "n_accidents").collect(), months)
+    years = city_rates(star, distinct_cities(census)).select("year", "n_accidents")
+    assert_same_rows(years.collect(), [(2019, 1), (2020, 1)])
+    assert monthly_trend(star.limit(0)).collect() == []
+
+
 def test_accidents_that_touch_are_one_disruption_but_are_never_open_together():
     accidents = accidents_of(open_between("a", "08:00", "09:00"), open_between("b", "09:00", "10:00"))
     eight, ten = datetime(2019, 2, 8, 8), datetime(2019, 2, 8, 10)
