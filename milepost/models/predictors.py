@@ -1,9 +1,10 @@
 """Supervised models of an accident's severity and duration."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -12,15 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.errors import LakeError
-from milepost.functions.clock import DAY, MINUTE
+from milepost.functions.clock import MINUTE
 from milepost.functions.parsing import clock_seconds, severity_level
 from milepost.models import features
 from milepost.operators.frames import named, with_computed
 from milepost.sources.scratch import materialize, scratch_scope
 from milepost.sources.storage import Location
 
-# A duration outside these minutes is a clerical error, and is trained on as the nearer bound.
-CREDIBLE_MINUTES = (1, DAY // MINUTE)
+log = logging.getLogger(__name__)
+
+# A fit ends once its loss changes by less than the tolerance. Reaching the limit instead is reported.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 500
 
 _FAINT_WEIGHT = 0.001
 
@@ -34,7 +38,7 @@ class Predictor:
     label: Callable[[], Column]
     estimator: Callable[[], Estimator]
     output: Callable[[], Column]
-    dimensions: int = 1 << 14
+    dimensions: int = 1 << 16
 
     def train(self, accidents: DataFrame, folder: Location) -> PipelineModel:
         """Learn from each labelled accident once, and save the model in a new folder for `PipelineModel.load`."""
@@ -45,6 +49,7 @@ class Predictor:
         pipeline = Pipeline(stages=[hashing, self.estimator().setWeightCol("weight")])
         with scratch_scope(folder.spark):
             model = pipeline.fit(materialize(_pooled(examples)))
+        _report_convergence(model.stages[-1])
         model.save(folder.path)
         return model
 
@@ -77,9 +82,9 @@ def _pooled(examples: DataFrame) -> DataFrame:
     return pools.agg(*named(label=F.avg("label"), weight=F.sum("weight"))).drop("band")
 
 
-def _credible(minutes: Column) -> Column:
-    least, most = CREDIBLE_MINUTES
-    return F.when(minutes < least, least).when(minutes > most, most).otherwise(minutes)
+def _report_convergence(model: Model) -> None:
+    if model.hasParam("maxIter") and model.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("The model has not converged in %d iterations", MAX_ITERATIONS)
 
 
 def _p_severe() -> Column:
@@ -90,7 +95,7 @@ SEVERITY_FROM_CIRCUMSTANCES = Predictor(
     tokenize=features.known_at_start,
     outcome_columns=("severity",),
     label=graded_severe,
-    estimator=lambda: LogisticRegression(regParam=0.02, maxIter=12, tol=1e-3, family="binomial"),
+    estimator=lambda: LogisticRegression(regParam=0.02, maxIter=MAX_ITERATIONS, tol=TOLERANCE, family="binomial"),
     output=_p_severe,
 )
 
@@ -104,14 +109,12 @@ SEVERITY_FROM_DESCRIPTION = Predictor(
 )
 
 # Durations are skewed and errors matter in proportion, so their logarithm is what is learned.
-# With few dimensions, the normal equations fit it in one pass.
 DURATION = Predictor(
     tokenize=features.known_when_reported,
     outcome_columns=("start_time", "end_time"),
-    label=lambda: F.ln(_credible(minutes_open())),
-    estimator=lambda: LinearRegression(regParam=0.01, solver="normal"),
-    output=lambda: _credible(F.exp("prediction")).alias("predicted_minutes"),
-    dimensions=1 << 10,
+    label=lambda: F.ln(minutes_open()),
+    estimator=lambda: LinearRegression(regParam=0.01, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="l-bfgs"),
+    output=lambda: F.exp("prediction").alias("predicted_minutes"),
 )
 
 PREDICTORS = {

@@ -4,18 +4,16 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.parsing import number_within
-from milepost.operators.frames import each_once, named
+from milepost.operators.frames import each_once
 from milepost.sources.scratch import materialize
 
 # The measures that make up a weather situation, with the least and greatest credible reading.
 REGIME_MEASURES = {"temperature": (-60, 140), "humidity": (0, 100), "visibility": (0, 100), "wind_speed": (0, 200)}
 
-_CELL_SIGMAS = 0.25
-
 
 def weather_situations(accidents: DataFrame, count: int = 6, seed: int = 7) -> DataFrame:
     """Cluster the accidents with credible weather by k-means on the standardised measures.
@@ -34,17 +32,11 @@ def weather_situations(accidents: DataFrame, count: int = 6, seed: int = 7) -> D
         return kept.select("id", F.lit(0), *names).toDF(*columns)
 
     standardised = [(F.col(name) - mean) / scale for name, mean, scale in zip(names, means, scales)]
+    features = array_to_vector(F.array(*standardised)).alias("features")
     # The block solver fails if there are fewer distinct points than clusters.
-    k_means = KMeans(k=count, seed=seed, maxIter=15, tol=0.02, solver="row", weightCol="weight", predictionCol="regime")
-    model = k_means.fit(materialize(_pooled(kept, standardised)))
+    k_means = KMeans(k=count, seed=seed, maxIter=100, tol=0.02, solver="row", weightCol="weight")
+    # Identical readings are one weighted point, which gives the same centres.
+    model = k_means.fit(materialize(kept.groupBy(*names).agg(F.count("*").alias("weight"))).select(features, "weight"))
     by_measure = zip(*((centre * scales + means).tolist() for centre in model.clusterCenters()))
-    centre = (F.lit(list(values))[F.col("regime")] for values in by_measure)
-    points = kept.withColumn("features", array_to_vector(F.array(*standardised)))
-    return model.transform(points).select("id", "regime", *centre).toDF(*columns)
-
-
-def _pooled(rows: DataFrame, coordinates: list[Column]) -> DataFrame:
-    """One weighted point for each cell of a fine grid, so that the iterations do not grow with the accidents."""
-    cells = rows.groupBy(*(F.floor(coordinate / _CELL_SIGMAS) for coordinate in coordinates))
-    mean = array_to_vector(F.array(*map(F.avg, coordinates)))
-    return cells.agg(*named(features=mean, weight=F.count("*"))).select("features", "weight")
+    centre = (F.lit(list(values))[F.col("prediction")] for values in by_measure)
+    return model.transform(kept.select("id", features)).select("id", "prediction", *centre).toDF(*columns)

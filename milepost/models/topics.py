@@ -1,94 +1,117 @@
 """The kinds of incident that the free-text descriptions tell of."""
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from milepost.functions.text import words
-from milepost.operators.frames import each_once, named
-from milepost.sources.scratch import materialize
+from milepost.operators.frames import each_once, named, with_computed
+from milepost.operators.ranking import top_per_key
+from milepost.sources.lookups import broadcast_if_small
+from milepost.sources.scratch import materialize, materialize_job
 
-# Words that say where something happened rather than what.
-PLACE_WORDS = (
-    *("near", "past", "marker", "exit", "northbound", "eastbound", "southbound", "westbound"),
-    *("ave", "blvd", "dr", "hwy", "rd", "st", "beltway", "route", "tollway"),
-)
+PLACE_COLUMNS = ("street", "city", "county")
 
-_VOCABULARY_SIZE = 10_000
+# A word names places if it is part of an address at least once for every so many other uses.
+_OTHER_USES_OF_A_PLACE = 4
+_PROPOSALS_PER_PASS = 256
 _TERMS_PER_LABEL = 3
-# Two clusters are one kind if the cosine between their centres is at least this.
-_SAME_KIND = 0.75
 
 
-def incident_kinds(accidents: DataFrame, clusters: int = 48, min_share: float = 0.002, seed: int = 7) -> DataFrame:
-    """Sort the accidents into kinds by k-means on the words of their descriptions.
+def incident_kinds(accidents: DataFrame, same_kind: float = 0.8, min_share: float = 0.0002) -> DataFrame:
+    """Sort the accidents into kinds by the words of their whole descriptions; the number of kinds is not given.
 
-    Returns each accident's ``topic`` and the ``topic_terms`` that are typical of it; both are null for a
-    description without any word that at least `min_share` of all descriptions use. Providers write from
-    templates, so the model is fitted on the distinct wordings, weighted by how often they occur. Ask for
-    more `clusters` than there can be kinds: those that turn out alike are united.
+    Returns each accident's ``topic`` and the ``topic_terms`` that are typical of it; both are null for a description
+    that shares no word with any kind. Words that the table's own addresses show to be place names are left out. All
+    others count, by their inverse document frequency and by the inverse of their position, as in PositionRank.
+
+    This is leader clustering. The commonest wordings that resemble no kind yet are proposed as leaders, and one founds
+    a kind if `min_share` of all accidents have a cosine of `same_kind` with it. That is repeated until none does, so a
+    rare kind is not swallowed by common ones.
     """
-    described = materialize(each_once(accidents, wording=(_wording, "description")).toDF("accident_id", "wording"))
-    wordings = described.groupBy("wording").agg(F.count("*").alias("weight"))
-    wordings = materialize(wordings.withColumn("terms", _topic_terms("wording")))
-    vocabulary = _common_terms(wordings, min_share)
-    if not vocabulary:
-        nothing = named(topic=F.lit(None).cast("int"), topic_terms=F.lit(None).cast("string"))
-        return described.select("accident_id", *nothing)
-
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="counts")
-    to_unit_length = Normalizer(inputCol="counts", outputCol="features")
-    points = to_unit_length.transform(counter.transform(wordings.where(F.arrays_overlap("terms", _listed(vocabulary)))))
-    model = KMeans(k=clusters, seed=seed, maxIter=10, tol=0.01, solver="row", weightCol="weight").fit(points)
-    clustered = materialize(model.transform(points).select("wording", "weight", "prediction"))
-
-    centres = np.array(model.clusterCenters())
-    weights = dict(clustered.groupBy("prediction").sum("weight").collect())
-    sizes = np.array([weights.get(cluster, 0) for cluster in range(len(centres))])
-    kinds = _unite_alike(centres, sizes, min_share * sizes.sum())
-    labels = [_label(sizes[kinds == kind] @ centres[kinds == kind], vocabulary) for kind in range(kinds.max() + 1)]
-    topic = F.get(F.lit(kinds.tolist()), "prediction")
-    topics = clustered.select("wording", *named(topic=topic, topic_terms=F.get(F.lit(labels), topic)))
-    return described.join(topics, "wording", "left").drop("wording")
-
-
-def _wording(description: str) -> Column:
-    """The text without numbers and without the capitalised words inside sentences, which name streets and places."""
-    return F.regexp_replace(description, r"(?<=[\p{Ll},])(?: [\p{Lu}\p{N}][\p{L}\p{M}\p{N}'-]*+)++|\p{N}++", "")
-
-
-def _topic_terms(wording: str) -> Column:
-    """The text's telling words. Those of the opening sentence, which says what happened, count threefold."""
-    whole = F.array_except(words(wording), _listed([*StopWordsRemover.loadDefaultStopWords("english"), *PLACE_WORDS]))
-    opening = F.array_intersect(words(F.substring_index(wording, ".", 1)), whole)
-    return F.concat(whole, opening, opening)
-
-
-def _common_terms(wordings: DataFrame, min_share: float) -> list[str]:
-    uses = wordings.withColumn("term", F.explode(F.array_distinct("terms")))
-    usage = uses.groupBy("term").agg(F.sum("weight").alias("n"))
-    common = usage.where(F.col("n") >= wordings.agg(F.sum("weight")).scalar() * min_share)
-    return [term for term, _ in common.orderBy(F.desc("n"), "term").take(_VOCABULARY_SIZE)]
-
-
-def _unite_alike(centres: np.ndarray, sizes: np.ndarray, min_size: float) -> np.ndarray:
-    """Each cluster's kind. From the largest down, a cluster founds one unless it is tiny or resembles a founder."""
-    directions = centres / np.linalg.norm(centres, axis=1, keepdims=True)
-    likeness = directions @ directions.T
-    largest, *others = np.argsort(-sizes, kind="stable")
-    founders = [largest]
-    for cluster in others:
-        if sizes[cluster] >= min_size and likeness[cluster, founders].max() < _SAME_KIND:
-            founders.append(cluster)
-    return likeness[:, founders].argmax(axis=1)
-
-
-def _label(term_weights: np.ndarray, vocabulary: list[str]) -> str:
-    strongest = np.argsort(-term_weights, kind="stable")[:_TERMS_PER_LABEL]
-    return ", ".join(vocabulary[at] for at in strongest if term_weights[at] > term_weights.max() / 2)
-
-
-def _listed(terms: list[str]) -> Column:
-    return F.split(F.lit(" ".join(terms)), " ")
+
+    def job() -> DataFrame:
+        described = materialize(_wordings(accidents))
+        wordings = materialize(described.groupBy("wording", "terms").agg(F.count("*").alias("n")))
+        total = described.count()
+        vectors = materialize(_unit_vectors(wordings, _term_weights(described, total)))
+        leaders = _find_leaders(vectors, same_kind, min_share * total)
+        kinds = materialize(_nearest(vectors, leaders).select("wording", "topic"))
+        topics = materialize(kinds.join(broadcast_if_small(materialize(_labels(vectors, kinds))), "topic"))
+        assigned = described.join(broadcast_if_small(topics), "wording", "left")
+        return assigned.select(F.col("id").alias("accident_id"), "topic", "topic_terms")
+
+    return materialize_job(accidents.sparkSession, job)
+
+
+def _wordings(accidents: DataFrame) -> DataFrame:
+    """Each id with the words of its ``address``, its other distinct ``terms`` in order, and their hash, ``wording``."""
+    address = F.array_distinct(words(F.concat_ws(" ", *PLACE_COLUMNS)))
+    unique = with_computed(each_once(accidents, "description", *PLACE_COLUMNS), address=address)
+    described = with_computed(unique, terms=F.array_except(words("description"), "address"))
+    return described.select("id", "address", "terms", F.xxhash64("terms").alias("wording"))
+
+
+def _term_weights(described: DataFrame, total: int) -> DataFrame:
+    """The ``idf`` of every ``term`` that is no place name."""
+    in_text = described.select(F.explode("terms").alias("term"), F.lit(True).alias("in_text"))
+    uses = in_text.union(described.select(F.explode("address"), F.lit(False)))
+    counts = uses.groupBy("term").agg(*named(n_texts=F.count_if("in_text"), n_places=F.count_if(~F.col("in_text"))))
+    telling = counts.where(F.col("n_texts") > _OTHER_USES_OF_A_PLACE * F.col("n_places"))
+    return materialize(telling.select("term", F.ln((total + 1) / F.col("n_texts")).alias("idf")))
+
+
+def _unit_vectors(wordings: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each ``wording`` with its ``n`` accidents and its ``vector``: structs of ``term``, ``idf`` and ``value``."""
+    terms = wordings.select("wording", "n", F.posexplode("terms").alias("position", "term"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "term", "idf")))
+    weighted = F.transform(in_order, lambda entry, rank: entry.withField("value", entry["idf"] / (rank + 1)))
+    vectors = terms.join(broadcast_if_small(weights), "term").groupBy("wording", "n").agg(weighted.alias("vector"))
+    squares = F.aggregate("vector.value", F.lit(0.0), lambda total, value: total + value * value)
+    scaled = F.transform("vector", lambda entry: entry.withField("value", entry["value"] / F.col("length")))
+    return with_computed(vectors, length=F.sqrt(squares)).select("wording", "n", scaled.alias("vector"))
+
+
+def _find_leaders(vectors: DataFrame, same_kind: float, min_accidents: float) -> list[int]:
+    """The wordings that found a kind. Each claims accidents of its own, which bounds their number by 1 / min_share."""
+    leaders, unclaimed = [], vectors
+    while proposals := _unlike(unclaimed.sort(F.desc("n"), "wording").take(_PROPOSALS_PER_PASS), same_kind):
+        claims = materialize(_nearest(unclaimed, proposals).where(F.col("cosine") >= same_kind))
+        support = claims.groupBy("topic").agg(F.sum("n").alias("n")).where(F.col("n") >= min_accidents)
+        founded = [topic for topic, _ in sorted(support.collect(), key=lambda row: (-row.n, row.topic))]
+        if not founded:
+            break
+        leaders += [proposals[topic] for topic in founded]
+        unclaimed = materialize(unclaimed.join(claims, "wording", "left_anti"))
+    return leaders
+
+
+def _unlike(candidates: list[Row], same_kind: float) -> list[int]:
+    """The wordings among the candidates that resemble none of those chosen before them."""
+    chosen = {}
+    for candidate in candidates:
+        values = {entry.term: entry.value for entry in candidate.vector}
+        cosines = (sum(value * other.get(term, 0) for term, value in values.items()) for other in chosen.values())
+        if all(cosine < same_kind for cosine in cosines):
+            chosen[candidate.wording] = values
+    return list(chosen)
+
+
+def _nearest(vectors: DataFrame, leaders: list[int]) -> DataFrame:
+    """For each wording, the number of its closest leader as ``topic``, and the ``cosine`` between the two."""
+    entries = vectors.select("wording", "n", F.inline("vector"))
+    topic = F.array_position(F.lit(leaders).cast("array<bigint>"), F.col("wording")).cast("int") - 1
+    centres = materialize(entries.where(topic >= 0).select("term", *named(topic=topic, centre=F.col("value"))))
+    products = entries.join(broadcast_if_small(centres), "term").groupBy("wording", "n", "topic")
+    cosines = products.agg(F.round(F.sum(F.col("value") * F.col("centre")), 9).alias("cosine"))
+    closest = F.max_by("topic", F.struct("cosine", -F.col("topic")))
+    return cosines.groupBy("wording", "n").agg(*named(topic=closest, cosine=F.max("cosine")))
+
+
+def _labels(vectors: DataFrame, kinds: DataFrame) -> DataFrame:
+    """Each topic's ``topic_terms``: those that many of its accidents and few others have."""
+    entries = vectors.join(kinds, "wording").select("topic", "n", F.inline("vector"))
+    scores = entries.groupBy("topic", "term").agg((-F.sum("n") * F.max("idf")).alias("rank"))
+    best = top_per_key(scores, ["topic"], ["rank", "term"], _TERMS_PER_LABEL)
+    ranked = best.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("rank", "term"))).alias("best"))
+    strong = F.filter("best", lambda entry: entry["rank"] < F.col("best")[0]["rank"] / 2)
+    return ranked.select("topic", F.array_join(strong["term"], ", ").alias("topic_terms"))

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out accidents, and a score for every odd row."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from milepost.models import queries
 from milepost.models.forecast import state_forecast
-from milepost.models.predictors import PREDICTORS, SEVERITY_FROM_DESCRIPTION
+from milepost.models.predictors import DURATION, PREDICTORS, SEVERITY_FROM_DESCRIPTION
 from milepost.models.regimes import REGIME_MEASURES, weather_situations
 from milepost.models.topics import incident_kinds
 from tests.support.comparison import rows_from_sql
@@ -74,7 +75,14 @@ def test_every_held_out_accident_gets_one_finite_score(spark, awkward_tables, na
     held_out = rows_from_sql(f"SELECT id FROM accidents WHERE {SCORED_ACCIDENTS[name]}", awkward_tables)
 
     assert sorted(scored.accident_id) == sorted(accident_id for (accident_id,) in held_out)
-    assert scored.iloc[:, -1].between(0, 1 if "p_severe" in scored else 1440).all()
+    assert scored.iloc[:, -1].between(0, 1 if "p_severe" in scored else np.finfo(float).max).all()
+
+
+def test_a_duration_of_days_is_learned_and_predicted(folder):
+    closures = [accident(f"closure-{n}", severity="4", end_time="2019-02-11 05:46:00") for n in range(20)]
+    accidents = accidents_of(*closures, *(accident(f"bump-{n}") for n in range(20)))
+    minutes = dict(DURATION.score(DURATION.train(accidents, folder / "model"), accidents).collect())
+    assert (minutes["closure-0"], minutes["bump-0"]) == pytest.approx((3 * 24 * 60, 30), rel=0.05)
 
 
 def test_a_saved_model_scores_by_the_whole_description_and_by_nothing_else(folder):
@@ -146,6 +154,12 @@ def test_weather_regimes_are_tight_and_each_accident_is_in_the_nearest(spark, sa
     assert nearest.sum() <= 0.55 * squared_distance(points.mean(axis=0)).sum()
 
 
+def test_regimes_tell_apart_readings_that_lie_very_close():
+    readings = ["-40", "100", "30.0", "30.1", "30.2", "30.3"]
+    found = weather_situations(accidents_of(*(accident(value, temperature=value) for value in readings)))
+    assert values_of(found, "centre_temperature") == pytest.approx(sorted(map(float, readings)))
+
+
 def test_unvarying_weather_is_one_regime_and_no_weather_is_none():
     alike = weather_situations(accidents_of(accident("a"), accident("b")))
     assert sorted(alike.collect()) == [(name, 0, 36.9, 91.0, 10.0, 3.5) for name in "ab"]
@@ -178,5 +192,21 @@ def test_topics_tell_what_happened_and_not_where():
     assert len({row.topic for row in found}) == 4
 
 
+def test_title_case_hides_no_kind_and_a_rare_kind_gets_its_own_topic():
+    # The reports are made up for the test.
+    sizes = {"Major Vehicle Fire": 3000, "Major Fuel Spill": 2000, "Major Deer Strike": 997, "Bridge Collapsed": 3}
+    chance, streets = random.Random(1), ["Mill Rd", "Oak St", "Zinc Ave", "Elm Rd"]
+    reports = [
+        accident(f"{event}-{number}", street=street, description=f"{event} on {street} near {chance.choice(streets)}.")
+        for event, size in sizes.items()
+        for number, street in enumerate(chance.choices(streets, k=size))
+    ]
+
+    found = Counter((row.topic, row.topic_terms) for row in incident_kinds(accidents_of(*reports)).collect())
+
+    labels = ["fire, vehicle", "fuel, spill", "deer, strike", "bridge, collapsed"]
+    assert found == dict(zip(enumerate(labels), sizes.values()))
+
+
 def test_descriptions_without_words_have_no_topic():
     assert incident_kinds(accidents_of(accident("a", description="123"))).collect() == [("a", None, None)]
