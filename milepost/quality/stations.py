@@ -1,14 +1,18 @@
-"""Finding faulty weather stations before their readings distort an analysis."""
+"""Finding faulty weather stations before their readings distort an analysis.
 
-from pyspark.sql import Column, DataFrame
+The readings are first reduced to one row per sensor and day. So a window over a sensor is bounded by the calendar,
+and a region's day by the stations in it, however many accidents there are.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.geo import POSITION
 from milepost.functions.parsing import number, wall_clock
-from milepost.operators.frames import named, with_computed
+from milepost.operators.frames import named, union_all, with_computed
 from milepost.operators.intervals import merge_spans
 from milepost.operators.ranking import first_per_key
-from milepost.sources.scratch import materialize
+from milepost.sources.scratch import materialize, materialize_job
 
 # The least and the greatest reading that weather can produce.
 POSSIBLE = {
@@ -19,14 +23,22 @@ POSSIBLE = {
     "visibility": (0, 150),
     "precipitation": (0, 15),
 }
-# The least standard deviation to assume within a region. Fog and showers are so local that visibility
-# and precipitation are not compared between stations.
+# The least standard deviation to assume within a region, and the least offset worth reporting. Fog and showers are
+# so local, and their absence so common, that visibility and precipitation are only checked for being possible.
 LEAST_SPREAD = {"temperature": 3.0, "humidity": 8.0, "pressure": 0.2, "wind_speed": 8.0}
+# The readings at which weather itself can rest for days.
+PLATEAUS = {"humidity": 100, "wind_speed": 0}
 REGION_DEGREES = 2
+MIN_REGION_STATIONS = 3
 MIN_SEASON_DAYS = 20
 SEASON_SIGMAS = 4.0
 NEIGHBOUR_SIGMAS = 3.0
+STUCK_DAYS = 10
+DRIFT_DAYS = 15
+DRIFT_SIGMAS = 5.0
 
+# The standard deviation of a normal distribution, in median absolute deviations.
+_SIGMA_PER_MAD = 1.4826
 _SENSOR = ["airport_code", "measure"]
 _CELL = ["row", "column"]
 
@@ -34,25 +46,27 @@ _CELL = ["row", "column"]
 def fault_periods(accidents: DataFrame, bridge_days: int = 3) -> DataFrame:
     """One row per station, measure, reason and period of suspect days at most `bridge_days` apart.
 
-    A day is ``impossible`` if a reading is outside `POSSIBLE`. It is ``too_high`` or ``too_low`` if its mean is
-    far from what the other stations of the region report in that month of the year, unless they report
-    much the same on that very day: a cold snap that the neighbours share is weather, not a fault.
+    A day gets the first of these reasons that applies:
+
+    - ``impossible``: a reading is outside `POSSIBLE`.
+    - ``stuck``: it is one of `STUCK_DAYS` or more reporting days in a row with one and the same reading.
+    - ``too_high`` or ``too_low``: its mean is far from the season's norm, and the other stations of the region do not
+      report much the same on that day; a cold snap that they share is weather. The norm is theirs too, but a station
+      without neighbours is held against its own median.
+    - ``drifting``: over the `DRIFT_DAYS` reporting days around it, the station keeps a distance from its region that
+      neither its noise nor its usual distance explains.
 
-    A region is a grid cell and the eight around it. Sums are pooled per region and a station's own taken
-    off again, so stations are never paired.
+    A region is a grid cell and the eight around it. Figures are pooled per region, so stations are never paired.
     """
-    days = materialize(_sensor_days(accidents))
-    sound = days.where("possible").dropna(subset=_CELL)
-    deviation = F.col("value") - F.col("expected")
-    is_unseasonal = F.abs(deviation) > SEASON_SIGMAS * F.col("spread")
-    compared = days.join(materialize(_seasonal_norms(sound)), [*_SENSOR, "month"], "left")
-    unusual = materialize(compared.where(~F.col("possible") | is_unseasonal))
 
-    is_shared = F.col("possible") & (F.abs(F.col("value") - F.col("nearby")) <= NEIGHBOUR_SIGMAS * F.col("spread"))
-    with_neighbours = unusual.join(_same_day_nearby(unusual, sound), [*_SENSOR, "day"], "left")
-    suspect = with_neighbours.where(~is_shared.eqNullSafe(True))
-    reason = F.when(~F.col("possible"), "impossible").when(deviation > 0, "too_high").otherwise("too_low")
-    return _as_periods(materialize(suspect.withColumn("reason", reason)), bridge_days)
+    def job() -> DataFrame:
+        days = materialize(_with_evident_faults(_sensor_days(accidents)))
+        sound = days.where(F.isnull("reason") & F.col("measure").isin(*LEAST_SPREAD))
+        compared = materialize(_with_unseasonal_days(sound))
+        judged = union_all([days, compared, _drifting_days(compared.where(F.isnull("reason")))])
+        return _as_periods(materialize(judged.where(F.isnotnull("reason"))), bridge_days)
+
+    return materialize_job(accidents.sparkSession, job)
 
 
 def _sensor_days(accidents: DataFrame) -> DataFrame:
@@ -64,11 +78,12 @@ def _sensor_days(accidents: DataFrame) -> DataFrame:
         **{name: number(name) for name in POSSIBLE},
     )
     possible = _by_measure({name: F.col("value").between(*bounds) for name, bounds in POSSIBLE.items()})
+    only_reading = F.when(F.min("value") == F.max("value"), F.min("value"))
     days = (
         readings.unpivot(["airport_code", "date"], list(POSSIBLE), "measure", "value")
         .dropna()
         .groupBy(*_SENSOR, *named(day=F.unix_date("date"), month=F.month("date"), possible=possible))
-        .agg(*named(value=F.avg("value"), n_readings=F.count("*")))
+        .agg(*named(value=F.avg("value"), only_reading=only_reading, n_readings=F.count("*")))
     )
     # A station has no coordinates of its own, so it is put in the cell with most of its accidents.
     row, column = (F.floor(parse(raw) / REGION_DEGREES) for parse, raw in POSITION.values())
@@ -77,7 +92,36 @@ def _sensor_days(accidents: DataFrame) -> DataFrame:
     return days.join(homes, "airport_code", "left")
 
 
-def _seasonal_norms(days: DataFrame) -> DataFrame:
+def _with_evident_faults(days: DataFrame) -> DataFrame:
+    """Add the ``reason`` of the days that need no comparison. A stuck day lasts ``until`` the next one of its run."""
+    in_time, reading = Window.partitionBy(*_SENSOR, "possible").orderBy("day"), F.col("only_reading")
+    is_repeat = (reading == F.lag(reading).over(in_time)) & ~reading.eqNullSafe(_by_measure(PLATEAUS))
+    runs = days.withColumn("run", F.count_if(~is_repeat.eqNullSafe(True)).over(in_time))
+    run = Window.partitionBy(*_SENSOR, "possible", "run")
+    is_stuck = F.col("possible") & F.col("measure").isin(*LEAST_SPREAD) & (F.count("*").over(run) >= STUCK_DAYS)
+    reason = F.when(~F.col("possible"), "impossible").when(is_stuck, "stuck")
+    return runs.withColumns({"reason": reason, "until": F.when(is_stuck, F.lead("day").over(run.orderBy("day")))})
+
+
+def _with_unseasonal_days(days: DataFrame) -> DataFrame:
+    """Add the season's ``expected`` value and ``spread``, the ``regional`` median of the day, and any ``reason``."""
+    located, season = days.dropna(subset=_CELL), [*_SENSOR, "month"]
+    borrowed = materialize(_regional_norms(located))
+    norms = borrowed.unionByName(_own_norms(days).join(borrowed, season, "left_anti"))
+    region_day = ["measure", "day", *_CELL]
+    pooled = named(n_stations=F.count("*"), total=F.sum("value"), regional=F.median("value"))
+    regions = _with_cells_around(located).groupBy(*region_day).agg(*pooled)
+
+    value, spread = F.col("value"), F.greatest("spread", _by_measure(LEAST_SPREAD))
+    nearby = F.try_divide(F.col("total") - value, F.col("n_stations") - 1)
+    is_shared = (F.abs(value - nearby) <= NEIGHBOUR_SIGMAS * spread).eqNullSafe(True)
+    is_suspect = (F.abs(value - F.col("expected")) > SEASON_SIGMAS * spread) & ~is_shared
+    reason = F.when(is_suspect, F.when(value > F.col("expected"), "too_high").otherwise("too_low"))
+    compared = days.join(norms, season, "left").join(regions, region_day, "left")
+    return compared.withColumns({"reason": reason, "spread": spread})
+
+
+def _regional_norms(days: DataFrame) -> DataFrame:
     """Per sensor and month of the year, the ``expected`` value and ``spread`` at the region's other stations."""
     moments = {"n": F.lit(1), "total": F.col("value"), "squares": F.pow("value", 2)}
     region = ["measure", "month", *_CELL]
@@ -85,25 +129,45 @@ def _seasonal_norms(days: DataFrame) -> DataFrame:
     pooled = _with_cells_around(own).groupBy(*region).agg(*(F.sum(name).alias(f"pooled_{name}") for name in moments))
 
     n, total, squares = (F.col(f"pooled_{name}") - F.col(name) for name in moments)
-    least_variance = _by_measure({name: F.lit(spread**2) for name, spread in LEAST_SPREAD.items()})
-    spread = F.sqrt(F.greatest(squares / n - F.pow(total / n, 2), least_variance))
-    known = own.join(pooled, region).where((n >= MIN_SEASON_DAYS) & F.col("measure").isin(*LEAST_SPREAD))
+    spread = F.sqrt(F.greatest(squares / n - F.pow(total / n, 2), F.lit(0)))
+    known = own.join(pooled, region).where(n >= MIN_SEASON_DAYS)
     return known.select(*_SENSOR, "month", *named(expected=total / n, spread=spread))
 
 
-def _same_day_nearby(unusual: DataFrame, days: DataFrame) -> DataFrame:
-    """For each unusual day of a sensor, the mean that the region's other stations report then, as ``nearby``."""
-    cell_day = ["measure", "day", *_CELL]
-    asked = _with_cells_around(unusual.where("possible"))
-    around = days.join(asked, cell_day, "left_semi")
-    pooled = around.groupBy(*cell_day).agg(*named(n=F.count("*"), total=F.sum("value")))
-    others = F.try_divide(F.sum("total") - F.col("value"), F.sum("n") - 1)
-    return asked.join(pooled, cell_day).groupBy(*_SENSOR, "day", "value").agg(others.alias("nearby")).drop("value")
+def _own_norms(days: DataFrame) -> DataFrame:
+    """The same from the sensor's own days in that month and the two beside it, by medians, which ignore its faults."""
+    months = F.array(*((F.col("month") + step + 11) % 12 + 1 for step in (-1, 0, 1)))
+    seasons = days.select(*_SENSOR, F.explode(months).alias("month"), "value")
+    centred = seasons.withColumn("expected", F.median("value").over(Window.partitionBy(*_SENSOR, "month")))
+    spread = _SIGMA_PER_MAD * F.median(F.abs(F.col("value") - F.col("expected")))
+    norms = centred.groupBy(*_SENSOR, "month", "expected").agg(*named(spread=spread, n=F.count("*")))
+    return norms.where(F.col("n") >= MIN_SEASON_DAYS).drop("n")
+
+
+def _drifting_days(days: DataFrame) -> DataFrame:
+    """The days on which the moving mean of a sensor's offset from its region is significant."""
+    sensor = Window.partitionBy(*_SENSOR)
+    in_time = sensor.orderBy("day")
+    around = in_time.rowsBetween(-(DRIFT_DAYS // 2), DRIFT_DAYS // 2)
+    offset = F.col("value") - F.col("regional")
+    comparable = days.where(F.col("n_stations") >= MIN_REGION_STATIONS)
+    steps = comparable.withColumn("step", offset - F.lag(offset).over(in_time))
+
+    # Steps from one day to the next measure the noise without the drift.
+    noise = F.sqrt(F.avg(F.pow("step", 2)).over(sensor) / 2)
+    limit = F.greatest(DRIFT_SIGMAS * noise / F.sqrt(F.count("*").over(around)), _by_measure(LEAST_SPREAD))
+    # Height or a coast may keep a station apart from its region for good, but not by any distance.
+    usual = F.greatest(F.least(F.median(offset).over(sensor), 2 * F.col("spread")), -2 * F.col("spread"))
+    lasting = F.avg(offset).over(around)
+    is_apart = (F.count("*").over(sensor) >= DRIFT_DAYS) & (F.least(F.abs(lasting), F.abs(lasting - usual)) > limit)
+    until = F.when(F.lead("is_apart").over(in_time), F.lead("day").over(in_time))
+    judged = steps.withColumn("is_apart", is_apart).withColumn("until", until).where("is_apart")
+    return judged.withColumns({"reason": F.lit("drifting"), "expected": F.col("regional")})
 
 
 def _as_periods(suspect: DataFrame, bridge_days: int) -> DataFrame:
-    has_norm = F.isnotnull("expected").cast("int")
-    spans = suspect.withColumns({"start": F.col("day"), "end": F.col("day"), "n_days": F.lit(1), "n_norms": has_norm})
+    tallies = {"n_days": F.lit(1), "n_norms": F.isnotnull("expected").cast("int")}
+    spans = suspect.withColumns({"start": F.col("day"), "end": F.coalesce("until", "day"), **tallies})
     sums = ["n_days", "n_readings", "value", "expected", "n_norms"]
     return merge_spans(spans, [*_SENSOR, "reason"], sums, gap=bridge_days, slab_width=366).select(
         *_SENSOR,
@@ -123,5 +187,5 @@ def _with_cells_around(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _by_measure(values: dict[str, Column]) -> Column:
+def _by_measure(values: dict[str, Column | float]) -> Column:
     return F.coalesce(*(F.when(F.col("measure") == name, value) for name, value in values.items()))

@@ -1,41 +1,71 @@
-"""Faults planted in made-up readings of five neighbouring stations."""
+"""Faults planted in made-up readings: six neighbours that share their weather, and one station far from all others."""
 
+import math
 import random
 from datetime import date, timedelta
 
+import pytest
+
 from milepost.quality.queries import station_fault_detection
 from milepost.quality.stations import fault_periods
-from tests.support.comparison import assert_same_rows
 from tests.support.rows import accident, accidents_of
 
+# Each station's lasting difference from the region's temperature.
+NEIGHBOURS = {"KAAA": 0, "KBBB": 1, "KCCC": -1, "KDDD": 0, "KEEE": 2, "KTOP": -7}
+
+
+def with_faults(station: str, day: date, temperature: float, humidity: float) -> tuple[float, float]:
+    if station == "KAAA" and date(2019, 6, 10) <= day <= date(2019, 6, 16):
+        temperature += 50
+    if station == "KBBB" and day in (date(2019, 7, 1), date(2019, 7, 3)):
+        humidity = 250
+    if station == "KCCC" and date(2019, 3, 1) <= day <= date(2019, 4, 29):
+        temperature = 40
+    if station == "KDDD":
+        temperature += 0.2 * max((day - date(2019, 10, 15)).days, 0)
+    if station == "KFAR" and date(2019, 1, 10) <= day <= date(2019, 1, 19):
+        temperature += 95
+    return temperature, humidity
+
 
 def readings() -> list[dict]:
-    chance, rows = random.Random(1), []
-    for station in ("KAAA", "KBBB", "KCCC", "KDDD", "KEEE"):
-        for day in (date(2019, 6, 1) + timedelta(days) for days in range(60)):
-            temperature, humidity = chance.gauss(70, 2), 50
-            if day == date(2019, 7, 20):
-                temperature -= 35
-            if station == "KAAA" and date(2019, 6, 10) <= day <= date(2019, 6, 16):
-                temperature += 40
-            if station == "KBBB" and day in (date(2019, 7, 1), date(2019, 7, 3)):
-                humidity = 250
-            measures = {"temperature": f"{temperature:.1f}", "humidity": str(humidity)}
-            taken = f"{day} 12:00:00"
-            rows.append(accident(f"{station}-{day}", airport_code=station, weather_timestamp=taken, **measures))
+    chance, spell, rows = random.Random(1), 0.0, []
+    for days in range(365):
+        day, spell = date(2019, 1, 1) + timedelta(days), 0.7 * spell + chance.gauss(0, 3)
+        cold_snap = -35 * (date(2019, 8, 10) <= day <= date(2019, 8, 12))
+        for station, offset in {**NEIGHBOURS, "KFAR": -cold_snap}.items():
+            weather = 50 - 25 * math.cos(days / 365 * math.tau) + spell + cold_snap + offset + chance.gauss(0, 2)
+            temperature, humidity = with_faults(station, day, weather, chance.gauss(55, 8))
+            measures = {
+                "temperature": f"{temperature:.1f}",
+                "humidity": f"{humidity:.0f}",
+                "pressure": f"{chance.gauss(29.9, 0.1):.2f}",
+                "wind_speed": f"{abs(chance.gauss(6, 3)) * (day.month != 5):.1f}",
+            }
+            where = {"airport_code": station, "start_lat": "60.0" if station == "KFAR" else "39.8"}
+            rows.append(accident(f"{station}-{day}", weather_timestamp=f"{day} 12:00:00", **where, **measures))
     return rows
 
 
-def test_a_drifting_and_a_broken_sensor_are_flagged_but_not_a_cold_snap_that_all_share():
-    periods = fault_periods(accidents_of(*readings(), *readings()))
+@pytest.fixture(scope="module")
+def periods() -> list[tuple]:
+    found = fault_periods(accidents_of(*readings(), *readings()))
+    return sorted(found.select("airport_code", "measure", "reason", "first_date", "last_date", "n_readings").collect())
+
+
+def test_sudden_faults_are_flagged_to_the_day_but_no_cold_snap_calm_month_or_hilltop(periods):
+    assert [period for period in periods if period.airport_code != "KDDD"] == [
+        ("KAAA", "temperature", "too_high", date(2019, 6, 10), date(2019, 6, 16), 7),
+        ("KBBB", "humidity", "impossible", date(2019, 7, 1), date(2019, 7, 3), 2),
+        ("KCCC", "temperature", "stuck", date(2019, 3, 1), date(2019, 4, 29), 60),
+        ("KFAR", "temperature", "too_high", date(2019, 1, 10), date(2019, 1, 19), 10),
+    ]
+
 
-    assert_same_rows(
-        periods.select("airport_code", "measure", "reason", "first_date", "last_date", "n_readings").collect(),
-        [
-            ("KAAA", "temperature", "too_high", date(2019, 6, 10), date(2019, 6, 16), 7),
-            ("KBBB", "humidity", "impossible", date(2019, 7, 1), date(2019, 7, 3), 2),
-        ],
-    )
+def test_a_slow_drift_is_flagged_within_a_month(periods):
+    (drift,) = (period for period in periods if period.airport_code == "KDDD")
+    assert (drift.measure, drift.reason, drift.last_date) == ("temperature", "drifting", date(2019, 12, 31))
+    assert date(2019, 10, 15) < drift.first_date < date(2019, 11, 15)
 
 
 def test_odd_rows_give_well_formed_periods(spark, awkward_tables):
