@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from milepost.plans.dimensions import flatten_census
 from milepost.plans.queries import built_lake
 from milepost.quality import chunks, deliveries, gates, integrity, places, quarantine
+from milepost.quality.drift import monthly_drift
 from milepost.quality.profile import column_profile
 from milepost.quality.stations import fault_periods
 from milepost.quality.validation import separate_faulty
 from milepost.quality.weather_gaps import weather_fills
 from milepost.sources.csv_records import parse_records, sound_accidents
-from milepost.sources.json_lines import parse_lines, sound_census
+from milepost.sources.json_lines import observed_schema, parse_lines, sound_census
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.source_tables import SourceTables
 
@@ -38,6 +39,16 @@ def scan_demographics_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_census(sound_census(parsed))
 
 
+def census_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member that the raw census export holds at any depth, with its types and how many records have it."""
+    return observed_schema(SourceTables(spark, tables_dir).json_lines)
+
+
+def source_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the way in which the source fills each column has changed from one month to the next."""
+    return monthly_drift(SourceTables(spark, tables_dir).accidents)
+
+
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each CSV file's header is standard, drifted, unusable or missing."""
     return chunks.header_report(SourceTables(spark, tables_dir).csv_records)
@@ -106,7 +117,7 @@ def fill_missing_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_fault_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Periods in which a station's readings are impossible, or fit neither the season nor its neighbours."""
+    """Periods in which a station's readings are impossible, stuck, out of season or drifting from its neighbours."""
     return fault_periods(SourceTables(spark, tables_dir).accidents)
 
 
