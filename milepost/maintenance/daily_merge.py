@@ -5,17 +5,18 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.clock import from_micros, to_micros
 from milepost.maintenance import ledger
 from milepost.maintenance.dimensions import extend_weather
 from milepost.maintenance.versions import latest_versions, next_snapshot
 from milepost.operators.frames import union_all
 from milepost.plans.build import linked_fact
 from milepost.plans.fact import required_columns
-from milepost.quality.deliveries import run_date, run_time
+from milepost.quality.deliveries import run_time
 from milepost.session import run_together
 from milepost.sources.lake import Lake
 from milepost.sources.lookups import broadcast_if_small
-from milepost.sources.scratch import materialize, scratch_scope
+from milepost.sources.scratch import materialize, materialize_measuring, scratch_scope
 
 
 def merge_deliveries(deliveries: DataFrame, lake: Lake, day: datetime.date) -> int:
@@ -32,11 +33,11 @@ def merge_deliveries(deliveries: DataFrame, lake: Lake, day: datetime.date) -> i
     received_at = F.col("received_at")
     due = deliveries.where((received_at < run_time(day)) & ~ledger.is_withdrawn(lake))
     with scratch_scope(lake.root.spark):
-        fresh = materialize(ledger.unlisted(due, merged))
-        count, first_day = fresh.agg(F.count("*"), F.min(run_date())).first()
+        figures = F.count("*"), F.min(to_micros(received_at))
+        fresh, (count, earliest) = materialize_measuring(ledger.unlisted(due, merged), *figures)
         if count:
             # Both bounds reach the scan, so the wide rows of days without news are not read.
-            _apply(due.where(received_at >= run_time(first_day - datetime.timedelta(days=1))), fresh, lake)
+            _apply(due.where(received_at >= from_micros(F.lit(earliest))), fresh, lake)
             merged.append(fresh)
     return count
 

@@ -32,8 +32,10 @@ def range_of(sort_key: str) -> Column:
 def over_earlier_ranges(keyed: DataFrame, sort_key: str, total: Column, combine: Callable[[int, int], int]) -> Column:
     """For rows from `with_sort_key`, a bigint aggregate combined over all ranges before their own, starting from 0.
 
-    It collects one number per range, which is one per task.
+    It collects one number per range, which is one per task. A single file is a single range, with none before it.
     """
+    if len(keyed.inputFiles()) == 1:
+        return F.lit(0).cast("bigint")
     totals = dict(keyed.groupBy(range_of(sort_key)).agg(total).collect())
     before = accumulate((totals.get(no, 0) for no in range(max(totals, default=0))), combine, initial=0)
     # One text literal reaches the JVM in one call, whereas a list takes a call for each of its items.

@@ -15,7 +15,7 @@ from milepost.quality.gates import require_file_count
 from milepost.sources import raw_files
 from milepost.sources.file_copies import copy_files
 from milepost.sources.raw_text import landed_name, read_accident_source
-from milepost.sources.scratch import materialize, scratch_scope
+from milepost.sources.scratch import materialize_measuring, scratch_scope
 from milepost.sources.storage import Location
 
 CHUNK_ROWS = 10_000
@@ -77,10 +77,12 @@ def land_raw_lake(accidents: Chunks, census_lines: DataFrame, raw_lake: Location
     Both sources have been read to the end before anything is replaced, so an unreadable one leaves the lake as it
     was. The census has a few records per large city, whatever the number of accidents, and is one file.
     """
+    census = raw_lake / "demographics"
+    is_broken = F.col("value").rlike(r"\S") & F.get_json_object("value", "$").isNull()
     with scratch_scope(raw_lake.spark):
-        lines, census = materialize(census_lines), raw_lake / "demographics"
-        if broken := lines.where(F.col("value").rlike(r"\S") & F.get_json_object("value", "$").isNull()).count():
-            raise QualityError(f"{broken} lines of the census are not JSON")
+        lines, (n_broken,) = materialize_measuring(census_lines, F.count_if(is_broken))
+        if n_broken:
+            raise QualityError(f"{n_broken} lines of the census are not JSON")
         write_chunks(accidents, raw_lake / "accidents", keep_other_chunks=False)
         lines.coalesce(1).write.mode("overwrite").option("maxRecordsPerFile", 0).text(census.path)
     require_file_count(raw_lake, "accidents/", accidents.count)

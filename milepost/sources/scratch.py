@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from milepost.errors import MissingInputError
 from milepost.sources.storage import Location
@@ -53,6 +53,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialize`, and the values of numeric aggregates over the rows, which takes no further job."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(value.alias(str(no)) for no, value in enumerate(aggregates))))
+    return written, [observation.get[str(no)] for no in range(len(aggregates))]
+
+
 def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Run a job of several steps and keep only its written result; the steps' scratch space is freed."""
     path = (scratch_folder(spark, "result") / "data").path

@@ -167,12 +167,13 @@ class Table:
         """
         if self.has_applied(change_id):
             return
-        holding = [] if self.is_blank() else self.find(retire).select(self._file_path()).distinct().collect()
-        if files := sorted(path for (path,) in holding):
-            stored = self._scan(self.folder, files)
+        uri = F.col("_metadata.file_path")
+        files = {} if self.is_blank() else dict(self.find(retire).select(self._file_path(), uri).distinct().collect())
+        if files:
+            stored = self.read().where(uri.isin(*files.values()))
             kept = join_nulls_equal(stored, broadcast_if_small(retire), retire.columns, "left_anti")
             rows = kept.unionByName(rows.select(*self.schema.names))
-        self._change(self._laid_out(rows), files, change_id)
+        self._change(self._laid_out(rows), sorted(files), change_id)
 
     def has_applied(self, change_id: str | None) -> bool:
         """Finish any interrupted change, then tell whether the named one is in the table."""
@@ -217,9 +218,8 @@ class Table:
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         )
 
-    def _scan(self, folder: Location, files: Sequence[str] = ()) -> DataFrame:
-        reader = folder.spark.read.schema(self.schema).option("basePath", folder.path)
-        return reader.parquet(*[(folder / path).path for path in files] or [folder.path]).select(*self.schema.names)
+    def _scan(self, folder: Location) -> DataFrame:
+        return folder.spark.read.schema(self.schema).parquet(folder.path).select(*self.schema.names)
 
     def _folder_names(self) -> list[Column]:
         values = {name: F.col(name).cast("string") for name in self.partition_by}

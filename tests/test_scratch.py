@@ -2,10 +2,18 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.errors import MissingInputError
 from milepost.session import default_settings, run_together
-from milepost.sources.scratch import materialize, materialize_job, scratch_folder, scratch_scope, shared_folder
+from milepost.sources.scratch import (
+    materialize,
+    materialize_job,
+    materialize_measuring,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
@@ -43,6 +51,12 @@ def test_a_job_leaves_its_result_but_not_its_steps(spark):
     assert not steps[0].exists()
 
 
+@pytest.mark.parametrize(("n_rows", "figures"), [(4, [4, 3]), (0, [0, None])])
+def test_rows_can_be_measured_while_they_are_written(spark, n_rows, figures):
+    written, measured = materialize_measuring(spark.range(n_rows).distinct(), F.count("*"), F.max("id"))
+    assert (written.count(), measured) == (n_rows, figures)
+
+
 def test_defaults_give_way_to_the_sessions_own_settings_and_do_not_outlast_their_block(spark):
     with default_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.openCostInBytes": "5"}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
