@@ -104,7 +104,10 @@ def language_of(text: ColumnOrName, model: LanguageModel) -> Column:
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row, repeats included, replacing columns of these names."""
+    """Add the two fields of `language_of` to every row, repeats included, replacing columns of their names.
+
+    No column but ``text`` is read, so others may be null. An empty table gives no rows.
+    """
     return documents.drop(*_PREDICTION.names).select("*", F.inline(F.array(language_of("text", model))))
 
 

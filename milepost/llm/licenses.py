@@ -46,7 +46,8 @@ def with_licenses(
     coefficient, the strictest terms first; terms outside `TERMS` count as the strictest of all.
 
     Texts of any length are scanned whole, and a null or empty one has no licences. Every row is kept, repeats included,
-    and a column named ``licenses`` is replaced. A template of fewer than two words matches nothing.
+    and a column named ``licenses`` is replaced. No column but ``text`` is read, and an empty table gives no rows.
+    A template of fewer than two words matches nothing.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("Expected a Dice coefficient above 0 and at most 1")

@@ -57,7 +57,10 @@ def redacted(text: ColumnOrName) -> Column:
 
 
 def with_personal_data(documents: DataFrame) -> DataFrame:
-    """Add `personal_data_spans` as ``personal_data`` to every row, repeats included, replacing a column so named."""
+    """Add `personal_data_spans` as ``personal_data`` to every row, repeats included, replacing a column so named.
+
+    No column but ``text`` is read, so others may be null. An empty table gives no rows.
+    """
     return documents.withColumn("personal_data", personal_data_spans("text"))
 
 

@@ -36,6 +36,7 @@ def with_pieces(documents: DataFrame, model: PieceModel, n_best: int = 4) -> Dat
 
     Texts of any length are encoded whole, and tied segmentations come in a fixed order. An empty text has no pieces,
     and a null text gives nulls. Every row is kept, repeats included, and columns of the added names are replaced.
+    No column but ``text`` is read, and an empty table gives no rows.
     """
     if n_best < 1:
         raise ValueError("Expected at least one segmentation")
