@@ -3,6 +3,7 @@
 Each stage takes a session, the documents that the stage before has kept, and the folder of corpus tables. Its result
 is written as Parquet under ``spark.checkpoint.dir`` and read back, so a lost executor never repeats an earlier stage.
 All stages but the last return the columns that they were given, whatever these are named, and no rows for no rows.
+Each reads texts of any length whole, and judges a row by its own text even if its id is null or repeated.
 """
 
 from functools import partial
@@ -29,22 +30,25 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, from each group of repeated rows, copies and near copies."""
+    """Keep one row, that of the smallest id, from each group of repeated rows, copies and near copies.
+
+    Null and empty texts are copies of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which 5% or more is quoted from the benchmark."""
+    """Drop the documents of which 5% or more is quoted from the benchmark. Null and empty texts stay."""
     return drop_contaminated(docs, CorpusTables(spark, sf_dir).benchmark)
 
 
 def redact_identifiers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace plain and disguised personal data by tags, and count ``n_chars`` anew. Every row stays."""
+    """Replace plain and disguised personal data by tags, and count ``n_chars`` anew. Every row and null stays."""
     return redact_personal_data(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's best SentencePiece ids and its next best segmentations. Every row stays."""
+    """Add each text's best SentencePiece ids and its next best segmentations, null for null. Every row stays."""
     return with_pieces(docs, load_piece_model(tokenizer_file(PIECE_MODEL_FILE)))
 
 
