@@ -13,6 +13,7 @@ import pyarrow as pa
 from milepost.llm.kernels import offsets_of, ranges
 from milepost.llm.words import WHITE_SPACE, mix, shingles, split_words
 
+SHINGLES = pa.list_(pa.int64())
 SKETCH = pa.struct({"n_shingles": pa.int64(), "set_digest": pa.binary(), "signature": pa.list_(pa.int64())})
 
 _COORDINATE_BITS = 8
@@ -47,6 +48,10 @@ class MinHash:
         own_words = (fingerprints[first:stop] for first, stop in pairwise(words.firsts))
         return [_distinct(shingles(own, min(len(own), self.shingle_words))) if own.size else own for own in own_words]
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        """`shingle_sets` as a column of `SHINGLES`."""
+        return pa.array([own.view(np.int64) for own in self.shingle_sets(texts)], SHINGLES)
+
     def signature(self, shingle_set: np.ndarray) -> np.ndarray:
         """One token per coordinate of a set that is not empty: the least permuted value, then the coordinate."""
         parts = (shingle_set[at : at + _SHINGLES_AT_ONCE] for at in range(0, len(shingle_set), _SHINGLES_AT_ONCE))

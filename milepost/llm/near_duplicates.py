@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.columns import document_key, filter_by_key
 from milepost.llm.kernels import apply_to_text
-from milepost.llm.minhash import SKETCH, MinHash
+from milepost.llm.minhash import SHINGLES, SKETCH, MinHash
 from milepost.operators.frames import named
 from milepost.operators.graphs import connected_components
 from milepost.sources.lookups import broadcast_if_small
@@ -117,7 +117,8 @@ def _components(members: DataFrame, texts: DataFrame, minhash: MinHash, block_no
     if crowded.isEmpty():
         return components
 
-    crowds = members.join(crowded, "owner", "left_semi").join(components, "node", "left")
+    crowds = _without_loners(members.join(crowded, "owner", "left_semi"), texts, minhash)
+    crowds = crowds.join(components, "node", "left")
     crowds = materialize(crowds.withColumn("component", F.coalesce("component", "node")))
     far_links = links_in(_block_pairs(crowds, block_nodes * _PAIRED_BLOCK_FACTOR))
     return components if far_links.isEmpty() else materialize(connected_components(far_links.union(components)))
@@ -136,6 +137,20 @@ def _single_blocks(members: DataFrame) -> DataFrame:
     return placed.select("owner", "home", "node", "tokens", *alone)
 
 
+def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Leave out the nodes that cannot reach the threshold because no other member has enough of their shingles.
+
+    Short documents around one common passage collide often, and without this all of them would meet each other.
+    """
+    own = texts.join(members.select("node"), "node", "left_semi")
+    sets = own.select("node", apply_to_text(minhash.shingle_lists, "text", SHINGLES).alias("set"))
+    shingles = sets.withColumn("size", F.size("set")).select("node", "size", F.explode("set").alias("shingle"))
+    holders = named(n=F.count("*"), node=F.min("node"), size=F.min("size"))
+    unique = shingles.groupBy("shingle").agg(*holders).where("n = 1")
+    is_loner = 100 * (F.col("size") - F.col("count")) < minhash.min_percent * F.col("size")
+    return members.join(unique.groupBy("node", "size").count().where(is_loner), "node", "left_anti")
+
+
 def _block_pairs(members: DataFrame, block_nodes: int) -> DataFrame:
     """Tiles in which any two nodes of a neighbourhood meet, unless both lie in its largest component.
 

@@ -1,9 +1,11 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from milepost.llm import near_duplicates
 from milepost.llm.minhash import MinHash
 from milepost.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from milepost.llm.queries import near_duplicate_groups
@@ -44,6 +46,19 @@ def test_no_link_is_lost_when_neighbourhoods_span_many_tiles(spark):
     assert_same_rows(found.collect(), brute_force.near_duplicate_groups(rows))
 
 
+def test_documents_that_only_share_a_passage_are_not_all_paired(spark):
+    rows = [(no, " ".join(prose(0, 64) + prose(no, 23))) for no in range(1, 200)]
+    n_paired, pair_blocks = [], near_duplicates._block_pairs
+
+    def count_and_pair(members, block_nodes):
+        n_paired.append(members.count())
+        return pair_blocks(members, block_nodes)
+
+    with mock.patch.object(near_duplicates, "_block_pairs", count_and_pair):
+        found = find_near_duplicates(documents_of(spark, rows), block_nodes=16)
+    assert found.where("kept").count() == len(rows) and n_paired == [0]
+
+
 def test_odd_rows_each_get_a_result(odd_documents):
     found = find_near_duplicates(odd_documents).drop("text_hash")
     assert_same_rows(found.collect(), brute_force.near_duplicate_groups(ODD_ROWS))
