@@ -90,7 +90,7 @@ def _neighbourhoods(postings: DataFrame) -> DataFrame:
     """Per ``owner``, which is the first node of some lists, each ``node`` on them and its ``tokens`` among them."""
     lists = postings.groupBy("token").agg(F.min("node").alias("owner"), F.count("*").alias("length"))
     owners = materialize(lists.where("length > 1").drop("length"))
-    owned = postings.join(broadcast_if_small(owners), "token")
+    owned = postings.join(owners, "token")
     return owned.groupBy("owner", "node", "weight").agg(F.collect_list("token").alias("tokens"))
 
 
