@@ -24,6 +24,8 @@ from milepost.sources.scratch import materialize, materialize_job
 _SHINGLES_PER_WEIGHT = 1024
 # Blocks that are paired with each other are larger, since each node is sent out once per block.
 _PAIRED_BLOCK_FACTOR = 4
+# Pairing so few blocks is cheaper than first sifting out the nodes that cannot be linked. The result is the same.
+_MAX_UNSIFTED_BLOCKS = 4
 
 
 def find_near_duplicates(documents: DataFrame, minhash: MinHash | None = None, block_nodes: int = 128) -> DataFrame:
@@ -117,10 +119,13 @@ def _components(members: DataFrame, texts: DataFrame, minhash: MinHash, block_no
     if crowded.isEmpty():
         return components
 
-    crowds = _without_loners(members.join(crowded, "owner", "left_semi"), texts, minhash)
-    crowds = crowds.join(components, "node", "left")
+    crowds = members.join(crowded, "owner", "left_semi").join(components, "node", "left")
     crowds = materialize(crowds.withColumn("component", F.coalesce("component", "node")))
-    far_links = links_in(_block_pairs(crowds, block_nodes * _PAIRED_BLOCK_FACTOR))
+    unsettled = _unsettled(crowds, block_nodes * _PAIRED_BLOCK_FACTOR)
+    if not unsettled.where(F.col("n_fringe") > _MAX_UNSIFTED_BLOCKS).isEmpty():
+        crowds = materialize(_without_loners(crowds.join(unsettled, "owner", "left_semi"), texts, minhash))
+        unsettled = _unsettled(crowds, block_nodes * _PAIRED_BLOCK_FACTOR)
+    far_links = links_in(_block_pairs(crowds.join(unsettled, "owner")))
     return components if far_links.isEmpty() else materialize(connected_components(far_links.union(components)))
 
 
@@ -151,31 +156,33 @@ def _without_loners(members: DataFrame, texts: DataFrame, minhash: MinHash) -> D
     return members.join(unique.groupBy("node", "size").count().where(is_loner), "node", "left_anti")
 
 
-def _block_pairs(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles in which any two nodes of a neighbourhood meet, unless both lie in its largest component.
-
-    That core takes the last blocks, and visits the blocks of the fringe without ever being home to a tile.
-    """
+def _unsettled(members: DataFrame, block_nodes: int) -> DataFrame:
+    """The neighbourhoods of several components: the largest as ``core``, and the blocks that it and the rest fill."""
     weights = members.groupBy("owner", "component").agg(F.sum("weight").alias("weight"))
     layout = named(
         core=F.max(F.struct("weight", "component"))["component"],
         n_core=F.ceil(F.max("weight") / block_nodes),
         n_fringe=F.ceil((F.sum("weight") - F.max("weight")) / block_nodes),
     )
-    unsettled = materialize(weights.groupBy("owner").agg(*layout).where("n_fringe > 0"))
+    return broadcast_if_small(materialize(weights.groupBy("owner").agg(*layout).where("n_fringe > 0")))
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Tiles in which any two nodes of an unsettled neighbourhood meet, unless both lie in its core.
+
+    The core takes the last blocks, and visits the blocks of the fringe without ever being home to a tile.
+    """
     in_core, n_core, n_fringe = F.col("component") == F.col("core"), F.col("n_core"), F.col("n_fringe")
     block = F.when(in_core, n_fringe + _block_among(n_core)).otherwise(_block_among(n_fringe))
     partners = F.sequence(F.lit(0), F.when(in_core, n_fringe).otherwise(n_fringe + n_core) - 1)
-    paired = members.join(broadcast_if_small(unsettled), "owner").withColumn("partner", F.explode(partners))
+    paired = members.withColumn("partner", F.explode(partners))
     tile = named(home=F.least(block, "partner"), guest=F.greatest(block, "partner"), visiting=block > F.col("partner"))
     return paired.select("owner", "node", "tokens", "component", *tile)
 
 
 def _verdicts(sketches: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
-    linked = materialize(nodes.join(components, "node").select("node", "component", "least_id"))
-    least = materialize(linked.groupBy("component").agg(F.min("least_id").alias("linked_id")))
-    linked_ids = linked.join(broadcast_if_small(least), "component").select("node", "linked_id")
-    labelled = nodes.join(linked_ids, "node", "left")
+    least = materialize(nodes.join(components, "node").groupBy("component").agg(F.min("least_id").alias("linked_id")))
+    labelled = nodes.join(components.join(broadcast_if_small(least), "component"), "node", "left")
     ids = materialize(labelled.select("set_digest", F.coalesce("linked_id", "least_id").alias("component_id")))
 
     rows = sketches.drop("signature")

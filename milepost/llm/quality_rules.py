@@ -4,13 +4,14 @@ A document's statistics are computed within its own row, so no word is ever shuf
 and a decision list judges the documents that pass them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.columns import let
 from milepost.llm.decision_lists import DecisionList, learn_decision_list
 from milepost.operators.frames import named
-from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize, scratch_scope
 
 MIN_WORDS = 50
@@ -28,6 +29,7 @@ STATISTICS = (
 
 _SPACE = r"\x20\x09-\x0D"
 _WINDOW_WORDS = 3
+_START_BITS = 31
 
 
 def with_text_statistics(documents: DataFrame) -> DataFrame:
@@ -87,7 +89,7 @@ def learn_quality_rules(statistics: DataFrame, labels: DataFrame) -> DecisionLis
     votes = labels.groupBy("doc_id").agg(F.avg("quality").alias("approval")).where("approval <> 0.5")
     passing = statistics.select("doc_id", *STATISTICS).where(~_fails_fixed_checks())
     with scratch_scope(statistics.sparkSession):
-        examples = passing.join(broadcast_if_small(materialize(votes)), "doc_id")
+        examples = passing.join(materialize(votes), "doc_id")
         return learn_decision_list(examples, quality_features(), F.col("approval") > 0.5)
 
 
@@ -106,19 +108,32 @@ def _fails_fixed_checks() -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Sorting puts equal windows side by side; each such pair marks the words of both."""
+    """Windows are first sorted as numbers, a hash in front of the start. Only those that tie are compared as words."""
 
-    def window(first: Column, start: Column) -> Column:
-        following = (words[start + step] for step in range(1, _WINDOW_WORDS))
-        return F.struct(*named(words=F.concat_ws(" ", first, *following), start=start))
+    def window(start: Column) -> list[Column]:
+        return [words[start], *(words[start + step] for step in range(1, _WINDOW_WORDS))]
 
-    def repeated(windows: Column) -> Column:
-        def has_twin(own: Column, no: Column) -> Column:
-            return (own["words"] == F.get(windows, no - 1)["words"]) | (own["words"] == F.get(windows, no + 1)["words"])
+    def packed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), _START_BITS).bitwiseOR(start)
 
-        return F.filter(windows, has_twin)["start"]
+    def spelled(number: Column) -> Column:
+        start = number.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        return F.struct(*named(words=F.concat_ws(" ", *window(start)), start=start))
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-    starts = let(F.sort_array(F.transform(firsts, window)), repeated)
+    suspects = _with_twins(F.transform(firsts, packed), key=lambda number: F.shiftright(number, _START_BITS))
+    starts = _with_twins(F.transform(suspects, spelled), key=lambda window: window["words"])["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.array(*(start + step for step in range(_WINDOW_WORDS)))))
     return F.size(F.array_distinct(covered))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too. Sorting the items must bring equal keys together."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, no: Column) -> Column:
+            return (key(item) == key(F.get(ordered, no - 1))) | (key(item) == key(F.get(ordered, no + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)

@@ -33,7 +33,7 @@ def unlisted(deliveries: DataFrame, merged: Table) -> DataFrame:
 def in_force(lake: Lake, of: DataFrame | None = None) -> DataFrame:
     """The merged deliveries that are not withdrawn: all, or those `of` the accidents in a written table of ids."""
     merged = merged_deliveries(lake)
-    return (merged.read() if of is None else merged.find(of)).where(~is_withdrawn(lake))
+    return (merged.read() if of is None else merged.find(of.distinct())).where(~is_withdrawn(lake))
 
 
 def received_between(since: datetime.datetime, until: datetime.datetime) -> Column:

@@ -1,12 +1,15 @@
 """Raw files of any size as rows of text, for landing them, for the tolerant readers and for the file audits."""
 
-from pyspark.sql import Column, DataFrame
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.errors import MissingInputError, QualityError
 from milepost.functions import ColumnOrName
 from milepost.functions.csv_text import field_value, split_fields, unquote
 from milepost.operators.frames import named, with_computed
+from milepost.operators.numbering import over_earlier_ranges, range_of, with_sort_key
 from milepost.operators.running import with_running
 from milepost.schemas import CSV_RECORDS, JSON_LINES
 from milepost.sources.csv_blocks import read_records
@@ -40,21 +43,22 @@ def read_census_text(files: Location, pretty_printed: bool = False) -> DataFrame
 
 
 def read_accident_source(files: Location) -> tuple[DataFrame, int]:
-    """The accidents in a few CSV files of any size, and their number. ``_position`` counts them in file order.
+    """The accidents in CSV files of any size, and their number. ``_position`` counts them by file name and place.
 
     The files are checked to their ends first. They must share one header with the required columns, and every record
-    must be UTF-8, well quoted and as wide as the header.
+    must be UTF-8, well quoted and as wide as the header. Blank lines at the end of a file are no records.
     """
-    records = with_computed(read_records(files), fields=split_fields("record_text"))
-    header, sizes = _check(records)
-    rows_before, total = {}, 0
-    for file in sorted(sizes):
-        rows_before[file], total = total, total + sizes[file]
-    offsets = F.create_map(*(F.lit(item) for pair in rows_before.items() for item in pair))
+    records = with_computed(read_records(files).where("record_text <> ''"), fields=split_fields("record_text"))
+    shapes = materialize(_shapes(records))
+    header = _checked_header(shapes)
+
+    sizes = with_sort_key(shapes.where("first > 0").select("file", "n"), ["file"], "turn")
+    in_range = F.sum("n").over(Window.partitionBy(range_of("turn")).orderBy("turn")) - F.col("n")
+    offsets = sizes.select("file", (over_earlier_ranges(sizes, "turn", F.sum("n"), add) + in_range).alias("n_before"))
+    data = records.where("record_no > 0").join(broadcast_if_small(offsets), "file")
     values = (field_value(F.col("fields")[no]).alias(name) for no, name in enumerate(header))
-    position = (offsets[F.col("file")] + F.col("record_no") - 1).alias("_position")
-    accidents = records.where("record_no > 0 AND record_text <> ''").select(*values, position)
-    return with_standard_names(accidents, files), total
+    accidents = data.select(*values, (F.col("n_before") + F.col("record_no") - 1).alias("_position"))
+    return with_standard_names(accidents, files), sizes.agg(F.zeroifnull(F.sum("n"))).first()[0]
 
 
 def landed_name(path: ColumnOrName = "_metadata.file_path") -> Column:
@@ -64,24 +68,22 @@ def landed_name(path: ColumnOrName = "_metadata.file_path") -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
-def _check(records: DataFrame) -> tuple[list[str], dict[str, int]]:
-    """The common header and each file's number of data records. Blank lines at the end of a file are no records."""
+def _shapes(records: DataFrame) -> DataFrame:
+    """Per ``file`` a row for its ``header``, and one for its ``n`` records of each ``width``, null if unreadable."""
     number, width = F.col("record_no"), F.when(F.is_valid_utf8("record_text"), F.array_size("fields"))
     header = F.when(number == 0, F.transform("fields", unquote))
-    # A sound file gives two rows here: one for its header and one for all its records.
-    kinds = records.where("record_text <> ''").groupBy("file", *named(header=header, width=width))
-    kinds = kinds.agg(*named(first=F.min(number), last=F.max(number), n=F.count("*"))).sort("file", "first").collect()
+    alike = records.groupBy("file", *named(header=header, width=width))
+    return alike.agg(*named(first=F.min(number), last=F.max(number), n=F.count("*")))
+
 
-    headers = {tuple(kind.header or ()) for kind in kinds if kind.first == 0}
-    if len(headers) != 1:
+def _checked_header(shapes: DataFrame) -> list[str]:
+    headers = [header for (header,) in shapes.groupBy("file").agg(F.max("header")).drop("file").distinct().take(2)]
+    if len(headers) != 1 or not headers[0]:
         raise MissingInputError("The accident files must begin with one and the same header")
-    names, sizes = list(headers.pop()), {kind.file: 0 for kind in kinds if kind.first == 0}
-    for kind in kinds:
-        if kind.width != len(names):
-            fault = f"has {kind.width} fields instead of {len(names)}" if kind.width else "is badly quoted or encoded"
-            raise QualityError(f"Record {kind.first} of {kind.file} {fault}")
-    for kind in (kind for kind in kinds if kind.first > 0):
-        if kind.file not in sizes or kind.n != kind.last:
-            raise QualityError(f"{kind.file} has blank lines before some of its records")
-        sizes[kind.file] = kind.n
-    return names, sizes
+    width = len(headers[0])
+    if odd := shapes.where(~F.col("width").eqNullSafe(width)).sort("file", "first").first():
+        fault = f"has {odd.width} fields instead of {width}" if odd.width else "is badly quoted or encoded"
+        raise QualityError(f"Record {odd.first} of {odd.file} {fault}")
+    if gappy := shapes.where("first > 0 AND n <> last").first():
+        raise QualityError(f"{gappy.file} has blank lines between its records")
+    return headers[0]

@@ -108,8 +108,8 @@ class Table:
     def find(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of the `keys` in all its columns, for as long as the table is not changed.
 
-        The keys are read more than once, so they should come from a written table. Other partitions are skipped if the
-        keys name theirs, and other files if they are a few values of `cluster_by`.
+        The keys should be distinct and come from a written table, since they are read more than once. Other partitions
+        are skipped if the keys name theirs, and other files if they are a few values of `cluster_by`.
         """
         self.recover()
         if self.is_blank():

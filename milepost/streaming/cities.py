@@ -50,7 +50,7 @@ def start_city_alerts(deliveries: DataFrame, root: Location, every: str | None =
     def raise_alerts(rows: DataFrame, change_id: str) -> None:
         if counted.has_applied(change_id):
             return
-        earlier = materialize(counted.find(rows.select("id")))
+        earlier = materialize(counted.find(rows.select("id").distinct()))
         entries = _window_entries(rows).distinct().subtract(_window_entries(earlier))
         deltas = entries.withColumns({"n_accidents": 1 - F.col("n_severe"), "month": month_of("window_start")})
         # The list of hours goes last: if a stop falls before it, the replay still finds the same deltas.

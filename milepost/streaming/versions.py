@@ -54,7 +54,7 @@ def start_current_accidents(deliveries: DataFrame, root: Location, every: str |
         fresh = unseen.withColumns({"n_versions": F.lit(1), "first_received_at": F.col("received_at")})
         # The table goes first: if a stop falls between the two, the replay skips it and still finds `unseen`.
         if not table.has_applied(change_id):
-            stored = materialize(table.find(fresh.select("accident_id")))
+            stored = materialize(table.find(fresh.select("accident_id").distinct()))
             history = {"n_versions": F.sum("n_versions"), "first_received_at": F.min("first_received_at")}
             current = latest_versions(union_all([stored, fresh]), "accident_id", **history)
             table.merge(current, stored.select("accident_id"), change_id)

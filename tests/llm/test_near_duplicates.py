@@ -40,9 +40,10 @@ def test_the_sample_corpus_has_the_groups_that_all_pairs_give(spark, sample_tabl
     assert_same_rows(found.collect(), brute_force.near_duplicate_groups(sample_rows))
 
 
-def test_no_link_is_lost_when_neighbourhoods_span_many_tiles(spark):
+@pytest.mark.parametrize("block_nodes", [2, 12])
+def test_no_link_is_lost_when_neighbourhoods_span_many_tiles(spark, block_nodes):
     rows = hard_rows()
-    found = find_near_duplicates(documents_of(spark, rows), block_nodes=4).drop("text_hash")
+    found = find_near_duplicates(documents_of(spark, rows), block_nodes=block_nodes).drop("text_hash")
     assert_same_rows(found.collect(), brute_force.near_duplicate_groups(rows))
 
 
@@ -50,12 +51,12 @@ def test_documents_that_only_share_a_passage_are_not_all_paired(spark):
     rows = [(no, " ".join(prose(0, 64) + prose(no, 23))) for no in range(1, 200)]
     n_paired, pair_blocks = [], near_duplicates._block_pairs
 
-    def count_and_pair(members, block_nodes):
+    def count_and_pair(members):
         n_paired.append(members.count())
-        return pair_blocks(members, block_nodes)
+        return pair_blocks(members)
 
     with mock.patch.object(near_duplicates, "_block_pairs", count_and_pair):
-        found = find_near_duplicates(documents_of(spark, rows), block_nodes=16)
+        found = find_near_duplicates(documents_of(spark, rows), block_nodes=4)
     assert found.where("kept").count() == len(rows) and n_paired == [0]
 
 

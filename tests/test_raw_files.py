@@ -61,6 +61,18 @@ def test_a_damaged_record_fails_both_strict_reads_even_if_few_columns_are_used(f
         raw_text.read_accident_source(folder / "a.csv")
 
 
+def test_a_source_needs_one_header_and_no_gaps(folder, tmp_path):
+    header, sound = csv_records([accident("A-1")])
+    write_lines(tmp_path / "a.csv", [header, sound, "", sound])
+    write_lines(tmp_path / "b.csv", csv_records([], STANDARD[::-1]))
+
+    with pytest.raises(QualityError, match="blank lines"):
+        raw_text.read_accident_source(folder / "a.csv")
+    with pytest.raises(MissingInputError, match="same header"):
+        raw_text.read_accident_source(folder / "*.csv")
+    assert raw_text.read_accident_source(folder / "b.csv")[1] == 0
+
+
 def test_census_lines_keep_their_numbers_across_blocks(folder, tmp_path, small_blocks):
     lines = [json.dumps({"recordid": f"r{number}"}) for number in range(400)]
     write_lines(tmp_path / "demographics/all cities+1.json", lines)
