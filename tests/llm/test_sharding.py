@@ -38,6 +38,12 @@ def test_odd_rows_each_get_a_slot_and_keep_their_other_columns(odd_documents):
     assert_same_rows([(row.doc_id, row.size, row.row) for row in rows], expected)
 
 
+def test_a_null_text_has_the_checksum_of_no_bytes(spark, odd_documents, folder):
+    odd_documents.write.parquet((folder / "documents.parquet").path)
+    checksums = [(doc_id, zlib.crc32((text or "").encode())) for doc_id, text in ODD_ROWS]
+    assert_same_rows(balanced_shards(spark, folder.path).select("doc_id", "text_crc32").collect(), checksums)
+
+
 def test_a_heap_of_identical_rows_is_spread_over_tasks_and_shards(spark, many_tasks):
     copies = spark.range(0, 4000, 1, 8).select(F.lit(1).alias("doc_id"))
     sharded = with_shards(copies, 10, F.lit(3), ["doc_id"])
