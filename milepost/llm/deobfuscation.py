@@ -1,5 +1,6 @@
 """Transducers that undo disguises of identifiers and remember where each character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -25,22 +26,39 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGIT_OF = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_REPEATS = {"double": 2, "triple": 3}
+
+# Letters that pass for digits inside a number.
+_DIGIT_LETTERS = str.maketrans("OlI", "011")
 
 # Common endings of mail domains. A plain "at" is a disguise only before a spelled-out domain with one of them.
 _TOP_DOMAINS = "com org net edu gov mil int info biz io co ai dev eu uk de fr es nl ch ca au jp cn ru br example"
 
 _DIGIT = f"(?:{'|'.join(_DIGIT_OF)})"
+_REPEAT = f"(?:{'|'.join(_REPEATS)})"
+# A single number word between a written number and further prose belongs to the prose.
+_NUMBER_IN_PROSE = rf"(?<=[0-9] ){_DIGIT} (?!(?:{_DIGIT}|{_REPEAT}|oh)\b)[^\W\d]"
+_SPELLED_DIGIT = rf"\b(?!{_NUMBER_IN_PROSE})({_DIGIT})\b(?:[ -](?={_DIGIT}\b))?"
 _GAP, _SPACES = r"[ \t]{0,3}", r"[ \t]{1,3}"
-_MARKED_AT = rf"[\[({{<]{_GAP}(?:at|@){_GAP}[\])}}>]|_at_"
-_MARKED_DOT = rf"[\[({{<]{_GAP}(?:dot|\.){_GAP}[\])}}>]|_dot_"
-_DOT = rf"(?:{_GAP}(?:{_MARKED_DOT}){_GAP}|{_SPACES}dot{_SPACES})"
+_MARKED_AT = rf"[\[({{<]{_GAP}(?:at|ät|arroba|arobase|@){_GAP}[\])}}>]|_at_|\b(?:arroba|arobase)\b"
+_MARKED_DOT = rf"[\[({{<]{_GAP}(?:dot|punkt|punto|point|\.){_GAP}[\])}}>]|_dot_"
+_DOT_WORD = "(?:dot|punkt|punto)"
+_DOT = rf"(?:{_GAP}(?:{_MARKED_DOT}){_GAP}|{_SPACES}(?:{_DOT_WORD}|-dot-){_SPACES})"
+# These are too common in prose to count anywhere but in the domain behind an @.
+_LOOSE_DOT = rf"{_SPACES}(?:\.|point){_SPACES}"
 _LABEL = r"[a-z0-9-]{1,63}"
-_SPELLED_DOMAIN = rf"(?:{_LABEL}(?:\.|{_DOT})){{0,8}}{_LABEL}{_DOT}(?:{_TOP_DOMAINS.replace(' ', '|')})\b"
+_TOP_DOMAIN = rf"(?:{_TOP_DOMAINS.replace(' ', '|')})\b"
+_SPELLED_DOMAIN = rf"(?:{_LABEL}(?:\.|{_DOT})){{0,8}}{_LABEL}{_DOT}{_TOP_DOMAIN}"
+_LOOSE_DOMAIN = rf"(?:{_LABEL}{_LOOSE_DOT}){{1,8}}{_TOP_DOMAIN}"
+_CHARACTER_REFERENCE = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);"
 _INVISIBLE = r"[\xad\u200b-\u200f\u2060-\u2064\ufe00-\ufe0f\ufeff]+"
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
 
 # A text without a match of this has no digit and no @, and the transducers could give it no identifier.
-CUE = rf"[0-9@]|{_UNUSUAL}|(?i:{_MARKED_AT}|{_MARKED_DOT}|\bdot\b|\b{_DIGIT}\W+{_DIGIT}\b)"
+CUE = (
+    rf"[0-9@]|{_UNUSUAL}|{_CHARACTER_REFERENCE}|(?i:{_MARKED_AT}|{_MARKED_DOT}|\b{_DOT_WORD}\b"
+    rf"|\b(?:{_DIGIT}|{_REPEAT})\W+(?:{_DIGIT}|oh)\b)"
+)
 
 
 @dataclass(frozen=True)
@@ -106,16 +124,22 @@ def undisguise(text: str, transducers: Sequence[Transducer]) -> PlainText:
 
 
 def standard_transducers() -> list[Transducer]:
-    """Drop invisible characters, fold homoglyphs, read "at", "dot" and "plus" as signs and number words as digits."""
+    """Decode escapes, fold homoglyphs, and read "at", "dot" and "plus" as signs and dictated numbers as digits."""
     homoglyphs = _homoglyphs()
     rules = {
+        _CHARACTER_REFERENCE: lambda reference: html.unescape(reference[0]),
+        "%40": lambda _: "@",
         _INVISIBLE: lambda _: "",
         r"[\ufb00-\ufb06]": lambda ligature: unicodedata.normalize("NFKC", ligature[0]),
         rf"{_UNUSUAL}+": lambda run: run[0].translate(homoglyphs),
-        rf"(?i){_GAP}(?:{_MARKED_AT}){_GAP}|{_SPACES}at{_SPACES}(?={_SPELLED_DOMAIN})": lambda _: "@",
+        rf"(?i){_GAP}(?:{_MARKED_AT}){_GAP}|{_SPACES}(?:at|-at-){_SPACES}(?={_SPELLED_DOMAIN})": lambda _: "@",
         rf"(?i){_SPACES}@{_SPACES}(?=[a-z])": lambda _: "@",
         rf"(?i){_DOT}": lambda _: ".",
-        rf"(?i)\b({_DIGIT})\b(?:[ -](?={_DIGIT}\b))?": lambda name: _DIGIT_OF.get(name[1].lower(), name[0]),
+        rf"(?i)@{_LOOSE_DOMAIN}": lambda domain: re.sub(_LOOSE_DOT, ".", domain[0], flags=re.IGNORECASE),
+        rf"(?i){_SPELLED_DIGIT}": lambda name: _DIGIT_OF.get(name[1].lower(), name[0]),
+        r"(?i)([0-9])((?:[ -]oh\b)++)": lambda said: said[1] + "0" * said[2].lower().count("oh"),
+        rf"(?ai)\b({_REPEAT})[ -]([0-9])": lambda said: said[2] * _REPEATS[said[1].lower()],
+        r"\b(?=[OlI]*+[0-9])[0-9OlI]++\b": lambda number: number[0].translate(_DIGIT_LETTERS),
         rf"(?i)\bplus{_GAP}(?=[0-9])": lambda _: "+",
     }
     return [Transducer(re.compile(pattern), rewrite) for pattern, rewrite in rules.items()]

@@ -16,7 +16,10 @@ from tests.llm.corpora import ODD_ROWS, documents_of
 from tests.support.comparison import assert_same_rows
 
 TRANSDUCERS = standard_transducers()
-FRAGMENTS = [*"a@.+-_ (0é１", *"b.c|25|256|1.2.|4111 1111 |com| at | dot |[at]|(.)|one|plus ".split("|")]
+FRAGMENTS = [
+    *"a@.+-_ (0é１O",
+    *"b.c|25|256|1.2.|4111 1111 |com| at | dot |[at]|(.)|one|plus | oh|triple |&commat;|&#1;| arroba | . ".split("|"),
+]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join))
@@ -34,6 +37,13 @@ DISGUISES = [
     ("email", "jane dot doe at mail dot example dot net"),
     ("email", "jane_at_example_dot_com"),
     ("email", "jane @ example.com"),
+    ("email", "jane @ mail . example . com"),
+    ("email", "jane -at- example -dot- com"),
+    ("email", "jane (ät) example (Punkt) de"),
+    ("email", "jane arroba example punto es"),
+    ("email", "jane arobase example point fr"),
+    ("email", "&#106;ane&commat;example&#x2E;co&#109;"),
+    ("email", "jane%40example.com"),
     ("email", "ｊａｎｅ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jan\N{CYRILLIC SMALL LETTER IE}@example.com"),
     ("email", "o\N{LATIN SMALL LIGATURE FFI}ce\N{ZERO WIDTH SPACE}@example.com"),
@@ -43,6 +53,8 @@ DISGUISES = [
     ("card", "4111 one-one-one-one 1111 \N{MATHEMATICAL BOLD DIGIT ONE}11\N{ARABIC-INDIC DIGIT ONE}"),
     ("phone", "plus one five five five five five five zero one zero zero"),
     ("phone", "+49 drei null fünf fünf fünf 0100"),
+    ("phone", "plus one triple five triple five oh one oh oh"),
+    ("phone", "+1 555 555 O1OO"),
 ]
 
 
@@ -58,6 +70,7 @@ def test_a_disguised_identifier_is_mapped_back_to_its_source_characters(spark):
     [
         "Look at the dot on the map, or visit us at example.com.",
         "One plus two is three, and version 1.2.3 costs 4111 1111 1111 1112.",
+        "Oh, stay-at-home.com will double one day, and at some point AI will know it.",
         "300.1.2.3 is no address and +1 555 is no number. Обычный текст.",
     ],
 )
@@ -65,7 +78,11 @@ def test_ordinary_text_is_left_alone(text):
     assert find_spans(text, TRANSDUCERS) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "0", "1.", " ", "a@", " at a", "+1 "])
+def test_the_word_after_a_number_is_not_taken_for_its_last_digit():
+    assert find_spans("+1 555 555 0100 Un appel suffit.", TRANSDUCERS) == [("phone", 0, 15, False)]
+
+
+@pytest.mark.parametrize("unit", ["a", "0", "1.", " ", "a@", " at a", "+1 ", "O", " oh", "@a . ", "&#"])
 def test_an_identifier_is_found_after_a_very_long_run(unit):
     text = unit * 100_000 + "; jane@example.com"
     assert find_spans(text, TRANSDUCERS)[-1] == ("email", len(text) - 16, len(text), False)
