@@ -1,4 +1,7 @@
-"""Vectorised Python inside Spark tasks. A kernel sees a block of rows of bounded size and nothing else."""
+"""Vectorised Python inside Spark tasks. A kernel sees a block of rows of bounded size and nothing else.
+
+Using a kernel limits the session's Arrow batches to `BATCH_BYTES`, unless the session has chosen a limit itself.
+"""
 
 import sys
 from collections.abc import Callable, Iterator
@@ -8,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -17,6 +20,9 @@ from milepost.functions import ColumnOrName
 # Kernels travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
+# The JVM and each Python worker hold on to buffers for their largest batch, and Spark allows 64 MB by default.
+BATCH_BYTES = 1 << 19
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BLOCK_BYTES = 1 << 18
 # What a row counts for beside its content, so that a block of empty rows is bounded too.
 ROW_BYTES = 64
@@ -40,6 +46,7 @@ def apply_kernel(kernel: Kernel, values: ColumnOrName, result: pa.DataType, bloc
         for batch in batches:
             yield from map(kernel, blocks(batch, block_bytes))
 
+    _limit_batches(SparkSession.active())
     # Kernels are pure. The mark only keeps Catalyst from running one again for each filter on its result.
     return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()(values)
 
@@ -58,6 +65,7 @@ def count_keys(documents: DataFrame, keys_of: Callable[[pa.Array], np.ndarray])
                 keys, counts = np.unique(keys_of(texts), return_counts=True)
                 yield pa.record_batch({"key": keys.astype(np.int64), "n": counts})
 
+    _limit_batches(documents.sparkSession)
     counted = documents.select(F.make_valid_utf8("text").alias("text")).mapInArrow(run, "key bigint, n bigint")
     return counted.groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -71,3 +79,8 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The numbers of several ranges, one range after the other."""
     offsets = offsets_of(lengths)
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

@@ -2,12 +2,13 @@ import subprocess
 import sys
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from milepost.llm.kernels import ROW_BYTES, apply_to_text, blocks
+from milepost.llm.kernels import BATCH_BYTES, BATCH_BYTES_SETTING, ROW_BYTES, apply_to_text, blocks
 from milepost.llm.minhash import MinHash
 from milepost.llm.words import ASCII_NON_ALPHANUMERIC, WHITE_SPACE, split_words
 from tests.llm import brute_force
@@ -35,6 +36,18 @@ def test_blocks_are_bounded_in_bytes_and_in_rows_and_lose_nothing():
     assert max(sum(len(text or "") + ROW_BYTES for text in block[1:]) for block in cut) < 1000
 
 
+@pytest.mark.parametrize("chosen_bytes", [None, 20_000])
+def test_batches_are_small_or_of_the_size_that_the_session_has_chosen(spark, chosen_bytes):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    if chosen_bytes:
+        spark.conf.set(BATCH_BYTES_SETTING, chosen_bytes)
+    texts = spark.range(0, 3000, 1, 1).select(F.lpad("id", 1000, "x").alias("text"))
+    n_rows = apply_to_text(lambda batch: pa.repeat(len(batch), len(batch)), "text", pa.int64(), block_bytes=1 << 30)
+    seen = [n for (n,) in texts.select(n_rows).collect()]
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    assert len(seen) == 3000 and 1000 * max(seen) == pytest.approx(chosen_bytes or BATCH_BYTES, rel=0.1)
+
+
 def test_bytes_that_are_not_utf8_reach_a_kernel_as_replacement_characters(spark):
     broken = F.unhex(F.lit("61ff62")).cast("string")
     seen = spark.range(1).select(apply_to_text(lambda texts: texts, broken, pa.string()))
