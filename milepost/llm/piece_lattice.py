@@ -1,6 +1,7 @@
 """The lattice of all ways to cut texts into the pieces of a SentencePiece vocabulary, and the search in it."""
 
 import heapq
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, count
@@ -16,6 +17,8 @@ _SPACE_MARK = "▁"
 _SEPARATOR = 0xFF
 # Scores are multiples of this, so that their sums are exact and equally good paths really tie.
 _SCORE_STEP = 2.0**-20
+# What a BPE model's first merge scores. Late merges then still differ by steps, and long texts' sums stay exact.
+_FIRST_MERGE_SCORE = 2.0**14
 
 
 @dataclass(frozen=True)
@@ -42,9 +45,9 @@ class PieceModel:
 def load_piece_model(path: str) -> PieceModel:
     """Read a lossless model: one with byte fallback that puts a space before a text and changes nothing else.
 
-    A unigram model's scores are log-probabilities and are taken as they are. A BPE model only ranks its pieces, so
-    their probabilities are taken from Zipf's law. Its best path is then a valid encoding with few and common pieces,
-    though not always the one that applying the merges in order would give.
+    A unigram model's scores are log-probabilities and are taken as they are. A BPE model only ranks its merges, so
+    a piece scores by the merges that build it. The best path is then nearly always, but not always, the one that
+    applying the merges in order would give, and the next best ones leave out or exchange late merges.
     """
     library = SentencePieceProcessor(model_file=path)
     ids = range(library.get_piece_size())
@@ -61,14 +64,29 @@ def load_piece_model(path: str) -> PieceModel:
 
     scores = np.array([library.get_score(piece) for piece in ids])
     if (scores[ordinary] % 1 == 0).all():
-        ranks = np.arange(1, len(ordinary) + 1)
-        scores[ordinary] = -np.log(ranks * (1 / ranks).sum())
+        by_rank = sorted(ordinary, key=lambda piece: -scores[piece])
+        scores[by_rank] = _merge_scores([surfaces[piece] for piece in by_rank])
     scores[byte_pieces] = scores[ordinary].min()
     scores = np.append(np.round(scores / _SCORE_STEP) * _SCORE_STEP, -np.inf)
     by_id = [surfaces.get(piece, b"") for piece in ids]
     return PieceModel(by_id, scores, library.unk_id(), np.array(byte_pieces), trie, piece_at, is_joined)
 
 
+def _merge_scores(by_rank: list[bytes]) -> list[float]:
+    """For BPE pieces in the order of their merges: the score of a piece's own merge plus those of its two halves.
+
+    A merge scores by the inverse square of its rank, so that an early one outweighs the later ones that it rules out.
+    A piece that no merge builds, such as a single character, scores 0.
+    """
+    scores = {}
+    for rank, piece in sorted(enumerate(by_rank, 1), key=lambda ranked: len(ranked[1])):
+        merge = math.ceil(_FIRST_MERGE_SCORE / rank**2 / _SCORE_STEP) * _SCORE_STEP
+        halves = ((piece[:cut], piece[cut:]) for cut in range(1, len(piece)))
+        built = (scores[left] + scores[right] + merge for left, right in halves if left in scores and right in scores)
+        scores[piece] = max(built, default=0.0)
+    return [scores[piece] for piece in by_rank]
+
+
 def _index_pieces(surfaces: dict[int, bytes], no_piece: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
     children, ends, is_joined = {}, {}, np.zeros((256, 256), bool)
     # A character is never cut.
@@ -117,7 +135,7 @@ class Lattice:
         n_pieces, stretches, nodes = np.zeros(len(self.firsts), int), np.arange(len(self.firsts)), self.lasts
         while nodes.size:
             scores = self._scores_by_arc(nodes)
-            arcs = len(scores) - 1 - scores[::-1].argmax(axis=0)
+            arcs = scores.argmax(axis=0)
             scores[arcs, np.arange(len(nodes))] = -np.inf
             leads[stretches] = np.minimum(leads[stretches], self.forward[nodes] - scores.max(axis=0))
             chosen[nodes] = self.arcs[arcs, nodes]
@@ -132,24 +150,24 @@ class Lattice:
 
         This is A* from the last node backwards. A partial path ranks by its own score plus the Viterbi score of the
         node that it has reached. That is exactly the best that it can still become, so whole paths come in order.
-        Among equals the one nearest to the start goes first, which favours a longer last piece.
+        Among equals the newest goes first. That favours a shorter last piece, as merging from the left does.
         """
         firsts, lasts = self.firsts[stretches].tolist(), self.lasts[stretches].tolist()
         *before, best = accumulate(self.forward[lasts].tolist(), initial=0.0)
-        forward, score_of, no_piece, serial = self.forward.item, self.model.scores.item, self.model.no_piece, count(1)
-        queue = [(0.0, len(lasts) - 1, lasts[-1], 0, 0.0, None)]
+        forward, score_of, no_piece = self.forward.item, self.model.scores.item, self.model.no_piece
+        queue, age = [(0.0, 0, len(lasts) - 1, lasts[-1], 0.0, None)], count(-1, -1)
         while queue:
-            loss, stretch, node, _, score, tail = heapq.heappop(queue)
+            loss, _, stretch, node, score, tail = heapq.heappop(queue)
             if node == firsts[stretch]:
                 if not stretch:
                     yield loss, _unroll(tail, len(lasts))
                     continue
                 stretch, node = stretch - 1, lasts[stretch - 1]
-            for length, piece in enumerate(self.arcs[:, node].tolist(), 1):
+            for length, piece in zip(count(len(self.arcs), -1), self.arcs[::-1, node].tolist()):
                 if piece != no_piece:
                     longer = score + score_of(piece)
                     loss = best - (before[stretch] + forward(node - length) + longer)
-                    heapq.heappush(queue, (loss, stretch, node - length, next(serial), longer, (stretch, piece, tail)))
+                    heapq.heappush(queue, (loss, next(age), stretch, node - length, longer, (stretch, piece, tail)))
 
 
 def _arcs(model: PieceModel, data: np.ndarray) -> np.ndarray:

@@ -79,6 +79,19 @@ def test_a_unigram_model_gives_the_n_best_of_the_library(tmp_path):
     assert list(map(segmentations, found)) == [library.nbest_encode(text, nbest_size=5) for text in texts]
 
 
+def test_a_bpe_model_cuts_nearly_all_words_as_its_merges_do(model, sample_rows):
+    words = [word for _, text in sample_rows for word in text.split()]
+    found = encode_block(model, 1, pa.array(words)).field("piece_ids").to_pylist()
+    merged = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL_FILE)).encode(words)
+    assert sum(ours == theirs for ours, theirs in zip(found, merged)) >= 0.99 * len(words)
+
+
+def test_tied_merges_are_taken_from_the_left(model):
+    runs = ["z" * 5, "x " + "!" * 5, "x " + "?" * 5, "x " + "|" * 5]
+    found = encode_block(model, 3, pa.array(runs)).field("piece_ids").to_pylist()
+    assert found == SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL_FILE)).encode(runs)
+
+
 def test_a_model_that_would_lose_characters_is_refused(tmp_path):
     with pytest.raises(ValueError, match="byte fallback"):
         load_piece_model(write_unigram_model(tmp_path / "lossy.model", {"a": -1.5}, byte_fallback=False))
