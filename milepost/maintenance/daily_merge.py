@@ -37,8 +37,8 @@ def merge_deliveries(deliveries: DataFrame, lake: Lake, day: datetime.date) -> i
         fresh, (count, earliest) = materialize_measuring(ledger.unlisted(due, merged), *figures)
         if count:
             # Both bounds reach the scan, so the wide rows of days without news are not read.
-            _apply(due.where(received_at >= from_micros(F.lit(earliest))), fresh, lake)
-            merged.append(fresh)
+            recent = due.where(received_at >= from_micros(F.lit(earliest)))
+            merged.append_after(lambda: _apply(recent, fresh, lake), fresh)
     return count
 
 
@@ -85,9 +85,15 @@ def without_corrected(accidents: DataFrame, lake: Lake) -> DataFrame:
 
 def _apply(deliveries: DataFrame, fresh: DataFrame, lake: Lake) -> None:
     """Bring the deliveries listed in `fresh` into the lake. Their keys alone decide which versions win."""
-    winners, _ = run_together(lake.root.spark, lambda: _winners(fresh, lake), lambda: extend_weather(deliveries, lake))
+
+    def locate() -> tuple[DataFrame, DataFrame, dict[str, str]]:
+        winners = _winners(fresh, lake)
+        retired = winners.select(F.col("id").alias("accident_id"))
+        return winners, retired, lake.accidents.files_with(retired)
+
+    (winners, retired, files), _ = run_together(lake.root.spark, locate, lambda: extend_weather(deliveries, lake))
     rows = linked_fact(deliveries.join(winners, "update_id", "left_semi"), lake).distinct()
-    lake.accidents.merge(rows, retire=winners.select(F.col("id").alias("accident_id")))
+    lake.accidents.merge(rows, retired, files=files)
 
 
 def _winners(fresh: DataFrame, lake: Lake) -> DataFrame:

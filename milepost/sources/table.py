@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from milepost.errors import MissingInputError
 from milepost.operators.frames import join_nulls_equal
 from milepost.schemas import struct_of
+from milepost.session import run_together
 from milepost.sources.lookups import broadcast_if_small
 from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location, move_all
@@ -29,6 +31,7 @@ MAX_ROWS_PER_FILE = 1_000_000
 MAX_PUSHED_KEYS = 256
 
 _FILE_NO = "_file_no"
+_FILE_URI = "_metadata.file_path"
 
 
 @dataclass(frozen=True)
@@ -122,6 +125,13 @@ class Table:
                 stored = stored.where(F.col(self.cluster_by).isin(values))
         return join_nulls_equal(stored, broadcast_if_small(keys), keys.columns, "left_semi")
 
+    def files_with(self, keys: DataFrame) -> dict[str, str]:
+        """The files in which `find` meets the keys: each one's path within the table, and its URI."""
+        self.recover()
+        if self.is_blank():
+            return {}
+        return dict(self.find(keys).select(self._file_path(), _FILE_URI).distinct().collect())
+
     def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
         """Those of the rows whose key is not in the table yet, each once.
 
@@ -143,6 +153,12 @@ class Table:
         if not self.has_applied(change_id):
             self._change(self._laid_out(rows), [], change_id)
 
+    def append_after(self, step: Callable[[], None], rows: DataFrame) -> None:
+        """Stage the rows while `step` runs, and add them once it has succeeded. It sees the table without them."""
+        self.recover()
+        with self._staging([], None) as staged:
+            run_together(self.root.spark, step, lambda: self._writer(self._laid_out(rows)).parquet(staged.path))
+
     def replace(
         self,
         rows: DataFrame,
@@ -160,17 +176,18 @@ class Table:
             partitions = self.partitions_of(self.read()) if self.partition_by else self.folder.children()
         self._change(self._laid_out(rows, file_no), [p for p in partitions if (self.folder / p).exists()], change_id)
 
-    def merge(self, rows: DataFrame, retire: DataFrame, change_id: str | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, retire: DataFrame, change_id: str | None = None, files: dict[str, str] | None = None
+    ) -> None:
         """Add the rows, and remove those that `find` gives for the keys in `retire`.
 
-        Only the files that hold a retired row are rewritten.
+        Only the files that hold a retired row are rewritten. Pass `files` if `files_with` has found them already.
         """
         if self.has_applied(change_id):
             return
-        uri = F.col("_metadata.file_path")
-        files = {} if self.is_blank() else dict(self.find(retire).select(self._file_path(), uri).distinct().collect())
+        files = self.files_with(retire) if files is None else files
         if files:
-            stored = self.read().where(uri.isin(*files.values()))
+            stored = self.read().where(F.col(_FILE_URI).isin(*files.values()))
             kept = join_nulls_equal(stored, broadcast_if_small(retire), retire.columns, "left_anti")
             rows = kept.unionByName(rows.select(*self.schema.names))
         self._change(self._laid_out(rows), sorted(files), change_id)
@@ -186,9 +203,15 @@ class Table:
             self._publish(change)
 
     def _change(self, rows: DataFrame, superseded: list[str], change_id: str | None) -> None:
+        with self._staging(superseded, change_id) as staged:
+            self._writer(rows).parquet(staged.path)
+
+    @contextmanager
+    def _staging(self, superseded: list[str], change_id: str | None) -> Iterator[Location]:
+        """A place for a change's rows. The change is recorded and published if the block succeeds."""
         with self._journal.folder_until_done("staged", keep_on_failure=True) as folder:
             change = _Change(change_id or uuid.uuid4().hex, folder.name, superseded)
-            self._writer(rows).parquet(self._staged(change).path)
+            yield self._staged(change)
             self._pending_file.write_text(json.dumps(asdict(change)))
             self._publish(change)
 

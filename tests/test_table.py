@@ -68,6 +68,17 @@ def test_an_append_happens_once_wherever_it_stops(table, stop, visible):
     assert_any_reader_finds(table, STORED + ADDED)
 
 
+def test_rows_that_wait_for_a_step_are_added_only_once_it_has_succeeded(table):
+    def fail() -> None:
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        table.append_after(fail, frame(ADDED, SCHEMA))
+
+    table.append_after(lambda: assert_same_rows(table.read().collect(), STORED), frame(ADDED, SCHEMA))
+    assert_any_reader_finds(table, STORED + ADDED)
+
+
 def test_a_merge_publishes_the_very_files_that_it_staged_and_spares_those_without_a_retired_row(table, folder):
     first_files = data_files(table.folder)
     table.append(frame(ADDED, SCHEMA))
