@@ -1,6 +1,6 @@
 """The kinds of incident that the free-text descriptions tell of."""
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.text import words
@@ -15,6 +15,7 @@ PLACE_COLUMNS = ("street", "city", "county")
 _OTHER_USES_OF_A_PLACE = 4
 _PROPOSALS_PER_PASS = 256
 _TERMS_PER_LABEL = 3
+_COSINE_DIGITS = 9
 
 
 def incident_kinds(accidents: DataFrame, same_kind: float = 0.8, min_share: float = 0.0002) -> DataFrame:
@@ -24,9 +25,9 @@ def incident_kinds(accidents: DataFrame, same_kind: float = 0.8, min_share: floa
     that shares no word with any kind. Words that the table's own addresses show to be place names are left out. All
     others count, by their inverse document frequency and by the inverse of their position, as in PositionRank.
 
-    This is leader clustering. The commonest wordings that resemble no kind yet are proposed as leaders, and one founds
-    a kind if `min_share` of all accidents have a cosine of `same_kind` with it. That is repeated until none does, so a
-    rare kind is not swallowed by common ones.
+    This is leader clustering. A wording that resembles no kind yet founds one if `min_share` of all accidents have a
+    cosine of `same_kind` with it and with no earlier leader. The commonest wordings are tried first, and the search
+    ends only when no wording at all can found a kind, so a rare kind is not swallowed however its wordings vary.
     """
 
     def job() -> DataFrame:
@@ -74,21 +75,50 @@ def _unit_vectors(wordings: DataFrame, weights: DataFrame) -> DataFrame:
 def _find_leaders(vectors: DataFrame, same_kind: float, min_accidents: float) -> list[int]:
     """The wordings that found a kind. Each claims accidents of its own, which bounds their number by 1 / min_share."""
     leaders, unclaimed = [], vectors
-    while proposals := _unlike(unclaimed.sort(F.desc("n"), "wording").take(_PROPOSALS_PER_PASS), same_kind):
-        claims = materialize(_nearest(unclaimed, proposals).where(F.col("cosine") >= same_kind))
-        support = claims.groupBy("topic").agg(F.sum("n").alias("n")).where(F.col("n") >= min_accidents)
-        founded = [topic for topic, _ in sorted(support.collect(), key=lambda row: (-row.n, row.topic))]
-        if not founded:
-            break
-        leaders += [proposals[topic] for topic in founded]
+    while founded := _next_leaders(unclaimed, same_kind, min_accidents):
+        leaders += founded
+        claims = materialize(_nearest(unclaimed, founded).where(F.col("cosine") >= same_kind))
         unclaimed = materialize(unclaimed.join(claims, "wording", "left_anti"))
     return leaders
 
 
-def _unlike(candidates: list[Row], same_kind: float) -> list[int]:
-    """The wordings among the candidates that resemble none of those chosen before them."""
+def _next_leaders(unclaimed: DataFrame, same_kind: float, min_accidents: float) -> list[int]:
+    """Some wordings that found a kind among the unclaimed ones, and none only if there is no such wording.
+
+    Two cheap guesses come first, so that a large kind is claimed before its wordings are compared with each other.
+    """
+
+    def founders(proposals: list[int]) -> list[int]:
+        if not proposals:
+            return []
+        claims = _nearest(unclaimed, proposals).where(F.col("cosine") >= same_kind)
+        support = claims.groupBy("topic").agg(F.sum("n").alias("n")).where(F.col("n") >= min_accidents)
+        return [proposals[topic] for topic, _ in sorted(support.collect(), key=lambda row: (-row.n, row.topic))]
+
+    if founded := founders(_proposals(unclaimed.sort(F.desc("n"), "wording"), same_kind)):
+        return founded
+
+    # The bounds must also admit a cosine that is rounded up to `same_kind`.
+    least_cosine = same_kind - 10**-_COSINE_DIGITS
+    prefixes = materialize(_prefixes(unclaimed, least_cosine))
+    candidates = materialize(unclaimed.join(_may_reach(prefixes, min_accidents), "wording", "left_semi"))
+    if candidates.isEmpty():
+        return []
+    # The order of the hashes is a fair sample, which meets any kind that has much of the candidates.
+    if founded := founders(_proposals(candidates.sort("wording"), same_kind)):
+        return founded
+
+    alike = _cosines(_pairs(candidates, prefixes, least_cosine), unclaimed).where(F.col("cosine") >= same_kind)
+    enough = alike.groupBy("wording").agg(F.sum("n").alias("support")).where(F.col("support") >= min_accidents)
+    proven = _proposals(candidates.join(materialize(enough), "wording").sort(F.desc("n"), "wording"), same_kind)
+    # Rivals can split their accidents so that all of them fall short, but each has enough alone.
+    return founders(proven) or proven[:1]
+
+
+def _proposals(candidates: DataFrame, same_kind: float) -> list[int]:
+    """The wordings among the first candidates that resemble none of those chosen before them."""
     chosen = {}
-    for candidate in candidates:
+    for candidate in candidates.take(_PROPOSALS_PER_PASS):
         values = {entry.term: entry.value for entry in candidate.vector}
         cosines = (sum(value * other.get(term, 0) for term, value in values.items()) for other in chosen.values())
         if all(cosine < same_kind for cosine in cosines):
@@ -96,13 +126,56 @@ def _unlike(candidates: list[Row], same_kind: float) -> list[int]:
     return list(chosen)
 
 
+def _prefixes(vectors: DataFrame, least_cosine: float) -> DataFrame:
+    """Each wording's rarest terms, so many that two wordings with a cosine of `least_cosine` share one of them.
+
+    A term's ``rest`` is the length of the vector without all rarer terms. A cosine is at most the product of the two
+    rests at the rarest shared term.
+    """
+    entries = vectors.select("wording", "n", F.inline("vector"))
+    uses = materialize(entries.groupBy("term").agg(F.sum("n").alias("uses")))
+    commonest_first = Window.partitionBy("wording").orderBy(F.desc("uses"), "term")
+    rest = F.sqrt(F.sum(F.col("value") * F.col("value")).over(commonest_first))
+    rests = entries.join(broadcast_if_small(uses), "term").select("wording", "n", "term", rest.alias("rest"))
+    return rests.where(F.col("rest") >= least_cosine)
+
+
+def _may_reach(prefixes: DataFrame, min_accidents: float) -> DataFrame:
+    """The wordings that would have enough accidents if all that share a term of their prefix resembled them."""
+    holders = materialize(prefixes.groupBy("term").agg(F.sum("n").alias("holders")))
+    shared = prefixes.join(broadcast_if_small(holders), "term").groupBy("wording", "n")
+    bounds = shared.agg(F.sum(F.col("holders") - F.col("n")).alias("others"))
+    return materialize(bounds.where(F.col("n") + F.col("others") >= min_accidents).select("wording"))
+
+
+def _pairs(candidates: DataFrame, prefixes: DataFrame, least_cosine: float) -> DataFrame:
+    """Each candidate ``wording`` with every ``other`` that may have a cosine of `least_cosine` with it, itself too."""
+    own = materialize(prefixes.join(candidates, "wording", "left_semi").drop("n"))
+    others = prefixes.select("term", *named(other=F.col("wording"), other_rest=F.col("rest")))
+    # A small file can make many pairs, so it is dealt out first.
+    dealt = others.repartition(prefixes.sparkSession.sparkContext.defaultParallelism, "other")
+    close = dealt.join(broadcast_if_small(own), "term").where(F.col("rest") * F.col("other_rest") >= least_cosine)
+    return close.select("wording", "other").distinct()
+
+
+def _cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """For each pair, its ``wording``, the ``n`` accidents of the other one, and the ``cosine`` between the two."""
+    values = F.map_from_arrays("vector.term", "vector.value")
+    own = vectors.select("wording", values.alias("values"))
+    others = vectors.select("n", *named(other=F.col("wording"), other_values=values))
+    both = pairs.join(broadcast_if_small(own), "wording").join(broadcast_if_small(others), "other")
+    products = F.map_zip_with("values", "other_values", lambda _, left, right: F.zeroifnull(left * right))
+    cosine = F.aggregate(F.map_values(products), F.lit(0.0), lambda total, product: total + product)
+    return both.select("wording", "n", F.round(cosine, _COSINE_DIGITS).alias("cosine"))
+
+
 def _nearest(vectors: DataFrame, leaders: list[int]) -> DataFrame:
     """For each wording, the number of its closest leader as ``topic``, and the ``cosine`` between the two."""
     entries = vectors.select("wording", "n", F.inline("vector"))
     topic = F.array_position(F.lit(leaders).cast("array<bigint>"), F.col("wording")).cast("int") - 1
     centres = materialize(entries.where(topic >= 0).select("term", *named(topic=topic, centre=F.col("value"))))
     products = entries.join(broadcast_if_small(centres), "term").groupBy("wording", "n", "topic")
-    cosines = products.agg(F.round(F.sum(F.col("value") * F.col("centre")), 9).alias("cosine"))
+    cosines = products.agg(F.round(F.sum(F.col("value") * F.col("centre")), _COSINE_DIGITS).alias("cosine"))
     closest = F.max_by("topic", F.struct("cosine", -F.col("topic")))
     return cosines.groupBy("wording", "n").agg(*named(topic=closest, cosine=F.max("cosine")))
 

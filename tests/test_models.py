@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -208,5 +210,47 @@ def test_title_case_hides_no_kind_and_a_rare_kind_gets_its_own_topic():
     assert found == dict(zip(enumerate(labels), sizes.values()))
 
 
+def topics_by_group(groups: dict[str, list[str]], **options) -> dict[str, set]:
+    reports = [
+        accident(f"{group}-{number}", description=description)
+        for group, descriptions in groups.items()
+        for number, description in enumerate(descriptions)
+    ]
+    found = incident_kinds(accidents_of(*reports), **options).collect()
+    return {group: {row.topic for row in found if row.accident_id.startswith(f"{group}-")} for group in groups}
+
+
+def test_many_small_groups_of_copies_hide_no_kind_whose_wordings_vary():
+    # The reports and their words are made up for the test.
+    fresh = map("".join, product("q", *[ascii_lowercase] * 3))
+    groups = {
+        "fire": ["Vehicle fire on the road"] * 280,
+        "copies": [f"{next(fresh)} {next(fresh)}" for _ in range(300)] * 2,
+        "sinkhole": [f"Sinkhole opened on the road by {next(fresh)}" for _ in range(120)],
+    }
+    assert topics_by_group(groups, min_share=0.1) == {"fire": {0}, "copies": {None}, "sinkhole": {1}}
+
+
+def test_the_only_wording_that_can_found_a_kind_is_found_among_thousands_that_share_words():
+    # The reports and their words are made up for the test.
+    fresh = map("".join, product("q", *[ascii_lowercase] * 3))
+    groups = {
+        "copies": [f"{next(fresh)} {next(fresh)}" for _ in range(300)] * 2,
+        # Two words with the same first one are alike only to that word alone, not to each other.
+        "loose": [f"{first} {next(fresh)}" for first in [next(fresh) for _ in range(400)] for _ in range(10)],
+        "sinkhole": ["Sinkhole", *(f"Sinkhole {next(fresh)}" for _ in range(9))],
+    }
+    assert topics_by_group(groups, min_share=0.002) == {"copies": {None}, "loose": {None}, "sinkhole": {0}}
+
+
+def test_a_proposal_that_founds_no_kind_leaves_its_accidents_to_later_ones():
+    # The reports are made up for the test. Each of the longer wordings is alike only to the shortest.
+    groups = {
+        "fire": ["Vehicle fire"] * 993,
+        "sinkhole": ["Sinkhole", *["Sinkhole opened", "Sinkhole widened", "Sinkhole reported"] * 2],
+    }
+    assert topics_by_group(groups, min_share=0.006) == {"fire": {0}, "sinkhole": {1}}
+
+
 def test_descriptions_without_words_have_no_topic():
     assert incident_kinds(accidents_of(accident("a", description="123"))).collect() == [("a", None, None)]
