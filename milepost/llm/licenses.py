@@ -32,7 +32,7 @@ _SENTENCE_END = r"[.!?]\s"
 
 _CATALOGUE = (
     "array<struct<license string, terms string, strictness int, bigrams array<string>, "
-    "n_paragraphs int, min_size int, max_size int>>"
+    "length int, n_paragraphs int, min_size int, max_size int>>"
 )
 
 
@@ -42,8 +42,10 @@ def with_licenses(
     """Add the ``licenses`` that each ``text`` names or quotes, as structs of ``license``, ``terms`` and ``dice``.
 
     The passages compared are the whole text, its lines, its sentences, and its runs of as many paragraphs as a template
-    has. A passage counts for its closest template, on a tie the strictest. Each licence is listed once with its best
-    coefficient, the strictest terms first; terms outside `TERMS` count as the strictest of all.
+    has. A passage counts for its closest template, on a tie the strictest. Each template is also compared with windows
+    of as many words as it has, so it is found whatever surrounds it. A window counts unless a closer one covers most
+    of it. Each licence is listed once with its best coefficient, the strictest terms first; terms outside `TERMS`
+    count as the strictest of all.
 
     Texts of any length are scanned whole, and a null or empty one has no licences. Every row is kept, repeats included,
     and a column named ``licenses`` is replaced. No column but ``text`` is read, and an empty table gives no rows.
@@ -80,7 +82,7 @@ def _catalogue(spark: SparkSession, templates: Sequence[LicenseTemplate], min_di
     """The templates, normalised by the same expressions as the documents, with their size bounds."""
     wordings = F.from_json(F.lit(json.dumps([template.text.strip() for template in templates])), "array<string>")
     texts = spark.range(0, 1, 1, 1).select(F.explode(wordings)).select(_normalised(F.col("col")).alias("text"))
-    shapes = texts.select(F.array_distinct(_bigrams(F.col("text"))), F.size(F.split("text", _PARAGRAPH_END)))
+    shapes = texts.select(_bigrams(F.col("text")), F.size(F.split("text", _PARAGRAPH_END)))
     ratio = Fraction(str(min_dice)) / (2 - Fraction(str(min_dice)))
     return [
         {
@@ -88,12 +90,13 @@ def _catalogue(spark: SparkSession, templates: Sequence[LicenseTemplate], min_di
             "terms": template.terms,
             "strictness": (*TERMS, template.terms).index(template.terms),
             "bigrams": bigrams,
+            "length": len(in_order),
             "n_paragraphs": n_paragraphs,
             "min_size": math.ceil(len(bigrams) * ratio),
             "max_size": math.floor(len(bigrams) / ratio),
         }
-        for template, (bigrams, n_paragraphs) in zip(templates, shapes.collect(), strict=True)
-        if bigrams
+        for template, (in_order, n_paragraphs) in zip(templates, shapes.collect(), strict=True)
+        if (bigrams := list(dict.fromkeys(in_order)))
     ]
 
 
@@ -119,12 +122,60 @@ def _passages(text: Column, templates: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), let(F.split(text, _PARAGRAPH_END), runs), *short))
 
 
+def _dice(bigrams: Column, template: Column) -> Column:
+    shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    return 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+
+
+def _close_windows(bigrams: Column, templates: Column, min_dice: float) -> Column:
+    """The runs of a template's length that reach `min_dice` with it, in the order of their starts.
+
+    They start at each of the template's bigrams, or earlier where the text would end too soon.
+    """
+
+    def of_template(template: Column) -> Column:
+        def compare(start: Column) -> Column:
+            dice = let(F.array_distinct(F.slice(bigrams, start + 1, length)), lambda window: _dice(window, template))
+            match = F.struct(dice.alias("dice"), *_fields(template, "length", "strictness", "license", "terms"))
+            return F.struct(*named(start=start, end=start + length, match=match))
+
+        def begins(start: Column) -> Column:
+            return (start == last) | F.array_contains(template["bigrams"], bigrams[start])
+
+        length = template["length"]
+        last = F.size(bigrams) - length
+        starts = F.filter(F.sequence(F.lit(0), last), begins)
+        return F.filter(F.transform(starts, compare), lambda window: window["match"]["dice"] >= min_dice)
+
+    fitting = F.filter(templates, lambda template: template["length"] <= F.size(bigrams))
+    return F.sort_array(F.flatten(F.transform(fitting, of_template)))
+
+
+def _unbeaten(windows: Column, templates: Column) -> Column:
+    """The matches of the windows that no closer one mostly covers, lest part of a licence pass for its relative."""
+
+    def within(reach: Column) -> Column:
+        def stands(window: Column, no: Column) -> Column:
+            def beats(rival: Column) -> Column:
+                overlap = F.least(window["end"], rival["end"]) - F.greatest(window["start"], rival["start"])
+                return (2 * overlap > window["match"]["length"]) & (rival["match"] > window["match"])
+
+            def beaten_within(places: Column) -> Column:
+                return F.exists(F.slice(windows, F.greatest(F.lit(1), no + 1 - places), 2 * places + 1), beats)
+
+            # Most windows lose to one that starts a word away, which spares them the long search.
+            return ~beaten_within(F.size(templates)) & ~beaten_within(reach)
+
+        return F.transform(F.filter(windows, stands), lambda window: window["match"].dropFields("length"))
+
+    # A template has at most one window per word, so windows that overlap lie no further apart in the list than this.
+    return let(F.size(templates) * F.array_max(templates["length"]), within)
+
+
 def _matches(text: Column, templates: Column, min_dice: float) -> Column:
     def closest(bigrams: Column) -> Column:
         def compare(template: Column) -> Column:
-            shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-            return F.struct(dice.alias("dice"), *_fields(template, "strictness", "license", "terms"))
+            return F.struct(_dice(bigrams, template).alias("dice"), *_fields(template, "strictness", "license", "terms"))
 
         fitting = F.filter(templates, lambda entry: F.size(bigrams).between(entry["min_size"], entry["max_size"]))
         return F.array_max(F.transform(fitting, compare))
@@ -137,7 +188,9 @@ def _matches(text: Column, templates: Column, min_dice: float) -> Column:
         return F.transform(F.array_distinct(found["license"]), best)
 
     compared = F.transform(_passages(text, templates), lambda part: let(F.array_distinct(_bigrams(part)), closest))
-    close = F.filter(compared, lambda match: match["dice"] >= min_dice)
+    windows = let(_bigrams(text), lambda bigrams: _close_windows(bigrams, templates, min_dice))
+    embedded = let(windows, lambda found: _unbeaten(found, templates))
+    close = F.concat(F.filter(compared, lambda match: match["dice"] >= min_dice), embedded)
     ranked = F.transform(close, lambda match: F.struct(*_fields(match, "strictness", "dice", "license", "terms")))
     return let(F.sort_array(ranked, asc=False), best_of_each)
 

@@ -1,5 +1,6 @@
 import random
 import textwrap
+from collections.abc import Iterator
 
 import pytest
 
@@ -52,6 +53,23 @@ def test_spelling_holders_and_surroundings_do_not_hide_a_notice(spark):
     assert names_in(spark, cases) == list(cases.values())
 
 
+def test_every_template_is_told_from_its_relatives_in_a_long_text_without_breaks_around_it(spark):
+    filler = " ".join(prose(0, 300))
+    layouts = ("{filler}\n{text}", "{text} {filler}", "{filler} {text} {filler}")
+    texts = [layout.format(filler=filler, text=template.text) for template in STANDARD_TEMPLATES for layout in layouts]
+    expected = [[(template.license, template.terms, 1.0)] for template in STANDARD_TEMPLATES for _ in layouts]
+    assert scan(spark, texts) == expected
+
+
+def test_notices_inside_a_sentence_are_found(spark):
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Our code is released under the MIT License and our data licensed under CC BY-NC 4.0": ["CC-BY-NC-4.0", "MIT"],
+        "The page broke off where it said that this work is licensed under the": [],
+    }
+    assert names_in(spark, cases) == list(cases.values())
+
+
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_the_size_bounds_lose_no_match(spark, min_dice):
     dice, words = random.Random(0), prose(1, 40)
@@ -63,9 +81,25 @@ def test_the_size_bounds_lose_no_match(spark, min_dice):
         left, right = (set(windows_of(text.split(), 2)) for text in texts)
         return 2 * len(left & right) / (len(left) + len(right))
 
+    def windows(tokens: list[str]) -> Iterator[tuple[tuple[float, int, str], set[int]]]:
+        for template in templates:
+            bigrams = list(windows_of(template.text.split(), 2))
+            for start in range(len(tokens) - len(bigrams)):
+                run = tokens[start : start + len(bigrams) + 1]
+                if set(windows_of(run[:2], 2)) <= set(bigrams) or start + len(run) == len(tokens):
+                    match = coefficient(" ".join(run), template.text), len(bigrams), template.license
+                    yield match, set(range(start, start + len(bigrams)))
+
+    def without_bounds(text: str) -> list[tuple]:
+        found, runs = [max((coefficient(text, own.text), own.license) for own in templates)], [*windows(text.split())]
+        for match, span in runs:
+            if not any(rival > match and 2 * len(span & other) > len(span) for rival, other in runs):
+                found.append((match[0], match[2]))
+        best = {name: value for value, name in sorted(found) if value >= min_dice}
+        return [(name, "own", best[name]) for name in sorted(best, key=lambda name: (best[name], name), reverse=True)]
+
     templates, texts = [LicenseTemplate(f"L{no}", "own", excerpt()) for no in range(4)], [excerpt() for _ in range(300)]
-    best = [max((coefficient(text, template.text), template.license) for template in templates) for text in texts]
-    expected = [[(name, "own", value)] if value >= min_dice else [] for value, name in best]
+    expected = [without_bounds(text) for text in texts]
     assert scan(spark, texts, templates=templates, min_dice=min_dice) == expected
 
 
