@@ -40,11 +40,14 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's place among 24 shards of nearly equal bytes, in the order of the ids, with a checksum.
 
     The shards obey the ``bytes`` law. One more shard would move every cut, so there is no ``grown_shard``.
-    A null text has no bytes, and so the size and the checksum of an empty one.
+    The checksum is that of the text as it lies in its shard. A null text has no bytes, and so the size and the
+    checksum of an empty one.
     """
     documents = CorpusTables(spark, tables_dir).documents
-    records = documents.select("doc_id", *named(size=record_size("text"), text_crc32=F.zeroifnull(F.crc32("text"))))
-    sharded = with_shards(records, N_SHARDS, F.col("size"), order=["doc_id", "text_crc32"])
+    checksum = F.zeroifnull(F.crc32("text"))
+    records = documents.select("doc_id", "text", checksum.alias("tie_breaker"))
+    placed = with_shards(records, N_SHARDS, record_size("text"), order=["doc_id", "tie_breaker"])
+    sharded = placed.withColumn("text_crc32", checksum)
     law, grown_shard = named(law=F.lit("bytes"), grown_shard=F.lit(None).cast("int"))
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "byte_offset")
 

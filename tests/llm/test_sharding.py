@@ -31,6 +31,18 @@ def test_the_sample_corpus_is_cut_as_one_global_window_would_cut_it(spark, sampl
     assert_same_rows(sharded.select("doc_id", "text_crc32").collect(), checksums)
 
 
+def test_the_texts_pass_through_the_shards_and_their_checksums_are_taken_there(
+    spark, sample_tables, sample_rows, monkeypatch
+):
+    def with_damaged_shards(*arguments, **options):
+        # The damage is made up for the test.
+        return with_shards(*arguments, **options).withColumn("text", F.concat("text", F.lit("?")))
+
+    monkeypatch.setattr("milepost.llm.queries.with_shards", with_damaged_shards)
+    checksums = [(doc_id, zlib.crc32(f"{text}?".encode())) for doc_id, text in sample_rows]
+    assert_same_rows(balanced_shards(spark, sample_tables).select("doc_id", "text_crc32").collect(), checksums)
+
+
 def test_odd_rows_each_get_a_slot_and_keep_their_other_columns(odd_documents):
     rows = with_shards(odd_documents, 5, record_size("text"), ["doc_id"]).collect()
     assert_balanced_and_gapless(rows, 5)
