@@ -225,8 +225,8 @@ def test_many_small_groups_of_copies_hide_no_kind_whose_wordings_vary():
     fresh = map("".join, product("q", *[ascii_lowercase] * 3))
     groups = {
         "fire": ["Vehicle fire on the road"] * 280,
-        "copies": [f"{next(fresh)} {next(fresh)}" for _ in range(300)] * 2,
-        "sinkhole": [f"Sinkhole opened on the road by {next(fresh)}" for _ in range(120)],
+        "copies": [f"{next(fresh)} {next(fresh)}" for _ in range(600)] * 2,
+        "sinkhole": [f"Sinkhole opened on the road by {next(fresh)}" for _ in range(200)],
     }
     assert topics_by_group(groups, min_share=0.1) == {"fire": {0}, "copies": {None}, "sinkhole": {1}}
 
