@@ -175,7 +175,8 @@ def _unbeaten(windows: Column, templates: Column) -> Column:
 def _matches(text: Column, templates: Column, min_dice: float) -> Column:
     def closest(bigrams: Column) -> Column:
         def compare(template: Column) -> Column:
-            return F.struct(_dice(bigrams, template).alias("dice"), *_fields(template, "strictness", "license", "terms"))
+            dice = _dice(bigrams, template)
+            return F.struct(dice.alias("dice"), *_fields(template, "strictness", "license", "terms"))
 
         fitting = F.filter(templates, lambda entry: F.size(bigrams).between(entry["min_size"], entry["max_size"]))
         return F.array_max(F.transform(fitting, compare))
