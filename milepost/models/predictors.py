@@ -51,7 +51,9 @@ class Predictor:
             model = pipeline.fit(materialize(_pooled(examples)))
         _report_convergence(model.stages[-1])
         model.save(folder.path)
-        return model
+        # The fitted model's training summary holds the session, which cannot be sent to tasks once it has
+        # observed metrics. The saved model has no summary.
+        return PipelineModel.load(folder.path)
 
     def score(self, model: PipelineModel, accidents: DataFrame, **outcomes: Column) -> DataFrame:
         """One row per accident id: ``accident_id``, any true `outcomes` to compare with, and the score."""

@@ -10,12 +10,14 @@ import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from milepost.models import queries
 from milepost.models.forecast import state_forecast
 from milepost.models.predictors import DURATION, PREDICTORS, SEVERITY_FROM_DESCRIPTION
 from milepost.models.regimes import REGIME_MEASURES, weather_situations
 from milepost.models.topics import incident_kinds
+from milepost.sources.scratch import materialize_measuring
 from tests.support.comparison import rows_from_sql
 from tests.support.rows import accident, accidents_of, values_of
 
@@ -115,6 +117,17 @@ def test_a_predictor_without_examples_still_scores(folder, name):
     assert 0 < score < np.inf
 
 
+@pytest.mark.parametrize("name", PREDICTORS)
+def test_a_new_model_scores_in_a_session_that_has_observed_metrics(spark, folder, name):
+    materialize_measuring(spark.range(1), F.count("*"))
+    grave = accident("grave", severity="4", description="Road closed", junction="True", end_time="2019-02-08 11:00:00")
+    accidents, predictor = accidents_of(grave, accident("mild")), PREDICTORS[name]
+
+    scores = dict(predictor.score(predictor.train(accidents, folder / "model"), accidents).collect())
+
+    assert scores["grave"] > scores["mild"]
+
+
 def test_the_forecast_beats_each_states_mean(spark, large_sample_tables):
     forecast = as_pandas(queries.state_count_forecast(spark, large_sample_tables))
     means = dict(rows_from_sql(MEAN_DAILY_COUNT_SQL, large_sample_tables))
