@@ -15,7 +15,7 @@ from milepost.plans.fact import required_columns
 from milepost.quality.deliveries import run_time
 from milepost.session import run_together
 from milepost.sources.lake import Lake
-from milepost.sources.lookups import broadcast_if_small
+from milepost.sources.lookups import broadcast_if_small, is_small
 from milepost.sources.scratch import materialize, materialize_measuring, scratch_scope
 
 
@@ -75,12 +75,13 @@ def merged_snapshot(accidents: DataFrame, deliveries: DataFrame, lake: Lake) ->
     return next_snapshot(accidents, deliveries.join(ledger.in_force(lake), "update_id", "left_semi"))
 
 
-def without_corrected(accidents: DataFrame, lake: Lake) -> DataFrame:
-    """The raw accidents that no delivery in force has superseded."""
+def without_corrected(accidents: DataFrame, lake: Lake, key: str = "id") -> DataFrame:
+    """The accidents, whose ids are in the column `key`, that no delivery in force has superseded."""
     if not ledger.merged_deliveries(lake).exists():
         return accidents
-    corrected = ledger.in_force(lake, of=accidents.select("id"))
-    return accidents.join(materialize(corrected.select("id").distinct()), "id", "left_anti")
+    # Looking up more ids than can be broadcast would shuffle the whole ledger anyway.
+    corrected = ledger.in_force(lake, of=accidents.select(key).toDF("id") if is_small(accidents) else None)
+    return accidents.join(materialize(corrected.select("id").distinct().toDF(key)), key, "left_anti")
 
 
 def _apply(deliveries: DataFrame, fresh: DataFrame, lake: Lake) -> None:

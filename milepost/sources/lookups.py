@@ -17,7 +17,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     A broadcast leaves the other side's hot keys spread as they are. Beyond the bound the join is shuffled,
     and adaptive execution splits the partitions of hot keys.
     """
+    return F.broadcast(rows) if is_small(rows) else rows
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are read from files, and those are small enough to broadcast."""
     files = rows.inputFiles()
     sizes = (Location(rows.sparkSession, unquote(file)).size_in_bytes() for file in files)
-    is_small = bool(files) and all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))
-    return F.broadcast(rows) if is_small else rows
+    return bool(files) and all(total <= MAX_BROADCAST_BYTES for total in accumulate(sizes))

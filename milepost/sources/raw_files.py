@@ -24,6 +24,7 @@ _STRICT_CSV = _CSV_DIALECT | {
     "columnPruning": False,
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _NAMES_IN_A_HEADER = 3
 _JSON_DIALECT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -67,9 +68,13 @@ def accident_csv_writer(accidents: DataFrame) -> DataFrameWriter:
     return with_headers.write.format("csv").mode("overwrite").options(**_CSV_DIALECT, emptyValue="")
 
 
-def write_accident_csv(accidents: DataFrame, folder: Location) -> None:
-    """Replace the folder with CSV files of bounded size in no particular order, which takes no shuffle."""
-    accident_csv_writer(accidents).option("maxRecordsPerFile", MAX_ROWS_PER_CSV).save(folder.path)
+def write_accident_csv(accidents: DataFrame, folder: Location, compressed: bool = False) -> None:
+    """Replace the folder with CSV files of bounded size in no particular order, which takes no shuffle.
+
+    If `compressed`, they are named ``*.csv.gz``; `stream_accident_csv` takes them under that pattern.
+    """
+    writer = accident_csv_writer(accidents).option("maxRecordsPerFile", MAX_ROWS_PER_CSV)
+    writer.options(**(_FAST_GZIP if compressed else {})).save(folder.path)
 
 
 def read_census_json(files: Location, pretty_printed: bool = False) -> DataFrame:

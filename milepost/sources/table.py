@@ -22,7 +22,7 @@ from milepost.errors import MissingInputError
 from milepost.operators.frames import join_nulls_equal
 from milepost.schemas import struct_of
 from milepost.session import run_together
-from milepost.sources.lookups import broadcast_if_small
+from milepost.sources.lookups import broadcast_if_small, is_small
 from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location, move_all
 
@@ -132,15 +132,21 @@ class Table:
             return {}
         return dict(self.find(keys).select(self._file_path(), _FILE_URI).distinct().collect())
 
-    def without_stored(self, rows: DataFrame, key: str) -> DataFrame:
-        """Those of the rows whose key is not in the table yet, each once.
+    def without_stored(
+        self, rows: DataFrame, key: str, admit: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Those of the rows whose key is not in the table yet, each once. `admit` may drop more, by their key alone.
 
         Rows with the same key must be copies. They then share a partition, so no other partition is read.
+        The keys decide first, so that the rows of a partition without a new key are dropped before any shuffle.
         """
         if self.is_blank():
-            return rows.distinct()
+            return admit(rows).distinct()
         keys = materialize(rows.select(key, *self.partition_by).distinct())
-        return rows.distinct().join(materialize(self.find(keys).select(key)), key, "left_anti")
+        new = materialize(admit(keys).join(self.find(keys).select(key).distinct(), key, "left_anti"))
+        has_news = self._partition_label().isin(self.partitions_of(new))
+        unwanted = materialize(keys.where(has_news).select(key).join(broadcast_if_small(new), key, "left_anti"))
+        return rows.where(has_news).distinct().join(broadcast_if_small(unwanted), key, "left_anti")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Build the table anew from rows that do not come from it. A stop leaves it marked incomplete."""
@@ -188,6 +194,10 @@ class Table:
         files = self.files_with(retire) if files is None else files
         if files:
             stored = self.read().where(F.col(_FILE_URI).isin(*files.values()))
+            if not is_small(retire):
+                # Many keys may name no stored row. If the others can be broadcast, the kept rows are spared a shuffle.
+                found = join_nulls_equal(stored.select(*retire.columns), retire, retire.columns, "left_semi")
+                retire = materialize(found.distinct())
             kept = join_nulls_equal(stored, broadcast_if_small(retire), retire.columns, "left_anti")
             rows = kept.unionByName(rows.select(*self.schema.names))
         self._change(self._laid_out(rows), sorted(files), change_id)

@@ -1,5 +1,7 @@
 """Growing the star schema as raw accident files land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,12 +22,12 @@ def start_fact_append(accidents: DataFrame, lake: Lake, every: str | None = None
     lake.cities.require()
     lake.weather_conditions.create_if_missing()
     fact = lake.accidents.create_if_missing()
+    uncorrected = partial(without_corrected, lake=lake, key="accident_id")
 
     def append(rows: DataFrame, change_id: str) -> None:
         if fact.has_applied(change_id):
             return
         extend_weather(rows, lake)
-        current = linked_fact(without_corrected(rows, lake), lake)
-        fact.append(fact.without_stored(current, "accident_id"), change_id)
+        fact.append(fact.without_stored(linked_fact(rows, lake), "accident_id", uncorrected), change_id)
 
     return start_stream("fact_append", required_columns(accidents), append, lake.root, every)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from milepost.session import build_session
+from milepost.sources import lookups
 from milepost.sources.lake import Lake
 from milepost.sources.storage import Location
 from tests.support.awkward_tables import write_awkward_tables
@@ -39,6 +40,15 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_broadcasts(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Have even small tables joined as large ones are."""
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def small_blocks(spark: SparkSession) -> Iterator[None]:
     """Have Spark cut even a small file into many blocks."""

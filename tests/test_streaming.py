@@ -2,6 +2,7 @@
 
 import shutil
 from collections.abc import Callable
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from milepost import schemas
 from milepost.errors import LakeError
-from milepost.plans.build import write_cities
+from milepost.maintenance.daily_merge import merge_deliveries
+from milepost.plans.build import write_cities, write_star
+from milepost.sources import raw_files
 from milepost.sources.lake import Lake
 from milepost.sources.source_tables import SourceTables
 from milepost.sources.table import Table
@@ -17,9 +20,9 @@ from milepost.sql_definitions import sql_definition
 from milepost.streaming import cities, outages, versions
 from milepost.streaming.fact import start_fact_append
 from tests.support.awkward_tables import awkward_accidents, awkward_deliveries
-from tests.support.comparison import assert_matches_sql
+from tests.support.comparison import assert_matches_sql, assert_same_rows
 from tests.support.inspection import data_files
-from tests.support.rows import accident, delivery, values_of, write_parquet
+from tests.support.rows import accident, accidents_of, deliveries_of, delivery, values_of, write_parquet
 from tests.support.stops import stopped_at
 
 ACCIDENT_FEED = ("raw_accidents", awkward_accidents(), schemas.RAW_ACCIDENTS)
@@ -62,6 +65,19 @@ def test_the_fact_gets_each_accident_once_and_each_weather_one_id(inbox, lake, a
     assert len(weather) == len({row[0] for row in weather}) == len({row[1:] for row in weather})
 
 
+def test_compressed_files_add_only_what_is_neither_built_nor_delivered(inbox, lake, folder, no_broadcasts):
+    built = [accident("old", start_time="2018-01-05"), accident("built")]
+    write_star(accidents_of(*built), inbox.census, lake)
+    merge_deliveries(deliveries_of(delivery(1, "2020-01-01", "left", city="Smallville")), lake, date(2020, 1, 2))
+    new = [accident("new", description='Two\r\n"quoted"\nlines'), accident("undated", start_time=None)]
+    raw_files.write_accident_csv(accidents_of(*built, accident("left"), *new, *new), folder / "raw", compressed=True)
+
+    start_fact_append(raw_files.stream_accident_csv(folder / "raw/*.csv.gz"), lake).awaitTermination()
+
+    stored = lake.accidents.read().select("accident_id", "description").collect()
+    assert_same_rows(stored, [(row["id"], row["description"]) for row in built + new])
+
+
 def test_an_older_version_never_overwrites_a_newer_one(inbox, folder, awkward_tables):
     def start() -> StreamingQuery:
         return versions.start_current_accidents(inbox.delivery_stream, folder)

@@ -1,12 +1,15 @@
 """Changing a Parquet table so that no stop loses or doubles a row."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.errors import MissingInputError
 from milepost.schemas import INT, TEXT, struct_of
 from milepost.sources import lookups
+from milepost.sources.scratch import materialize
 from milepost.sources.storage import Location
 from milepost.sources.table import Table
 from tests.support.comparison import assert_same_rows
@@ -128,6 +131,28 @@ def test_a_few_keys_are_found_without_reading_the_files_of_other_ranges(spark, f
     assert values_of(table.find(frame([("k0007",), ("k0009",)], "key string")), "key") == ["k0007", "k0009"]
 
 
+def test_the_rows_of_a_partition_without_new_keys_are_dropped_unshuffled(table, no_broadcasts):
+    offered = frame([*STORED, ("y", 2), ("y", 2), ("z", None), (None, 3)], SCHEMA)
+    # Shuffling a whole row of the first month would compute its text.
+    text = F.when(F.col("month") == 1, F.raise_error("a stored row was shuffled")).otherwise("wide")
+
+    fresh = table.without_stored(materialize(offered).withColumn("text", text), "key")
+
+    assert_same_rows(fresh.collect(), [("y", 2, "wide"), ("z", None, "wide"), (None, 3, "wide")])
+
+
+def test_a_merge_broadcasts_the_few_stored_keys_among_many_retired_ones(spark, table, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 10_000)
+    absent = spark.range(5000).select(F.md5(F.col("id").cast("string")).alias("key"))
+    retire = materialize(absent.union(frame([("b",), ("d",)], "key string")))
+
+    with mock.patch.object(Table, "_change", autospec=True, side_effect=Table._change) as change:
+        table.merge(frame([("b", 2)], SCHEMA), retire)
+
+    assert "strategy=broadcast" in plan_of(change.call_args.args[1], "extended")
+    assert_any_reader_finds(table, MERGED)
+
+
 def test_a_table_can_be_replaced_by_rows_read_from_itself(table):
     table.replace(table.read().where("month = 1"))
     assert_any_reader_finds(table, STORED[:2])
